@@ -11,6 +11,11 @@ from footfall.schemas import TABLE_SCHEMAS
 from footfall.tables.files import Files
 
 
+def literal_path(path: str) -> str:
+    """``path`` with those characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet file or folder at ``path``, which has the columns of ``table``."""
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path, recursiveFileLookup=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.session import small_frame
+from footfall.sources.feeds import literal_path
 
 
 def read_by_position(spark: SparkSession, folder: str, target: StructType) -> DataFrame:
@@ -22,7 +23,7 @@ def read_by_position(spark: SparkSession, folder: str, target: StructType) -> Da
     wanted = [field.dataType.simpleString() for field in target]
     groups = []
     for paths in _group_by_layout(spark, listing.inputFiles()):
-        rows = spark.read.parquet(*paths)
+        rows = spark.read.parquet(*map(literal_path, paths))
         found = [data_type for _, data_type in rows.dtypes]
         if found != wanted:
             raise ValueError(f"{paths[0]} has the column types {found}, but {wanted} are needed.")

@@ -63,17 +63,15 @@ class Archiver:
         )
 
     def _read(self, **options: str) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in ("value", *_FOLDERS))
-        hour = F.make_timestamp(*_FOLDERS, F.lit(0), F.lit(0), F.lit("UTC"))
-        return (
-            self.spark.read.schema(schema)
-            .text(self.path, **options)
-            .select(
-                hour.alias("archive_hour"),
-                F.col("value").alias("line"),
-                F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_size").alias("stored_bytes"),
-            )
+        text = self.spark.read.text(self.path, **options)
+        if not set(_FOLDERS) <= set(text.columns):
+            # Nothing is archived yet, so there are no folders to take these columns from.
+            text = text.withColumns(dict.fromkeys(_FOLDERS, F.lit(None)))
+        return text.select(
+            F.make_timestamp(*_FOLDERS, F.lit(0), F.lit(0), F.lit("UTC")).alias("archive_hour"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_size").alias("stored_bytes"),
         )
 
 
