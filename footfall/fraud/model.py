@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.fraud.features import Encoding
-from footfall.functions.columns import once, quoted
+from footfall.functions.columns import let, quoted
 from footfall.schemas import TABLE_SCHEMAS
 from footfall.session import small_frame
 from footfall.sources.feeds import read_feed
@@ -74,8 +74,11 @@ class TreeModel:
 
     def score(self, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns ``keep`` and ``score``, the probability of fraud, from one SQL expression."""
-        margin = _sum_of_leaves([(leaf.tests, leaf.value) for leaf in self.leaves])
-        return encoded.select(*keep, once(F.expr(f"1 / (1 + exp(-({margin})))")).alias("score"))
+        margin = F.expr(_sum_of_leaves([(leaf.tests, leaf.value) for leaf in self.leaves]))
+        # Whole-stage code generation would make one Java method of all the trees, too long for the
+        # JIT compiler and twenty times slower. A lambda makes Spark generate many short ones.
+        margin += let(F.lit(0.0), lambda zero: zero)
+        return encoded.select(*keep, (1 / (1 + F.exp(-margin))).alias("score"))
 
     def predict(self, joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`score` for claims beside their holders, whose features are bound by name."""

@@ -4,13 +4,11 @@ import math
 import re
 import statistics
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import starmap
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,12 +19,14 @@ from footfall.fraud.matrices import TreeMatrices, map_matrix
 from footfall.fraud.metrics import roc_auc
 from footfall.fraud.model import Condition, Leaf, TreeModel
 from footfall.fraud.splits import SEED
-from footfall.session import cached
+from footfall.session import checkpointed, side_by_side
 
 # MLlib refuses missing values. They train as this number, which is below any real one.
 _MISSING = -1e30
 # Cross-validation first fits this many trees, and goes on only while the AUC is still rising.
-_FIRST_BUDGET = 32
+_FIRST_BUDGET = 16
+# Every level of every tree is a Spark job, so tasks below the first size cost more than they save.
+_ROWS_PER_TASK = (20_000, 1_000_000)
 # MLlib does not shrink leaf values, so leaves of very few rows would overfit.
 _MIN_LEAF_ROWS = 10
 # One line of a tree's description: a side of a split, or a leaf. Its depth is its indentation.
@@ -66,8 +66,7 @@ class RoundScore(NamedTuple):
 
 def fit(train: DataFrame, features: Sequence[str], settings: Settings = Settings()) -> TreeModel:
     """Fit exactly ``settings.max_rounds`` trees to the encoded, labelled rows ``train``."""
-    with cached(_examples(train, features, settings)) as examples:
-        return _fit(examples, features, settings)
+    return _fit(_examples(train, features, settings), features, settings)
 
 
 def cross_validate(
@@ -114,12 +113,13 @@ def _examples(train: DataFrame, features: Sequence[str], settings: Settings) ->
     Folds, partitions and order depend only on the values, so training is repeatable however the
     rows were stored, and no row is ever held out while its copy is trained on.
     """
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (math.ceil(rows / size) for size in reversed(_ROWS_PER_TASK))
+    return checkpointed(
         train.groupBy(LABEL, feature_array(features, _MISSING).alias("values"))
         .agg(F.count("*").alias("weight"))
         .withColumn("lot", F.xxhash64(F.lit(settings.seed), "values", LABEL))
-        .repartition(partitions, "lot")
+        .repartition(max(1, fewest, min(cores, most)), "lot")
         .sortWithinPartitions("lot")
         .withColumn("fold", F.pmod("lot", F.lit(settings.folds)))
     )
@@ -151,22 +151,19 @@ def _search(
     MLlib cannot continue a fit. But a longer fit begins with the trees of a shorter one, so the
     models are fitted side by side to a budget, which is raised if the stop has not come by then.
     """
-    with cached(_examples(train, features, settings)) as examples:
-        subsets = [examples.where(F.col("fold") != fold) for fold in range(settings.folds)]
-        if also_on_all:
-            subsets.append(examples)
-        examples.count()
-        budget = min(_FIRST_BUDGET, settings.max_rounds)
-        while True:
-            fit_one = partial(_fit, features=features, settings=replace(settings, max_rounds=budget))
-            with ThreadPoolExecutor(len(subsets)) as pool:
-                models = list(pool.map(inheritable_thread_target(fit_one), subsets))
-            scores = _score_rounds(examples, models[: settings.folds], features, budget)
-            for last in range(1, budget + 1):
-                out_of_patience = last - best_round(scores[:last]) >= settings.patience
-                if out_of_patience or last == settings.max_rounds:
-                    return scores[:last], models
-            budget = min(4 * budget, settings.max_rounds)
+    examples = _examples(train, features, settings)
+    subsets = [examples.where(F.col("fold") != fold) for fold in range(settings.folds)]
+    if also_on_all:
+        subsets.append(examples)
+    for budget in sorted({min(_FIRST_BUDGET, settings.max_rounds), settings.max_rounds}):
+        limited = replace(settings, max_rounds=budget)
+        fits = [partial(_fit, rows, features, limited) for rows in subsets]
+        models = side_by_side(train.sparkSession, *fits)
+        scores = _score_rounds(examples, models[: settings.folds], features, budget)
+        for last in range(1, budget + 1):
+            if last - best_round(scores[:last]) >= settings.patience:
+                return scores[:last], models
+    return scores, models
 
 
 def _score_rounds(

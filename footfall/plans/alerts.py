@@ -26,7 +26,7 @@ def alerts_from_start_time(
     """The errors and panics that the continuous filter finds in the log from ``position`` on."""
     work = new_work_folder(spark, "alert-filter")
     job = AlertFilter(spark, work)
-    records = stream_table(spark, data_dir, "event_records")
+    records = stream_table(spark, data_dir, "event_records", spread=True)
     wait(job.start(records, f"{work}/restart", BACKLOG, position))
     return job.matches.read()
 
@@ -36,7 +36,7 @@ def alert_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "alert-detection")
     job = AlertHandler(spark, work)
     job.store.seed(read_table(spark, data_dir, "stored_alerts"))
-    records = stream_table(spark, data_dir, "event_records")
+    records = stream_table(spark, data_dir, "event_records", spread=True)
     wait(job.start_detection(records, f"{work}/restart", BACKLOG))
     sent = job.outbox.read().groupBy(*ALERT_KEY).count()
     return (
@@ -51,7 +51,7 @@ def alert_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "alert-delivery")
     job = AlertHandler(spark, work)
     job.store.seed(read_table(spark, data_dir, "stored_alerts"))
-    deliveries = stream_table(spark, data_dir, "alert_deliveries")
+    deliveries = stream_table(spark, data_dir, "alert_deliveries", spread=True)
     wait(job.start_delivery(deliveries, f"{work}/restart", BACKLOG))
     return job.statuses.read().select("seq_no", "record_id", "result", "reason")
 
@@ -71,7 +71,7 @@ def request_to_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RequestsToAlerts(spark, work)
     store, earlier = job.consumers.alerts.store, read_table(spark, data_dir, "stored_alerts")
     store.seed(earlier)
-    wait(*job.start(stream_table(spark, data_dir, "http_requests"), f"{work}/restart", BACKLOG))
+    wait(*job.start(stream_table(spark, data_dir, "http_requests", spread=True), f"{work}/restart", BACKLOG))
     return (
         store.read()
         .where(F.col("seq_no").isNotNull())
@@ -82,14 +82,14 @@ def request_to_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery as an event, or with the reason why it is none."""
-    decoded = alerts.decode_deliveries(read_table(spark, data_dir, "alert_deliveries"))
+    decoded = alerts.decode_deliveries(read_table(spark, data_dir, "alert_deliveries", spread=True))
     return decoded.select("seq_no", "status", *EVENT_COLUMNS)
 
 
 def delivery_batch_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's result under the strict rule that a refused write stops its batch."""
     inspected = alerts.inspected_keys(read_table(spark, data_dir, "stored_alerts"))
-    deliveries = read_table(spark, data_dir, "alert_deliveries")
+    deliveries = read_table(spark, data_dir, "alert_deliveries", spread=True)
     return alerts.abort_after_first_refusal(deliveries, inspected)
 
 
@@ -98,7 +98,7 @@ def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = read_table(spark, data_dir, "stored_alerts")
     store = AlertStore(spark, new_work_folder(spark, "alert-upsert"))
     store.seed(earlier)
-    store.upsert(alerts.delivered_alerts(read_table(spark, data_dir, "alert_deliveries")), "merge")
+    store.upsert(alerts.delivered_alerts(read_table(spark, data_dir, "alert_deliveries", spread=True)), "merge")
     offered = store.written_keys()
     store.compact()
     return alerts.with_merge_outcome(store.read().drop("seq_no"), earlier, offered)
@@ -108,7 +108,7 @@ def alert_notify_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox when every new alert is announced once, however often it is delivered."""
     work = new_work_folder(spark, "alert-announce")
     job = SingleAnnouncer(spark, work, announced=read_table(spark, data_dir, "stored_alerts"))
-    wait(job.start(stream_table(spark, data_dir, "alert_deliveries"), f"{work}/restart", BACKLOG))
+    wait(job.start(stream_table(spark, data_dir, "alert_deliveries", spread=True), f"{work}/restart", BACKLOG))
     return job.outbox.read().select(*ALERT_KEY, "seq_no", "record_id", "message")
 
 
@@ -117,7 +117,7 @@ def alert_backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_folder(spark, "alert-backfill")
     job = AlertBackfill(spark, work)
     job.store.seed(read_table(spark, data_dir, "stored_alerts"))
-    return job.recover(with_suffix(read_table(spark, data_dir, "raw_files"), ".gz"), "backfill")
+    return job.recover(with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz"), "backfill")
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

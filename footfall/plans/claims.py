@@ -17,21 +17,26 @@ from footfall.session import new_work_folder
 from footfall.sources.feeds import read_table
 
 
+def joined_claims(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The input of every fraud query. ``spread`` is for those that do much work per claim."""
+    holders = read_table(spark, data_dir, "policyholders")
+    return attach_holders(read_table(spark, data_dir, "claims", spread), holders)
+
+
 def claims_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim beside its policyholder, claims without one included."""
-    holders = read_table(spark, data_dir, "policyholders")
-    return attach_holders(read_table(spark, data_dir, "claims"), holders)
+    return joined_claims(spark, data_dir)
 
 
 def claims_ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three ordered categories as numbers."""
-    joined = claims_customer_join(spark, data_dir)
+    joined = joined_claims(spark, data_dir)
     return Encoding.for_names(list(ORDINAL_LEVELS), joined).encode(joined, ROW_KEY)
 
 
 def claims_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every claim and holder, the 0/1 indicator columns that are 1."""
-    joined = claims_customer_join(spark, data_dir)
+    joined = joined_claims(spark, data_dir, spread=True)
     encoding = Encoding.learn(joined)
     indicator = F.explode(encoding.active_indicators()).alias("indicator")
     return encoding.encode(joined, ROW_KEY).select(*ROW_KEY, indicator)
@@ -54,7 +59,7 @@ def claims_saved_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows in random train, validation and test sets of exact sizes."""
-    labelled = claims_customer_join(spark, data_dir).where(is_labelled())
+    labelled = joined_claims(spark, data_dir).where(is_labelled())
     return exact_split(labelled.select(*ROW_KEY, LABEL), ROW_KEY)
 
 

@@ -21,13 +21,13 @@ def request_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "request-ingest")
     job = RequestIngest(spark, work)
     job.hits.seed(read_table(spark, data_dir, "path_hits"))
-    wait(job.start(stream_table(spark, data_dir, "http_requests"), f"{work}/restart", BACKLOG))
+    wait(job.start(stream_table(spark, data_dir, "http_requests", spread=True), f"{work}/restart", BACKLOG))
     return bind_events(job.log.read(), UNCHECKED_EVENT_FIELDS).select("record_key", *EVENT_COLUMNS)
 
 
 def ingest_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request accounted for by hour: not routed, unreadable, without id, or published."""
-    return outcomes_by_hour(read_table(spark, data_dir, "http_requests"))
+    return outcomes_by_hour(read_table(spark, data_dir, "http_requests", spread=True))
 
 
 def path_hits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON records that publishing the events puts on a log."""
     work = new_work_folder(spark, "event-publish")
     job = EventPublisher(spark, work)
-    wait(job.start(stream_table(spark, data_dir, "behavior_events"), f"{work}/restart", BACKLOG))
+    wait(job.start(stream_table(spark, data_dir, "behavior_events", spread=True), f"{work}/restart", BACKLOG))
     return job.log.read().select("seq_no", "record_key", "payload")
 
 
@@ -60,7 +60,7 @@ def event_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the log bound to the event fields, marked as readable or not."""
     work = new_work_folder(spark, "event-scan")
     events = BatchTable(spark, f"{work}/events", f"seq_no bigint, readable boolean, {EVENT_DDL}")
-    bound = bind_events(stream_table(spark, data_dir, "event_records"))
+    bound = bind_events(stream_table(spark, data_dir, "event_records", spread=True))
     wait(start_appending(bound, events, "scan", f"{work}/restart", BACKLOG))
     return events.read()
 
@@ -75,7 +75,7 @@ def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's client time as an instant, a minute, a canonical text and a delivery lag."""
-    timed = with_client_time(read_table(spark, data_dir, "behavior_events"))
+    timed = with_client_time(read_table(spark, data_dir, "behavior_events", spread=True))
     return timed.select("seq_no", "created_ts", "created_minute", "created_iso", "lag_us")
 
 
@@ -97,7 +97,7 @@ def archive_flush_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single JSON records in the archive files. Bad lines are put in quarantine."""
-    files = with_suffix(read_table(spark, data_dir, "raw_files"), ".gz")
+    files = with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz")
     job = ArchiveReplay(spark, new_work_folder(spark, "archive-replay"))
     job.replay(files, "archive")
     return job.records.read()

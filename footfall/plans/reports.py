@@ -58,7 +58,7 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that senders really use, and since when."""
-    return quality.profile_payload_fields(read_table(spark, data_dir, "event_records"))
+    return quality.profile_payload_fields(read_table(spark, data_dir, "event_records", spread=True))
 
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

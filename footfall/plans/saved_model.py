@@ -16,7 +16,7 @@ from footfall.fraud.reports import (
     run_checks,
 )
 from footfall.fraud.scoring import ClaimScorer, preview
-from footfall.plans.claims import claims_customer_join
+from footfall.plans.claims import joined_claims
 from footfall.session import new_work_folder, small_frame
 from footfall.sources.feeds import read_table, stream_table
 from footfall.streaming.runner import BACKLOG, wait
@@ -27,7 +27,7 @@ def _model(spark: SparkSession, data_dir: str) -> TreeModel:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claims_customer_join(spark, data_dir).where(is_labelled())
+    return joined_claims(spark, data_dir).where(is_labelled())
 
 
 def fraud_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def fraud_bias_job(spark: SparkSession, data_dir: str, registry: str | None = No
     Given a ``registry`` folder, the report also becomes the bias baseline there.
     """
     model = _model(spark, data_dir)
-    encoded = encode_for_reports(claims_customer_join(spark, data_dir), model)
+    encoded = encode_for_reports(joined_claims(spark, data_dir), model)
     report = report_bias(encoded, model, new_work_folder(spark, "bias"))
     if registry is not None:
         Registry(spark, registry).register("bias", report)
@@ -97,7 +97,7 @@ def fraud_explain_job(spark: SparkSession, data_dir: str, registry: str | None =
     Given a ``registry`` folder, the report also becomes the importance baseline there.
     """
     model = _model(spark, data_dir)
-    encoded = encode_for_reports(claims_customer_join(spark, data_dir), model, ROW_KEY)
+    encoded = encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)
     baseline = feature_means(encoded, model.features)
     report = report_importance(encoded, model, new_work_folder(spark, "explain"), baseline, ROW_KEY)
     if registry is not None:
@@ -109,7 +109,7 @@ def fraud_explain_job(spark: SparkSession, data_dir: str, registry: str | None =
 def fraud_row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's score as one exact contribution per feature of the model."""
     model = _model(spark, data_dir)
-    encoded = encode_for_reports(claims_customer_join(spark, data_dir), model, ROW_KEY)
+    encoded = encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)
     explained = explain(encoded, model, feature_means(encoded, model.features), ROW_KEY)
     return by_feature(explained.select(*ROW_KEY, "attributions"), model.features)
 
@@ -117,7 +117,7 @@ def fraud_row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and importance in the second half of the year against a baseline from the first."""
     work, model = new_work_folder(spark, "drift"), _model(spark, data_dir)
-    joined = claims_customer_join(spark, data_dir)
+    joined = joined_claims(spark, data_dir)
     old = encode_for_reports(joined.where(F.col("incident_month").between(1, 6)), model)
     new = encode_for_reports(joined.where(F.col("incident_month").between(7, 12)), model)
     registry = Registry(spark, f"{work}/registry")

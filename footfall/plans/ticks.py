@@ -24,7 +24,7 @@ def tick_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "tick-scan")
     schema = "seq_no bigint, status string, ticker string, price double, event_time timestamp"
     ticks = BatchTable(spark, f"{work}/ticks", schema)
-    bound = bind_ticks(stream_table(spark, data_dir, "tick_records"))
+    bound = bind_ticks(stream_table(spark, data_dir, "tick_records", spread=True))
     wait(start_appending(bound, ticks, "scan", f"{work}/restart", BACKLOG))
     return ticks.read()
 
@@ -33,7 +33,7 @@ def tick_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute averages that the stream wrote as CSV for its closed windows."""
     work = new_work_folder(spark, "tick-averages")
     job = TickAverager(spark, work)
-    records = stream_table(spark, data_dir, "tick_records")
+    records = stream_table(spark, data_dir, "tick_records", spread=True)
     job.run(records, f"{work}/restart", BACKLOG, commit_delay=0)
     return job.averages.read().select("ticker", "price", "event_time")
 
@@ -46,7 +46,7 @@ def tick_partition_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_folder(spark, "tick-commit")
     job = TickAverager(spark, work)
-    wait(*job.start(stream_table(spark, data_dir, "tick_records"), f"{work}/restart", BACKLOG))
+    wait(*job.start(stream_table(spark, data_dir, "tick_records", spread=True), f"{work}/restart", BACKLOG))
     seen = job.averages.read().select("ticker", F.lit("rows_written").alias("view"))
     passes = {"committed_at_once": 0, "committed_after_delay": COMMIT_DELAY_SECONDS}
     for view, seconds_later in passes.items():

@@ -13,7 +13,7 @@ from footfall.fraud.release import compare_candidates, load_model, save_model, t
 from footfall.fraud.reports import report_importance
 from footfall.fraud.splits import exact_split
 from footfall.fraud.training import best_round, cross_validate, fit
-from footfall.plans.claims import claims_customer_join
+from footfall.plans.claims import joined_claims
 from footfall.session import cached, new_work_folder, small_frame
 
 _KEPT = (*ROW_KEY, LABEL, "split")
@@ -22,7 +22,7 @@ _KEPT = (*ROW_KEY, LABEL, "split")
 @contextmanager
 def _encoded_splits(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, Encoding]]:
     """The labelled rows with their key, label, split and features, and the encoding used."""
-    with cached(claims_customer_join(spark, data_dir).where(is_labelled())) as labelled:
+    with cached(joined_claims(spark, data_dir, spread=True).where(is_labelled())) as labelled:
         encoding = Encoding.learn(labelled)
         yield encoding.encode(exact_split(labelled, ROW_KEY), _KEPT), encoding
 
@@ -34,7 +34,7 @@ def _train_rows(encoded: DataFrame) -> DataFrame:
 def fraud_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and validation AUC of a model trained from prepared files, and then saved."""
     work = new_work_folder(spark, "training")
-    datasets = Datasets.prepare(claims_customer_join(spark, data_dir), f"{work}/datasets")
+    datasets = Datasets.prepare(joined_claims(spark, data_dir, spread=True), f"{work}/datasets")
     model, scores = train(datasets, f"{work}/model")
     rows = [(split, score.row_count, model.trees, score.auc) for split, score in scores.items()]
     return small_frame(spark, rows, "split string, row_count bigint, rounds int, auc double")
@@ -58,7 +58,7 @@ def fraud_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "holdout")
     with _encoded_splits(spark, data_dir) as (encoded, encoding):
         save_model(spark, work, fit(_train_rows(encoded), encoding.names), encoding)
-    undecided = claims_customer_join(spark, data_dir).where(~is_labelled())
+    undecided = joined_claims(spark, data_dir).where(~is_labelled())
     others = encoding.encode(undecided.withColumn("split", F.lit("unlabelled")), _KEPT)
     return load_model(spark, work).score(encoded.union(others), _KEPT)
 

@@ -25,7 +25,7 @@ def new_table_name() -> str:
 def warehouse_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each plain JSON file fared in the strict load, where one fault fails the file."""
     loader = open_warehouse(spark, new_table_name(), new_work_folder(spark, "json-load"))
-    loader.load_strictly(with_suffix(read_table(spark, data_dir, "raw_files"), ".json"), "exports")
+    loader.load_strictly(with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".json"), "exports")
     faults = F.col("rows_rejected") + F.col("bad_lines")
     return loader.ledger.read().select("file_path", "status", "rows_loaded", faults.alias("faults"))
 
@@ -34,7 +34,7 @@ def archive_to_warehouse_incremental(spark: SparkSession, data_dir: str) -> Data
     """The ledger of what every archive file added, when files are loaded as they appear."""
     work = new_work_folder(spark, "incremental-load")
     loader = open_warehouse(spark, new_table_name(), work)
-    files = with_suffix(stream_table(spark, data_dir, "raw_files"), ".gz")
+    files = with_suffix(stream_table(spark, data_dir, "raw_files", spread=True), ".gz")
     wait(loader.start(files, f"{work}/restart", BACKLOG))
     return loader.ledger.read().drop("status")
 
@@ -43,7 +43,7 @@ def warehouse_add_column(
     spark: SparkSession, data_dir: str, widened_at: datetime = datetime(2024, 2, 29, tzinfo=UTC)
 ) -> DataFrame:
     """The event table, loaded from the log before and after it got ``ext`` at ``widened_at``."""
-    records = read_table(spark, data_dir, "event_records")
+    records = read_table(spark, data_dir, "event_records", spread=True)
     table = EventTable(spark, new_table_name(), new_work_folder(spark, "add-column"))
     load_log_records(table, records.where(F.col("arrival_ts") < widened_at), "before")
     table.add_column(EXT_FIELD)

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +75,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, previous)
 
 
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that each fills the cores the others leave idle.
+
+    All have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A local relation, for metrics and other short lists. Spark knows its exact size."""
     struct = StructType.fromDDL(schema)

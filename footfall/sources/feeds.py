@@ -1,5 +1,6 @@
 """Input tables with declared schemas, read in one go or followed as streams."""
 
+import math
 import posixpath
 import re
 from datetime import UTC, datetime
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from footfall.schemas import TABLE_SCHEMAS
 from footfall.tables.files import Files
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_TASK_BYTES = 128 * 1024
+
 
 def literal_path(path: str) -> str:
     """``path`` with those characters escaped that Spark would take for a pattern."""
@@ -37,14 +41,18 @@ def follow_feed(
     return reader.parquet(posixpath.join(parent, pattern), recursiveFileLookup=True)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``<data_dir>/<table>.parquet``."""
-    return read_feed(spark, f"{data_dir}/{table}.parquet", table)
+def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """``<data_dir>/<table>.parquet``. Ask for ``spread`` if each row takes much work."""
+    path = f"{data_dir}/{table}.parquet"
+    rows = read_feed(spark, path, table)
+    return _over_all_cores(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``<data_dir>/<table>.parquet`` as a stream."""
-    return follow_feed(spark, f"{data_dir}/{table}.parquet", table)
+def stream_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """The same as a stream."""
+    path = f"{data_dir}/{table}.parquet"
+    rows = follow_feed(spark, path, table)
+    return _over_all_cores(rows, path) if spread else rows
 
 
 def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
@@ -59,6 +67,17 @@ def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
     return records.where(F.col("arrival_ts") >= F.lit(datetime.fromisoformat(saved)))
 
 
+def _over_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows out if their files cannot keep the cores busy. Large inputs are left alone.
+
+    Only one task can read a Parquet row group, however many splits Spark cuts the file into.
+    """
+    size = Files(rows.sparkSession).size(path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    row_groups = math.ceil(size / _ROW_GROUP_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+
+
 def _start_time(start: str) -> str | None:
     if start == "earliest":
         return None
