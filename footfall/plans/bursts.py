@@ -11,6 +11,7 @@ from footfall.streaming.bursts import (
     SlidingBurstDetector,
     StaggerBurstDetector,
     TumblingBurstDetector,
+    bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
 
@@ -24,8 +25,9 @@ def warning_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def warning_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's actions with ten or more warnings in one minute of both system clocks."""
     work = new_work_folder(spark, "warning-bursts")
-    job = TumblingBurstDetector(spark, work, f"{work}/restart")
-    wait(job.start_on_log(stream_table(spark, data_dir, "event_records"), BACKLOG))
+    job = TumblingBurstDetector(spark, work)
+    records = stream_table(spark, data_dir, "event_records")
+    wait(job.start(bind_possible_warnings(records), f"{work}/restart", BACKLOG))
     job.close()
     return job.bursts.read()
 
@@ -33,9 +35,9 @@ def warning_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def warning_bursts_three_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts that fall into one minute on the client's clock as well."""
     work = new_work_folder(spark, "three-clock-bursts")
-    job = TumblingBurstDetector(spark, work, f"{work}/restart", bursts.THREE_CLOCKS)
+    job = TumblingBurstDetector(spark, work, clocks=bursts.THREE_CLOCKS)
     timed = events.with_client_time(stream_table(spark, data_dir, "behavior_events"))
-    wait(job.start(timed, BACKLOG))
+    wait(job.start(timed, f"{work}/restart", BACKLOG))
     job.close()
     return job.bursts.read()
 
@@ -43,24 +45,24 @@ def warning_bursts_three_clocks(spark: SparkSession, data_dir: str) -> DataFrame
 def warning_bursts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning that is at least its action's tenth within 60 seconds."""
     work = new_work_folder(spark, "sliding-bursts")
-    job = SlidingBurstDetector(spark, work, f"{work}/restart")
-    wait(job.start(stream_table(spark, data_dir, "behavior_events"), BACKLOG))
+    job = SlidingBurstDetector(spark, work)
+    wait(job.start(stream_table(spark, data_dir, "behavior_events"), f"{work}/restart", BACKLOG))
     return job.flagged.read()
 
 
 def warning_bursts_stagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in 60-second windows that open with a warning instead of on the minute."""
     work = new_work_folder(spark, "stagger-bursts")
-    job = StaggerBurstDetector(spark, work, f"{work}/restart")
-    wait(job.start(stream_table(spark, data_dir, "behavior_events"), BACKLOG))
+    job = StaggerBurstDetector(spark, work)
+    wait(job.start(stream_table(spark, data_dir, "behavior_events"), f"{work}/restart", BACKLOG))
     return job.bursts()
 
 
 def warning_escalation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert paired with its user's warnings for the same action in the minute before."""
     work = new_work_folder(spark, "escalations")
-    job = EscalationDetector(spark, work, f"{work}/restart")
-    wait(job.start(stream_table(spark, data_dir, "behavior_events"), BACKLOG))
+    job = EscalationDetector(spark, work)
+    wait(job.start(stream_table(spark, data_dir, "behavior_events"), f"{work}/restart", BACKLOG))
     return job.pairs.read()
 
 

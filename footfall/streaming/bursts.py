@@ -33,6 +33,12 @@ from footfall.tables.batches import BatchTable, KeyedTable
 from footfall.tables.history import History
 
 
+def bind_possible_warnings(records: DataFrame) -> DataFrame:
+    """Log records as events. Those that cannot be warnings keep only their clocks, unparsed."""
+    suspects = F.when(may_mention(WARNING_MARKERS), F.col("payload"))
+    return bind_events(records.withColumn("payload", suspects))
+
+
 class TumblingBurstDetector:
     """Writes each burst to ``bursts`` once any traffic shows that its window is over.
 
@@ -44,35 +50,30 @@ class TumblingBurstDetector:
         self,
         spark: SparkSession,
         output: str,
-        restart: str,
-        clocks: Mapping[str, str] = TWO_CLOCKS,
-        window: int = WINDOW,
         min_warnings: int = MIN_WARNINGS,
+        window: int = WINDOW,
+        clocks: Mapping[str, str] = TWO_CLOCKS,
     ):
-        self._restart = restart
-        self._clocks = clocks
-        self._window = window
         self._min_warnings = min_warnings
+        self._window = window
+        self._clocks = clocks
         self._keys = ["action", *clocks]
         self._closing_clock = self._keys[1]
         schema = ", ".join(["action string", *(f"{name} timestamp" for name in clocks)])
         schema += f", {COUNT} bigint"
-        self._counts = History(spark, f"{restart}/tumbling/history", schema, self._closing_clock)
+        self._counts = History(spark, f"{output}/warning_counts", schema, self._closing_clock)
         self.bursts = KeyedTable(spark, f"{output}/bursts", schema, self._latest_counts)
 
-    def start(self, events: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
         needed = events.select("action", "error_msg", *self._clocks.values())
-        return start_batches(needed, self.process, "tumbling", self._restart, interval)
-
-    def start_on_log(self, records: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start on raw records. Those that cannot be warnings only move the clock, unparsed."""
-        suspects = F.when(may_mention(WARNING_MARKERS), F.col("payload"))
-        return self.start(bind_events(records.withColumn("payload", suspects)), interval)
+        return start_batches(needed, self.process, "tumbling", restart, interval)
 
     def process(self, events: DataFrame, batch: MicroBatch) -> None:
         was_open = self._counts.span(batch.number - 1).high_mark
         counts = count_warnings(events, self._clocks, self._window)
-        span = self._counts.append(counts, batch.number)
+        span = self._counts.append(counts, batch.number, batch.stream)
         if span.earliest is not None:
             first = span.earliest if was_open is None else min(span.earliest, was_open)
             self._emit(first, span.high_mark - self._window, batch.number, batch.name)
@@ -106,25 +107,25 @@ class SlidingBurstDetector:
         self,
         spark: SparkSession,
         output: str,
-        restart: str,
-        window: int = WINDOW,
         min_warnings: int = MIN_WARNINGS,
+        window: int = WINDOW,
     ):
-        self._restart = restart
-        self._window = window
         self._min_warnings = min_warnings
+        self._window = window
         schema = "seq_no bigint, action string, row_ts timestamp"
-        self._warnings = History(spark, f"{restart}/sliding/history", schema, "row_ts")
+        self._warnings = History(spark, f"{output}/warnings", schema, "row_ts")
         self.flagged = KeyedTable(
             spark, f"{output}/flagged", f"{schema}, {COUNT} bigint", self._latest_counts
         )
 
-    def start(self, events: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
         warnings = warning_events(events).select("seq_no", "action", "row_ts")
-        return start_batches(warnings, self.process, "sliding", self._restart, interval)
+        return start_batches(warnings, self.process, "sliding", restart, interval)
 
     def process(self, warnings: DataFrame, batch: MicroBatch) -> None:
-        span = self._warnings.append(warnings, batch.number)
+        span = self._warnings.append(warnings, batch.number, batch.stream)
         if span.earliest is None:
             return
         nearby = self._warnings.between(
@@ -145,28 +146,28 @@ class StaggerBurstDetector:
         self,
         spark: SparkSession,
         output: str,
-        restart: str,
-        window: int = WINDOW,
         min_warnings: int = MIN_WARNINGS,
+        window: int = WINDOW,
     ):
-        self._restart = restart
-        self._window = window
         self._min_warnings = min_warnings
+        self._window = window
         moments = "action string, row_ts timestamp, warnings bigint"
-        self._moments = History(spark, f"{restart}/stagger/history", moments, "row_ts")
+        self._moments = History(spark, f"{output}/moments", moments, "row_ts")
         windows = f"action string, window_start timestamp, {COUNT} bigint, last_warning timestamp"
         self.windows = KeyedTable(spark, f"{output}/windows", windows, self._add_up)
 
-    def start(self, events: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
         warnings = warning_events(events).select("action", "row_ts")
-        return start_batches(warnings, self.process, "stagger", self._restart, interval)
+        return start_batches(warnings, self.process, "stagger", restart, interval)
 
     def bursts(self) -> DataFrame:
         return self.windows.read().where(F.col(COUNT) >= self._min_warnings)
 
     def process(self, warnings: DataFrame, batch: MicroBatch) -> None:
         """Withdraw the windows that end after the batch's first warning, and lay them out anew."""
-        span = self._moments.append(warning_moments(warnings), batch.number)
+        span = self._moments.append(warning_moments(warnings), batch.number, batch.stream)
         if span.earliest is None:
             return
         horizon = span.earliest - self._window
@@ -191,12 +192,11 @@ class StaggerBurstDetector:
 class EscalationDetector:
     """Appends to ``pairs`` each warning and alert of one user and action that follow closely."""
 
-    def __init__(self, spark: SparkSession, output: str, restart: str, window: int = WINDOW):
-        self._restart = restart
+    def __init__(self, spark: SparkSession, output: str, window: int = WINDOW):
         self._window = window
         self._candidates = History(
             spark,
-            f"{restart}/escalation/history",
+            f"{output}/candidates",
             "seq_no bigint, user_id string, action string, arrival_ts timestamp, "
             "warning boolean, alert boolean",
             "arrival_ts",
@@ -207,13 +207,15 @@ class EscalationDetector:
             "warning_seq bigint, alert_seq bigint, user_id string, action string, gap_ms bigint",
         )
 
-    def start(self, events: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
         candidates = escalation_candidates(events)
-        return start_batches(candidates, self.process, "escalation", self._restart, interval)
+        return start_batches(candidates, self.process, "escalation", restart, interval)
 
     def process(self, candidates: DataFrame, batch: MicroBatch) -> None:
         """Write the pairs of which this batch brings the second half, or both."""
-        span = self._candidates.append(candidates, batch.number)
+        span = self._candidates.append(candidates, batch.number, batch.stream)
         if span.earliest is None:
             return
         new = self._candidates.batch(batch.number)

@@ -17,13 +17,15 @@ DEFAULT_INTERVAL = "10 seconds"
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Which micro-batch this is. A replay after a failure gets the same values.
-
-    ``name`` also differs between streams, so several can write to one table.
-    """
+    """Which micro-batch of which stream this is. A replay after a failure gets the same values."""
 
+    stream: str
     number: int
-    name: str
+
+    @property
+    def name(self) -> str:
+        """Differs between streams too, so that several can write to one table."""
+        return f"{self.stream}-{self.number:010d}"
 
 
 def stream_writer(stream: DataFrame, name: str, restart: str, interval: str) -> DataStreamWriter:
@@ -46,7 +48,7 @@ def start_batches(
     stream_id = _stream_id(stream, name, restart)
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
-        handle(rows, MicroBatch(number, f"{stream_id}-{number:010d}"))
+        handle(rows, MicroBatch(stream_id, number))
 
     return stream_writer(stream, name, restart, interval).foreachBatch(handle_numbered).start()
 

@@ -32,17 +32,21 @@ class Span:
 
 
 class History:
-    """Batches numbered 0, 1, 2 and so on, whose rows have a time in the column ``clock``."""
+    """One stream's batches, numbered from 0, whose rows have a time in the column ``clock``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, clock: str):
+        self._path = path
         self._rows = BatchTable(spark, f"{path}/rows", schema)
         self._no_rows = small_frame(spark, [], schema)
         self._spans = f"{path}/spans"
         self._clock = clock
         self._files = Files(spark)
 
-    def append(self, rows: DataFrame, number: int) -> Span:
+    def append(self, rows: DataFrame, number: int, stream: str) -> Span:
         """Store batch ``number``, unless an earlier attempt did, and return its span."""
+        owner = self._files.remember(f"{self._path}/stream.json", stream)
+        if owner != stream:
+            raise ValueError(f"{self._path} belongs to {owner}; use that stream's restart folder.")
         if not self._files.exists(self._span_file(number)):
             self._rows.append(rows, str(number))
             micros = F.unix_micros(self._clock)

@@ -15,14 +15,15 @@ from footfall.streaming.bursts import (
     SlidingBurstDetector,
     StaggerBurstDetector,
     TumblingBurstDetector,
+    bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
 from tests.support.events import WARNING, crash_once, event, record, run_into_crash
 from tests.support.tables import assert_same_rows, at, frame, load, run_sql, tuples_of
 
 
-def three_clock_detector(spark, output, restart):
-    return TumblingBurstDetector(spark, output, restart, bursts.THREE_CLOCKS)
+def three_clock_detector(spark, output):
+    return TumblingBurstDetector(spark, output, clocks=bursts.THREE_CLOCKS)
 
 
 def closed_bursts(job):
@@ -47,20 +48,24 @@ def test_batch_borders_and_restarts_do_not_matter(
     rows = sorted(load(awkward_dir, "behavior_events"), key=lambda row: row[order])
     source = feed("behavior_events")
     for part in rows[:500], [], rows[500:900], rows[900:]:
-        job = make(spark, output, restart)
-        wait(job.start(with_client_time(source.deliver(part)), BACKLOG))
+        job = make(spark, output)
+        wait(job.start(with_client_time(source.deliver(part)), restart, BACKLOG))
     assert_same_rows(result(job), run_sql(awkward_dir, statement))
 
 
 def test_healthy_traffic_closes_a_burst_once(spark, feed, output, restart, monkeypatch):
-    source, job = feed("event_records"), TumblingBurstDetector(spark, output, restart)
+    def start(*rows):
+        return job.start(bind_possible_warnings(source.deliver(list(rows))), restart, BACKLOG)
+
+    source, job = feed("event_records"), TumblingBurstDetector(spark, output)
     for numbers in range(6), range(6, 10):
-        wait(job.start_on_log(source.deliver([record(no, WARNING, no) for no in numbers]), BACKLOG))
+        wait(start(*[record(number, WARNING, number) for number in numbers]))
     assert tuples_of(job.bursts.read()) == []
 
     crash_once(monkeypatch, job.bursts, "apply")
-    run_into_crash(job.start_on_log(source.deliver([record(10, "fine", 60)]), BACKLOG))
-    wait(job.start_on_log(source.deliver([record(11, "fine", 30), record(12, "", 200)]), BACKLOG))
+    run_into_crash(start(record(10, "fine", 60)))
+    wait(start(record(11, "fine", 30), record(12, "fine", 200)))
+    assert job.bursts.read().count() == 1
     job.close()
     assert tuples_of(job.bursts.changes()) == [("pay", at(0), at(0), 10)]
 

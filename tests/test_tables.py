@@ -59,13 +59,15 @@ def test_history_opens_only_the_batches_that_overlap(spark, output):
     history = History(spark, output, "time timestamp", "time")
     for number, (start, end) in enumerate([(0, 10), (10, 20), (0, 0), (3, 5), (20, 30)]):
         times = spark.range(start, end, 1, 1).select(F.timestamp_micros("id").alias("time"))
-        history.append(times, number)
+        history.append(times, number, "stream")
     assert history.last_number() == 4
     assert history.span(3).high_mark == 19
     recent = history.between(18, 21, through=4)
     assert (recent.count(), len(recent.inputFiles())) == (4, 2)
     assert history.between(4, 4, through=4).count() == 2
     assert history.between(4, 4, through=2).count() == 1
+    with pytest.raises(ValueError, match="belongs to stream"):
+        history.append(times, 0, "another")
 
 
 def test_an_inspected_alert_refuses_later_writes(spark, output):
