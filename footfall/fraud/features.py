@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import quoted
 from footfall.functions.text import is_filled
-from footfall.operators.keys import lookup
+from footfall.operators.salting import salted_left_join
 from footfall.tables.files import Files
 
 LABEL = "fraud"
@@ -43,11 +43,11 @@ def attach_holders(claims: DataFrame, holders: DataFrame, key: str = "policy_id"
     Other columns that both have get the suffix _x for the claim and _y for the holder.
     """
     clashes = set(claims.columns) & set(holders.columns) - {key}
-    return lookup(
+    return salted_left_join(
         claims.withColumnsRenamed({name: f"{name}_x" for name in clashes}),
         holders.withColumnsRenamed({name: f"{name}_y" for name in clashes}),
-        [key],
-        "left",
+        key,
+        *ROW_KEY,
     )
 
 

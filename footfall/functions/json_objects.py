@@ -5,6 +5,7 @@ and text after the object. Values come back as text: strings decoded, JSON null
 numbers, booleans, arrays and objects as compact JSON. When a name repeats, the last one counts.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -50,6 +51,12 @@ def non_string_types(text: Column, fields: Sequence[Field], ignore_case: bool =
     return F.when(text.rlike(_NON_STRING_VALUE), let(member_types(text), by_field))
 
 
+def lacks_quotes(text: Column, field: Field) -> Column:
+    """Whether a ``field`` that has a value holds no string, for fields that seldom do."""
+    may_be_string = text.rlike(rf'"{re.escape(field.json_name)}"\s*+:\s*+"|\\')
+    return ~may_be_string | non_string_types(text, [field])[field.column].isNotNull()
+
+
 def member_types(text: Column) -> Column:
     """The top-level members in written order, repeats included, as ``name`` and ``type``.
 

@@ -10,11 +10,12 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Each of the two time patterns captures the part that is read as a UTC clock time.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _CLIENT_TIME = rf"\A({_DATE}[ T]{_CLOCK}(?:\.\d{{1,6}})?)(?:Z|{_OFFSET})?\z"
-_ZONELESS_ISO_TIME = rf"\A({_DATE}T{_CLOCK}(?:\.\d+)?)\z"
+_ZONELESS_ISO_TIME = rf"\A({_DATE}T{_CLOCK}(?:\.\d{{1,3}}|\z))\d*+\z"
 
 
 def step(instant: Column | str, size: int) -> Column:
@@ -78,7 +79,7 @@ def parse_client_time(text: Column) -> Column:
 
 def parse_tick_time(text: Column) -> Column:
     """A zoneless ISO-8601 time read as UTC and cut to milliseconds; null for any other text."""
-    return step(_read_as_utc(text, _ZONELESS_ISO_TIME), MILLISECOND)
+    return _read_as_utc(text, _ZONELESS_ISO_TIME)
 
 
 def _read_as_utc(text: Column, pattern: str) -> Column:

@@ -1,7 +1,7 @@
 """What single users did, in order: visits, the steps before an alert, and the purchase funnel.
 
 One user, such as a crawler, may own a large share of all events. No operator here sends all of a
-user's events to one task: each first reduces them within short slots of time, or joins.
+user's events to one task: each first reduces them within short slots of time.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from footfall.functions.markers import is_alert
 from footfall.functions.text import is_filled
 from footfall.functions.times import MILLISECOND, MINUTE, elapsed, step_number, whole_units
-from footfall.operators.keys import lookup
-from footfall.session import small_frame
 
 PURCHASE_STEPS = ("view_item", "add_to_cart", "checkout", "pay")
 
@@ -92,51 +90,63 @@ def lead_up(events: DataFrame, depth: int = 3, slot: int = 10 * MINUTE) -> DataF
     )
 
 
-def funnel(events: DataFrame, actions: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
+def funnel(
+    events: DataFrame, actions: Sequence[str] = PURCHASE_STEPS, slot: int = 10 * MINUTE
+) -> DataFrame:
     """Per ``step``: the ``users`` who reach it, and those who stop there and then meet an alert.
 
     A step is reached by the earliest event with its action strictly after the previous step.
+    Each slot of time is first cut down to the few events that could reach a step, at whichever
+    step the user enters the slot. The same walk over those events then gives the real times.
     """
-    events = _user_events(events)
-    time, first = F.col("arrival_ts"), F.col("action") == actions[0]
-    users = (
-        events.where(first | F.col("alert"))
-        .groupBy("user_id")
-        .agg(
-            F.min(F.when(first, time)).alias("reached"),
-            F.max(F.when(F.col("alert"), time)).alias("last_alert"),
-        )
-        .where(F.col("reached").isNotNull())
-    )
-
-    def alert_since(column: str) -> Column:
-        return (F.col("last_alert") >= F.col(column)).cast("int")
-
-    # A user with an alert counts as stopped at each step, until the next step takes that back.
-    nobody = [(number, action, 0, 0) for number, action in enumerate(actions, start=1)]
-    tally = small_frame(events.sparkSession, nobody, "step int, action string, user int, stop int")
-    for number, action in enumerate(actions, start=1):
-        this_step = F.lit(number), F.lit(action)
-        if number == len(actions):
-            tally = tally.union(users.select(*this_step, F.lit(1), F.lit(0)))
-            break
-        tally = tally.union(users.select(*this_step, F.lit(1), alert_since("reached")))
-        users = _advance(users, events.where(F.col("action") == actions[number]))
-        tally = tally.union(users.select(*this_step, F.lit(0), -alert_since("reached_before")))
-    return tally.groupBy("step", "action").agg(
-        F.sum("user").alias("users"), F.sum("stop").alias("stopped_with_alert")
+    steps = range(len(actions))
+    rows = (
+        _user_events(events)
+        .where(F.col("action").isin(*actions) | F.col("alert"))
+        .withColumn("slot", step_number("arrival_ts", slot))
+        .withColumn("last_alert", F.when(F.col("alert"), F.col("arrival_ts")))
     )
-
-
-def _advance(users: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The ``users`` who have one of ``attempts`` after the time at which they reached a step."""
-    return (
-        lookup(attempts, users, ["user_id"])
-        .where(F.col("arrival_ts") > F.col("reached"))
-        .groupBy("user_id")
-        .agg(
-            F.min("arrival_ts").alias("reached"),
-            F.max("last_alert").alias("last_alert"),
-            F.max("reached").alias("reached_before"),
+    possible = [
+        F.struct(F.lit(actions[to]).alias("action"), _reached(start, to).alias("arrival_ts"))
+        for start in steps
+        for to in steps[start:]
+    ]
+    real = F.filter(F.array_distinct(F.array(*possible)), lambda row: row["arrival_ts"].isNotNull())
+    slots = _walk(rows, ["user_id", "slot"], actions, steps)
+    candidates = slots.select("user_id", "last_alert", F.inline_outer(real))
+
+    def tally(step: int) -> Column:
+        went_on = _reached(0, step + 1).isNotNull() if step + 1 in steps else F.lit(True)
+        stopped = ~went_on & (F.col("last_alert") >= _reached(0, step))
+        return F.struct(
+            F.lit(step + 1).alias("step"),
+            F.lit(actions[step]).alias("action"),
+            F.count(_reached(0, step)).alias("users"),
+            F.count_if(stopped).alias("stopped_with_alert"),
         )
-    )
+
+    users = _walk(candidates, ["user_id"], actions, [0])
+    return users.agg(F.array(*map(tally, steps)).alias("steps")).select(F.inline("steps"))
+
+
+def _walk(
+    rows: DataFrame, group: Sequence[str], actions: Sequence[str], starts: Sequence[int]
+) -> DataFrame:
+    """Per group: ``last_alert`` and, for a walk from each of ``starts``, when it reaches a step."""
+    time, whole_group = F.col("arrival_ts"), Window.partitionBy(*group)
+    names = []
+    for distance in range(len(actions)):
+        reached = {}
+        for start in starts:
+            if (to := start + distance) < len(actions):
+                fits = F.col("action") == actions[to]
+                if distance:
+                    fits &= time > _reached(start, to - 1)
+                reached[f"reached_{start}_{to}"] = F.min(F.when(fits, time)).over(whole_group)
+        rows = rows.withColumns(reached)
+        names += reached
+    return rows.groupBy(*group).agg(*[F.max(name).alias(name) for name in ("last_alert", *names)])
+
+
+def _reached(start: int, to: int) -> Column:
+    return F.col(f"reached_{start}_{to}")

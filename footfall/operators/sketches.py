@@ -76,8 +76,10 @@ def hot_paths(requests: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(path, {tracked})").alias("sketch"),
         )
     )
+    # The constant key gives no group for no input, where a plain aggregate would fail.
     return (
-        sketches.agg(
+        sketches.groupBy(F.lit("all"))
+        .agg(
             F.sum("requests").alias("total_requests"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import once
-from footfall.functions.json_objects import field_texts, non_string_types
+from footfall.functions.json_objects import field_texts, lacks_quotes
 from footfall.functions.times import (
     MILLISECOND,
     MINUTE,
@@ -22,7 +22,7 @@ from footfall.schemas import Field
 WINDOW = MINUTE
 ALLOWANCE = 5 * SECOND
 
-_TICK_FIELDS = [Field(name, name, None) for name in ("ticker", "price", "event_time")]
+_TICKER, _PRICE, _TIME = (Field(name, name, None) for name in ("ticker", "price", "event_time"))
 
 
 def bind_ticks(records: DataFrame) -> DataFrame:
@@ -33,15 +33,15 @@ def bind_ticks(records: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     reading = F.struct(
-        field_texts(payload, _TICK_FIELDS).alias("texts"),
-        non_string_types(payload, _TICK_FIELDS[1:2])["price"].alias("price_type"),
+        field_texts(payload, [_TICKER, _PRICE, _TIME]).alias("texts"),
+        lacks_quotes(payload, _PRICE).alias("bare_price"),
     )
     texts = F.col("_tick.texts")
-    is_number = F.col("_tick.price_type").eqNullSafe("number")
+    price = F.when(F.col("_tick.bare_price"), texts["price"].try_cast("double"))
     status = (
         F.when(texts.isNull(), "malformed")
         .when(F.col("_time").isNull(), "bad_time")
-        .when(texts["price"].isNotNull() & ~is_number, "bad_price")
+        .when(texts["price"].isNotNull() & price.isNull(), "bad_price")
         .otherwise("ok")
     )
     ok = F.col("status") == "ok"
@@ -53,7 +53,7 @@ def bind_ticks(records: DataFrame) -> DataFrame:
             *records.columns,
             "status",
             F.when(ok, texts["ticker"]).alias("ticker"),
-            F.when(ok, texts["price"].try_cast("double")).alias("price"),
+            F.when(ok, price).alias("price"),
             F.when(ok, F.col("_time")).alias("event_time"),
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import HOUR, step
 from footfall.operators import alerts, events, triage
 from footfall.schemas import ALERT_KEY, EVENT_COLUMNS
 from footfall.session import new_work_folder
@@ -61,7 +62,8 @@ def event_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "event-fanout")
     job = LogConsumers(spark, work)
     job.alerts.store.seed(read_table(spark, data_dir, "stored_alerts"))
-    wait(*job.start(stream_table(spark, data_dir, "event_records"), f"{work}/restart", BACKLOG))
+    records = stream_table(spark, data_dir, "event_records", spread=step("arrival_ts", HOUR))
+    wait(*job.start(records, f"{work}/restart", BACKLOG))
     return job.hourly_account()
 
 

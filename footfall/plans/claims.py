@@ -13,14 +13,16 @@ from footfall.fraud.features import (
     nominal_columns,
 )
 from footfall.fraud.splits import exact_split, stable_split
-from footfall.session import new_work_folder
+from footfall.session import fits_broadcast, new_work_folder
 from footfall.sources.feeds import read_table
 
 
 def joined_claims(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The input of every fraud query. ``spread`` is for those that do much work per claim."""
     holders = read_table(spark, data_dir, "policyholders")
-    return attach_holders(read_table(spark, data_dir, "claims", spread), holders)
+    # A join that shuffles spreads the claims by itself.
+    claims = read_table(spark, data_dir, "claims", spread and fits_broadcast(holders))
+    return attach_holders(claims, holders)
 
 
 def claims_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:

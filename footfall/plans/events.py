@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import HOUR, step
 from footfall.operators.events import bind_events, with_client_time
 from footfall.operators.requests import outcomes_by_hour
 from footfall.schemas import EVENT_COLUMNS, EVENT_DDL, UNCHECKED_EVENT_FIELDS
@@ -83,7 +84,8 @@ def raw_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the compressed hourly archive of the log."""
     work = new_work_folder(spark, "archive")
     job = Archiver(spark, work)
-    wait(job.start(stream_table(spark, data_dir, "event_records"), f"{work}/restart", BACKLOG))
+    records = stream_table(spark, data_dir, "event_records", spread=step("arrival_ts", HOUR))
+    wait(job.start(records, f"{work}/restart", BACKLOG))
     return job.lines()
 
 

@@ -5,7 +5,7 @@ import posixpath
 import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schemas import TABLE_SCHEMAS
@@ -41,18 +41,24 @@ def follow_feed(
     return reader.parquet(posixpath.join(parent, pattern), recursiveFileLookup=True)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """``<data_dir>/<table>.parquet``. Ask for ``spread`` if each row takes much work."""
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, spread: bool | Column = False
+) -> DataFrame:
+    """``<data_dir>/<table>.parquet``.
+
+    Ask for ``spread`` if each row takes much work. A table that is too small to keep the cores
+    busy is then dealt out to them, evenly or by the given column. Large tables are left alone.
+    """
     path = f"{data_dir}/{table}.parquet"
-    rows = read_feed(spark, path, table)
-    return _over_all_cores(rows, path) if spread else rows
+    return _over_all_cores(read_feed(spark, path, table), path, spread)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, spread: bool | Column = False
+) -> DataFrame:
     """The same as a stream."""
     path = f"{data_dir}/{table}.parquet"
-    rows = follow_feed(spark, path, table)
-    return _over_all_cores(rows, path) if spread else rows
+    return _over_all_cores(follow_feed(spark, path, table), path, spread)
 
 
 def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
@@ -67,15 +73,15 @@ def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
     return records.where(F.col("arrival_ts") >= F.lit(datetime.fromisoformat(saved)))
 
 
-def _over_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows out if their files cannot keep the cores busy. Large inputs are left alone.
-
-    Only one task can read a Parquet row group, however many splits Spark cuts the file into.
-    """
+def _over_all_cores(rows: DataFrame, path: str, spread: bool | Column) -> DataFrame:
+    """Only one task can read a Parquet row group, however many splits Spark cuts a file into."""
+    if spread is False:
+        return rows
     size = Files(rows.sparkSession).size(path)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
-    row_groups = math.ceil(size / _ROW_GROUP_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+    if tasks <= 2 * math.ceil(size / _ROW_GROUP_BYTES):
+        return rows
+    return rows.repartition(tasks) if spread is True else rows.repartition(tasks, spread)
 
 
 def _start_time(start: str) -> str | None:

@@ -173,10 +173,12 @@ class StaggerBurstDetector:
         horizon = span.earliest - self._window
         reopened = self.windows.read().where(F.col("window_start") > instant_at(horizon))
         resume = reopened.groupBy("action").agg(F.min("window_start").alias("resume"))
-        recent = self._moments.between(horizon, span.high_mark, batch.number)
+        just_before = self._moments.between(horizon, span.earliest - 1, batch.number - 1)
         moments = (
-            lookup(recent, resume, ["action"], "left")
-            .where(F.col("row_ts") >= F.least("resume", instant_at(span.earliest)))
+            lookup(just_before, resume, ["action"])
+            .where(F.col("row_ts") >= F.col("resume"))
+            .drop("resume")
+            .union(self._moments.between(span.earliest, span.high_mark, batch.number))
             .groupBy("action", "row_ts")
             .agg(F.sum("warnings").alias("warnings"))
         )

@@ -34,9 +34,17 @@ def start_averaging(
     interval: str = DEFAULT_INTERVAL,
     window: int = WINDOW,
     allowance: int = ALLOWANCE,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Append each window's average to ``destination`` once, when the window closes."""
-    with session_setting(ticks.sparkSession, _CHAINED_STATE, "false"):
+    """Append each window's average to ``destination`` once, when the window closes.
+
+    Ticks are summed where they are read, and the state is one row per ticker and open window. So
+    it needs far fewer partitions than the session's shuffles, each of which costs files per batch.
+    """
+    with (
+        session_setting(ticks.sparkSession, _CHAINED_STATE, "false"),
+        session_setting(ticks.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)),
+    ):
         return start_batches(
             window_averages(ticks, window, allowance),
             lambda averages, batch: destination.append(averages, batch.name),

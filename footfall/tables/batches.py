@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from footfall.tables.files import Files
 
+# The batch with which a compacted generation starts.
+_MERGED = "_merged"
+
 
 class BatchTable:
     """An append-only table. Any Parquet reader can read the folder."""
@@ -102,7 +105,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame."""
-        return self._merge(self.changes())
+        generation = self._generation()
+        if generation.batches() == [_MERGED]:
+            return generation.read(_MERGED)
+        return self._merge(generation.read())
 
     def compact(self) -> None:
         """Write the merged table as the next generation."""
@@ -111,7 +117,7 @@ class KeyedTable:
             self._files.write_text(self._receipt(batch), "")
         self._files.build_once(
             self._folder(self._number + 1),
-            lambda staged: BatchTable(self.spark, staged, self._schema).append(merged, "_merged"),
+            lambda staged: BatchTable(self.spark, staged, self._schema).append(merged, _MERGED),
         )
 
     def _generation(self) -> BatchTable:
