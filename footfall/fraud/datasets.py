@@ -1,7 +1,7 @@
 """The prepared datasets: encoded train, validation, test and full CSV files, label first."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from footfall.fraud.features import LABEL, ROW_KEY, Encoding, attach_holders, is
 from footfall.fraud.splits import TEST_SHARE, VALIDATION_SHARE, exact_split
 from footfall.functions.columns import quoted
 from footfall.schemas import TABLE_SCHEMAS
-from footfall.session import cached
-from footfall.sources.csv_exports import read_csv, read_export, write_csv
+from footfall.session import cached, side_by_side
+from footfall.sources.csv_exports import read_export, read_numbers, write_csv
 
 SPLITS = ("train", "validation", "test")
 
@@ -43,22 +43,27 @@ class Datasets:
         validation: float = VALIDATION_SHARE,
     ) -> Self:
         """Encode, split and write ``joined``. Undecided claims are set aside in ``unlabelled``."""
+        spark = joined.sparkSession
         with cached(joined):
-            write_csv(joined.where(~is_labelled()), f"{folder}/unlabelled")
             labelled = joined.where(is_labelled())
             encoding = Encoding.learn(labelled)
             assigned = exact_split(labelled, ROW_KEY, test, validation)
-            parts = {split: assigned.where(F.col("split") == split) for split in SPLITS}
-            for name, rows in {**parts, "full": labelled}.items():
-                write_csv(encoding.encode(rows, [LABEL]), f"{folder}/{name}")
-        encoding.save(joined.sparkSession, f"{folder}/encoding.json")
-        return cls(joined.sparkSession, folder)
+            encoded = encoding.encode(assigned, [LABEL, "split"])
+            parts = {split: encoded.where(F.col("split") == split) for split in SPLITS}
+            parts |= {"full": encoded, "unlabelled": joined.where(~is_labelled())}
+            writes = [
+                partial(write_csv, rows.drop("split"), f"{folder}/{name}")
+                for name, rows in parts.items()
+            ]
+            side_by_side(spark, *writes)
+        encoding.save(spark, f"{folder}/encoding.json")
+        return cls(spark, folder)
 
     def read(self, name: str) -> DataFrame:
         schema = StructType().add(LABEL, IntegerType())
         for feature in self.encoding.features:
             schema.add(feature.name, IntegerType() if feature.kind == "indicator" else DoubleType())
-        return read_csv(self.spark, f"{self.folder}/{name}", schema)
+        return read_numbers(self.spark, f"{self.folder}/{name}", schema)
 
     def read_splits(self, splits: Sequence[str] = SPLITS) -> DataFrame:
         """Several datasets together, told apart by the column ``split``."""

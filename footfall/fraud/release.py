@@ -7,14 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.fraud.datasets import Datasets
+from footfall.fraud.datasets import SPLITS, Datasets
 from footfall.fraud.explain import SAMPLES
 from footfall.fraud.features import LABEL, Encoding, feature_array
 from footfall.fraud.metrics import roc_auc
 from footfall.fraud.model import TreeModel
 from footfall.fraud.monitoring import Check, Registry
 from footfall.fraud.reports import MIN_AUC, evaluate, run_checks
-from footfall.fraud.training import CANDIDATES, Settings, fit_cross_validated
+from footfall.fraud.training import CANDIDATES, Settings, fit_cross_validated, fit_validated
 from footfall.tables.files import Files
 
 
@@ -50,7 +50,8 @@ def save_model(spark: SparkSession, folder: str, model: TreeModel, encoding: Enc
 
 def load_model(spark: SparkSession, path: str) -> TreeModel:
     """The model in a folder from :func:`save_model`, or in a bare table of leaves."""
-    return TreeModel.load(spark, f"{path}/leaves" if Files(spark).exists(f"{path}/leaves") else path)
+    leaves = f"{path}/leaves"
+    return TreeModel.load(spark, leaves if Files(spark).exists(leaves) else path)
 
 
 def score_splits(
@@ -94,13 +95,13 @@ def compare_candidates(
 ) -> list[Candidate]:
     """Train every candidate on the same ``split`` rows, and save the best on validation.
 
-    The first candidate wins ties, and also wins where an AUC is unknown.
+    The validation rows also decide when each stops adding trees, so the test AUC is the unbiased
+    one. The first candidate wins ties, and also wins where an AUC is unknown.
     """
-    train_rows = encoded.where(F.col("split") == "train")
-    models, scores = {}, {}
-    for name, settings in candidates.items():
-        models[name] = fit_cross_validated(train_rows, encoding.names, settings)
-        scores[name] = score_splits(encoded, models[name], ("train", "validation", "test"))
+    train_rows, validation_rows = (encoded.where(F.col("split") == split) for split in SPLITS[:2])
+    fitted = fit_validated(train_rows, validation_rows, encoding.names, list(candidates.values()))
+    models = dict(zip(candidates, fitted))
+    scores = {name: score_splits(encoded, model, SPLITS) for name, model in models.items()}
     winner = max(candidates, key=lambda name: scores[name]["validation"].auc or 0)
     save_model(encoded.sparkSession, output, models[winner], encoding)
     return [

@@ -11,6 +11,7 @@ from footfall.fraud.features import LABEL, Encoding
 from footfall.fraud.metrics import FACET, THRESHOLD, bias, roc_auc
 from footfall.fraud.model import TreeModel
 from footfall.fraud.monitoring import Change, Check, Registry
+from footfall.session import side_by_side
 from footfall.tables.files import Files
 
 # The least test AUC with which a model may be released.
@@ -117,10 +118,12 @@ def run_checks(
     if unknown:
         means |= feature_means(encoded, unknown)
     baseline = {name: means[name] for name in features}
-    reports = {
-        "bias": report_bias(encoded, model, output),
-        "importance": report_importance(encoded, model, output, baseline, keep, samples),
-    }
+    reports = {}
+    reports["bias"], reports["importance"] = side_by_side(
+        encoded.sparkSession,
+        lambda: report_bias(encoded, model, output),
+        lambda: report_importance(encoded, model, output, baseline, keep, samples),
+    )
     changes = []
     for kind, check in (("bias", bias_check), ("importance", importance_check)):
         changes += registry.changes(kind, reports[kind], check)

@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from footfall.session import side_by_side
+
 SEED = 42
 TEST_SHARE = 0.1
 VALIDATION_SHARE = 0.1
@@ -59,8 +61,12 @@ def exact_split(
         last = _ticket_at(tickets, count, histogram, shift)
         return F.struct(*ticket) <= F.struct(*map(F.lit, last)).cast(tickets.schema.simpleString())
 
-    split = _name(among_first(test_rows), among_first(test_rows + validation_rows))
-    return rows.withColumn("split", split)
+    in_test, held_out = side_by_side(
+        rows.sparkSession,
+        lambda: among_first(test_rows),
+        lambda: among_first(test_rows + validation_rows),
+    )
+    return rows.withColumn("split", _name(in_test, held_out))
 
 
 def _name(in_test: Column, held_out: Column) -> Column:

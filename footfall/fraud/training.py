@@ -1,4 +1,4 @@
-"""Fitting boosted trees with MLlib, and choosing their number by cross-validation."""
+"""Fitting boosted trees with MLlib, and choosing their number on held-out rows."""
 
 import math
 import re
@@ -6,11 +6,10 @@ import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from footfall.session import checkpointed, side_by_side
 
 # MLlib refuses missing values. They train as this number, which is below any real one.
 _MISSING = -1e30
-# Cross-validation first fits this many trees, and goes on only while the AUC is still rising.
+# A search first fits this many trees, and goes on only while the AUC is still rising.
 _FIRST_BUDGET = 16
 # Every level of every tree is a Spark job, so tasks below the first size cost more than they save.
 _ROWS_PER_TASK = (20_000, 1_000_000)
@@ -73,7 +72,8 @@ def cross_validate(
     train: DataFrame, features: Sequence[str], settings: Settings = Settings()
 ) -> list[RoundScore]:
     """Score each round, until ``settings.patience`` rounds in a row have brought no new best."""
-    scores, _ = _search(train, features, settings, also_on_all=False)
+    kept, held_out = _folds(_examples(train, features, settings), settings)
+    scores, _ = _search(kept, held_out, features, settings)
     return scores
 
 
@@ -81,10 +81,31 @@ def fit_cross_validated(
     train: DataFrame, features: Sequence[str], settings: Settings = Settings()
 ) -> TreeModel:
     """Fit as many trees as cross-validation finds best."""
-    scores, models = _search(train, features, settings, also_on_all=True)
+    examples = _examples(train, features, settings)
+    kept, held_out = _folds(examples, settings)
+    scores, models = _search([*kept, examples], held_out, features, settings)
     return models[-1].first_trees(best_round(scores))
 
 
+def fit_validated(
+    train: DataFrame, validation: DataFrame, features: Sequence[str], candidates: Sequence[Settings]
+) -> list[TreeModel]:
+    """A model per candidate, with as many trees as are best on ``validation``.
+
+    That takes one fit where cross-validation takes one per fold and another for the result.
+    """
+    spark = train.sparkSession
+    examples, held_out = side_by_side(
+        spark, *[partial(_examples, rows, features, candidates[0]) for rows in (train, validation)]
+    )
+
+    def fit_one(settings: Settings) -> TreeModel:
+        scores, [model] = _search([examples], [held_out], features, settings)
+        return model.first_trees(best_round(scores))
+
+    return side_by_side(spark, *[partial(fit_one, settings) for settings in candidates])
+
+
 def best_round(scores: Sequence[RoundScore]) -> int:
     """The earliest round with the greatest mean AUC."""
     return max(scores, key=lambda score: score.auc_mean or 0).round_no
@@ -108,9 +129,9 @@ def from_mllib(fitted: GBTClassificationModel, features: Sequence[str]) -> TreeM
 
 
 def _examples(train: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
-    """The distinct rows of ``train`` as feature arrays, each with a ``weight`` and a ``fold``.
+    """The distinct rows of ``train`` as vectors of ``features``, with a ``weight`` and a ``lot``.
 
-    Folds, partitions and order depend only on the values, so training is repeatable however the
+    Lots, partitions and order depend only on the values, so training is repeatable however the
     rows were stored, and no row is ever held out while its copy is trained on.
     """
     rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
@@ -121,10 +142,16 @@ def _examples(train: DataFrame, features: Sequence[str], settings: Settings) ->
         .withColumn("lot", F.xxhash64(F.lit(settings.seed), "values", LABEL))
         .repartition(max(1, fewest, min(cores, most)), "lot")
         .sortWithinPartitions("lot")
-        .withColumn("fold", F.pmod("lot", F.lit(settings.folds)))
+        .select(LABEL, "weight", "lot", array_to_vector(F.col("values")).alias("features"))
     )
 
 
+def _folds(examples: DataFrame, settings: Settings) -> tuple[list[DataFrame], list[DataFrame]]:
+    """For each fold the rows outside it, and for each fold its own rows."""
+    inside = [F.pmod("lot", F.lit(settings.folds)) == fold for fold in range(settings.folds)]
+    return [examples.where(~fold) for fold in inside], [examples.where(fold) for fold in inside]
+
+
 def _fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel:
     if examples.isEmpty():
         return TreeModel(tuple(Leaf(no + 1, 0.0, ()) for no in range(settings.max_rounds)))
@@ -139,27 +166,25 @@ def _fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> Tr
         minInstancesPerNode=_MIN_LEAF_ROWS,
         seed=settings.seed,
     )
-    fitted = booster.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
-    return from_mllib(fitted, features)
+    return from_mllib(booster.fit(examples), features)
 
 
 def _search(
-    train: DataFrame, features: Sequence[str], settings: Settings, also_on_all: bool
+    subsets: Sequence[DataFrame],
+    held_out: Sequence[DataFrame],
+    features: Sequence[str],
+    settings: Settings,
 ) -> tuple[list[RoundScore], list[TreeModel]]:
-    """The scores up to the early stop, and each fold's model, then one for all rows if asked.
+    """A model per subset, and up to the early stop the scores of those that have ``held_out`` rows.
 
     MLlib cannot continue a fit. But a longer fit begins with the trees of a shorter one, so the
     models are fitted side by side to a budget, which is raised if the stop has not come by then.
     """
-    examples = _examples(train, features, settings)
-    subsets = [examples.where(F.col("fold") != fold) for fold in range(settings.folds)]
-    if also_on_all:
-        subsets.append(examples)
     for budget in sorted({min(_FIRST_BUDGET, settings.max_rounds), settings.max_rounds}):
         limited = replace(settings, max_rounds=budget)
         fits = [partial(_fit, rows, features, limited) for rows in subsets]
-        models = side_by_side(train.sparkSession, *fits)
-        scores = _score_rounds(examples, models[: settings.folds], features, budget)
+        models = side_by_side(subsets[0].sparkSession, *fits)
+        scores = _score_rounds(held_out, models, features, budget)
         for last in range(1, budget + 1):
             if last - best_round(scores[:last]) >= settings.patience:
                 return scores[:last], models
@@ -167,15 +192,15 @@ def _search(
 
 
 def _score_rounds(
-    examples: DataFrame, models: Sequence[TreeModel], features: Sequence[str], rounds: int
+    held_out: Sequence[DataFrame], models: Sequence[TreeModel], features: Sequence[str], rounds: int
 ) -> list[RoundScore]:
-    def held_out_margins(fold: int, model: TreeModel) -> DataFrame:
-        staged = partial(TreeMatrices(model, features).staged_margins, trees=rounds)
-        margins = F.posexplode(map_matrix(staged, F.col("values"), len(features)))
-        held_out = examples.where(F.col("fold") == fold)
-        return held_out.select("fold", LABEL, "weight", margins.alias("stage", "margin"))
+    def margins_of(fold: int) -> DataFrame:
+        staged = partial(TreeMatrices(models[fold], features).staged_margins, trees=rounds)
+        margins = map_matrix(staged, vector_to_array(F.col("features")), len(features))
+        by_stage = F.posexplode(margins).alias("stage", "margin")
+        return held_out[fold].select(F.lit(fold).alias("fold"), LABEL, "weight", by_stage)
 
-    margins = reduce(DataFrame.union, starmap(held_out_margins, enumerate(models)))
+    margins = reduce(DataFrame.union, map(margins_of, range(len(held_out))))
     scored = margins.withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
     aucs = roc_auc(scored, ["fold", "stage"], weight="weight").dropna(subset="auc").collect()
     scores = []

@@ -4,14 +4,13 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-_DIALECT = {
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CHECKED = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+# A file above this size should be read by several tasks.
+_LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -19,31 +18,33 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder, header=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files whose headers must match ``schema``. A value of the wrong type is an error."""
-    reader = spark.read.options(**_DIALECT).schema(schema)
-    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+def read_numbers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files of numbers whose headers must match ``schema``. Any other value is an error."""
+    header_spans_lines = any(set(name) & set("\r\n") for name in schema.names)
+    return spark.read.csv(path, schema, multiLine=header_spans_lines, **_DIALECT, **_CHECKED)
 
 
 def read_export(spark: SparkSession, path: str, declared: str | None = None) -> DataFrame:
     """Read an export with untidy headers, under clean column names. '' is read as null.
 
     Columns named in the schema ``declared`` get their type from it. If others remain, one more
-    pass over the files finds out which of them are numbers; the rest are text.
+    pass over the files finds out which of them are numbers; the rest are text. All files must have
+    the same header, and a value of the wrong type is an error.
     """
-    first_row = spark.read.options(**_DIALECT).csv(path).first()
+    dialect = {**_DIALECT, "multiLine": not _should_split(spark, path)}
+    first_row = spark.read.csv(path, **dialect).first()
     if first_row is None:
         raise ValueError(f"{path} has no header.")
     header = [name or "" for name in first_row]
     names = clean_names(header)
     types = {field.name: field.dataType for field in StructType.fromDDL(declared or "struct<>")}
     if not types.keys() >= set(names):
-        guessed = spark.read.options(**_DIALECT).csv(path, header=True, inferSchema=True).schema
+        guessed = spark.read.csv(path, header=True, inferSchema=True, **dialect).schema
         for name, field in zip(names, guessed, strict=True):
             is_number = isinstance(field.dataType, NumericType)
             types.setdefault(name, field.dataType if is_number else StringType())
     schema = StructType([StructField(raw, types[name]) for raw, name in zip(header, names)])
-    return read_csv(spark, path, schema).toDF(*names)
+    return spark.read.csv(path, schema, **dialect, **_CHECKED).toDF(*names)
 
 
 def clean_names(header: Sequence[str]) -> list[str]:
@@ -53,3 +54,14 @@ def clean_names(header: Sequence[str]) -> list[str]:
     if clashes:
         raise ValueError(f"These column names collide after cleaning: {clashes}")
     return names
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and every line is a whole row so that tasks can share it.
+
+    A value that goes on in the next line leaves an odd number of quotes in its first.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -10,14 +10,16 @@ from footfall.fraud import features, splits
 from footfall.fraud.datasets import Datasets
 from footfall.fraud.features import Encoding
 from footfall.plans import claims
-from footfall.session import small_frame
+from footfall.session import session_setting, small_frame
+from footfall.sources import csv_exports
 from footfall.sources.csv_exports import read_export, write_csv
 from tests.support import brute_force
 from tests.support.tables import rows_of, tuples_of
 
 
 def test_csv_round_trip_keeps_every_character(spark, output):
-    texts = ["a,b", 'say "hi"', " padded ", "é\N{FIRE}", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#"]
+    texts = ["a,b", 'say "hi"', " padded ", "é\N{FIRE}", "\\", '\\"', "#"]
+    texts += ["a\nb", "a\r\nb", "a\rb"]
     rows = [(number, None if number % 2 else 7, 0.1, text) for number, text in enumerate(texts)]
     table = small_frame(spark, rows, "id bigint, whole int, part double, text string")
     write_csv(table.toDF(" CLAIM ID ", "Whole", "part", "Free  Text"), output)
@@ -27,6 +29,16 @@ def test_csv_round_trip_keeps_every_character(spark, output):
     assert tuples_of(read_back) == rows
 
 
+@pytest.mark.parametrize("text, is_split", [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_large_export_is_split_where_that_is_safe(spark, output, monkeypatch, text, is_split):
+    write_csv(spark.range(0, 3000, 1, 1).withColumn("text", F.lit(text)), output)
+    monkeypatch.setattr(csv_exports, "_LARGE_FILE_BYTES", 10_000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        read_back = read_export(spark, output)
+        assert (read_back.rdd.getNumPartitions() > 1) is is_split
+        assert tuples_of(read_back) == [(number, text) for number in range(3000)]
+
+
 def test_declared_types_win_over_inferred_ones(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b"Zip,Age,Day\r\n00731,40,2024-02-29\r\n")
     read_back = read_export(spark, str(tmp_path / "export.csv"), "zip string")

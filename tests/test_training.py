@@ -122,7 +122,8 @@ def test_sampled_attributions_cover_every_train_row(spark, sample_dir, sizes):
 
 
 def test_only_a_model_that_passes_gate_and_checks_is_registered(spark, sample_dir, output):
-    joined, registry = claims.joined_claims(spark, sample_dir), Registry(spark, f"{output}/registry")
+    joined = claims.joined_claims(spark, sample_dir)
+    registry = Registry(spark, f"{output}/registry")
     first_run = {"bias_check": FIRST_RUN, "importance_check": FIRST_RUN}
 
     too_weak = release(joined, f"{output}/1", registry, QUICK, **first_run, min_auc=0.99)
