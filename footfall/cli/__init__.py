@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from footfall.cli import fraud, streams, warehouse
+from footfall.cli import fraud, queries, streams, warehouse
 from footfall.session import build_session
 
 
@@ -13,7 +13,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job and return its exit status, which is 1 if a gate or a drift check failed."""
     parser = argparse.ArgumentParser(prog="footfall", description="User-behaviour analytics jobs.")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for group in (streams, warehouse, fraud):
+    for group in (streams, warehouse, fraud, queries):
         group.commands.add_to(jobs)
     options = parser.parse_args(arguments)
     succeeded = options.run(spark or build_session(), options)

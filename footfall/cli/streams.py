@@ -1,6 +1,8 @@
 """Entry points of the event and price jobs."""
 
 from argparse import Namespace
+from datetime import UTC, datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +10,24 @@ from footfall.cli.options import BATCH, OUTPUT, RESTART, Commands, interval, opt
 from footfall.operators.bursts import MIN_WARNINGS, THREE_CLOCKS, TWO_CLOCKS
 from footfall.operators.events import bind_events, with_client_time
 from footfall.operators.ticks import merge_blank_tickers, window_averages
+from footfall.schemas import ALERT_KEY
 from footfall.sources.feeds import follow_feed, read_feed
+from footfall.sources.kafka import follow_topic, is_topic
 from footfall.sources.raw_files import read_whole_files
-from footfall.streaming.alerts import AlertBackfill, AlertFilter, AlertHandler, SingleAnnouncer
-from footfall.streaming.archive import FLUSH_INTERVAL, Archiver, BufferingArchiver
+from footfall.streaming.alerts import (
+    AlertBackfill,
+    AlertFilter,
+    AlertHandler,
+    OutboxSender,
+    SingleAnnouncer,
+)
+from footfall.streaming.archive import FLUSH_INTERVAL, Archiver, ArchiveReplay, BufferingArchiver
 from footfall.streaming.bursts import (
     EscalationDetector,
     SlidingBurstDetector,
     StaggerBurstDetector,
     TumblingBurstDetector,
+    WatermarkedBurstDetector,
     bind_possible_warnings,
 )
 from footfall.streaming.ingest import EventDeduplicator, EventPublisher, HitCounting, RequestIngest
@@ -24,14 +35,17 @@ from footfall.streaming.runner import BACKLOG, DEFAULT_INTERVAL, wait
 from footfall.streaming.ticks import TickAverager
 from footfall.streaming.topology import LogConsumers, RequestsToAlerts
 from footfall.tables.alert_store import AlertStore
+from footfall.tables.archive import CompactedArchive
 from footfall.tables.hit_counter import HitCounter
 from footfall.tables.ticker_folders import COMMIT_DELAY_SECONDS, TickerFolders
 
 commands = Commands()
 
 _SOURCE = option("--source", "Parquet file or folder with the job's input")
+_ARCHIVE = option("--source", "folder of .gz archive files")
+_CODEC = option("--codec", "compression of the files", "gzip")
 _FOLLOWING = (
-    _SOURCE,
+    option("--source", "Parquet file or folder; a log may also be kafka://host:port/topic"),
     OUTPUT,
     RESTART,
     option("--max-batch-bytes", "most input per micro-batch", None, type=int),
@@ -40,9 +54,17 @@ _STREAM = (*_FOLLOWING, interval(DEFAULT_INTERVAL))
 _INITIAL_HITS = option("--initial-hits", "Parquet counts that the counter starts from", None)
 _INITIAL_ALERTS = option("--initial-alerts", "Parquet alerts that are stored already", None)
 _START_MEANING = "where the first run starts: earliest, latest or an ISO-8601 time"
+_CLOCKS = {"tumbling": TWO_CLOCKS, "three-clocks": THREE_CLOCKS}
+_DETECTORS = {
+    "watermarked": WatermarkedBurstDetector,
+    "sliding": SlidingBurstDetector,
+    "stagger": StaggerBurstDetector,
+}
 
 
 def _follow(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
+    if is_topic(options.source):
+        return follow_topic(spark, options.source, table, getattr(options, "start", "earliest"))
     return follow_feed(spark, options.source, table, options.max_batch_bytes)
 
 
@@ -93,7 +115,7 @@ def deduplicate(spark: SparkSession, options: Namespace) -> None:
 @commands(
     *_FOLLOWING,
     interval(FLUSH_INTERVAL),
-    option("--codec", "compression of the files", "gzip"),
+    _CODEC,
     option("--buffered", "shuffle to fill each file up to 60 seconds or 64 MB", False),
 )
 def archive(spark: SparkSession, options: Namespace) -> None:
@@ -103,6 +125,20 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     wait(job.start(*_stream(spark, options, "event_records")))
 
 
+@commands(_ARCHIVE, OUTPUT, BATCH, _CODEC)
+def compact_archive(spark: SparkSession, options: Namespace) -> None:
+    """Copy many small archive files into a new archive of few large ones."""
+    files = read_whole_files(spark, options.source, "*.gz")
+    CompactedArchive(spark, options.output, options.codec).add(files, options.batch)
+
+
+@commands(_ARCHIVE, OUTPUT, BATCH)
+def replay_archive(spark: SparkSession, options: Namespace) -> None:
+    """Split archive files into single JSON records."""
+    files = read_whole_files(spark, options.source, "*.gz")
+    ArchiveReplay(spark, options.output).replay(files, options.batch)
+
+
 @commands(
     *_STREAM,
     option("--start", _START_MEANING, "latest"),
@@ -138,7 +174,27 @@ def announce_once(spark: SparkSession, options: Namespace) -> None:
     wait(job.start(*_stream(spark, options, "alert_deliveries")))
 
 
-@commands(option("--source", "folder of .gz archive files"), OUTPUT, BATCH)
+@commands(
+    option("--sender", "function that sends one message, as package.module:name"),
+    OUTPUT,
+    RESTART,
+    interval(DEFAULT_INTERVAL),
+)
+def send_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Send the messages of the outbox in the output folder, and keep a receipt for each."""
+    job = OutboxSender(spark, options.output, resolve_name(options.sender))
+    wait(job.start(AlertHandler(spark, options.output).outbox, options.restart, options.interval))
+
+
+@commands(option("--source", "Parquet with the alerts' event_id and created_at"), OUTPUT, BATCH)
+def mark_inspected(spark: SparkSession, options: Namespace) -> None:
+    """Freeze inspected alerts in the output folder's store, while no other job writes to it."""
+    keys = read_feed(spark, options.source, "stored_alerts").select(*ALERT_KEY)
+    now = datetime.now(UTC).isoformat(timespec="seconds")
+    AlertHandler(spark, options.output).store.mark_inspected(keys, now, options.batch)
+
+
+@commands(_ARCHIVE, OUTPUT, BATCH)
 def backfill_alerts(spark: SparkSession, options: Namespace) -> None:
     """Recover from the archive the alerts that the store in the output folder lacks."""
     files = read_whole_files(spark, options.source, "*.gz")
@@ -164,23 +220,17 @@ def requests_to_alerts(spark: SparkSession, options: Namespace) -> None:
 
 @commands(
     *_STREAM,
-    option(
-        "--window",
-        "kind of window",
-        "tumbling",
-        choices=("tumbling", "three-clocks", "sliding", "stagger"),
-    ),
+    option("--window", "kind of window", "tumbling", choices=(*_CLOCKS, *_DETECTORS)),
     option("--min-warnings", "warnings that make a burst", MIN_WARNINGS),
 )
 def detect_bursts(spark: SparkSession, options: Namespace) -> None:
     """Report the event log's actions that get many warnings within a minute."""
     events = bind_possible_warnings(_follow(spark, options, "event_records"))
     start = options.restart, options.interval
-    if options.window in ("sliding", "stagger"):
-        detector = SlidingBurstDetector if options.window == "sliding" else StaggerBurstDetector
+    if detector := _DETECTORS.get(options.window):
         wait(detector(spark, options.output, options.min_warnings).start(events, *start))
         return
-    clocks = TWO_CLOCKS if options.window == "tumbling" else THREE_CLOCKS
+    clocks = _CLOCKS[options.window]
     job = TumblingBurstDetector(spark, options.output, options.min_warnings, clocks=clocks)
     wait(job.start(with_client_time(events), *start))
     if options.interval == BACKLOG:

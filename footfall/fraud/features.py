@@ -14,8 +14,9 @@ from footfall.operators.salting import salted_left_join
 from footfall.tables.files import Files
 
 LABEL = "fraud"
+POLICY = "policy_id"
 ROW_KEY = ("claim_id", "holder_id")
-NOT_FEATURES = (*ROW_KEY, "policy_id", "customer_zip", LABEL)
+NOT_FEATURES = (*ROW_KEY, POLICY, "customer_zip", LABEL)
 
 # The ordered categories, each coded from 0 in the order given.
 ORDINAL_LEVELS = {
@@ -37,7 +38,7 @@ DROPPED_INDICATORS = ("customer_gender_unkown",)
 MAX_LEVELS = 10_000
 
 
-def attach_holders(claims: DataFrame, holders: DataFrame, key: str = "policy_id") -> DataFrame:
+def attach_holders(claims: DataFrame, holders: DataFrame, key: str = POLICY) -> DataFrame:
     """Left-join ``holders`` to ``claims``. A null key matches a null key, and repeats multiply.
 
     Other columns that both have get the suffix _x for the claim and _y for the holder.

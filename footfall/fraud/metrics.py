@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.fraud.features import LABEL
+from footfall.fraud.features import LABEL, indicator_name
 from footfall.session import small_frame
 
 # A claim is flagged as fraud if its score is above this.
@@ -29,7 +29,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None
     positives, negatives = F.col("positives"), F.col("negatives")
 
     def pool(counts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-        lower = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        rising = Window.partitionBy(*groups).orderBy(order)
+        lower = rising.rowsBetween(Window.unboundedPreceding, -1)
         beaten = F.coalesce(F.sum(negatives).over(lower), F.lit(0)).cast("double")
         return (
             counts.withColumn("wins", F.col("wins") + positives * beaten)
@@ -81,7 +82,7 @@ def threshold_report(
         (F.col(facet) == 1).alias("in_facet"),
     ).count()
     # A cell without rows keeps every threshold in the report of an empty input.
-    cells = cells.union(small_frame(cells.sparkSession, [(0, False, False, 0)], cells.schema.toDDL()))
+    no_rows = small_frame(cells.sparkSession, [(0, False, False, 0)], cells.schema.toDDL())
     flagged = F.col("place") < F.col("exceeded")
     fraud, in_facet = F.col("fraud"), F.col("in_facet")
 
@@ -92,7 +93,8 @@ def threshold_report(
         return F.try_divide(rows(group & ~flagged), rows(group))
 
     return (
-        cells.select("*", F.posexplode(F.lit(list(percents))).alias("place", "threshold_pct"))
+        cells.union(no_rows)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "threshold_pct"))
         .groupBy("threshold_pct")
         .agg(
             rows(flagged & fraud).alias("true_pos"),
@@ -102,3 +104,48 @@ def threshold_report(
             (unflagged_share(~in_facet) - unflagged_share(in_facet)).alias("dppl"),
         )
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per equally wide band of scores, the fraud that the model expects beside the fraud found.
+
+    The AUC only judges the order of the scores. This shows whether they hold as probabilities.
+    ``brier`` is their mean squared error.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band.alias("score_band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg(LABEL).alias("fraud_rate"),
+        F.avg((F.col("score") - F.col(LABEL)) ** 2).alias("brier"),
+    )
+
+
+def fairness(scored: DataFrame, columns: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+    """How each value of the nominal ``columns`` fares beside that column's other values.
+
+    ``dppl`` is as in :func:`bias`, and ``disparate_impact`` is the ratio of the same two shares.
+    ``recall`` and ``false_alarm_rate`` show whether a gap comes from fraud or from wrong verdicts.
+    """
+    fraud, flagged = F.col(LABEL) == 1, F.col("score") > threshold
+    facets = F.posexplode(F.array(*map(indicator_name, columns))).alias("column", "facet")
+
+    def elsewhere(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("column")) - F.col(count)
+
+    own_share = F.col("favoured") / F.col("row_count")
+    other_share = F.try_divide(elsewhere("favoured"), elsewhere("row_count"))
+    return (
+        scored.select(LABEL, "score", facets)
+        .groupBy("column", "facet")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~flagged).alias("favoured"),
+            F.avg(LABEL).alias("fraud_rate"),
+            F.avg(F.when(fraud, flagged.cast("int"))).alias("recall"),
+            F.avg(F.when(~fraud, flagged.cast("int"))).alias("false_alarm_rate"),
+        )
+        .withColumn("dppl", other_share - own_share)
+        .withColumn("disparate_impact", F.try_divide(own_share, other_share))
+        .drop("column", "favoured")
+    )

@@ -1,12 +1,15 @@
 """Scoring claims with a saved model, in bulk or as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.fraud.features import LABEL, ROW_KEY, attach_holders
+from footfall.fraud.explain import Baseline, explain
+from footfall.fraud.features import LABEL, POLICY, ROW_KEY, attach_holders
 from footfall.fraud.metrics import THRESHOLD
 from footfall.fraud.model import TreeModel
+from footfall.functions.columns import quoted
+from footfall.operators.keys import narrowed_to
 from footfall.streaming.runner import DEFAULT_INTERVAL, start_batches
 from footfall.tables.batches import BatchTable
 
@@ -25,7 +28,8 @@ class ClaimScorer:
 
     def score(self, claims: DataFrame, batch: str) -> None:
         """Score ``claims``, once per ``batch``."""
-        scored = self._model.predict(attach_holders(claims, self._holders), ROW_KEY)
+        holders = narrowed_to(self._holders, claims.select(POLICY))
+        scored = self._model.predict(attach_holders(claims, holders), ROW_KEY)
         predicted = (F.col("score") > THRESHOLD).cast("int")
         self.predictions.append(scored.withColumn("predicted", predicted), batch)
 
@@ -40,8 +44,31 @@ class ClaimScorer:
 
 def preview(labelled: DataFrame, model: TreeModel, rows: int = 5) -> DataFrame:
     """The ``prediction`` beside the ``label`` for the first ``rows`` claims, by id."""
-    first = model.predict(labelled.orderBy(*ROW_KEY).limit(rows), [*ROW_KEY, LABEL])
-    shown = F.struct(*ROW_KEY, F.col("score").alias("prediction"), F.col(LABEL).alias("label"))
-    in_order = first.agg(F.sort_array(F.collect_list(shown)).alias("rows"))
-    numbered = in_order.select(F.posexplode("rows").alias("place", "row"))
-    return numbered.select((F.col("place") + 1).alias("position"), "row.*")
+    position = F.row_number().over(Window.orderBy(*ROW_KEY))
+    first = labelled.orderBy(*ROW_KEY).limit(rows).withColumn("position", position)
+    return model.predict(first, ["position", *ROW_KEY, LABEL]).select(
+        "position", *ROW_KEY, F.col("score").alias("prediction"), F.col(LABEL).alias("label")
+    )
+
+
+def review_queue(
+    encoded: DataFrame,
+    model: TreeModel,
+    baseline: Baseline,
+    threshold: float = THRESHOLD,
+    samples: int | None = None,
+) -> DataFrame:
+    """The flagged rows with their ``reasons``: the features that raise the score, strongest first.
+
+    Scoring is much cheaper than explaining, so only rows above ``threshold`` are explained.
+    """
+    scored = model.score(encoded, list(map(quoted, encoded.columns)))
+    explained = explain(scored.where(F.col("score") > threshold), model, baseline, ROW_KEY, samples)
+    # Rounding lets equal attributions tie, so that their names decide the order.
+    by_strength = F.zip_with(
+        "attributions",
+        F.lit(list(baseline)).cast("array<string>"),
+        lambda value, name: F.struct(F.round(-value, 9).alias("negated"), name.alias("name")),
+    )
+    raising = F.filter(F.sort_array(by_strength), lambda feature: feature["negated"] < 0)
+    return explained.select(*ROW_KEY, "score", raising["name"].alias("reasons"))

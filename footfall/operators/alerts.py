@@ -11,7 +11,7 @@ from footfall.functions.json_objects import field_texts, non_string_types, to_js
 from footfall.functions.markers import is_alert
 from footfall.functions.text import or_empty
 from footfall.operators.events import bind_events, has_key
-from footfall.operators.keys import last_per_key, lookup
+from footfall.operators.keys import last_per_key, lookup, narrowed_to
 from footfall.operators.records import split_records
 from footfall.schemas import ALERT_KEY, CREATED_TIME_FIELD, EVENT_COLUMNS, EVENT_FIELDS
 
@@ -88,7 +88,8 @@ def _judge(alerts: DataFrame, inspected: DataFrame) -> DataFrame:
     The two refusals have a failed ``result``. An undecodable record, whose fields are null, is
     acknowledged, because sending it again would not help.
     """
-    frozen = inspected.distinct().withColumn("_inspected", F.lit(True))
+    relevant = narrowed_to(inspected, alerts.select(*ALERT_KEY))
+    frozen = relevant.distinct().withColumn("_inspected", F.lit(True))
     reason = (
         F.when(F.col("event_id").isNull(), "undecodable")
         .when(~has_key(), "empty_key")

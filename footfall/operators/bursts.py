@@ -59,6 +59,28 @@ def tumbling_bursts(
     return counts.where(F.col(COUNT) >= min_warnings)
 
 
+def watermarked_bursts(
+    events: DataFrame, allowance: int, window: int = WINDOW, min_warnings: int = MIN_WARNINGS
+) -> DataFrame:
+    """The two-clock bursts of a stream, each once ``row_ts`` is ``allowance`` past its window.
+
+    Healthy traffic is not filtered out but gathered in one group per window. Spark would apply a
+    filter before the watermark, and then nothing but further warnings could close a burst.
+    """
+    warning = is_warning()
+    return (
+        events.withWatermark("row_ts", f"{allowance} microseconds")
+        .groupBy(
+            F.when(warning, F.col("action")).alias("action"),
+            F.window("row_ts", f"{window} microseconds"),
+            F.when(warning, step("arrival_ts", window)).alias("arrival_minute"),
+        )
+        .agg(F.count_if(warning).alias(COUNT))
+        .where(F.col(COUNT) >= min_warnings)
+        .select("action", F.col("window.start").alias("row_minute"), "arrival_minute", COUNT)
+    )
+
+
 def burst_details(
     events: DataFrame, window: int = WINDOW, min_warnings: int = MIN_WARNINGS
 ) -> DataFrame:

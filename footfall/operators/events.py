@@ -10,7 +10,6 @@ from footfall.functions.json_objects import field_texts, to_json_object
 from footfall.functions.markers import ALERT_MARKERS, WARNING_MARKERS, is_alert, is_warning
 from footfall.functions.text import contains_any, cut_to_chars, is_filled
 from footfall.functions.times import MINUTE, elapsed, parse_client_time, step, to_iso
-from footfall.operators.keys import first_per_key
 from footfall.schemas import ALERT_KEY, EVENT_FIELDS, Field
 
 
@@ -60,10 +59,32 @@ def to_log_records(events: DataFrame) -> DataFrame:
     )
 
 
-def first_sightings(events: DataFrame) -> DataFrame:
-    """Of each event only the copy with the lowest ``seq_no``. Events without a key all stay."""
-    marked = events.withColumn("_alone", F.when(~has_key(), F.col("seq_no")))
-    return first_per_key(marked, [*ALERT_KEY, "_alone"], ["seq_no"]).drop("_alone")
+def with_copy_counts(events: DataFrame) -> DataFrame:
+    """``events``, and for each repeated key an extra row with only its number of ``copies``.
+
+    On a stream in update mode, every micro-batch so brings the running counts of its own keys.
+    """
+    counts = events.where(has_key()).groupBy(*ALERT_KEY).agg(F.count("*").alias("copies"))
+    return events.unionByName(counts.where(F.col("copies") > 1), allowMissingColumns=True)
+
+
+def first_sightings(counted: DataFrame) -> DataFrame:
+    """From rows of :func:`with_copy_counts`, each new event's copy with the lowest ``seq_no``.
+
+    An event is new if all its counted copies are among these rows. Events without a key all stay.
+    """
+    columns = [name for name in counted.columns if name != "copies"]
+    rest = F.struct(*[name for name in columns if name not in ALERT_KEY])
+    return (
+        counted.groupBy(*ALERT_KEY, F.when(~has_key(), F.col("seq_no")))
+        .agg(
+            F.min_by(rest, "seq_no").alias("first"),
+            (F.count("seq_no") >= F.zeroifnull(F.max("copies"))).alias("is_new"),
+        )
+        .where("is_new")
+        .select(*ALERT_KEY, "first.*")
+        .select(*columns)
+    )
 
 
 def with_client_time(events: DataFrame) -> DataFrame:

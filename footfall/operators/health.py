@@ -1,11 +1,14 @@
-"""Exact reports on errors and warnings per action and user."""
+"""Exact reports on the health of the services and of the event feed itself."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.markers import EXACT_ERROR, is_alert, is_warning
 from footfall.functions.text import is_filled
-from footfall.functions.times import HOUR, step
+from footfall.functions.times import DAY, HOUR, MILLISECOND, MINUTE, elapsed, step, whole_units
+
+# What differs between two messages about the same fault: UUIDs and numbers.
+_PARTICULARS = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]+"
 
 
 def errors_by_action(events: DataFrame, message: str = EXACT_ERROR) -> DataFrame:
@@ -46,3 +49,74 @@ def top_error_users(events: DataFrame, limit: int = 10) -> DataFrame:
         .where(F.col("position") <= limit)
         .select("biz_id", "position", "user_id", "alerts", "last_alert")
     )
+
+
+def error_signatures(events: DataFrame) -> DataFrame:
+    """Errors and panics counted by ``signature``: their whole message with # for ids and numbers.
+
+    ``example_seq`` is the position of the first event with that signature.
+    """
+    one_line = F.trim(F.regexp_replace("error_msg", r"[ \t\r\n]+", " "))
+    signature = F.regexp_replace(one_line, _PARTICULARS, "#").alias("signature")
+    return (
+        events.where(is_alert())
+        .groupBy(signature)
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_distinct(F.nullif("user_id", F.lit(""))).alias("users"),
+            F.min("arrival_ts").alias("first_seen"),
+            F.max("arrival_ts").alias("last_seen"),
+            F.min("seq_no").alias("example_seq"),
+        )
+    )
+
+
+def error_rate_spikes(
+    events: DataFrame, lookback: int = DAY, min_z_score: float = 3.0, min_alerts: int = 5
+) -> DataFrame:
+    """Each action's alerts per hour, against what its rate over the ``lookback`` would give.
+
+    A fixed limit misses a failing rare action and always fires for a busy one. The binomial
+    ``z_score`` suits both; it is null for an action without earlier traffic.
+    """
+    by_hour = Window.partitionBy("action").orderBy(F.unix_micros("arrival_hour"))
+    before = by_hour.rangeBetween(-lookback, -1)
+    # One alert and one healthy event are added, so that the rate is never exactly 0 or 1.
+    usual_rate = (F.sum("alerts").over(before) + 1) / (F.sum("event_count").over(before) + 2)
+    alerts, expected = F.col("alerts"), F.col("expected_alerts")
+    deviation = F.sqrt(expected * (1 - expected / F.col("event_count")))
+    spike = (F.col("z_score") >= min_z_score) & (alerts >= min_alerts)
+    return (
+        events.groupBy("action", step("arrival_ts", HOUR).alias("arrival_hour"))
+        .agg(F.count("*").alias("event_count"), F.count_if(is_alert()).alias("alerts"))
+        .withColumn("expected_alerts", F.col("event_count") * usual_rate)
+        .withColumn("z_score", (alerts - expected) / deviation)
+        .withColumn("spike", spike.eqNullSafe(True))
+    )
+
+
+def reader_stalls(events: DataFrame, min_lag: int = MINUTE) -> DataFrame:
+    """The stretches of time in which events waited ``min_lag`` or longer for the log's reader.
+
+    A stall is a run of consecutive arrival minutes that hold such events. Only one row per minute
+    goes into finding the runs.
+    """
+    lag = elapsed("arrival_ts", "row_ts")
+    return (
+        events.where(lag >= min_lag)
+        .groupBy(step("arrival_ts", MINUTE).alias("minute"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_alert()).alias("alerts"),
+            F.max(lag).alias("lag"),
+        )
+        .groupBy(F.session_window("minute", "90 seconds"))
+        .agg(
+            F.min("minute").alias("first_minute"),
+            F.max("minute").alias("last_minute"),
+            F.sum("events").alias("delayed_events"),
+            F.sum("alerts").alias("delayed_alerts"),
+            whole_units(F.max("lag"), MILLISECOND).alias("max_lag_ms"),
+        )
+        .drop("session_window")
+    )

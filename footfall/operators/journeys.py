@@ -1,7 +1,7 @@
-"""What single users did, in order: visits, the steps before an alert, and the purchase funnel.
+"""What single users did, in order: visits, steps from action to action, funnels and returns.
 
 One user, such as a crawler, may own a large share of all events. No operator here sends all of a
-user's events to one task: each first reduces them within short slots of time.
+user's events to one task: each first reduces them within slots of time or ranges of rows.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.markers import is_alert
 from footfall.functions.text import is_filled
-from footfall.functions.times import MILLISECOND, MINUTE, elapsed, step_number, whole_units
+from footfall.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    elapsed,
+    step_number,
+    utc_date,
+    whole_units,
+)
 
 PURCHASE_STEPS = ("view_item", "add_to_cart", "checkout", "pay")
+# A visit ends when its user does nothing for this long.
+PAUSE = 30 * MINUTE
 
 _ORDER = ("arrival_ts", "seq_no")
 
@@ -23,7 +32,7 @@ def _user_events(events: DataFrame) -> DataFrame:
     return known.select("user_id", *_ORDER, "action", is_alert().alias("alert"))
 
 
-def sessions(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
+def sessions(events: DataFrame, pause: int = PAUSE) -> DataFrame:
     """One row per visit. A visit ends when its user does nothing for ``pause`` or longer."""
     # No pause fits inside a slot of that length, so a slot is never split between visits.
     slots = (
@@ -53,11 +62,50 @@ def sessions(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
     )
 
 
-def lead_up(events: DataFrame, depth: int = 3, slot: int = 10 * MINUTE) -> DataFrame:
-    """Each alert with its user's previous ``depth`` actions and ``gap_ms`` since the last one.
+def lead_up(events: DataFrame, depth: int = 3) -> DataFrame:
+    """Each alert with its user's previous ``depth`` actions and ``gap_ms`` since the last one."""
+    return _with_previous(events, F.col("alert"), depth).drop("alert")
 
-    Rows are first ordered within slots of time. That settles every alert but those among the
-    first rows of a slot. They look further back along just the first and last rows of each slot.
+
+def transitions(events: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """How often users go from one action straight to another within a visit.
+
+    ``alerts`` counts the steps that failed, and ``share`` is among all steps from ``from_action``.
+    """
+    count = F.col("transitions")
+    return (
+        _with_previous(events, F.lit(True), 1)
+        .where(F.col("gap_ms") < pause // MILLISECOND)
+        .groupBy(F.col("action_1").alias("from_action"), F.col("action").alias("to_action"))
+        .agg(F.count("*").alias("transitions"), F.count_if("alert").alias("alerts"))
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("from_action")))
+    )
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day, how many are active so many ``days_later``.
+
+    Cohorts are split by ``met_alert``, which says whether that first day had an error or a panic.
+    """
+    cohort = ["cohort_day", "met_alert"]
+    since_first = Window.partitionBy("user_id").orderBy("day")
+    return (
+        _user_events(events)
+        .groupBy("user_id", utc_date("arrival_ts").alias("day"))
+        .agg(F.bool_or("alert").alias("alert"))
+        .withColumn("cohort_day", F.first("day").over(since_first))
+        .withColumn("met_alert", F.first("alert").over(since_first))
+        .groupBy(*cohort, F.datediff("day", "cohort_day").alias("days_later"))
+        .agg(F.count("*").alias("users"))
+        .withColumn("retention", F.col("users") / F.max("users").over(Window.partitionBy(*cohort)))
+    )
+
+
+def _with_previous(events: DataFrame, wanted: Column, depth: int) -> DataFrame:
+    """The ``wanted`` rows, each with its user's previous ``depth`` actions and ``gap_ms``.
+
+    Rows are cut into equally full ranges and ordered within each. That settles all but a user's
+    first rows in a range. They look further back along just the first and last rows of the others.
     """
 
     def look_back(window: WindowSpec) -> Column:
@@ -68,30 +116,31 @@ def lead_up(events: DataFrame, depth: int = 3, slot: int = 10 * MINUTE) -> DataF
         gap = elapsed(F.lag("arrival_ts").over(window), "arrival_ts")
         return F.struct(*actions, whole_units(gap, MILLISECOND).alias("gap_ms"))
 
-    in_slot = Window.partitionBy("user_id", "slot").orderBy(*_ORDER)
+    in_range = Window.partitionBy("user_id", "range").orderBy(*_ORDER)
     opens, closes = F.col("opens"), F.col("closes")
-    # The rows at the edges of all slots form one group per user. The rest stay in their slots.
-    along_edges = Window.partitionBy("user_id", F.when(~opens & ~closes, F.col("slot")))
+    # The rows at the edges of all ranges form one group per user. The rest stay in their ranges.
+    along_edges = Window.partitionBy("user_id", F.when(~opens & ~closes, F.col("range")))
     return (
         _user_events(events)
-        .withColumn("slot", step_number("arrival_ts", slot))
+        .repartitionByRange("user_id", *_ORDER)
+        .withColumn("range", F.spark_partition_id())
         .withColumns(
             {
-                "near": look_back(in_slot),
-                "opens": F.lag("seq_no", depth).over(in_slot).isNull(),
-                "closes": F.lead("seq_no", depth).over(in_slot).isNull(),
+                "near": look_back(in_range),
+                "opens": F.lag("seq_no", depth).over(in_range).isNull(),
+                "closes": F.lead("seq_no", depth).over(in_range).isNull(),
             }
         )
-        .where(F.col("alert") | opens | closes)
+        .where(wanted | opens | closes)
         .withColumn("far", look_back(along_edges.orderBy(*_ORDER)))
-        .where("alert")
+        .where(wanted)
         .withColumn("before", F.when(opens, F.col("far")).otherwise(F.col("near")))
-        .select("seq_no", "user_id", "action", "before.*")
+        .select("seq_no", "user_id", "action", "alert", "before.*")
     )
 
 
 def funnel(
-    events: DataFrame, actions: Sequence[str] = PURCHASE_STEPS, slot: int = 10 * MINUTE
+    events: DataFrame, actions: Sequence[str] = PURCHASE_STEPS, slot: int = MINUTE
 ) -> DataFrame:
     """Per ``step``: the ``users`` who reach it, and those who stop there and then meet an alert.
 
@@ -100,11 +149,15 @@ def funnel(
     step the user enters the slot. The same walk over those events then gives the real times.
     """
     steps = range(len(actions))
+    is_step, time = F.col("action").isin(*actions), F.col("arrival_ts")
+    # Copies of an event become one row, and so do all of a user's alerts outside the funnel.
+    moment = [F.when(is_step, F.col(name)).alias(name) for name in ("action", "arrival_ts")]
     rows = (
         _user_events(events)
-        .where(F.col("action").isin(*actions) | F.col("alert"))
-        .withColumn("slot", step_number("arrival_ts", slot))
-        .withColumn("last_alert", F.when(F.col("alert"), F.col("arrival_ts")))
+        .where(is_step | F.col("alert"))
+        .groupBy("user_id", *moment)
+        .agg(F.max(F.when(F.col("alert"), time)).alias("last_alert"))
+        .withColumn("slot", step_number(time, slot))
     )
     possible = [
         F.struct(F.lit(actions[to]).alias("action"), _reached(start, to).alias("arrival_ts"))

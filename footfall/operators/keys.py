@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import fits_broadcast
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``other`` on ``keys``, null matching null, and keep the keys of ``rows``.
@@ -18,6 +20,17 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table``, less the rows that match none of ``keys`` if they can be dropped while scanning.
+
+    Left and anti joins can broadcast only their right side, so every micro-batch that is joined to
+    a large table would shuffle all of it. A semi join first avoids that, if the batch is small.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return lookup(table, keys, keys.columns, "left_semi")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is last by ``order``, nulls coming first.
 

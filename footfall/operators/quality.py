@@ -9,7 +9,9 @@ from footfall.functions.columns import let
 from footfall.functions.json_objects import member_types
 from footfall.functions.markers import EXACT_ERROR, is_alert, is_warning
 from footfall.functions.text import is_filled
+from footfall.operators.keys import lookup
 from footfall.schemas import EVENT_COLUMNS, EVENT_FIELDS, Field
+from footfall.session import checkpointed
 
 # Messages that look like alerts or warnings to a person, in any ASCII case.
 _ALERT_LOOKALIKE = r"(?i)\[(?:error|panic)\]"
@@ -61,8 +63,11 @@ def profile_payload_fields(records: DataFrame) -> DataFrame:
 
 def repeated_event_ids(events: DataFrame) -> DataFrame:
     """The ids that occur more than once. One ``versions`` means plain resends; more, conflicts."""
+    named = events.where(is_filled(F.col("event_id")))
+    # Most ids occur once. Counting ids first spares their rows the comparison of all fields.
+    repeated = named.groupBy("event_id").count().where(F.col("count") > 1)
     return (
-        events.where(is_filled(F.col("event_id")))
+        lookup(named, repeated, ["event_id"], "left_semi")
         .groupBy(*EVENT_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -77,7 +82,6 @@ def repeated_event_ids(events: DataFrame) -> DataFrame:
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
@@ -91,3 +95,26 @@ def marker_coverage(events: DataFrame) -> DataFrame:
         F.count_if(is_warning()).alias("warnings"),
         F.count_if(~is_warning() & message.rlike(_WARNING_LOOKALIKE)).alias("missed_warnings"),
     )
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """The files whose bytes repeat those of an older one, its ``original_path``.
+
+    Loads know a file by its path, so these would add their records twice. Empty files are left out.
+    Contents are read once, and only their digests are shuffled.
+    """
+    digests = checkpointed(
+        files.select(
+            "file_path",
+            "modified_ts",
+            F.length("content").cast("bigint").alias("content_bytes"),
+            F.sha2("content", 256).alias("digest"),
+        ).where(F.col("content_bytes") > 0)
+    )
+    oldest = F.min_by("file_path", F.struct("modified_ts", "file_path")).alias("original_path")
+    groups = digests.groupBy("digest").agg(oldest, F.count("*").alias("copies"))
+    return (
+        lookup(digests, groups.where(F.col("copies") > 1), ["digest"])
+        .where(F.col("file_path") != F.col("original_path"))
+        .select("file_path", "original_path", "content_bytes", "copies")
+    )

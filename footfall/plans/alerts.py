@@ -73,7 +73,8 @@ def request_to_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RequestsToAlerts(spark, work)
     store, earlier = job.consumers.alerts.store, read_table(spark, data_dir, "stored_alerts")
     store.seed(earlier)
-    wait(*job.start(stream_table(spark, data_dir, "http_requests", spread=True), f"{work}/restart", BACKLOG))
+    requests = stream_table(spark, data_dir, "http_requests", spread=True)
+    wait(*job.start(requests, f"{work}/restart", BACKLOG))
     return (
         store.read()
         .where(F.col("seq_no").isNotNull())
@@ -100,7 +101,8 @@ def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = read_table(spark, data_dir, "stored_alerts")
     store = AlertStore(spark, new_work_folder(spark, "alert-upsert"))
     store.seed(earlier)
-    store.upsert(alerts.delivered_alerts(read_table(spark, data_dir, "alert_deliveries", spread=True)), "merge")
+    deliveries = read_table(spark, data_dir, "alert_deliveries", spread=True)
+    store.upsert(alerts.delivered_alerts(deliveries), "merge")
     offered = store.written_keys()
     store.compact()
     return alerts.with_merge_outcome(store.read().drop("seq_no"), earlier, offered)
@@ -110,7 +112,8 @@ def alert_notify_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox when every new alert is announced once, however often it is delivered."""
     work = new_work_folder(spark, "alert-announce")
     job = SingleAnnouncer(spark, work, announced=read_table(spark, data_dir, "stored_alerts"))
-    wait(job.start(stream_table(spark, data_dir, "alert_deliveries", spread=True), f"{work}/restart", BACKLOG))
+    deliveries = stream_table(spark, data_dir, "alert_deliveries", spread=True)
+    wait(job.start(deliveries, f"{work}/restart", BACKLOG))
     return job.outbox.read().select(*ALERT_KEY, "seq_no", "record_id", "message")
 
 
@@ -119,7 +122,8 @@ def alert_backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_folder(spark, "alert-backfill")
     job = AlertBackfill(spark, work)
     job.store.seed(read_table(spark, data_dir, "stored_alerts"))
-    return job.recover(with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz"), "backfill")
+    files = with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz")
+    return job.recover(files, "backfill")
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from footfall.streaming.bursts import (
     SlidingBurstDetector,
     StaggerBurstDetector,
     TumblingBurstDetector,
+    WatermarkedBurstDetector,
     bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
@@ -32,6 +33,14 @@ def warning_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.bursts.read()
 
 
+def warning_bursts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts that a detector with bounded state has reported: those of the closed minutes."""
+    work = new_work_folder(spark, "watermarked-bursts")
+    job = WatermarkedBurstDetector(spark, work)
+    wait(job.start(stream_table(spark, data_dir, "behavior_events"), f"{work}/restart", BACKLOG))
+    return job.bursts.read()
+
+
 def warning_bursts_three_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts that fall into one minute on the client's clock as well."""
     work = new_work_folder(spark, "three-clock-bursts")

@@ -20,6 +20,12 @@ TWO_CLOCK_BURSTS = f"""
     SELECT action, {_MINUTES}, count(*) AS action_warn_count
     FROM {LOG_EVENTS} WHERE {IS_WARNING} GROUP BY ALL HAVING count(*) >= 10"""
 
+CLOSED_BURSTS = f"""
+    SELECT action, {_MINUTES}, count(*) AS action_warn_count
+    FROM {_WARNINGS}
+    WHERE row_minute + INTERVAL 65 SECOND <= (SELECT max(row_ts) FROM behavior_events)
+    GROUP BY ALL HAVING count(*) >= 10"""
+
 THREE_CLOCK_BURSTS = f"""
     SELECT action, {_MINUTES}, {floored("created_ts", "MINUTE")} AS event_minute,
            count(*) AS action_warn_count

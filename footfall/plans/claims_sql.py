@@ -23,7 +23,8 @@ SAVED_LEVEL_INDICATORS = f"""
                    "incident_type", "collision_type", "incident_severity", "channel")}) AS name
         FROM claims),
     levels AS (SELECT DISTINCT name AS level FROM named WHERE old)
-    SELECT claim_id, coalesce(list(level ORDER BY level) FILTER (level IS NOT NULL), []) AS indicators,
+    SELECT claim_id,
+           coalesce(list(level ORDER BY level) FILTER (level IS NOT NULL), []) AS indicators,
            count(*) FILTER (level IS NULL)::INT AS unseen,
            (SELECT count(*) FROM levels)::INT AS width
     FROM named LEFT JOIN levels ON name = level WHERE NOT old GROUP BY claim_id"""

@@ -13,6 +13,7 @@ from footfall.sources.raw_files import with_suffix
 from footfall.streaming.archive import Archiver, ArchiveReplay, BufferingArchiver
 from footfall.streaming.ingest import EventDeduplicator, EventPublisher, HitCounting, RequestIngest
 from footfall.streaming.runner import BACKLOG, start_appending, wait
+from footfall.tables.archive import CompactedArchive
 from footfall.tables.batches import BatchTable
 from footfall.tables.hit_counter import HitCounter
 
@@ -22,7 +23,8 @@ def request_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "request-ingest")
     job = RequestIngest(spark, work)
     job.hits.seed(read_table(spark, data_dir, "path_hits"))
-    wait(job.start(stream_table(spark, data_dir, "http_requests", spread=True), f"{work}/restart", BACKLOG))
+    requests = stream_table(spark, data_dir, "http_requests", spread=True)
+    wait(job.start(requests, f"{work}/restart", BACKLOG))
     return bind_events(job.log.read(), UNCHECKED_EVENT_FIELDS).select("record_key", *EVENT_COLUMNS)
 
 
@@ -53,7 +55,8 @@ def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON records that publishing the events puts on a log."""
     work = new_work_folder(spark, "event-publish")
     job = EventPublisher(spark, work)
-    wait(job.start(stream_table(spark, data_dir, "behavior_events", spread=True), f"{work}/restart", BACKLOG))
+    events = stream_table(spark, data_dir, "behavior_events", spread=True)
+    wait(job.start(events, f"{work}/restart", BACKLOG))
     return job.log.read().select("seq_no", "record_key", "payload")
 
 
@@ -97,6 +100,13 @@ def archive_flush_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.files()
 
 
+def archive_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few large files into which the many small archive files are rewritten, hour by hour."""
+    archive = CompactedArchive(spark, new_work_folder(spark, "compacted-archive"))
+    archive.add(with_suffix(read_table(spark, data_dir, "raw_files"), ".gz"), "archive")
+    return archive.files()
+
+
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single JSON records in the archive files. Bad lines are put in quarantine."""
     files = with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz")

@@ -21,6 +21,21 @@ def top_error_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.top_error_users(read_table(spark, data_dir, "behavior_events"))
 
 
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct faults behind the errors and panics, with how many users each one hit."""
+    return health.error_signatures(read_table(spark, data_dir, "behavior_events"))
+
+
+def error_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action's hours, marked where it failed far more often than in the day before."""
+    return health.error_rate_spikes(read_table(spark, data_dir, "behavior_events"))
+
+
+def reader_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the log's reader was a minute or more behind, and how many alerts that held up."""
+    return health.reader_stalls(read_table(spark, data_dir, "behavior_events"))
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits, and whether they met or ended with an error."""
     return journeys.sessions(read_table(spark, data_dir, "behavior_events"))
@@ -36,6 +51,16 @@ def action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.funnel(read_table(spark, data_dir, "behavior_events"))
 
 
+def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go next from each action within a visit, and how often that step fails."""
+    return journeys.transitions(read_table(spark, data_dir, "behavior_events"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users come back, with and without an error on their first day."""
+    return journeys.retention(read_table(spark, data_dir, "behavior_events"))
+
+
 def approx_affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, and users hit by errors, per action and day and over all days."""
     return sketches.affected_users(read_table(spark, data_dir, "behavior_events"))
@@ -69,3 +94,8 @@ def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per action, what the error and warning markers catch and what they just miss."""
     return quality.marker_coverage(read_table(spark, data_dir, "behavior_events"))
+
+
+def duplicate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files waiting for the warehouse that only repeat another file under a new name."""
+    return quality.duplicate_files(read_table(spark, data_dir, "raw_files"))

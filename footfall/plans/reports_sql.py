@@ -102,3 +102,61 @@ MARKER_COVERAGE = f"""
                  translate(error_msg, 'ACEGINOPRW', 'aceginoprw') AS folded
           FROM behavior_events)
     GROUP BY action"""
+
+ERROR_SIGNATURES = rf"""
+    SELECT regexp_replace(
+               trim(regexp_replace(error_msg, '[ \t\r\n]+', ' ', 'g'), ' '),
+               '[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}|[0-9]+', '#', 'g') AS signature,
+           count(*) AS alerts, count(DISTINCT nullif(user_id, '')) AS users,
+           min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen, min(seq_no) AS example_seq
+    FROM behavior_events WHERE {IS_ALERT} GROUP BY 1"""
+
+ERROR_RATE_SPIKES = f"""
+    WITH hours AS (
+        SELECT action, {floored("arrival_ts", "HOUR")} AS arrival_hour, count(*) AS event_count,
+               count(*) FILTER ({IS_ALERT}) AS alerts
+        FROM behavior_events GROUP BY 1, 2)
+    SELECT * EXCLUDE rate, event_count * rate AS expected_alerts,
+           (alerts - expected_alerts) / sqrt(event_count * rate * (1 - rate)) AS z_score,
+           coalesce(z_score >= 3 AND alerts >= 5, false) AS spike
+    FROM (
+        SELECT *, (SELECT (sum(b.alerts) + 1) / (sum(b.event_count) + 2) FROM hours b
+                   WHERE b.action IS NOT DISTINCT FROM h.action AND b.arrival_hour < h.arrival_hour
+                     AND b.arrival_hour >= h.arrival_hour - INTERVAL 24 HOUR) AS rate
+        FROM hours h)"""
+
+READER_STALLS = f"""
+    SELECT min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS delayed_events,
+           count(*) FILTER ({IS_ALERT}) AS delayed_alerts, max(lag) // 1000 AS max_lag_ms
+    FROM (
+        SELECT *, epoch_us(minute) // 60000000 - dense_rank() OVER (ORDER BY minute) AS stall
+        FROM (SELECT error_msg, {floored("arrival_ts", "MINUTE")} AS minute,
+                     epoch_us(row_ts) - epoch_us(arrival_ts) AS lag
+              FROM behavior_events WHERE lag >= 60000000))
+    GROUP BY stall"""
+
+TRANSITIONS = f"""
+    SELECT from_action, action AS to_action, count(*) AS transitions,
+           count(*) FILTER (alert) AS alerts,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_action) AS share
+    FROM (SELECT *, lag(action) OVER w AS from_action FROM {_USER_EVENTS} WINDOW w AS {_BY_USER}
+          QUALIFY arrival_ts < lag(arrival_ts) OVER w + INTERVAL 30 MINUTE)
+    GROUP BY 1, 2"""
+
+RETENTION = f"""
+    WITH dated AS (SELECT *, (arrival_ts AT TIME ZONE 'UTC')::DATE AS day FROM {_USER_EVENTS}),
+    cohorts AS (
+        SELECT *, count(*) OVER (PARTITION BY cohort_day, met_alert) AS size
+        FROM (SELECT user_id, min(day) AS cohort_day,
+                     min(day) IS NOT DISTINCT FROM min(day) FILTER (alert) AS met_alert
+              FROM dated GROUP BY user_id))
+    SELECT cohort_day, met_alert, (day - cohort_day)::INT AS days_later,
+           count(DISTINCT user_id) AS users, users / any_value(size) AS retention
+    FROM dated JOIN cohorts USING (user_id) GROUP BY 1, 2, 3"""
+
+DUPLICATE_FILES = """
+    SELECT file_path,
+           first(file_path) OVER (PARTITION BY content ORDER BY modified_ts, file_path)
+               AS original_path,
+           octet_length(content) AS content_bytes, count(*) OVER (PARTITION BY content) AS copies
+    FROM raw_files WHERE content_bytes > 0 QUALIFY file_path <> original_path"""

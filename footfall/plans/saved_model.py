@@ -1,11 +1,11 @@
 """Queries that apply and assess the saved fraud model in the table ``model_leaves``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.fraud.explain import by_feature, explain, feature_means
 from footfall.fraud.features import LABEL, ROW_KEY, is_labelled
-from footfall.fraud.metrics import FACET, roc_auc, threshold_report
+from footfall.fraud.metrics import FACET, calibration, fairness, roc_auc, threshold_report
 from footfall.fraud.model import TreeModel
 from footfall.fraud.monitoring import FIRST_RUN, Registry
 from footfall.fraud.reports import (
@@ -15,7 +15,8 @@ from footfall.fraud.reports import (
     report_importance,
     run_checks,
 )
-from footfall.fraud.scoring import ClaimScorer, preview
+from footfall.fraud.scoring import ClaimScorer, preview, review_queue
+from footfall.fraud.stability import input_drift
 from footfall.plans.claims import joined_claims
 from footfall.session import new_work_folder, small_frame
 from footfall.sources.feeds import read_table, stream_table
@@ -30,6 +31,12 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_claims(spark, data_dir).where(is_labelled())
 
 
+def _in_second_half() -> Column:
+    """Whether the incident lies in the second half of its year; null without a valid month."""
+    month = F.col("incident_month")
+    return F.when(month.between(1, 12), month > 6)
+
+
 def fraud_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored score and verdict of every claim."""
     holders = read_table(spark, data_dir, "policyholders")
@@ -118,10 +125,35 @@ def fraud_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and importance in the second half of the year against a baseline from the first."""
     work, model = new_work_folder(spark, "drift"), _model(spark, data_dir)
     joined = joined_claims(spark, data_dir)
-    old = encode_for_reports(joined.where(F.col("incident_month").between(1, 6)), model)
-    new = encode_for_reports(joined.where(F.col("incident_month").between(7, 12)), model)
+    old = encode_for_reports(joined.where(~_in_second_half()), model)
+    new = encode_for_reports(joined.where(_in_second_half()), model)
     registry = Registry(spark, f"{work}/registry")
     run_checks(old, model, model.features, registry, f"{work}/old", FIRST_RUN, FIRST_RUN)
     _, changes = run_checks(new, model, model.features, registry, f"{work}/new")
     schema = "metric string, old_value double, new_value double, drifted boolean"
     return small_frame(spark, changes, schema)
+
+
+def fraud_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input column's values moved between the two halves of the year."""
+    return input_drift(joined_claims(spark, data_dir, spread=True), _in_second_half())
+
+
+def fraud_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenth of the score range, the fraud that the model expects and the fraud found."""
+    return calibration(_model(spark, data_dir).predict(_labelled(spark, data_dir), [LABEL]))
+
+
+def fraud_fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourable predictions, hits and false alarms for every gender and every region."""
+    columns = ["customer_gender", "policy_region"]
+    scored = _model(spark, data_dir).predict(_labelled(spark, data_dir), [*columns, LABEL])
+    return fairness(scored, columns)
+
+
+def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undecided claims that the model flags, each with the features that speak against it."""
+    model = _model(spark, data_dir)
+    encoded = encode_for_reports(joined_claims(spark, data_dir), model, [*ROW_KEY, LABEL])
+    baseline = feature_means(encoded, model.features)
+    return review_queue(encoded.where(~is_labelled()), model, baseline)

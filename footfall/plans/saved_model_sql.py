@@ -1,6 +1,11 @@
 """The results of :mod:`footfall.plans.saved_model` in DuckDB SQL."""
 
-from footfall.plans.sql_fragments import JOINED_CLAIMS, JOINED_INDICATORS, ORDINAL_CODES
+from footfall.plans.sql_fragments import (
+    JOINED_CLAIMS,
+    JOINED_INDICATORS,
+    ORDINAL_CODES,
+    indicator_names,
+)
 
 _MEASURED = [
     "incident_month",
@@ -16,6 +21,16 @@ _MEASURED = [
     "policy_liability",
     "customer_education",
 ]
+_NOMINAL = [
+    "incident_type",
+    "collision_type",
+    "incident_severity",
+    "channel_x",
+    "customer_gender",
+    "policy_region",
+    "channel_y",
+]
+_TEXT = ["police_report_available", "policy_liability", "customer_education", *_NOMINAL]
 
 _SCORED = f"""
     coded AS MATERIALIZED (
@@ -92,3 +107,47 @@ THRESHOLD_COUNTS = f"""
     FROM (SELECT range::INT AS threshold_pct, score > range / 100 AS flagged, fraud, in_facet
           FROM range(5, 100, 5) LEFT JOIN labelled ON true)
     GROUP BY threshold_pct"""
+
+CALIBRATION = f"""
+    WITH {_SCORED}
+    SELECT least(floor(score * 10), 9)::INT AS score_band, count(*) AS row_count,
+           avg(score) AS mean_score, avg(fraud) AS fraud_rate, avg(pow(score - fraud, 2)) AS brier
+    FROM labelled GROUP BY 1"""
+
+FAIRNESS = f"""
+    WITH {_SCORED},
+    members AS (
+        SELECT fraud, (score > 0.5)::INT AS flagged,
+               {indicator_names("customer_gender", "policy_region")} AS facets
+        FROM labelled)
+    SELECT facet, count(*) FILTER (inside) AS row_count, avg(fraud) FILTER (inside) AS fraud_rate,
+           avg(flagged) FILTER (inside AND fraud = 1) AS recall,
+           avg(flagged) FILTER (inside AND fraud = 0) AS false_alarm_rate,
+           avg(flagged) FILTER (inside) - avg(flagged) FILTER (NOT inside) AS dppl,
+           avg(1 - flagged) FILTER (inside) / nullif(avg(1 - flagged) FILTER (NOT inside), 0)
+               AS disparate_impact
+    FROM (SELECT *, list_contains(facets, facet) AS inside
+          FROM members, (SELECT DISTINCT unnest(m.facets) AS facet FROM members m))
+    GROUP BY facet"""
+
+_BUCKETS = _TEXT + [
+    f"floor(sign({name}) * ln(1 + abs(nullif({name}::DOUBLE, 'nan'))) * 5)::VARCHAR AS {name}"
+    for name in _MEASURED
+    if name not in _TEXT
+]
+
+INPUT_DRIFT = f"""
+    WITH counts AS (
+        SELECT column_name, count(*) FILTER (NOT late) AS earlier, count(*) FILTER (late) AS later
+        FROM (SELECT incident_month > 6 AS late, {", ".join(_BUCKETS)}
+              FROM {JOINED_CLAIMS} WHERE incident_month BETWEEN 1 AND 12)
+        UNPIVOT INCLUDE NULLS (bucket FOR column_name IN ({", ".join(_MEASURED + _NOMINAL)}))
+        GROUP BY column_name, bucket),
+    shares AS (
+        SELECT *, (earlier + 0.5e0) / sum(earlier + 0.5e0) OVER (PARTITION BY column_name) AS p,
+               (later + 0.5e0) / sum(later + 0.5e0) OVER (PARTITION BY column_name) AS q
+        FROM counts)
+    SELECT column_name, count(*) AS buckets,
+           if(sum(earlier) * sum(later) > 0, sum((q - p) * ln(q / p)), NULL) AS psi,
+           psi > 0.1 AS drifted
+    FROM shares GROUP BY column_name"""

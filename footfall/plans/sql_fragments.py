@@ -68,7 +68,8 @@ REQUEST_EVENTS = f"""(
         SELECT *, strftime(request_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at,
                {", ".join(
                    f'''CASE WHEN {member(name, "types")} <> 'VARCHAR'
-                             AND ({member(name)} = 'false' OR TRY_CAST({member(name)} AS DOUBLE) = 0)
+                             AND ({member(name)} = 'false'
+                                  OR TRY_CAST({member(name)} AS DOUBLE) = 0)
                        THEN '' ELSE coalesce({member(name)}, '') END AS {column}'''
                    for column, name, _ in FIELD_WIDTHS[:6])}
         FROM {with_members("http_requests", "body")}))"""

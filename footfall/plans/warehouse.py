@@ -25,7 +25,8 @@ def new_table_name() -> str:
 def warehouse_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each plain JSON file fared in the strict load, where one fault fails the file."""
     loader = open_warehouse(spark, new_table_name(), new_work_folder(spark, "json-load"))
-    loader.load_strictly(with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".json"), "exports")
+    files = with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".json")
+    loader.load_strictly(files, "exports")
     faults = F.col("rows_rejected") + F.col("bad_lines")
     return loader.ledger.read().select("file_path", "status", "rows_loaded", faults.alias("faults"))
 

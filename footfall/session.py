@@ -21,6 +21,11 @@ def build_session(app_name: str = "footfall") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Sketches per action and day stay in a hash table. By default 128 groups force a sort.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording where each column expression was built slows down every micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -67,12 +72,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the block."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

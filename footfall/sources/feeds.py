@@ -67,12 +67,20 @@ def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
     The position is fixed by the first run and saved under ``restart``. Later runs ignore
     ``start``, so 'latest' does not skip what arrived while the job was down.
     """
-    saved = Files(records.sparkSession).remember(f"{restart}/start.json", _start_time(start))
+    saved = Files(records.sparkSession).remember(f"{restart}/start.json", start_time(start))
     if saved is None:
         return records
     return records.where(F.col("arrival_ts") >= F.lit(datetime.fromisoformat(saved)))
 
 
+def start_time(start: str) -> str | None:
+    """The time with its zone that a start position stands for now; None for 'earliest'."""
+    if start == "earliest":
+        return None
+    time = datetime.now(UTC) if start == "latest" else datetime.fromisoformat(start)
+    return time.replace(tzinfo=time.tzinfo or UTC).isoformat()
+
+
 def _over_all_cores(rows: DataFrame, path: str, spread: bool | Column) -> DataFrame:
     """Only one task can read a Parquet row group, however many splits Spark cuts a file into."""
     if spread is False:
@@ -82,10 +90,3 @@ def _over_all_cores(rows: DataFrame, path: str, spread: bool | Column) -> DataFr
     if tasks <= 2 * math.ceil(size / _ROW_GROUP_BYTES):
         return rows
     return rows.repartition(tasks) if spread is True else rows.repartition(tasks, spread)
-
-
-def _start_time(start: str) -> str | None:
-    if start == "earliest":
-        return None
-    time = datetime.now(UTC) if start == "latest" else datetime.fromisoformat(start)
-    return time.replace(tzinfo=time.tzinfo or UTC).isoformat()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import small_frame
+
 _TEXT = "value string"
 
 
@@ -26,7 +28,7 @@ def read_file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     Every file also gets one empty row, which keeps files without lines visible in load reports.
     """
     text = spark.read.schema(_TEXT).text(folder, lineSep="\n", **_search(pattern))
-    names = spark.createDataFrame([(path,) for path in text.inputFiles()], "file_path string")
+    names = small_frame(spark, [(path,) for path in text.inputFiles()], "file_path string")
     # The listing spells a path without a host as file:///a, and the reader as file:/a.
     empty_rows = names.select(
         F.regexp_replace("file_path", r"\A(\w+):///", "$1:/").alias("file_path"),

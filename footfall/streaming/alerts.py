@@ -16,12 +16,13 @@ from footfall.operators.alerts import (
     judge_log_records,
 )
 from footfall.operators.events import abnormal_events, bind_events, may_mention
-from footfall.operators.keys import first_per_key
+from footfall.operators.keys import first_per_key, narrowed_to
 from footfall.schemas import ALERT_KEY, EVENT_COLUMNS, EVENT_DDL
+from footfall.session import side_by_side
 from footfall.sources.feeds import from_position
 from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_appending, start_batches
 from footfall.tables.alert_store import AlertStore
-from footfall.tables.batches import BatchTable
+from footfall.tables.batches import BatchTable, Quarantine
 
 _ORIGIN = "seq_no bigint, record_id string, arrival_ts timestamp"
 OUTBOX_SCHEMA = f"event_id string, created_at string, {_ORIGIN}, message string"
@@ -49,7 +50,7 @@ class AlertHandler:
         )
         self.store = AlertStore(spark, f"{output}/store")
         self.outbox = BatchTable(spark, f"{output}/outbox", OUTBOX_SCHEMA)
-        self.quarantine = BatchTable(
+        self.quarantine = Quarantine(
             spark, f"{output}/quarantine", f"{_ORIGIN}, reason string, payload binary"
         )
 
@@ -80,9 +81,15 @@ class AlertHandler:
         }
         self.statuses.append(decisions.withColumns(only_what_is_needed), batch)
         decided = self.statuses.read(batch)
-        self.store.upsert(decided.where(accepted), batch)
-        self.outbox.append(decided.where(accepted), batch)
-        self.quarantine.append(decided.where(~accepted), batch)
+        side_by_side(
+            decided.sparkSession,
+            lambda: self._store_and_announce(decided.where(accepted), batch),
+            lambda: self.quarantine.append(decided.where(~accepted), batch),
+        )
+
+    def _store_and_announce(self, alerts: DataFrame, batch: str) -> None:
+        self.store.upsert(alerts, batch)
+        self.outbox.append(alerts, batch)
 
 
 class AlertBackfill:
@@ -121,6 +128,7 @@ class SingleAnnouncer:
         told = self.outbox.read().select(*ALERT_KEY)
         if self._announced is not None:
             told = told.union(self._announced.select(*ALERT_KEY))
+        told = narrowed_to(told, alerts.select(*ALERT_KEY))
         self.outbox.append(firsts.join(told, list(ALERT_KEY), "left_anti"), batch.name)
 
 

@@ -1,81 +1,42 @@
-"""The raw archive: the event log, unchanged, in compressed files with one folder per UTC hour."""
+"""Copying the event log into the raw archive, and reading archived records back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import repair_utf8
-from footfall.functions.times import HOUR, MINUTE, step, utc_clock, whole_units
+from footfall.functions.times import HOUR, MINUTE, step, whole_units
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
 from footfall.session import cached
 from footfall.streaming.runner import MicroBatch, start_batches, stream_writer
-from footfall.tables.batches import BatchTable
-from footfall.tables.files import Files
+from footfall.tables.archive import FOLDERS, Archive, hour_folders
+from footfall.tables.batches import BatchTable, Quarantine
 
 # An archive file is closed after this time or at this size before compression.
 FLUSH_INTERVAL = "60 seconds"
 FLUSH_BYTES = 64 * 1024 * 1024
 
-_FOLDERS = ("year", "month", "day", "hour")
 # How many files' worth of one window's records a single task cuts up.
 _FILES_PER_SHARE = 8
 
 
-def _hour_folders(instant: str) -> list[Column]:
-    clock = utc_clock(instant)
-    return [
-        F.lpad(F.date_part(F.lit(part), clock).cast("string"), digits, "0").alias(part)
-        for part, digits in zip(_FOLDERS, (4, 2, 2, 2))
-    ]
-
-
-class Archiver:
+class Archiver(Archive):
     """Writes every payload and a line feed under ``<output>/raw``, by the hour of its arrival.
 
     Nothing is parsed or shuffled: each task writes what it has read, once per interval. Spark's
     file sink records the files of every micro-batch, so a restart neither loses nor repeats any.
     """
 
-    def __init__(self, spark: SparkSession, output: str, codec: str = "gzip"):
-        self.spark = spark
-        self.path = f"{output}/raw"
-        self._codec = codec
-
     def start(
         self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
     ) -> StreamingQuery:
-        lines = records.select(F.col("payload").alias("value"), *_hour_folders("arrival_ts"))
-        writer = stream_writer(lines, "archive", restart, interval).partitionBy(*_FOLDERS)
-        return writer.format("text").option("compression", self._codec).start(self.path)
-
-    def lines(self) -> DataFrame:
-        """``archive_hour`` and ``line`` for every stored line that is not empty."""
-        return self._read().where(F.col("line") != "").select("archive_hour", "line")
-
-    def files(self) -> DataFrame:
-        """Every file with its number of ``lines`` and its size before and after compression."""
-        return (
-            self._read(lineSep="\n")
-            .groupBy("archive_hour", "file_name", "stored_bytes")
-            .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("raw_bytes"))
-            .select("archive_hour", "file_name", "lines", "raw_bytes", "stored_bytes")
-        )
-
-    def _read(self, **options: str) -> DataFrame:
-        text = self.spark.read.text(self.path, **options)
-        if not set(_FOLDERS) <= set(text.columns):
-            # Nothing is archived yet, so there are no folders to take these columns from.
-            text = text.withColumns(dict.fromkeys(_FOLDERS, F.lit(None)))
-        return text.select(
-            F.make_timestamp(*_FOLDERS, F.lit(0), F.lit(0), F.lit("UTC")).alias("archive_hour"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("stored_bytes"),
-        )
+        lines = records.select(F.col("payload").alias("value"), *hour_folders("arrival_ts"))
+        writer = stream_writer(lines, "archive", restart, interval).partitionBy(*FOLDERS)
+        return writer.format("text").option("compression", self.codec).start(self.path)
 
 
-class BufferingArchiver(Archiver):
+class BufferingArchiver(Archive):
     """Spends one shuffle to write as few files as a limit on age and a limit on size allow.
 
     A file holds records from one window of ``max_age`` on the log's own clock, so a replay cuts
@@ -95,8 +56,6 @@ class BufferingArchiver(Archiver):
         super().__init__(spark, output, codec)
         self._max_age = max_age
         self._max_bytes = max_bytes
-        self._files = Files(spark)
-        self._files.make_folder(self.path)
 
     def start(
         self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
@@ -105,11 +64,8 @@ class BufferingArchiver(Archiver):
         return start_batches(needed, self.process, "buffered_archive", restart, interval)
 
     def process(self, records: DataFrame, batch: MicroBatch) -> None:
-        contents = self._pack(records).select("value", *_hour_folders("window"))
-        writer = contents.write.partitionBy(*_FOLDERS).option("maxRecordsPerFile", 1)
-        written = f"{self.path}/_written/{batch.name}"
-        self._files.build_once(written, writer.option("compression", self._codec).text)
-        self._files.move_into(written, self.path)
+        contents = self._pack(records).select("value", *hour_folders("window"))
+        self._append(contents, batch.name, maxRecordsPerFile=1)
 
     def _pack(self, records: DataFrame) -> DataFrame:
         """One row per file: its ``window`` and its text. Busy windows are cut up in shares."""
@@ -143,7 +99,7 @@ class ArchiveReplay:
         self.records = BatchTable(
             spark, f"{output}/records", "file_path string, record_no bigint, payload string"
         )
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", "file_path string, raw binary")
+        self.quarantine = Quarantine(spark, f"{output}/quarantine", "file_path string, raw binary")
 
     def replay(self, files: DataFrame, batch: str) -> None:
         pieces = split_records(files).select("file_path", "record_no", "bad_line", "raw")

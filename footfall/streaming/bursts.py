@@ -1,8 +1,9 @@
-"""Burst and escalation detectors that count every row, in whatever order the rows come.
+"""Burst and escalation detectors.
 
-Each keeps a :class:`~footfall.tables.history.History` beside its output and runs the batch
-operator over the stretch of time that a micro-batch touches. A row that comes late therefore
-corrects the results around it, where a watermark would drop it.
+:class:`WatermarkedBurstDetector` is a plain streaming aggregation. It is the cheapest, and drops
+rows for windows that have closed. The others count every row, in whatever order the rows come.
+Each of them keeps a :class:`~footfall.tables.history.History` beside its output and runs the batch
+operator over the stretch of time that a micro-batch touches, so a late row corrects the results.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.markers import WARNING_MARKERS
-from footfall.functions.times import instant_at
+from footfall.functions.times import SECOND, instant_at
 from footfall.operators.bursts import (
     COUNT,
     MIN_WARNINGS,
@@ -24,11 +25,18 @@ from footfall.operators.bursts import (
     escalations,
     sliding_bursts,
     warning_moments,
+    watermarked_bursts,
 )
 from footfall.operators.events import bind_events, may_mention, warning_events
 from footfall.operators.keys import lookup
 from footfall.operators.stagger import stagger_windows
-from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_batches
+from footfall.streaming.runner import (
+    DEFAULT_INTERVAL,
+    MicroBatch,
+    start_appending,
+    start_batches,
+    window_state,
+)
 from footfall.tables.batches import BatchTable, KeyedTable
 from footfall.tables.history import History
 
@@ -39,6 +47,31 @@ def bind_possible_warnings(records: DataFrame) -> DataFrame:
     return bind_events(records.withColumn("payload", suspects))
 
 
+class WatermarkedBurstDetector:
+    """Appends each two-clock burst to ``bursts`` when its window closes, and then forgets it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        min_warnings: int = MIN_WARNINGS,
+        window: int = WINDOW,
+        allowance: int = 5 * SECOND,
+    ):
+        self._min_warnings = min_warnings
+        self._window = window
+        self._allowance = allowance
+        schema = f"action string, row_minute timestamp, arrival_minute timestamp, {COUNT} bigint"
+        self.bursts = BatchTable(spark, f"{output}/bursts", schema)
+
+    def start(
+        self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
+        bursts = watermarked_bursts(events, self._allowance, self._window, self._min_warnings)
+        with window_state(events.sparkSession):
+            return start_appending(bursts, self.bursts, "watermarked", restart, interval)
+
+
 class TumblingBurstDetector:
     """Writes each burst to ``bursts`` once any traffic shows that its window is over.
 

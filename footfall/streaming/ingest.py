@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import is_filled
-from footfall.operators.events import first_sightings, has_key, to_log_records
+from footfall.operators.events import first_sightings, to_log_records, with_copy_counts
 from footfall.operators.requests import normalize_requests
-from footfall.schemas import ALERT_KEY, EVENT_COLUMNS, EVENT_DDL, TABLE_SCHEMAS
-from footfall.session import cached
-from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_batches
-from footfall.tables.batches import BatchTable
+from footfall.schemas import EVENT_COLUMNS, EVENT_DDL, TABLE_SCHEMAS
+from footfall.session import cached, side_by_side
+from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, large_state, start_batches
+from footfall.tables.batches import BatchTable, Quarantine
 from footfall.tables.hit_counter import HitCounter
 
 
@@ -40,7 +40,7 @@ class RequestIngest:
     def __init__(self, spark: SparkSession, output: str):
         self.hits = HitCounter(spark, f"{output}/hits")
         self.log = BatchTable(spark, f"{output}/log", TABLE_SCHEMAS["event_records"])
-        self.quarantine = BatchTable(
+        self.quarantine = Quarantine(
             spark, f"{output}/quarantine", f"{TABLE_SCHEMAS['http_requests']}, reason string"
         )
 
@@ -50,15 +50,26 @@ class RequestIngest:
         return start_batches(requests, self.process, "ingest", restart, interval)
 
     def process(self, requests: DataFrame, batch: MicroBatch) -> None:
-        self.hits.add(requests, batch.name)
-        outcome, time = F.col("outcome"), F.col("request_ts")
-        with cached(normalize_requests(requests).where(outcome != "not_routed")) as routed:
-            events = routed.where(outcome == "published").withColumns(
+        side_by_side(
+            requests.sparkSession,
+            lambda: self.hits.add(requests, batch.name),
+            lambda: self._publish(requests, batch.name),
+        )
+
+    def _publish(self, requests: DataFrame, batch: str) -> None:
+        published, time = F.col("reason") == "published", F.col("request_ts")
+        routed = (
+            normalize_requests(requests)
+            .withColumnRenamed("outcome", "reason")
+            .where(F.col("reason") != "not_routed")
+            .withColumn("body", F.when(~published, F.col("body")))
+        )
+        with cached(routed):
+            events = routed.where(published).withColumns(
                 {"seq_no": F.col("request_id"), "arrival_ts": time, "row_ts": time}
             )
-            self.log.append(to_log_records(events), batch.name)
-            refused = routed.where(outcome != "published").withColumn("reason", outcome)
-            self.quarantine.append(refused, batch.name)
+            self.log.append(to_log_records(events), batch)
+            self.quarantine.append(routed.where(~published), batch)
 
 
 class EventPublisher:
@@ -66,7 +77,7 @@ class EventPublisher:
 
     def __init__(self, spark: SparkSession, output: str):
         self.log = BatchTable(spark, f"{output}/log", TABLE_SCHEMAS["event_records"])
-        self.quarantine = BatchTable(
+        self.quarantine = Quarantine(
             spark, f"{output}/quarantine", f"{TABLE_SCHEMAS['behavior_events']}, reason string"
         )
 
@@ -77,16 +88,20 @@ class EventPublisher:
 
     def process(self, events: DataFrame, batch: MicroBatch) -> None:
         has_id = is_filled(F.col("event_id"))
-        self.log.append(to_log_records(events.where(has_id)), batch.name)
         refused = events.where(~has_id).withColumn("reason", F.lit("no_id"))
-        self.quarantine.append(refused, batch.name)
+        side_by_side(
+            events.sparkSession,
+            lambda: self.log.append(to_log_records(events.where(has_id)), batch.name),
+            lambda: self.quarantine.append(refused, batch.name),
+        )
 
 
 class EventDeduplicator:
     """Lets only the first copy of each event through to ``passed``, however late the others come.
 
-    The output is also the memory. Each micro-batch reads its two key columns, so nothing expires
-    and no second copy of the keys has to be kept as streaming state.
+    Spark's state store holds one count per event and never expires it, so a micro-batch costs as
+    much as its own rows. ``dropDuplicates`` would keep an arbitrary copy, and would send all copies
+    of an event to one task.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -95,10 +110,9 @@ class EventDeduplicator:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        needed = events.select("seq_no", *EVENT_COLUMNS)
-        return start_batches(needed, self.process, "dedup", restart, interval)
+        counted = with_copy_counts(events.select("seq_no", *EVENT_COLUMNS))
+        with large_state(events.sparkSession):
+            return start_batches(counted, self.process, "dedup", restart, interval, "update")
 
-    def process(self, events: DataFrame, batch: MicroBatch) -> None:
-        seen = self.passed.read().where(has_key())
-        fresh = first_sightings(events).join(seen, list(ALERT_KEY), "left_anti")
-        self.passed.append(fresh, batch.name)
+    def process(self, counted: DataFrame, batch: MicroBatch) -> None:
+        self.passed.append(first_sightings(counted), batch.name)

@@ -1,12 +1,14 @@
 """Starting streaming queries so that they can be stopped and resumed, and waiting for them."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.session import session_setting
 from footfall.tables.batches import BatchTable
 from footfall.tables.files import Files
 
@@ -14,6 +16,9 @@ from footfall.tables.files import Files
 BACKLOG = "backlog"
 DEFAULT_INTERVAL = "10 seconds"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -28,6 +33,32 @@ class MicroBatch:
         return f"{self.stream}-{self.number:010d}"
 
 
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state on disk and checkpoint only its changes."""
+    with (
+        session_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        session_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        session_setting(spark, f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false"),
+    ):
+        yield
+
+
+@contextmanager
+def window_state(spark: SparkSession, partitions: int = 4) -> Iterator[None]:
+    """For starting a query whose only state is one sum per key and open window.
+
+    Rows are summed where they are read, so that state needs far fewer ``partitions`` than the
+    session's shuffles, each of which costs files per batch. Spark is also told to judge lateness by
+    the current watermark. Its default, that of one batch earlier, lets rows into closed windows.
+    """
+    with (
+        session_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+    ):
+        yield
+
+
 def stream_writer(stream: DataFrame, name: str, restart: str, interval: str) -> DataStreamWriter:
     """A writer that keeps its position in ``<restart>/<name>`` and runs every ``interval``."""
     writer = stream.writeStream.queryName(_stream_id(stream, name, restart))
@@ -43,6 +74,7 @@ def start_batches(
     name: str,
     restart: str,
     interval: str,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` at least once with each micro-batch of ``stream``."""
     stream_id = _stream_id(stream, name, restart)
@@ -50,7 +82,8 @@ def start_batches(
     def handle_numbered(rows: DataFrame, number: int) -> None:
         handle(rows, MicroBatch(stream_id, number))
 
-    return stream_writer(stream, name, restart, interval).foreachBatch(handle_numbered).start()
+    writer = stream_writer(stream, name, restart, interval).outputMode(output_mode)
+    return writer.foreachBatch(handle_numbered).start()
 
 
 def start_appending(

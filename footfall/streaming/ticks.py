@@ -14,18 +14,21 @@ from footfall.operators.ticks import (
     window_averages,
 )
 from footfall.schemas import TABLE_SCHEMAS
-from footfall.session import session_setting
+from footfall.session import cached
 from footfall.sources.feeds import from_position
-from footfall.streaming.runner import DEFAULT_INTERVAL, start_appending, start_batches, wait
-from footfall.tables.batches import BatchTable
+from footfall.streaming.runner import (
+    BACKLOG,
+    DEFAULT_INTERVAL,
+    MicroBatch,
+    start_batches,
+    wait,
+    window_state,
+)
+from footfall.tables.batches import BatchTable, Quarantine
 from footfall.tables.ticker_folders import COMMIT_DELAY_SECONDS, TickerFolders
 
 AVERAGES_SCHEMA = "ticker string, event_time timestamp, price double, tick_count bigint"
 
-# By default Spark judges lateness by the watermark of one micro-batch earlier, which lets ticks
-# into windows that have closed. With one stateful operator that leeway is not needed.
-_CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
-
 
 def start_averaging(
     ticks: DataFrame,
@@ -34,17 +37,9 @@ def start_averaging(
     interval: str = DEFAULT_INTERVAL,
     window: int = WINDOW,
     allowance: int = ALLOWANCE,
-    state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Append each window's average to ``destination`` once, when the window closes.
-
-    Ticks are summed where they are read, and the state is one row per ticker and open window. So
-    it needs far fewer partitions than the session's shuffles, each of which costs files per batch.
-    """
-    with (
-        session_setting(ticks.sparkSession, _CHAINED_STATE, "false"),
-        session_setting(ticks.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)),
-    ):
+    """Append each window's average to ``destination`` once, when the window closes."""
+    with window_state(ticks.sparkSession):
         return start_batches(
             window_averages(ticks, window, allowance),
             lambda averages, batch: destination.append(averages, batch.name),
@@ -55,11 +50,16 @@ def start_averaging(
 
 
 class TickAverager:
-    """Turns JSON price records into CSV ``averages``. Unreadable ones go to ``quarantine``."""
+    """Turns JSON price records into CSV ``averages``, in two stages.
+
+    The first parses each record once, into ``ticks`` or, if it is unreadable, into ``quarantine``.
+    The second follows ``ticks``. That table keeps late ticks too, so a backfill can count them.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
+        self.ticks = BatchTable(spark, f"{output}/ticks", TABLE_SCHEMAS["ticks"])
         self.averages = TickerFolders(spark, f"{output}/averages")
-        self.quarantine = BatchTable(
+        self.quarantine = Quarantine(
             spark, f"{output}/quarantine", f"{TABLE_SCHEMAS['tick_records']}, reason string"
         )
 
@@ -71,13 +71,20 @@ class TickAverager:
         position: str = "earliest",
     ) -> list[StreamingQuery]:
         """Start writing. Success files are left to :meth:`run` or to the caller."""
-        bound = bind_ticks(from_position(records, position, restart))
-        ok = F.col("status") == "ok"
-        unreadable = bound.where(~ok).withColumnRenamed("status", "reason")
-        return [
-            start_averaging(merge_blank_tickers(bound.where(ok)), self.averages, restart, interval),
-            start_appending(unreadable, self.quarantine, "quarantine", restart, interval),
-        ]
+        wanted = from_position(records, position, restart)
+        binding = start_batches(wanted, self.process, "bind_ticks", restart, interval)
+        if interval == BACKLOG:
+            # The whole backlog then reaches the windows at once, so none of it is late.
+            wait(binding)
+        ticks = merge_blank_tickers(self.ticks.read_stream())
+        return [binding, start_averaging(ticks, self.averages, restart, interval)]
+
+    def process(self, records: DataFrame, batch: MicroBatch) -> None:
+        ok = F.col("reason") == "ok"
+        bound = bind_ticks(records).withColumnRenamed("status", "reason")
+        with cached(bound.withColumn("payload", F.when(~ok, F.col("payload")))) as rows:
+            self.ticks.append(rows.where(ok), batch.name)
+            self.quarantine.append(rows.where(~ok), batch.name)
 
     def run(
         self,

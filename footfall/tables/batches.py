@@ -54,6 +54,13 @@ class BatchTable:
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
+class Quarantine(BatchTable):
+    """The few rows that a job refuses. They are gathered, or every task would leave a tiny file."""
+
+    def append(self, rows: DataFrame, batch: str) -> bool:
+        return super().append(rows.hint("rebalance"), batch)
+
+
 class KeyedTable:
     """A table with one row per key, stored as batches of changes and merged when it is read.
 
@@ -111,9 +118,12 @@ class KeyedTable:
         return self._merge(generation.read())
 
     def compact(self) -> None:
-        """Write the merged table as the next generation."""
+        """Write the merged table as the next generation, unless there is nothing to merge."""
+        batches = self._generation().batches()
+        if batches == [_MERGED]:
+            return
         merged = self.read()
-        for batch in self._generation().batches():
+        for batch in batches:
             self._files.write_text(self._receipt(batch), "")
         self._files.build_once(
             self._folder(self._number + 1),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY, SECOND, instant_at, step_number
 from footfall.operators.keys import last_per_key
 from footfall.schemas import EVENT_COLUMNS, EVENT_DDL, EVENT_FIELDS
-from footfall.tables.batches import BatchTable, KeyedTable
+from footfall.session import side_by_side
+from footfall.tables.batches import KeyedTable, Quarantine
 from footfall.warehouse.table import violation
 
 
@@ -25,20 +26,28 @@ class KeyedEventTable:
     def __init__(self, spark: SparkSession, output: str):
         schema = f"{EVENT_DDL}, seq_no bigint"
         self.events = KeyedTable(spark, f"{output}/events", schema, _newest)
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", f"{schema}, reason string")
+        self.quarantine = Quarantine(spark, f"{output}/quarantine", f"{schema}, reason string")
 
     def merge(self, events: DataFrame, batch: str) -> None:
-        """Merge one load."""
+        """Merge one load. Its cost depends on its own size and not on the table's."""
         rows = events.select(*EVENT_COLUMNS, "seq_no")
         reason = violation(EVENT_FIELDS)
-        self.quarantine.append(rows.where(reason.isNotNull()).withColumn("reason", reason), batch)
-        self.events.apply(_newest(rows.where(reason.isNull())), batch)
+        refused = rows.where(reason.isNotNull()).withColumn("reason", reason)
+        side_by_side(
+            events.sparkSession,
+            lambda: self.quarantine.append(refused, batch),
+            lambda: self.events.apply(rows.where(reason.isNull()), batch),
+        )
 
     def merge_days(self, events: DataFrame) -> None:
-        """Merge complete UTC days of ``arrival_ts``, each as one load named by its date."""
+        """Merge complete UTC days of ``arrival_ts``, each as one load named by its date.
+
+        The table is then compacted, so that its files too hold every id only once.
+        """
         days = events.select(step_number("arrival_ts", DAY)).distinct().collect()
         for (day,) in sorted(days):
             start, end = instant_at(day * DAY), instant_at((day + 1) * DAY)
             that_day = (F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end)
             date = datetime.fromtimestamp(day * DAY // SECOND, UTC).date()
             self.merge(events.where(that_day), date.isoformat())
+        self.events.compact()

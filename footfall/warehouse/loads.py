@@ -8,12 +8,15 @@ from footfall.functions.text import clean_text
 from footfall.operators.events import bind_events
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
-from footfall.session import cached
+from footfall.session import cached, session_setting
 from footfall.sources.parquet_exports import read_by_position
 from footfall.streaming.runner import DEFAULT_INTERVAL, start_batches
-from footfall.tables.batches import BatchTable
+from footfall.tables.batches import BatchTable, Quarantine
 from footfall.warehouse.table import EventTable, violation
 
+# Spark's default lets a task read 32 files at most, which for tiny files is mostly task start-up.
+_FILE_OPEN_COST = "256k"
+
 
 def load_parquet(table: EventTable, folder: str, batch: str) -> None:
     """Append the Parquet files below ``folder``, binding their columns by position."""
@@ -37,7 +40,7 @@ class JsonLoader:
 
     def __init__(self, table: EventTable, output: str):
         self.table = table
-        self.quarantine = BatchTable(
+        self.quarantine = Quarantine(
             table.spark, f"{output}/quarantine", "file_path string, reason string, raw binary"
         )
         self.ledger = BatchTable(
@@ -83,8 +86,11 @@ class JsonLoader:
         is_record = F.col("record_no").isNotNull()
         faulty = F.col("reason").isNotNull()
         reason = F.when(F.col("bad_line"), "bad_line").when(is_record, F.col("reason"))
-        judged = records.withColumn("reason", reason).withColumn("raw", F.when(faulty, F.col("raw")))
-        with cached(judged):
+        raw = F.when(faulty, F.col("raw"))
+        with (
+            session_setting(self.table.spark, "spark.sql.files.openCostInBytes", _FILE_OPEN_COST),
+            cached(records.withColumn("reason", reason).withColumn("raw", raw)) as judged,
+        ):
             accepted = judged.where(is_record & ~faulty)
             if whole_files:
                 failed_files = judged.where(faulty).select("file_path").distinct()

@@ -99,7 +99,9 @@ def _leaf(leaf_id, value, *tests):
 MODEL_LEAVES = [
     _leaf(1, -0.5),
     _leaf(2, 0.5, ("claim_amount", 100.0, None, False), ("num_witnesses", None, 1.0, True)),
-    _leaf(3, -1.25, ("claim_amount", None, 100.0, True), ("customer_gender_female", 0.5, None, False)),
+    _leaf(
+        3, -1.25, ("claim_amount", None, 100.0, True), ("customer_gender_female", 0.5, None, False)
+    ),
     _leaf(4, 0.75, ("policy_liability", 1.0, 3.0, False)),
     _leaf(5, 0.25, ('incident_type_hit "and`run", 2.0', 0.5, None, False)),
     _leaf(6, 0.125, ("num_witnesses", None, None, False), ("channel_y_na", None, 0.5, True)),
@@ -209,8 +211,9 @@ class _Maker(random.Random):
                 records.insert(self.randrange(len(records) + 1), self.choice(BROKEN_JSON))
             lines.append(self.with_bad_byte(self.choice(["", "", " \t"]).join(records), 2 * dirt))
         ending = self.choice([b"\n", b"\r\n"])
+        path = f"raw/{number % 4}/f {number}.gz" if number % 2 else f"export/{number}.json"
         return {
-            "file_path": f"raw/{number % 4}/f {number}.gz" if number % 2 else f"export/{number}.json",
+            "file_path": path,
             "modified_ts": at(self.randrange(3)),
             "content": ending.join(lines) + self.choice([b"", ending]),
         }
@@ -246,9 +249,11 @@ class _Maker(random.Random):
         time = at(self.randrange(-30, 30) * 5).strftime("%Y-%m-%dT%H:%M:%S")
         times = [time] * 9 + [f"{time}.9999999999", f"{time}.5", f"{time}Z", f"{time}."]
         times += [time.replace("T", " "), "2024-02-30T00:00:00", "2024-02-29T24:00:00", None, 5]
+        ticker = self.choice(TICKERS + [7, ["a"]])
+        prices = [round(self.uniform(1, 99), 2)] * 9 + [7, 1e-9, None, "7", True]
         members = [
-            ("ticker", self.choice(TICKERS + [7, ["a"]])),
-            ("price", self.choice([round(self.uniform(1, 99), 2)] * 9 + [7, 1e-9, None, "7", True])),
+            ("ticker", ticker),
+            ("price", self.choice(prices)),
             ("event_time", self.choice(times)),
             self.choice([("lots", 3)] * 6 + [("Price", 1), ("price", "n/a")]),
         ]

@@ -35,9 +35,10 @@ def write_tables(folder, tables):
     """Write every table as a folder of several files, and return the parent's path."""
     for table in TABLE_SCHEMAS:
         rows = tables.get(table, [])
-        (Path(folder) / f"{table}.parquet").mkdir(parents=True)
+        parts = Path(folder) / f"{table}.parquet"
+        parts.mkdir(parents=True)
         for part in range(3):
-            pq.write_table(as_arrow(table, rows[part::3]), f"{folder}/{table}.parquet/{part}.parquet")
+            pq.write_table(as_arrow(table, rows[part::3]), parts / f"{part}.parquet")
     return str(folder)
 
 

@@ -41,6 +41,7 @@ STATEMENTS = {
     alerts.alert_store_reconcile: alerts_sql.RECONCILED_STORE,
     bursts.warning_events: bursts_sql.WARNING_EVENTS,
     bursts.warning_burst_job: bursts_sql.TWO_CLOCK_BURSTS,
+    bursts.warning_bursts_watermarked: bursts_sql.CLOSED_BURSTS,
     bursts.warning_bursts_three_clocks: bursts_sql.THREE_CLOCK_BURSTS,
     bursts.warning_bursts_sliding: bursts_sql.SLIDING_BURSTS,
     bursts.warning_bursts_stagger: bursts_sql.STAGGER_BURSTS,
@@ -56,6 +57,11 @@ STATEMENTS = {
     reports.errors_by_action: reports_sql.ERRORS_BY_ACTION,
     reports.action_health_hourly: reports_sql.HOURLY_HEALTH,
     reports.top_error_users: reports_sql.TOP_ERROR_USERS,
+    reports.error_signatures: reports_sql.ERROR_SIGNATURES,
+    reports.error_rate_spikes: reports_sql.ERROR_RATE_SPIKES,
+    reports.reader_stalls: reports_sql.READER_STALLS,
+    reports.action_transitions: reports_sql.TRANSITIONS,
+    reports.user_retention: reports_sql.RETENTION,
     reports.user_sessions: reports_sql.SESSIONS,
     reports.alert_lead_up: reports_sql.LEAD_UP,
     reports.action_funnel: reports_sql.FUNNEL,
@@ -63,6 +69,7 @@ STATEMENTS = {
     reports.payload_field_profile: reports_sql.FIELD_PROFILE,
     reports.repeated_event_ids: reports_sql.REPEATED_IDS,
     reports.marker_rule_coverage: reports_sql.MARKER_COVERAGE,
+    reports.duplicate_raw_files: reports_sql.DUPLICATE_FILES,
     claims.claims_customer_join: claims_sql.CLAIMS_WITH_HOLDERS,
     claims.claims_ordinal_encode: claims_sql.ORDINALS,
     claims.claims_one_hot: claims_sql.ACTIVE_INDICATORS,
@@ -74,6 +81,9 @@ STATEMENTS = {
     saved_model.fraud_auc_by_segment: saved_model_sql.AUC_BY_SEGMENT,
     saved_model.fraud_threshold_report: saved_model_sql.THRESHOLD_COUNTS,
     saved_model.fraud_bias_job: saved_model_sql.BIAS,
+    saved_model.fraud_input_drift: saved_model_sql.INPUT_DRIFT,
+    saved_model.fraud_calibration: saved_model_sql.CALIBRATION,
+    saved_model.fraud_fairness_by_group: saved_model_sql.FAIRNESS,
 }
 
 

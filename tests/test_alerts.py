@@ -51,7 +51,8 @@ def pick(row, *names):
 
 
 def test_decoding_matches_brute_force(spark, data_dir):
-    expected = [pick(row, "seq_no", "status") | row["event"] for row in decoded_deliveries(data_dir)]
+    rows = decoded_deliveries(data_dir)
+    expected = [pick(row, "seq_no", "status") | row["event"] for row in rows]
     assert_same_rows(alerts.delivery_decode(spark, data_dir), expected)
 
 
@@ -152,8 +153,9 @@ def test_deliveries_are_stored_and_sent_whatever_a_send_does(spark, feed, output
         if "second" in message:
             raise ConnectionError("made-up outage")
 
-    # The last payload is made-up invalid UTF-8.
-    rows = [delivery(1, "first"), delivery(2, "second", event_id="e1"), delivery(3, payload=b"\xff")]
+    rows = [delivery(1, "first"), delivery(2, "second", event_id="e1")]
+    # Made-up invalid UTF-8.
+    rows.append(delivery(3, payload=b"\xff"))
     job, sender = AlertHandler(spark, output), OutboxSender(spark, output, send)
     wait(job.start_delivery(feed("alert_deliveries").deliver(rows), restart, BACKLOG))
     for _ in range(2):

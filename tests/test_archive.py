@@ -4,9 +4,11 @@ from collections import Counter
 from pathlib import Path
 
 from footfall.plans import events
+from footfall.sources.feeds import read_table
 from footfall.sources.raw_files import read_whole_files
 from footfall.streaming.archive import Archiver, ArchiveReplay, BufferingArchiver
 from footfall.streaming.runner import BACKLOG, wait
+from footfall.tables.archive import CompactedArchive
 from tests.support import brute_force
 from tests.support.events import crash_once, record, run_into_crash
 from tests.support.tables import assert_same_rows, at, frame, load, rows_of, tuples_of
@@ -64,6 +66,26 @@ def test_quiet_traffic_gives_one_file_per_minute(spark, awkward_dir):
     assert tuples_of(files, "archive_hour", "raw_bytes") == expected
 
 
+def test_compaction_keeps_every_line_byte_for_byte(spark, data_dir, output):
+    def lines(contents):
+        return Counter(line for content in contents for line in content.split(b"\n") if line)
+
+    for _ in range(2):
+        CompactedArchive(spark, output).add(read_table(spark, data_dir, "raw_files"), "all")
+    stored = list(Path(output).rglob("*.gz"))
+    assert len(stored) == len({path.parent for path in stored})
+    expected = lines(file["content"] for file in load(data_dir, "raw_files"))
+    assert lines(gzip.decompress(path.read_bytes()) for path in stored) == expected
+
+
+def test_compaction_takes_the_hour_from_the_path_where_it_can(spark, output):
+    paths = ["raw/2024/02/29/01/a.gz", "raw/year=2024/month=02/day=29/hour=01/b.gz", "c.gz"]
+    files = [{"file_path": path, "modified_ts": at(7300), "content": b"{}\n"} for path in paths]
+    archive = CompactedArchive(spark, output)
+    archive.add(frame(spark, "raw_files", files), "all")
+    assert tuples_of(archive.files(), "archive_hour", "lines") == [(at(3600), 2), (at(7200), 1)]
+
+
 def test_replay_matches_brute_force(spark, data_dir):
     expected = [
         {"file_path": file["file_path"], "record_no": number, "payload": brute_force.repaired(raw)}

@@ -15,6 +15,7 @@ from footfall.streaming.bursts import (
     SlidingBurstDetector,
     StaggerBurstDetector,
     TumblingBurstDetector,
+    WatermarkedBurstDetector,
     bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
@@ -70,6 +71,18 @@ def test_healthy_traffic_closes_a_burst_once(spark, feed, output, restart, monke
     assert tuples_of(job.bursts.changes()) == [("pay", at(0), at(0), 10)]
 
 
+def test_healthy_traffic_moves_the_watermark_across_restarts(spark, feed, output, restart):
+    def deliver(*rows):
+        wait(job.start(source.deliver(list(rows)), restart, BACKLOG))
+        return tuples_of(job.bursts.read())
+
+    source, job = feed("behavior_events"), WatermarkedBurstDetector(spark, output)
+    warnings = [event(number, WARNING, number) for number in range(10)]
+    assert deliver(*warnings[:6], event(10, "fine", 64)) == []
+    assert deliver(*warnings[6:], event(11, "fine", 65)) == [("pay", at(0), at(0), 10)]
+    assert deliver(*warnings) == [("pay", at(0), at(0), 10)]
+
+
 def test_a_burst_must_share_both_minutes(spark):
     together = [event(number, WARNING, 70) for number in range(10)]
     straddling = [row | {"arrival_ts": at(55 + row["seq_no"])} for row in together]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from footfall.cli import main
-from footfall.plans import bursts_sql
+from footfall.plans import bursts_sql, reports_sql
 from footfall.plans.warehouse import new_table_name
 from footfall.sources.csv_exports import write_csv
 from footfall.sources.feeds import read_table
@@ -35,6 +35,7 @@ def run(spark, tmp_path):
         ("announce-once", "alert_deliveries", "outbox"),
         ("fan-out", "event_records", "raw"),
         ("detect-bursts --window sliding", "event_records", "flagged"),
+        ("detect-bursts --window watermarked", "event_records", "bursts"),
         ("detect-escalations", "event_records", "pairs"),
         ("average-ticks --commit-delay 0", "tick_records", "averages"),
     ],
@@ -69,6 +70,36 @@ def test_from_requests_through_the_archive_to_the_warehouse(spark, run, awkward_
     assert tuples_of(recovered.keys()) == tuples_of(live.keys()) != []
 
 
+def test_alerts_are_sent_and_inspected(spark, run, awkward_dir, tmp_path):
+    following = "--output @alerts --restart @restart --interval backlog"
+    run(f"detect-alerts --source {awkward_dir}/event_records.parquet {following}")
+    run(f"send-alerts --sender json:loads {following}")
+    run("mark-inspected --source @alerts/receipts --output @alerts --batch monday")
+
+    messages = spark.read.parquet(f"{tmp_path}/alerts/outbox").count()
+    receipts = spark.read.parquet(f"{tmp_path}/alerts/receipts")
+    assert tuples_of(receipts.groupBy("error").count()) == [(None, messages)]
+    store = AlertStore(spark, f"{tmp_path}/alerts/store").read()
+    assert store.count() == store.dropna(subset="inspected_at").count() > 0
+
+
+def test_a_compacted_archive_replays_the_same_records(spark, run, awkward_dir, tmp_path):
+    source = f"--source {awkward_dir}/event_records.parquet"
+    run(f"archive {source} --output @small --restart @restart --interval backlog")
+    run("compact-archive --source @small/raw --output @large --batch all")
+    replayed = []
+    for archive in "small", "large":
+        run(f"replay-archive --source @{archive}/raw --output @{archive} --batch all")
+        replayed.append(tuples_of(spark.read.parquet(f"{tmp_path}/{archive}/records"), "payload"))
+    assert replayed[0] == replayed[1] != []
+
+
+def test_a_ready_made_query_is_written_out(spark, run, awkward_dir, tmp_path):
+    run(f"query --name errors_by_action --data {awkward_dir} --output @report")
+    expected = run_sql(awkward_dir, reports_sql.ERRORS_BY_ACTION)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), expected)
+
+
 def test_from_csv_exports_to_predictions(spark, run, awkward_dir, tmp_path):
     for table in "claims", "policyholders":
         write_csv(read_table(spark, awkward_dir, table), f"{tmp_path}/{table}")

@@ -3,18 +3,20 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.fraud.explain import explain
 from footfall.fraud.metrics import FACET, bias, roc_auc
 from footfall.fraud.model import Condition, Leaf, TreeModel
 from footfall.fraud.monitoring import FIRST_RUN, Check, Registry
 from footfall.fraud.reports import passes_gate, run_checks
+from footfall.fraud.stability import input_drift
 from footfall.plans import saved_model
 from footfall.session import small_frame
 from tests.support import brute_force
 from tests.support.awkward import MODEL_LEAVES
 from tests.support.brute_force import feature, mean
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, tuples_of
 
 FEATURES = sorted({test["feature"] for leaf in MODEL_LEAVES for test in leaf["tests"]})
 
@@ -56,6 +58,29 @@ def test_attributions_and_importance_match_every_ordering(spark, awkward_dir, ou
     assert Registry(spark, output).latest("importance")["metrics"] == pytest.approx(importance)
 
 
+def test_the_review_queue_matches_brute_force(spark, awkward_dir):
+    joined, expected = brute_force.joined_claims(awkward_dir), []
+    undecided = [row for row in joined if row["fraud"] not in (0, 1)]
+    for row, values in zip(undecided, attributions_of(undecided, means_of(joined))):
+        score = brute_force.score(MODEL_LEAVES, features_of(row))
+        ranked = sorted((round(-value, 9), name) for name, value in values.items())
+        if score > 0.5:
+            reasons = [name for negated, name in ranked if negated < 0]
+            key = {"claim_id": row["claim_id"], "holder_id": row["holder_id"]}
+            expected.append(key | {"score": score, "reasons": reasons})
+    assert expected
+    assert_same_rows(saved_model.fraud_review_queue(spark, awkward_dir), expected)
+
+
+def test_only_a_shifted_input_has_drifted(spark):
+    is_new = F.col("claim_id") % 2 == 1
+    rows = spark.range(4000).toDF("claim_id").withColumn("steady", F.rand(1) * 100)
+    rows = rows.withColumn("shifted", F.when(is_new, 2).otherwise(1) * F.col("steady"))
+    drift = tuples_of(input_drift(rows, is_new), "column_name", "drifted")
+    assert drift == [("shifted", True), ("steady", False)]
+    assert tuples_of(input_drift(rows.where(is_new), is_new), "psi") == [(None,), (None,)]
+
+
 def test_drift_matches_brute_force(spark, awkward_dir):
     def metrics(rows):
         shares = [
@@ -112,7 +137,8 @@ def test_sampled_attributions_add_up_and_come_close(spark):
     exact = rows_of(explain(rows, model, baseline))
     sampled = rows_of(explain(rows, model, baseline, samples=100))
     for row in sampled:
-        assert sum(row["attributions"]) == pytest.approx(row["score"] - row["base_score"], abs=1e-12)
+        gain = row["score"] - row["base_score"]
+        assert sum(row["attributions"]) == pytest.approx(gain, abs=1e-12)
         assert row["attributions"][-1] == 0
     pairs = [
         pair

@@ -65,7 +65,8 @@ def test_json_types_tell_values_from_their_lookalikes(spark):
         {"a": None, "b": "array"},
         {"a": None, "b": "boolean"},
     ]
-    [members] = evaluate(spark, member_types(F.col("value")), ['{"\\u0061":null,"a":{"b":1},"":""}'])
+    repeating = '{"\\u0061":null,"a":{"b":1},"":""}'
+    [members] = evaluate(spark, member_types(F.col("value")), [repeating])
     assert [tuple(member.values()) for member in members] == [
         ("a", "null"),
         ("a", "object"),

@@ -72,3 +72,12 @@ def test_resends_are_removed_across_a_restart(spark, feed, output, restart):
         job = EventDeduplicator(spark, output)
         wait(job.start(source.deliver(rows), restart, BACKLOG))
     assert tuples_of(job.passed.read(), "seq_no") == [(1,), (3,), (5,), (6,)]
+
+
+def test_a_replayed_batch_does_not_count_as_a_resend(spark, feed, output, restart, monkeypatch):
+    source, job = feed("behavior_events"), EventDeduplicator(spark, output)
+    crash_once(monkeypatch, job.passed._files, "move")
+    run_into_crash(job.start(source.deliver([event(5), event(6, event_id="e5")]), restart, BACKLOG))
+    late_copies = [event(1, event_id="e5"), event(2, event_id="e5")]
+    wait(job.start(source.deliver([*late_copies, event(7)]), restart, BACKLOG))
+    assert tuples_of(job.passed.read(), "seq_no") == [(5,), (7,)]

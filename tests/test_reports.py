@@ -6,15 +6,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.times import SECOND
-from footfall.operators import journeys, sketches
+from footfall.operators import health, journeys, sketches
 from footfall.operators.components import connected_components
 from footfall.operators.ordering import number_rows
 from footfall.plans import alerts, events_sql, reports, reports_sql
 from footfall.session import session_setting, small_frame
 from footfall.sources.feeds import read_table
 from tests.support.brute_force import is_alert
-from tests.support.tables import assert_same_rows, load, rows_of, run_sql, tuples_of
+from tests.support.events import ERROR, event
+from tests.support.tables import assert_same_rows, at, frame, load, rows_of, run_sql, tuples_of
 
 
 def components_of(nodes, edges):
@@ -60,10 +60,41 @@ def test_rows_are_numbered_across_many_ranges(spark):
     assert tuples_of(numbered) == [(place, 5000 - place) for place in range(1, 5001)]
 
 
-@pytest.mark.parametrize("slot", [1, 25 * SECOND])
-def test_lead_up_does_not_depend_on_the_slot_length(spark, awkward_dir, slot):
-    found = journeys.lead_up(read_table(spark, awkward_dir, "behavior_events"), slot=slot)
-    assert_same_rows(found, run_sql(awkward_dir, reports_sql.LEAD_UP))
+@pytest.mark.parametrize("ranges", ["7", "400"])
+def test_looking_back_crosses_ranges_of_any_size(spark, awkward_dir, ranges):
+    events = read_table(spark, awkward_dir, "behavior_events")
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", ranges),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        assert_same_rows(journeys.lead_up(events), run_sql(awkward_dir, reports_sql.LEAD_UP))
+        steps = journeys.transitions(events)
+        assert_same_rows(steps, run_sql(awkward_dir, reports_sql.TRANSITIONS))
+
+
+def test_one_fault_has_one_signature(spark):
+    messages = [
+        "[error] order 12 failed for 9bca0fa1-4c4a-4d4d-a7b7-a9cde3461100",
+        " [error] order 7\n  failed for 68276d48-142b-49ec-a929-e610f319c800",
+        "[error] refund 12 failed",
+    ]
+    events = frame(spark, "behavior_events", [event(*numbered) for numbered in enumerate(messages)])
+    assert tuples_of(health.error_signatures(events), "signature", "alerts") == [
+        ("[error] order # failed for #", 2),
+        ("[error] refund # failed", 1),
+    ]
+
+
+def test_a_spike_is_measured_against_the_action_itself(spark):
+    alerts_per_hundred = {"flaky": [30, 30, 35], "solid": [1, 0, 9]}
+    rows = [
+        event(0, ERROR if number < failing else "", hour * 3600, action=action)
+        for action, hours in alerts_per_hundred.items()
+        for hour, failing in enumerate(hours)
+        for number in range(100)
+    ]
+    spikes = health.error_rate_spikes(frame(spark, "behavior_events", rows)).where("spike")
+    assert tuples_of(spikes, "action", "arrival_hour") == [("solid", at(7200))]
 
 
 def test_user_estimates_are_close(spark, data_dir):

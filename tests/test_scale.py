@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.events import abnormal_events, bind_events
-from footfall.operators.keys import lookup
+from footfall.operators.keys import lookup, narrowed_to
 from footfall.operators.salting import salted_left_join
 from footfall.plans import alerts, bursts, claims, claims_sql, events, reports, saved_model
 from footfall.session import session_setting
@@ -48,12 +48,15 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
         (bursts.burst_event_details, 1),
         (reports.action_health_hourly, 2),
         (reports.user_sessions, 2),
-        (reports.alert_lead_up, 2),
-        (reports.action_funnel, 3),
+        (reports.alert_lead_up, 3),
+        (reports.action_funnel, 4),
         (reports.top_error_users, 2),
         (reports.approx_affected_users, 2),
         (reports.payload_field_profile, 1),
+        (reports.user_retention, 4),
+        (reports.error_rate_spikes, 2),
         (claims.claims_split, 0),
+        (saved_model.fraud_prediction_preview, 0),
         (saved_model.fraud_auc_by_segment, 3),
     ],
 )
@@ -82,7 +85,8 @@ def test_a_lookup_in_an_aggregate_can_split_its_hot_key(spark, without_broadcast
 
 @pytest.mark.parametrize("hot_left, hot_right", [(1, 2), (None, -1), (-1, None)])
 def test_salting_keeps_the_rows_and_spreads_them(spark, without_broadcasts, hot_left, hot_right):
-    left, right = with_hot_key(spark, 9000, "a", hot_left), with_hot_key(spark, 6000, "b", hot_right)
+    left = with_hot_key(spark, 9000, "a", hot_left)
+    right = with_hot_key(spark, 6000, "b", hot_right)
     with (
         session_setting(spark, "spark.sql.shuffle.partitions", "32"),
         session_setting(spark, "spark.sql.adaptive.enabled", "false"),
@@ -97,3 +101,12 @@ def test_the_claims_join_is_the_same_without_a_broadcast(spark, awkward_dir, wit
     with session_setting(spark, "spark.sql.shuffle.partitions", "64"):
         joined = claims.claims_customer_join(spark, awkward_dir)
     assert_same_rows(joined, run_sql(awkward_dir, claims_sql.CLAIMS_WITH_HOLDERS))
+
+
+def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark, capsys):
+    table, keys = with_hot_key(spark, 9000, "number", None), with_hot_key(spark, 3, "number", None)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        narrowed = narrowed_to(table, keys.select("key"))
+        assert "hashpartitioning" not in plan_of(narrowed, capsys)
+        assert narrowed_to(table, table.select("key")) is table
+    assert tuples_of(narrowed.groupBy("key").count()) == [(None, 3000), (1, 1), (2, 1)]
