@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import quoted
 from footfall.operators.keys import lookup
-from footfall.session import fits_broadcast, side_by_side
+from footfall.session import fits_broadcast, shuffle_partitions, side_by_side
 
 # At most this many keys per side are treated as hot. Any others are joined in the ordinary way.
 _MOST_HOT_KEYS = 100
@@ -47,7 +47,7 @@ def salted_left_join(
 
 def _shares(rows: DataFrame, key: str) -> Column:
     """Into how many shares a row's ``key`` must be dealt for each to be a small part of a task."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     value = F.col(quoted(key))
     total, nulls, frequent = rows.agg(
         F.count("*"),

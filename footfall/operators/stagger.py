@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import step_number
 from footfall.operators.bursts import COUNT, WINDOW
+from footfall.session import shuffle_partitions
 
 # Tasks get this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +42,7 @@ def stagger_windows(
         step_number("row_ts", block_size).alias("block"),
         F.unix_micros("row_ts").alias("time"),
         "warnings",
-    )
+    ).repartition(shuffle_partitions(moments.sparkSession), "action", "block")
     crossings = timed.groupBy("action", "block").applyInArrow(
         lambda block: _crossings(block, window, block_size),
         "action string, block bigint, time bigint, exit bigint",

@@ -43,7 +43,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the user did just before each error or panic."""
-    return journeys.lead_up(read_table(spark, data_dir, "behavior_events"))
+    return journeys.lead_up(read_table(spark, data_dir, "behavior_events", spread=True))
 
 
 def action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where users go next from each action within a visit, and how often that step fails."""
-    return journeys.transitions(read_table(spark, data_dir, "behavior_events"))
+    return journeys.transitions(read_table(spark, data_dir, "behavior_events", spread=True))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:

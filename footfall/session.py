@@ -12,23 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What the jobs run best with. Their results do not depend on any of it.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per action and day stay in a hash table. By default 128 groups force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording where each column expression was built slows down every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "footfall") -> SparkSession:
     """Start a session for these jobs. The master and sizes come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        # Sketches per action and day stay in a hash table. By default 128 groups force a sort.
-        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording where each column expression was built slows down every micro-batch.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,6 +84,15 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, previous)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps adaptive execution from merging partitions that hold few
+    bytes but much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,9 +1,12 @@
 """Folders of raw JSON files, plain or compressed, as rows of path, time and bytes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import small_frame
+from footfall.session import session_setting, small_frame
 
 _TEXT = "value string"
 
@@ -37,6 +40,22 @@ def read_file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     return _as_files(text).unionByName(empty_rows, allowMissingColumns=True)
 
 
+@contextmanager
+def even_file_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, files are dealt to tasks by what they cost to parse.
+
+    Spark's defaults suit Parquet. They would give a task at most 32 files, however tiny, or else
+    as much compressed JSON as takes minutes.
+    """
+    fewest = str(2 * spark.sparkContext.defaultParallelism)
+    with (
+        session_setting(spark, "spark.sql.files.openCostInBytes", "8k"),
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "32m"),
+        session_setting(spark, "spark.sql.files.minPartitionNum", fewest),
+    ):
+        yield
+
+
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     """The files whose path ends in ``suffix``."""
     return files.where(F.col("file_path").endswith(suffix))

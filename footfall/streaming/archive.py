@@ -8,7 +8,7 @@ from footfall.functions.text import repair_utf8
 from footfall.functions.times import HOUR, MINUTE, step, whole_units
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
-from footfall.session import cached
+from footfall.session import cached, shuffle_partitions
 from footfall.streaming.runner import MicroBatch, start_batches, stream_writer
 from footfall.tables.archive import FOLDERS, Archive, hour_folders
 from footfall.tables.batches import BatchTable, Quarantine
@@ -17,6 +17,8 @@ from footfall.tables.batches import BatchTable, Quarantine
 FLUSH_INTERVAL = "60 seconds"
 FLUSH_BYTES = 64 * 1024 * 1024
 
+# About as many ordinary events as fill that size.
+_RECORDS_PER_FILE = 200_000
 # How many files' worth of one window's records a single task cuts up.
 _FILES_PER_SHARE = 8
 
@@ -33,7 +35,8 @@ class Archiver(Archive):
     ) -> StreamingQuery:
         lines = records.select(F.col("payload").alias("value"), *hour_folders("arrival_ts"))
         writer = stream_writer(lines, "archive", restart, interval).partitionBy(*FOLDERS)
-        return writer.format("text").option("compression", self.codec).start(self.path)
+        options = {"compression": self.codec, "maxRecordsPerFile": _RECORDS_PER_FILE}
+        return writer.format("text").options(**options).start(self.path)
 
 
 class BufferingArchiver(Archive):
@@ -86,6 +89,7 @@ class BufferingArchiver(Archive):
         return (
             lookup(sized, busy, ["window"], "left")
             .withColumn("share", F.pmod(F.xxhash64("seq_no"), "shares"))
+            .repartition(shuffle_partitions(self.spark), "window", "share")
             .withColumn("file", whole_units(bytes_before, self._max_bytes))
             .groupBy("window", "share", "file")
             .agg(F.array_join(payloads, "\n").alias("value"))

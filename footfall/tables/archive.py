@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_clock
+from footfall.session import session_setting
 from footfall.tables.files import Files
 
 FOLDERS = ("year", "month", "day", "hour")
 # The end of a path like 2024/02/28/07/name.gz, with or without 'year=' and so on.
 _HOUR_IN_PATH = r"(\d{4})/(?:month=)?(\d\d)/(?:day=)?(\d\d)/(?:hour=)?(\d\d)/[^/]*\z"
+# Compacted files stay small enough to be read whole. The size is that of shuffled, compressed data.
+_FILE_SIZE = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32m")
 
 
 def hour_folders(instant: Column | str) -> list[Column]:
@@ -70,7 +73,7 @@ class CompactedArchive(Archive):
         """Take in the lines of whole ``files`` byte for byte. The files themselves are left alone.
 
         A file belongs to the hour that its path names, or else to the hour it was written in.
-        Adaptive execution cuts a busy hour into files of its advisory partition size.
+        Adaptive execution cuts a busy hour into several files.
         """
         parts = [F.regexp_extract("file_path", _HOUR_IN_PATH, group) for group in (1, 2, 3, 4)]
         named_hour = F.format_string("%s-%s-%sT%s:00:00Z", *parts).try_cast("timestamp")
@@ -81,4 +84,5 @@ class CompactedArchive(Archive):
             F.substring(content, 1, length).cast("string").alias("value"),
             *hour_folders(F.coalesce(named_hour, "modified_ts")),
         )
-        self._append(texts.hint("rebalance", *FOLDERS), batch)
+        with session_setting(self.spark, *_FILE_SIZE):
+            self._append(texts.hint("rebalance", *FOLDERS), batch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.health import errors_by_action
 from footfall.schemas import EXT_FIELD
-from footfall.sources.raw_files import read_file_lines
+from footfall.sources.raw_files import read_file_lines, read_whole_files
 from footfall.warehouse.loads import JsonLoader
 from footfall.warehouse.table import EventTable
 
@@ -23,7 +23,7 @@ def load_exports(loader: JsonLoader, source: str, batch: str) -> None:
 
 def load_archive(loader: JsonLoader, source: str, batch: str) -> None:
     """Load the .gz files below ``source`` with cleaning."""
-    loader.load_cleaning(read_file_lines(loader.table.spark, source, "*.gz"), f"{batch}-gzip")
+    loader.load_cleaning(read_whole_files(loader.table.spark, source, "*.gz"), f"{batch}-gzip")
 
 
 def load_and_report(

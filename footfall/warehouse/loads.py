@@ -8,15 +8,13 @@ from footfall.functions.text import clean_text
 from footfall.operators.events import bind_events
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
-from footfall.session import cached, session_setting
+from footfall.session import cached
 from footfall.sources.parquet_exports import read_by_position
-from footfall.streaming.runner import DEFAULT_INTERVAL, start_batches
+from footfall.sources.raw_files import even_file_tasks
+from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_batches
 from footfall.tables.batches import BatchTable, Quarantine
 from footfall.warehouse.table import EventTable, violation
 
-# Spark's default lets a task read 32 files at most, which for tiny files is mostly task start-up.
-_FILE_OPEN_COST = "256k"
-
 
 def load_parquet(table: EventTable, folder: str, batch: str) -> None:
     """Append the Parquet files below ``folder``, binding their columns by position."""
@@ -78,9 +76,11 @@ class JsonLoader:
         self, files: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Keep loading a stream of whole archive files, each exactly once."""
-        return start_batches(
-            files, lambda rows, batch: self.load_new(rows, batch.name), "load", restart, interval
-        )
+        with even_file_tasks(files.sparkSession):
+            return start_batches(files, self.process, "load", restart, interval)
+
+    def process(self, files: DataFrame, batch: MicroBatch) -> None:
+        self.load_new(files, batch.name)
 
     def _load(self, records: DataFrame, batch: str, whole_files: bool) -> None:
         is_record = F.col("record_no").isNotNull()
@@ -88,7 +88,7 @@ class JsonLoader:
         reason = F.when(F.col("bad_line"), "bad_line").when(is_record, F.col("reason"))
         raw = F.when(faulty, F.col("raw"))
         with (
-            session_setting(self.table.spark, "spark.sql.files.openCostInBytes", _FILE_OPEN_COST),
+            even_file_tasks(records.sparkSession),
             cached(records.withColumn("reason", reason).withColumn("raw", raw)) as judged,
         ):
             accepted = judged.where(is_record & ~faulty)
