@@ -20,12 +20,15 @@ from footfall.fraud.model import Condition, Leaf, TreeModel
 from footfall.fraud.splits import SEED
 from footfall.session import checkpointed, side_by_side
 
-# MLlib refuses missing values. They train as this number, which is below any real one.
+# MLlib refuses missing and infinite values. A missing one trains as this number, which is below
+# any real one, and infinite ones are cut to the same size.
 _MISSING = -1e30
 # A search first fits this many trees, and goes on only while the AUC is still rising.
 _FIRST_BUDGET = 16
 # Every level of every tree is a Spark job, so tasks below the first size cost more than they save.
 _ROWS_PER_TASK = (20_000, 1_000_000)
+# Equal rows beyond this many share their examples, which weigh more to make up for it.
+_MOST_EQUAL_EXAMPLES = 10_000
 # MLlib does not shrink leaf values, so leaves of very few rows would overfit.
 _MIN_LEAF_ROWS = 10
 # One line of a tree's description: a side of a split, or a leaf. Its depth is its indentation.
@@ -129,20 +132,26 @@ def from_mllib(fitted: GBTClassificationModel, features: Sequence[str]) -> TreeM
 
 
 def _examples(train: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
-    """The distinct rows of ``train`` as vectors of ``features``, with a ``weight`` and a ``lot``.
+    """The rows of ``train`` as vectors of ``features``, with a ``weight`` and a ``lot``.
 
     Lots, partitions and order depend only on the values, so training is repeatable however the
-    rows were stored, and no row is ever held out while its copy is trained on.
+    rows were stored. Equal rows are counted and then numbered, which gives each a lot of its own:
+    they are sampled and held out singly, and spread over all tasks.
     """
     rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(rows / size) for size in reversed(_ROWS_PER_TASK))
+    lowest, highest = F.lit(_MISSING), F.lit(-_MISSING)
+    finite = F.transform("values", lambda value: F.greatest(lowest, F.least(value, highest)))
+    examples = F.least("copies", F.lit(_MOST_EQUAL_EXAMPLES))
     return checkpointed(
         train.groupBy(LABEL, feature_array(features, _MISSING).alias("values"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("lot", F.xxhash64(F.lit(settings.seed), "values", LABEL))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("weight", F.col("copies") / examples)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), examples)))
+        .withColumn("lot", F.xxhash64(F.lit(settings.seed), "values", LABEL, "number"))
         .repartition(max(1, fewest, min(cores, most)), "lot")
         .sortWithinPartitions("lot")
-        .select(LABEL, "weight", "lot", array_to_vector(F.col("values")).alias("features"))
+        .select(LABEL, "weight", "lot", array_to_vector(finite).alias("features"))
     )
 
 

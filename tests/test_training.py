@@ -66,6 +66,21 @@ def test_one_class_or_no_rows_give_a_constant_model(toy):
         assert (model.trees, model.features) == (1, [])
 
 
+@pytest.mark.parametrize("most_examples", [200, 10_000])
+def test_equal_rows_count_singly(spark, monkeypatch, most_examples):
+    monkeypatch.setattr(fitting, "_MOST_EQUAL_EXAMPLES", most_examples)
+    rows = spark.range(4000).selectExpr("id % 2 AS a", "int(id % 20 = 0 OR id % 4 = 1) AS fraud")
+    model = fitting.fit_cross_validated(rows, ["a"], QUICK)
+    [(_, seldom), (_, often)] = tuples_of(model.score(rows, ["a"]).distinct())
+    assert seldom < 0.2 and often == pytest.approx(0.5, abs=0.05)
+
+
+def test_infinite_values_train_like_very_large_ones(toy):
+    rows = toy.withColumn("a", (F.col("fraud") - 0.5) * float("inf"))
+    scored = fitting.fit(rows, ["a"], QUICK).score(rows, ["fraud"])
+    assert brute_force.auc(*zip(*tuples_of(scored))) == 1
+
+
 def test_the_better_candidate_is_saved_and_the_first_wins_ties(spark, toy, output):
     candidates = {"stump": Settings(max_rounds=1, max_depth=1), "deeper": QUICK, "same": QUICK}
     rows = exact_split(toy, ["claim_id"])
