@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from datetime import UTC, datetime
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from footfall.operators.bursts import MIN_WARNINGS, THREE_CLOCKS, TWO_CLOCKS
 from footfall.operators.events import bind_events, with_client_time
 from footfall.operators.ticks import merge_blank_tickers, window_averages
 from footfall.schemas import ALERT_KEY
-from footfall.sources.feeds import follow_feed, read_feed
+from footfall.sources.feeds import follow_feed, from_position, read_feed
 from footfall.sources.kafka import follow_topic, is_topic
 from footfall.sources.raw_files import read_whole_files
 from footfall.streaming.alerts import (
@@ -32,6 +33,7 @@ from footfall.streaming.bursts import (
 )
 from footfall.streaming.ingest import EventDeduplicator, EventPublisher, HitCounting, RequestIngest
 from footfall.streaming.runner import BACKLOG, DEFAULT_INTERVAL, wait
+from footfall.streaming.sql import ContinuousQuery
 from footfall.streaming.ticks import TickAverager
 from footfall.streaming.topology import LogConsumers, RequestsToAlerts
 from footfall.tables.alert_store import AlertStore
@@ -150,6 +152,19 @@ def filter_alerts(spark: SparkSession, options: Namespace) -> None:
     wait(job.start(*_stream(spark, options, "event_records"), options.start))
 
 
+@commands(
+    *_STREAM,
+    option("--start", _START_MEANING, "latest"),
+    option("--name", "name of the destination below the output folder"),
+    option("--statement", "file with a SELECT over the view 'events'", type=Path),
+)
+def follow_sql(spark: SparkSession, options: Namespace) -> None:
+    """Keep filling a named table with what a Spark SQL query finds in the event log."""
+    log = from_position(_follow(spark, options, "event_records"), options.start, options.restart)
+    job = ContinuousQuery(log, options.statement.read_text(), options.output, options.name)
+    wait(job.start(options.restart, options.interval))
+
+
 @commands(*_STREAM, _INITIAL_ALERTS)
 def detect_alerts(spark: SparkSession, options: Namespace) -> None:
     """Store and announce the event log's errors and panics."""

@@ -58,7 +58,8 @@ def score_splits(
     encoded: DataFrame, model: TreeModel, splits: Sequence[str]
 ) -> dict[str, SplitScore]:
     """The size of each of ``splits`` and the model's AUC there."""
-    rows = roc_auc(model.score(encoded, ["split", LABEL]), ["split"]).collect()
+    scored = model.score(encoded.where(F.col("split").isin(*splits)), ["split", LABEL])
+    rows = roc_auc(scored, ["split"]).collect()
     found = {row.split: SplitScore(row.row_count, row.auc) for row in rows}
     return {split: found.get(split, SplitScore()) for split in splits}
 

@@ -45,7 +45,7 @@ def exact_split(
     """Add ``split`` with exact sizes, both shares rounded up. ``key`` must be unique.
 
     Nothing is shuffled. Histograms of the lots find the last row of each share, and every row is
-    then compared with those two.
+    then compared with those two. That takes several passes, so cache ``rows`` if they are costly.
     """
     ticket = [_lot(key, seed).alias("lot"), *map(F.col, key)]
     tickets = rows.select(*ticket)

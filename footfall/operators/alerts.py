@@ -20,6 +20,8 @@ OK = "Ok"
 DELIVERY_FAILED = "DeliveryFailed"
 NOT_PROCESSED = "NotProcessed"
 
+_REFUSALS = ("empty_key", "inspected")
+
 
 def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add ``message``, the payload as text, then ``status`` and the event fields.
@@ -96,7 +98,7 @@ def _judge(alerts: DataFrame, inspected: DataFrame) -> DataFrame:
         .when(F.col("_inspected"), "inspected")
         .otherwise("stored")
     )
-    refused = F.col("reason").isin("empty_key", "inspected")
+    refused = F.col("reason").isin(*_REFUSALS)
     return (
         lookup(alerts, frozen, ALERT_KEY, "left")
         .withColumn("reason", reason)
@@ -127,6 +129,24 @@ def abort_after_first_refusal(deliveries: DataFrame, inspected: DataFrame) -> Da
     )
 
 
+def stuck_deliveries(deliveries: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The records that came more than once and were refused the last time, with that ``reason``.
+
+    A sender retries a refused record, but neither kind of refusal goes away by itself.
+    """
+    return (
+        judge_deliveries(deliveries, inspected)
+        .groupBy("record_id")
+        .agg(
+            F.max_by("reason", "seq_no").alias("reason"),
+            F.count("*").alias("attempts"),
+            F.min("delivered_ts").alias("first_delivered"),
+            F.max("delivered_ts").alias("last_delivered"),
+        )
+        .where((F.col("attempts") > 1) & F.col("reason").isin(*_REFUSALS))
+    )
+
+
 def with_merge_outcome(merged: DataFrame, earlier: DataFrame, offered: DataFrame) -> DataFrame:
     """Add to the ``merged`` store what the merge did to each row, given the keys of both sides.
 

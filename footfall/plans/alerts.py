@@ -96,6 +96,13 @@ def delivery_batch_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.abort_after_first_refusal(deliveries, inspected)
 
 
+def stuck_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that their sender keeps delivering although the store will never take them."""
+    inspected = alerts.inspected_keys(read_table(spark, data_dir, "stored_alerts"))
+    deliveries = read_table(spark, data_dir, "alert_deliveries", spread=True)
+    return alerts.stuck_deliveries(deliveries, inspected)
+
+
 def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store with the deliveries merged in, and what the merge did to each row."""
     earlier = read_table(spark, data_dir, "stored_alerts")

@@ -13,7 +13,7 @@ from footfall.fraud.features import (
     nominal_columns,
 )
 from footfall.fraud.splits import exact_split, stable_split
-from footfall.session import fits_broadcast, new_work_folder
+from footfall.session import checkpointed, fits_broadcast, new_work_folder
 from footfall.sources.feeds import read_table
 
 
@@ -62,7 +62,7 @@ def claims_saved_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows in random train, validation and test sets of exact sizes."""
     labelled = joined_claims(spark, data_dir).where(is_labelled())
-    return exact_split(labelled.select(*ROW_KEY, LABEL), ROW_KEY)
+    return exact_split(checkpointed(labelled.select(*ROW_KEY, LABEL)), ROW_KEY)
 
 
 def claims_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:

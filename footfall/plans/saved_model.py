@@ -18,7 +18,7 @@ from footfall.fraud.reports import (
 from footfall.fraud.scoring import ClaimScorer, preview, review_queue
 from footfall.fraud.stability import input_drift
 from footfall.plans.claims import joined_claims
-from footfall.session import new_work_folder, small_frame
+from footfall.session import cached, new_work_folder, small_frame
 from footfall.sources.feeds import read_table, stream_table
 from footfall.streaming.runner import BACKLOG, wait
 
@@ -103,10 +103,10 @@ def fraud_explain_job(spark: SparkSession, data_dir: str, registry: str | None =
 
     Given a ``registry`` folder, the report also becomes the importance baseline there.
     """
-    model = _model(spark, data_dir)
-    encoded = encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)
-    baseline = feature_means(encoded, model.features)
-    report = report_importance(encoded, model, new_work_folder(spark, "explain"), baseline, ROW_KEY)
+    work, model = new_work_folder(spark, "explain"), _model(spark, data_dir)
+    with cached(encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)) as encoded:
+        baseline = feature_means(encoded, model.features)
+        report = report_importance(encoded, model, work, baseline, ROW_KEY)
     if registry is not None:
         Registry(spark, registry).register("importance", report)
     rows = [(name, mean, report["metrics"][name]) for name, mean in baseline.items()]
@@ -124,12 +124,12 @@ def fraud_row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and importance in the second half of the year against a baseline from the first."""
     work, model = new_work_folder(spark, "drift"), _model(spark, data_dir)
-    joined = joined_claims(spark, data_dir)
-    old = encode_for_reports(joined.where(~_in_second_half()), model)
-    new = encode_for_reports(joined.where(_in_second_half()), model)
     registry = Registry(spark, f"{work}/registry")
-    run_checks(old, model, model.features, registry, f"{work}/old", FIRST_RUN, FIRST_RUN)
-    _, changes = run_checks(new, model, model.features, registry, f"{work}/new")
+    joined = joined_claims(spark, data_dir).withColumn("is_new", _in_second_half())
+    with cached(encode_for_reports(joined, model, ["is_new"])) as encoded:
+        old, new = encoded.where("NOT is_new"), encoded.where("is_new")
+        run_checks(old, model, model.features, registry, f"{work}/old", FIRST_RUN, FIRST_RUN)
+        _, changes = run_checks(new, model, model.features, registry, f"{work}/new")
     schema = "metric string, old_value double, new_value double, drifted boolean"
     return small_frame(spark, changes, schema)
 

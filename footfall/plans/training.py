@@ -14,17 +14,22 @@ from footfall.fraud.reports import report_importance
 from footfall.fraud.splits import exact_split
 from footfall.fraud.training import best_round, cross_validate, fit
 from footfall.plans.claims import joined_claims
-from footfall.session import cached, new_work_folder, small_frame
+from footfall.session import cached, checkpointed, new_work_folder, small_frame
 
 _KEPT = (*ROW_KEY, LABEL, "split")
 
 
 @contextmanager
 def _encoded_splits(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, Encoding]]:
-    """The labelled rows with their key, label, split and features, and the encoding used."""
-    with cached(joined_claims(spark, data_dir, spread=True).where(is_labelled())) as labelled:
+    """All rows with their key, label, split and features, and the encoding used.
+
+    Undecided claims have the split 'unlabelled' and add no levels.
+    """
+    with cached(joined_claims(spark, data_dir, spread=True)) as joined:
+        labelled = joined.where(is_labelled())
+        undecided = joined.where(~is_labelled()).withColumn("split", F.lit("unlabelled"))
         encoding = Encoding.learn(labelled)
-        yield encoding.encode(exact_split(labelled, ROW_KEY), _KEPT), encoding
+        yield encoding.encode(exact_split(labelled, ROW_KEY).union(undecided), _KEPT), encoding
 
 
 def _train_rows(encoded: DataFrame) -> DataFrame:
@@ -58,9 +63,7 @@ def fraud_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "holdout")
     with _encoded_splits(spark, data_dir) as (encoded, encoding):
         save_model(spark, work, fit(_train_rows(encoded), encoding.names), encoding)
-    undecided = joined_claims(spark, data_dir).where(~is_labelled())
-    others = encoding.encode(undecided.withColumn("split", F.lit("unlabelled")), _KEPT)
-    return load_model(spark, work).score(encoded.union(others), _KEPT)
+        return checkpointed(load_model(spark, work).score(encoded, _KEPT))
 
 
 def fraud_sampled_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
 from footfall.plans import alerts
@@ -77,6 +78,19 @@ def test_batch_abort_matches_brute_force(spark, data_dir):
     assert_same_rows(alerts.delivery_batch_abort(spark, data_dir), expected)
 
 
+def test_stuck_deliveries_match_brute_force(spark, data_dir):
+    attempts, last_answers = defaultdict(list), {}
+    for row, result, reason in judged_deliveries(data_dir):
+        attempts[row["record_id"]].append(row["delivered_ts"])
+        last_answers[row["record_id"]] = result, reason
+    expected = [
+        (record_id, reason, len(times), min(times), max(times))
+        for record_id, (result, reason) in last_answers.items()
+        if result == "DeliveryFailed" and len(times := attempts[record_id]) > 1
+    ]
+    assert tuples_of(alerts.stuck_deliveries(spark, data_dir)) == sorted(expected) != []
+
+
 def test_upsert_matches_brute_force(spark, data_dir):
     before = stored_by_key(data_dir)
     after = {key: alert | {"outcome": "untouched"} for key, alert in before.items()}

@@ -19,6 +19,7 @@ from footfall.streaming.bursts import (
     bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
+from footfall.streaming.sql import ContinuousQuery
 from tests.support.events import WARNING, crash_once, event, record, run_into_crash
 from tests.support.tables import assert_same_rows, at, frame, load, run_sql, tuples_of
 
@@ -83,6 +84,16 @@ def test_healthy_traffic_moves_the_watermark_across_restarts(spark, feed, output
     assert deliver(*warnings) == [("pay", at(0), at(0), 10)]
 
 
+def test_windows_can_be_counted_in_sql(feed, output, restart):
+    statement = """
+        SELECT window.start, count_if(error_msg LIKE '% WARNNING %')
+        FROM events GROUP BY window(row_ts, '1 minute')"""
+    rows = [record(1, WARNING), record(2, WARNING, 59), record(3, "fine"), record(4, "fine", 65)]
+    job = ContinuousQuery(feed("event_records").deliver(rows), statement, output, "counts")
+    wait(job.start(restart, BACKLOG))
+    assert tuples_of(job.rows.read()) == [(at(0), 2)]
+
+
 def test_a_burst_must_share_both_minutes(spark):
     together = [event(number, WARNING, 70) for number in range(10)]
     straddling = [row | {"arrival_ts": at(55 + row["seq_no"])} for row in together]

@@ -12,6 +12,7 @@ from footfall.sources.csv_exports import write_csv
 from footfall.sources.feeds import read_table
 from footfall.streaming.bursts import TumblingBurstDetector
 from footfall.tables.alert_store import AlertStore
+from tests.support.events import ERROR, record
 from tests.support.tables import assert_same_rows, run_sql, tuples_of
 
 
@@ -94,6 +95,16 @@ def test_a_compacted_archive_replays_the_same_records(spark, run, awkward_dir, t
     assert replayed[0] == replayed[1] != []
 
 
+def test_a_sql_filter_keeps_filling_its_table(spark, run, feed, tmp_path):
+    (tmp_path / "pump.sql").write_text("SELECT event_id FROM events WHERE error_msg LIKE '[e%'")
+    source = feed("event_records")
+    line = "follow-sql --source @event_records --statement @pump.sql --name found --start earliest"
+    for rows in [record(1, ERROR), record(2)], [record(3, ERROR)]:
+        source.deliver(rows)
+        run(f"{line} --output @out --restart @restart --interval backlog")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out/found"), "event_id") == [("e1",), ("e3",)]
+
+
 def test_a_ready_made_query_is_written_out(spark, run, awkward_dir, tmp_path):
     run(f"query --name errors_by_action --data {awkward_dir} --output @report")
     expected = run_sql(awkward_dir, reports_sql.ERRORS_BY_ACTION)

@@ -1,5 +1,6 @@
 import json
 import random
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,11 @@ def means_of(rows):
 
 
 def attributions_of(rows, baseline):
-    return [brute_force.shapley(MODEL_LEAVES, features_of(row), baseline) for row in rows]
+    @cache
+    def shapley(features):
+        return brute_force.shapley(MODEL_LEAVES, dict(features), baseline)
+
+    return [shapley(tuple(features_of(row).items())) for row in rows]
 
 
 def importance_of(attributions):
