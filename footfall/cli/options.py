@@ -24,6 +24,7 @@ RESTART = option("--restart", "shared folder in which the job keeps its position
 
 
 def interval(default: str) -> Option:
+    """The option that sets how often a stream runs."""
     meaning = "time between micro-batches, or 'backlog' to process what is there and stop"
     return option("--interval", meaning, default)
 
@@ -42,6 +43,7 @@ class Commands:
         return add
 
     def add_to(self, jobs: argparse.Action) -> None:
+        """Add a subcommand per job."""
         for run, options in self._jobs:
             name = run.__name__.replace("_", "-")
             parser = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)

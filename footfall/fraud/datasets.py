@@ -60,6 +60,7 @@ class Datasets:
         return cls(spark, folder)
 
     def read(self, name: str) -> DataFrame:
+        """The label and features of 'train', 'validation', 'test' or 'full'."""
         schema = StructType().add(LABEL, IntegerType())
         for feature in self.encoding.features:
             schema.add(feature.name, IntegerType() if feature.kind == "indicator" else DoubleType())

@@ -38,6 +38,8 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A row's log-odds of fraud are the sum over the ``leaves`` whose tests it passes."""
+
     leaves: tuple[Leaf, ...]
 
     @property
@@ -51,6 +53,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a Parquet table with the columns of ``model_leaves``."""
         rows = read_feed(spark, path, "model_leaves").limit(MAX_LEAVES + 1).collect()
         if len(rows) > MAX_LEAVES:
             raise ValueError(f"The model at {path} has more than {MAX_LEAVES} leaves.")
@@ -62,6 +65,7 @@ class TreeModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write such a table to a new folder."""
         rows = [
             (number, leaf.tree_no, leaf.value, [test._asdict() for test in leaf.tests])
             for number, leaf in enumerate(self.leaves, start=1)

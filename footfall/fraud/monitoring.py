@@ -66,6 +66,7 @@ class Registry:
         return max(self._versions(kind), default=None)
 
     def latest(self, kind: str) -> dict:
+        """The entry of that kind which is in force. Raises LookupError if there is none."""
         path = self.latest_path(kind)
         if path is None:
             raise LookupError(f"No {kind} entry is registered in {self.path}.")

@@ -19,11 +19,15 @@ from footfall.tables.files import Files
 
 
 class SplitScore(NamedTuple):
+    """The size of a split and a model's AUC there, which is None without both classes."""
+
     row_count: int = 0
     auc: float | None = None
 
 
 class Candidate(NamedTuple):
+    """How one set of training parameters fared in a comparison."""
+
     candidate: str
     train_rows: int
     rounds: int
@@ -33,6 +37,8 @@ class Candidate(NamedTuple):
 
 
 class Release(NamedTuple):
+    """The outcome of a release. Bias and explanation are None below the gate."""
+
     train_rows: int
     validation_rows: int
     test_rows: int

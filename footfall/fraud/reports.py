@@ -19,6 +19,8 @@ MIN_AUC = 0.7
 
 
 class Evaluation(NamedTuple):
+    """A model's AUC on test rows, and whether that passes the release gate."""
+
     row_count: int
     positives: int
     auc: float | None

@@ -75,9 +75,15 @@ def member_types(text: Column) -> Column:
         )
         return F.struct(name.alias("name"), json_type.alias("type"))
 
-    # With every string emptied, the first character of a value gives its type away.
-    emptied = F.map_values(F.from_json(F.regexp_replace(text, JSON_STRING, '""'), _MEMBERS))
-    return F.zip_with(F.map_keys(_parse(text, _MEMBERS)), emptied, describe)
+    def describe_all(members: Column) -> Column:
+        # With every string emptied, the first character of a value gives its type away. That takes
+        # a second parse only where some value may be no string.
+        reparsed = F.map_values(F.from_json(F.regexp_replace(text, JSON_STRING, '""'), _MEMBERS))
+        all_emptied = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 0))
+        values = F.when(text.rlike(_NON_STRING_VALUE), reparsed).otherwise(all_emptied)
+        return F.zip_with(F.map_keys(members), values, describe)
+
+    return let(_parse(text, _MEMBERS), describe_all)
 
 
 def to_json_object(fields: Sequence[Field]) -> Column:

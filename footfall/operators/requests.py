@@ -35,12 +35,12 @@ def normalize_requests(
     Missing, null, false and zero values become '', and ``created_at`` is the server's time.
     """
     routed = (F.col("http_method") == method) & (F.col("path") == path)
-    body = F.col("body")
-    reading = F.struct(
-        field_texts(body, _CLIENT_FIELDS).alias("texts"),
-        non_string_types(body, _CLIENT_FIELDS).alias("types"),
-    )
-    texts, types = F.col("_body.texts"), F.col("_body.types")
+    body, texts, types = F.col("body"), F.col("_texts"), F.col("_types")
+    # Types only matter for telling 0 from "0", so they are read just for bodies with such a value.
+    looks_falsy = F.greatest(*[texts[field.column].isin(*_FALSY) for field in _CLIENT_FIELDS])
+    parsed = requests.withColumn(
+        "_texts", once(F.when(routed, field_texts(body, _CLIENT_FIELDS)))
+    ).withColumn("_types", once(F.when(looks_falsy, non_string_types(body, _CLIENT_FIELDS))))
 
     def value(column: str) -> Column:
         falsy = types[column].isNotNull() & texts[column].isin(*_FALSY)
@@ -52,7 +52,7 @@ def normalize_requests(
         .when(value("event_id") == "", "no_id")
         .otherwise("published")
     )
-    return requests.select("*", once(F.when(routed, reading)).alias("_body")).select(
+    return parsed.select(
         *requests.columns,
         outcome.alias("outcome"),
         *[value(field.column).alias(field.column) for field in _CLIENT_FIELDS],

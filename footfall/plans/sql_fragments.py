@@ -30,6 +30,7 @@ FIELD_WIDTHS = (
 
 
 def floored(instant: str, unit: str) -> str:
+    """``instant`` floored to a whole MINUTE, HOUR or other ``unit``."""
     return f"time_bucket(INTERVAL 1 {unit}, {instant})"
 
 
@@ -88,6 +89,7 @@ ORDINAL_CODES = """
 
 
 def indicator_names(*columns: str) -> str:
+    """A list with the indicator that each of the nominal ``columns`` sets."""
     names = (f"lower('{column}_' || coalesce(nullif({column}, ''), 'na'))" for column in columns)
     return f"[{', '.join(names)}]"
 

@@ -18,6 +18,7 @@ _PARTITION_BITS = 16
 
 
 def is_topic(source: str) -> bool:
+    """Whether ``source`` is the address of a topic and not a path."""
     return source.startswith("kafka://")
 
 

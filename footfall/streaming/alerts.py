@@ -67,9 +67,11 @@ class AlertHandler:
         return start_batches(deliveries, self.process_deliveries, "deliver", restart, interval)
 
     def process_log(self, records: DataFrame, batch: MicroBatch) -> None:
+        """Handle one micro-batch of ``event_records``."""
         self._carry_out(judge_log_records(records, self.store.inspected_keys()), batch.name)
 
     def process_deliveries(self, deliveries: DataFrame, batch: MicroBatch) -> None:
+        """Handle one micro-batch of ``alert_deliveries``."""
         arrived = deliveries.withColumnRenamed("delivered_ts", "arrival_ts")
         self._carry_out(judge_deliveries(arrived, self.store.inspected_keys()), batch.name)
 
@@ -120,9 +122,11 @@ class SingleAnnouncer:
     def start(
         self, deliveries: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``alert_deliveries``."""
         return start_batches(deliveries, self.process, "announce", restart, interval)
 
     def process(self, deliveries: DataFrame, batch: MicroBatch) -> None:
+        """Announce the batch's new keys. The outbox itself is the memory of the earlier ones."""
         alerts = delivered_alerts(deliveries).withColumnRenamed("delivered_ts", "arrival_ts")
         firsts = first_per_key(alerts.select(self.outbox.schema.names), ALERT_KEY, ["seq_no"])
         told = self.outbox.read().select(*ALERT_KEY)
@@ -146,6 +150,7 @@ class OutboxSender:
     def start(
         self, outbox: BatchTable, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Send what ``outbox`` holds and what is added to it."""
         send = self._send
 
         def attempt(message: str) -> str | None:
@@ -178,6 +183,7 @@ class AlertFilter:
         interval: str = DEFAULT_INTERVAL,
         position: str = "latest",
     ) -> StreamingQuery:
+        """Follow a stream of ``event_records``. Only the first run's ``position`` counts."""
         candidates = from_position(records, position, restart).where(may_mention(ALERT_MARKERS))
         alerts = abnormal_events(bind_events(candidates)).select("seq_no", *EVENT_COLUMNS)
         return start_appending(alerts, self.matches, self._name, restart, interval)

@@ -33,6 +33,7 @@ class Archiver(Archive):
     def start(
         self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``event_records``, closing the open files every ``interval``."""
         lines = records.select(F.col("payload").alias("value"), *hour_folders("arrival_ts"))
         writer = stream_writer(lines, "archive", restart, interval).partitionBy(*FOLDERS)
         options = {"compression": self.codec, "maxRecordsPerFile": _RECORDS_PER_FILE}
@@ -63,6 +64,7 @@ class BufferingArchiver(Archive):
     def start(
         self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``event_records``. No file spans two micro-batches."""
         needed = records.select("seq_no", "payload", "arrival_ts")
         return start_batches(needed, self.process, "buffered_archive", restart, interval)
 
@@ -106,6 +108,7 @@ class ArchiveReplay:
         self.quarantine = Quarantine(spark, f"{output}/quarantine", "file_path string, raw binary")
 
     def replay(self, files: DataFrame, batch: str) -> None:
+        """Split rows of ``file_path`` and ``content``, once per ``batch``."""
         pieces = split_records(files).select("file_path", "record_no", "bad_line", "raw")
         with cached(pieces):
             records = pieces.where(~F.col("bad_line"))

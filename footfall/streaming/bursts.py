@@ -67,6 +67,7 @@ class WatermarkedBurstDetector:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of all events, the healthy ones too."""
         bursts = watermarked_bursts(events, self._allowance, self._window, self._min_warnings)
         with window_state(events.sparkSession):
             return start_appending(bursts, self.bursts, "watermarked", restart, interval)
@@ -100,10 +101,12 @@ class TumblingBurstDetector:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of all events, the healthy ones too."""
         needed = events.select("action", "error_msg", *self._clocks.values())
         return start_batches(needed, self.process, "tumbling", restart, interval)
 
     def process(self, events: DataFrame, batch: MicroBatch) -> None:
+        """Store the batch's counts, then write the bursts that it closes or corrects."""
         was_open = self._counts.span(batch.number - 1).high_mark
         counts = count_warnings(events, self._clocks, self._window)
         span = self._counts.append(counts, batch.number, batch.stream)
@@ -154,10 +157,12 @@ class SlidingBurstDetector:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow the warnings in a stream of events."""
         warnings = warning_events(events).select("seq_no", "action", "row_ts")
         return start_batches(warnings, self.process, "sliding", restart, interval)
 
     def process(self, warnings: DataFrame, batch: MicroBatch) -> None:
+        """Count anew for the batch's warnings and for those up to one window after them."""
         span = self._warnings.append(warnings, batch.number, batch.stream)
         if span.earliest is None:
             return
@@ -192,10 +197,12 @@ class StaggerBurstDetector:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow the warnings in a stream of events."""
         warnings = warning_events(events).select("action", "row_ts")
         return start_batches(warnings, self.process, "stagger", restart, interval)
 
     def bursts(self) -> DataFrame:
+        """The windows that hold enough warnings so far."""
         return self.windows.read().where(F.col(COUNT) >= self._min_warnings)
 
     def process(self, warnings: DataFrame, batch: MicroBatch) -> None:
@@ -245,6 +252,7 @@ class EscalationDetector:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow the warnings and alerts in a stream of events."""
         candidates = escalation_candidates(events)
         return start_batches(candidates, self.process, "escalation", restart, interval)
 

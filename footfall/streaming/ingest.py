@@ -23,6 +23,7 @@ class HitCounting:
     def start(
         self, requests: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``http_requests``."""
         needed = requests.select("path", "request_ts")
         return start_batches(needed, self.process, "hits", restart, interval)
 
@@ -47,9 +48,11 @@ class RequestIngest:
     def start(
         self, requests: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``http_requests``."""
         return start_batches(requests, self.process, "ingest", restart, interval)
 
     def process(self, requests: DataFrame, batch: MicroBatch) -> None:
+        """Count and publish one micro-batch. A replay does only the writes that are missing."""
         side_by_side(
             requests.sparkSession,
             lambda: self.hits.add(requests, batch.name),
@@ -84,6 +87,7 @@ class EventPublisher:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``behavior_events``."""
         return start_batches(events, self.process, "publish", restart, interval)
 
     def process(self, events: DataFrame, batch: MicroBatch) -> None:
@@ -110,6 +114,7 @@ class EventDeduplicator:
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of ``behavior_events``. The counts are kept under ``restart``."""
         counted = with_copy_counts(events.select("seq_no", *EVENT_COLUMNS))
         with large_state(events.sparkSession):
             return start_batches(counted, self.process, "dedup", restart, interval, "update")

@@ -32,4 +32,5 @@ class ContinuousQuery:
         self.rows = BatchTable(spark, f"{output}/{name}", self._selected.schema.toDDL())
 
     def start(self, restart: str, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Run the statement. A changed aggregation needs a new ``restart`` folder."""
         return start_appending(self._selected, self.rows, self._name, restart, interval)

@@ -80,6 +80,7 @@ class TickAverager:
         return [binding, start_averaging(ticks, self.averages, restart, interval)]
 
     def process(self, records: DataFrame, batch: MicroBatch) -> None:
+        """The first stage, for one micro-batch of ``tick_records``."""
         ok = F.col("reason") == "ok"
         bound = bind_ticks(records).withColumnRenamed("status", "reason")
         with cached(bound.withColumn("payload", F.when(~ok, F.col("payload")))) as rows:

@@ -55,6 +55,7 @@ class RequestsToAlerts:
     def start(
         self, requests: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
+        """Start all three stages on a stream of ``http_requests``."""
         publishing = self.ingest.start(requests, restart, interval)
         if interval == BACKLOG:
             # The consumers will stop at what the log holds when they start.

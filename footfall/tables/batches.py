@@ -28,6 +28,7 @@ class BatchTable:
         self._files.make_folder(path)
 
     def folder(self, batch: str) -> str:
+        """Where the files of ``batch`` lie."""
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"Batch names hold only letters, digits, '_', '.' and '-': {batch!r}")
         return f"{self.path}/batch={batch}"
@@ -36,6 +37,7 @@ class BatchTable:
         return self._files.exists(self.folder(batch))
 
     def batches(self) -> list[str]:
+        """The names of the complete batches."""
         names = (entry.name for entry in self._files.entries(self.path))
         return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
@@ -94,6 +96,7 @@ class KeyedTable:
         )
 
     def has(self, batch: str) -> bool:
+        """Whether ``batch`` was applied, in this generation or an earlier one."""
         return self._generation().has(batch) or self._files.exists(self._receipt(batch))
 
     def apply(self, changes: DataFrame, batch: str) -> bool:

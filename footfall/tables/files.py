@@ -32,6 +32,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its file system and from the root."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -85,6 +90,7 @@ class Files:
         return True
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small file, over any earlier one."""
         system, location = self._locate(path)
         stream = system.create(location)
         try:

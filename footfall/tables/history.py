@@ -57,6 +57,7 @@ class History:
         return self.span(number)
 
     def span(self, number: int) -> Span:
+        """The times of batch ``number``; none for -1, which stands before the first."""
         return Span(**self._files.read_json(self._span_file(number))) if number >= 0 else Span()
 
     def last_number(self) -> int:
@@ -65,6 +66,7 @@ class History:
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
     def batch(self, number: int) -> DataFrame:
+        """The rows of batch ``number``."""
         return self._rows.read(str(number))
 
     def between(self, start: int, end: int, through: int) -> DataFrame:

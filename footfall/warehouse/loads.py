@@ -80,6 +80,7 @@ class JsonLoader:
             return start_batches(files, self.process, "load", restart, interval)
 
     def process(self, files: DataFrame, batch: MicroBatch) -> None:
+        """Load one micro-batch of files."""
         self.load_new(files, batch.name)
 
     def _load(self, records: DataFrame, batch: str, whole_files: bool) -> None:

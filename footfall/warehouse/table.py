@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import quoted
 from footfall.schemas import EVENT_FIELDS, Field
 from footfall.tables.batches import BatchTable
+from footfall.tables.files import Files
 
 _JSON_NAMES = {field.column: field.json_name for field in EVENT_FIELDS}
 # Parquet tables accept NOT NULL but forget it, so the rule is kept as the column's comment.
@@ -43,12 +44,13 @@ class EventTable:
     ):
         self.spark = spark
         self.name = name
-        self.location = location
+        # The catalog would look for a relative path below its own warehouse folder.
+        self.location = Files(spark).qualified(location)
         if not spark.catalog.tableExists(name):
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_definition, fields))}, "
                 "batch STRING) USING parquet PARTITIONED BY (batch) LOCATION :location",
-                {"location": location},
+                {"location": self.location},
             )
             for batch in self._folder().batches():
                 self._register(batch)
@@ -88,6 +90,7 @@ class EventTable:
         self._register(batch)
 
     def read(self) -> DataFrame:
+        """The rows of all loads."""
         return self.spark.table(self.name).drop("batch")
 
     def _folder(self) -> BatchTable:
@@ -95,7 +98,10 @@ class EventTable:
         return BatchTable(self.spark, self.location, schema)
 
     def _register(self, batch: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (batch = '{batch}')")
+        self.spark.sql(
+            f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (batch = :batch) LOCATION :path",
+            {"batch": batch, "path": self._folder().folder(batch)},
+        )
 
 
 def _definition(field: Field) -> str:

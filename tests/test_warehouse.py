@@ -1,4 +1,5 @@
 import gzip
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -134,6 +135,12 @@ def test_stored_rows_are_sorted_and_outlive_the_catalog(spark, name, output):
     assert EventTable(spark, f"{name}_again", output).read().count() == 100
 
 
+def test_the_catalog_finds_every_load_wherever_it_was_written(spark, name, output):
+    for number, location in enumerate([os.path.relpath(output), f"{output} elsewhere"]):
+        EventTable(spark, name, location).append(events_of(spark, event(number)), str(number))
+    assert tuples_of(spark.table(name), "event_id") == [("e0",), ("e1",)]
+
+
 def test_parquet_files_bind_by_position_even_in_one_folder(spark, tmp_path, name, output):
     source = tmp_path / "the source"
     source.mkdir()
