@@ -137,6 +137,9 @@ def release(
 
     A drift check that finds a violation also keeps the model out of the registry.
     """
+    for kind, check in (("bias", bias_check), ("importance", importance_check)):
+        if not check.skip and registry.latest_path(kind) is None:
+            raise LookupError(f"There is no {kind} baseline yet. Skip that check and register one.")
     datasets = Datasets.prepare(joined, f"{output}/datasets")
     model, scores = train(datasets, f"{output}/model", settings)
     test = evaluate(datasets.read("test"), model, f"{output}/reports", min_auc)

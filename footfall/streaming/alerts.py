@@ -151,6 +151,10 @@ class OutboxSender:
         self, outbox: BatchTable, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Send what ``outbox`` holds and what is added to it."""
+        return start_batches(outbox.read_stream(), self.process, "send", restart, interval)
+
+    def process(self, messages: DataFrame, batch: MicroBatch) -> None:
+        """Send one micro-batch, unless its receipts are there already."""
         send = self._send
 
         def attempt(message: str) -> str | None:
@@ -165,8 +169,7 @@ class OutboxSender:
             for frame in frames:
                 yield frame.assign(error=frame["message"].map(attempt))
 
-        receipts = outbox.read_stream().mapInPandas(send_all, self.receipts.schema)
-        return start_appending(receipts, self.receipts, "send", restart, interval)
+        self.receipts.append(messages.mapInPandas(send_all, self.receipts.schema), batch.name)
 
 
 class AlertFilter:

@@ -9,7 +9,13 @@ from footfall.operators.events import first_sightings, to_log_records, with_copy
 from footfall.operators.requests import normalize_requests
 from footfall.schemas import EVENT_COLUMNS, EVENT_DDL, TABLE_SCHEMAS
 from footfall.session import cached, side_by_side
-from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, large_state, start_batches
+from footfall.streaming.runner import (
+    DEFAULT_INTERVAL,
+    MicroBatch,
+    large_state,
+    start_batches,
+    start_writing,
+)
 from footfall.tables.batches import BatchTable, Quarantine
 from footfall.tables.hit_counter import HitCounter
 
@@ -117,7 +123,7 @@ class EventDeduplicator:
         """Follow a stream of ``behavior_events``. The counts are kept under ``restart``."""
         counted = with_copy_counts(events.select("seq_no", *EVENT_COLUMNS))
         with large_state(events.sparkSession):
-            return start_batches(counted, self.process, "dedup", restart, interval, "update")
+            return start_writing(counted, self._pass_on, "dedup", restart, interval, "update")
 
-    def process(self, counted: DataFrame, batch: MicroBatch) -> None:
-        self.passed.append(first_sightings(counted), batch.name)
+    def _pass_on(self, counted: DataFrame, batch: str) -> bool:
+        return self.passed.append(first_sightings(counted), batch)

@@ -86,15 +86,33 @@ def start_batches(
     return writer.foreachBatch(handle_numbered).start()
 
 
+def start_writing(
+    stream: DataFrame,
+    write_once: Callable[[DataFrame, str], bool],
+    name: str,
+    restart: str,
+    interval: str,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """:func:`start_batches` for a stream that may have state, such as an aggregation.
+
+    ``write_once`` gets the rows and name of each batch, and returns False if it had that already.
+    """
+
+    def handle(rows: DataFrame, batch: MicroBatch) -> None:
+        if not write_once(rows, batch.name):
+            # Spark will not finish a replayed batch until its state has been computed again.
+            rows.write.format("noop").mode("append").save()
+
+    return start_batches(stream, handle, name, restart, interval, output_mode)
+
+
 def start_appending(
     stream: DataFrame, table: BatchTable, name: str, restart: str, interval: str
 ) -> StreamingQuery:
     """Keep appending the rows of any streaming query to ``table``, each exactly once."""
     # Spark cannot prune columns across a batch handler, so that is done here.
-    needed = stream.to(table.schema)
-    return start_batches(
-        needed, lambda rows, batch: table.append(rows, batch.name), name, restart, interval
-    )
+    return start_writing(stream.to(table.schema), table.append, name, restart, interval)
 
 
 def wait(*queries: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> None:

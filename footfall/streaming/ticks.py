@@ -21,6 +21,7 @@ from footfall.streaming.runner import (
     DEFAULT_INTERVAL,
     MicroBatch,
     start_batches,
+    start_writing,
     wait,
     window_state,
 )
@@ -39,14 +40,9 @@ def start_averaging(
     allowance: int = ALLOWANCE,
 ) -> StreamingQuery:
     """Append each window's average to ``destination`` once, when the window closes."""
+    averages = window_averages(ticks, window, allowance)
     with window_state(ticks.sparkSession):
-        return start_batches(
-            window_averages(ticks, window, allowance),
-            lambda averages, batch: destination.append(averages, batch.name),
-            "averages",
-            restart,
-            interval,
-        )
+        return start_writing(averages, destination.append, "averages", restart, interval)
 
 
 class TickAverager:

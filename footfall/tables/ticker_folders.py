@@ -33,18 +33,19 @@ class TickerFolders:
         self._files = Files(spark)
         self._files.make_folder(path)
 
-    def append(self, averages: DataFrame, batch: str) -> None:
-        """Add ``averages`` to their tickers' folders, once per ``batch``."""
+    def append(self, averages: DataFrame, batch: str) -> bool:
+        """Add ``averages`` to their tickers' folders, unless ``batch`` was written before."""
         written = f"{self.path}/_written/{batch}"
 
         def write(staged: str) -> None:
             self._write(averages, staged)
             self._files.write_json(f"{staged}/_folders.json", self._ticker_folders(staged))
 
-        self._files.build_once(written, write)
+        is_new = self._files.build_once(written, write)
         self._files.move_into(written, self.path)
         if self._files.exists(f"{written}/_folders.json"):
             self._files.move(f"{written}/_folders.json", f"{self.path}/_pending/{batch}.json")
+        return is_new
 
     def commit(self, delay: float = COMMIT_DELAY_SECONDS, now: float | None = None) -> int:
         """Put success files where data was written at least ``delay`` seconds before ``now``.
@@ -103,7 +104,8 @@ class TickerFolders:
 
     def _write(self, averages: DataFrame, folder: str) -> None:
         rows = averages.select("price", "event_time", "tick_count", "ticker")
-        in_order = rows.hint("rebalance", "ticker").sortWithinPartitions("ticker", "event_time")
+        # However busy a ticker is, it has only one row per window.
+        in_order = rows.repartition("ticker").sortWithinPartitions("ticker", "event_time")
         in_order.write.partitionBy("ticker").options(**_FORMAT).csv(folder)
 
     def _mark(self, folder: str, through: float) -> None:

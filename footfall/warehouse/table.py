@@ -47,6 +47,7 @@ class EventTable:
         # The catalog would look for a relative path below its own warehouse folder.
         self.location = Files(spark).qualified(location)
         if not spark.catalog.tableExists(name):
+            Files(spark).make_folder(location)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_definition, fields))}, "
                 "batch STRING) USING parquet PARTITIONED BY (batch) LOCATION :location",

@@ -12,6 +12,7 @@ from footfall.sources.csv_exports import write_csv
 from footfall.sources.feeds import read_table
 from footfall.streaming.bursts import TumblingBurstDetector
 from footfall.tables.alert_store import AlertStore
+from footfall.tables.ticker_folders import TickerFolders
 from tests.support.events import ERROR, record
 from tests.support.tables import assert_same_rows, run_sql, tuples_of
 
@@ -71,6 +72,15 @@ def test_from_requests_through_the_archive_to_the_warehouse(spark, run, awkward_
     assert tuples_of(recovered.keys()) == tuples_of(live.keys()) != []
 
 
+def test_a_backfill_adds_the_windows_that_the_stream_left_open(spark, run, awkward_dir, tmp_path):
+    source = f"--source {awkward_dir}/tick_records.parquet --commit-delay 0"
+    averages = TickerFolders(spark, f"{tmp_path}/out/averages")
+    run(f"average-ticks {source} --output @out --restart @restart --interval backlog")
+    closed = set(tuples_of(averages.read_committed(), "ticker", "event_time", "tick_count"))
+    run("backfill-ticks --source @out/ticks --output @out")
+    assert closed < set(tuples_of(averages.read_committed(), "ticker", "event_time", "tick_count"))
+
+
 def test_alerts_are_sent_and_inspected(spark, run, awkward_dir, tmp_path):
     following = "--output @alerts --restart @restart --interval backlog"
     run(f"detect-alerts --source {awkward_dir}/event_records.parquet {following}")

@@ -141,6 +141,10 @@ def test_only_a_model_that_passes_gate_and_checks_is_registered(spark, sample_di
     registry = Registry(spark, f"{output}/registry")
     first_run = {"bias_check": FIRST_RUN, "importance_check": FIRST_RUN}
 
+    with pytest.raises(LookupError, match="baseline"):
+        release(joined, f"{output}/0", registry, QUICK)
+    assert not Path(output, "0").exists()
+
     too_weak = release(joined, f"{output}/1", registry, QUICK, **first_run, min_auc=0.99)
     assert too_weak[4:] == (False, None, None)
     assert not Path(registry.path).exists()
