@@ -160,7 +160,8 @@ def filter_alerts(spark: SparkSession, options: Namespace) -> None:
 )
 def follow_sql(spark: SparkSession, options: Namespace) -> None:
     """Keep filling a named table with what a Spark SQL query finds in the event log."""
-    log = from_position(_follow(spark, options, "event_records"), options.start, options.restart)
+    records = _follow(spark, options, "event_records")
+    log = from_position(records, options.start, options.restart, options.name)
     job = ContinuousQuery(log, options.statement.read_text(), options.output, options.name)
     wait(job.start(options.restart, options.interval))
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from footfall.schemas import TABLE_SCHEMAS
 from footfall.tables.files import Files
 
+# By default a stream passes over a new file that is dated a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 128 * 1024
 
@@ -32,7 +35,7 @@ def follow_feed(
 
     Everything that is waiting goes into one micro-batch, unless ``max_batch_bytes`` is set.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**FILES_OF_ANY_AGE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # Spark follows folders and patterns but not single files, so the name is put as a pattern.
@@ -61,13 +64,13 @@ def stream_table(
     return _over_all_cores(follow_feed(spark, path, table), path, spread)
 
 
-def from_position(records: DataFrame, start: str, restart: str) -> DataFrame:
+def from_position(records: DataFrame, start: str, restart: str, name: str) -> DataFrame:
     """The records from ``start`` on: 'earliest', 'latest' or an ISO-8601 time (UTC by default).
 
-    The position is fixed by the first run and saved under ``restart``. Later runs ignore
-    ``start``, so 'latest' does not skip what arrived while the job was down.
+    The position is fixed by the first run and saved under ``<restart>/<name>``. Later runs
+    ignore ``start``, so 'latest' does not skip what arrived while the job was down.
     """
-    saved = Files(records.sparkSession).remember(f"{restart}/start.json", start_time(start))
+    saved = Files(records.sparkSession).remember(f"{restart}/{name}/start.json", start_time(start))
     if saved is None:
         return records
     return records.where(F.col("arrival_ts") >= F.lit(datetime.fromisoformat(saved)))

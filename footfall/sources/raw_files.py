@@ -6,9 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import session_setting, small_frame
+from footfall.session import session_setting, shuffle_partitions, small_frame
+from footfall.sources.feeds import FILES_OF_ANY_AGE
 
 _TEXT = "value string"
+# As much compressed JSON as one task should parse.
+_TASK_BYTES = 32 * 1024 * 1024
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -21,7 +24,7 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
 
 def follow_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """:func:`read_whole_files` as a stream that yields each path once."""
-    reader = spark.readStream.schema(_TEXT)
+    reader = spark.readStream.schema(_TEXT).options(**FILES_OF_ANY_AGE)
     return _as_files(reader.text(folder, wholetext=True, **_search(pattern)))
 
 
@@ -31,13 +34,18 @@ def read_file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     Every file also gets one empty row, which keeps files without lines visible in load reports.
     """
     text = spark.read.schema(_TEXT).text(folder, lineSep="\n", **_search(pattern))
+    # One task has to decompress a whole file, but it can hand on the lines of a large one.
+    file = F.col("_metadata")
+    oversized = file["file_name"].endswith(".gz") & (file["file_size"] > _TASK_BYTES)
+    handed_on = _as_files(text.where(oversized)).repartition(shuffle_partitions(spark))
+    lines = _as_files(text.where(~oversized)).union(handed_on)
     names = small_frame(spark, [(path,) for path in text.inputFiles()], "file_path string")
     # The listing spells a path without a host as file:///a, and the reader as file:/a.
     empty_rows = names.select(
         F.regexp_replace("file_path", r"\A(\w+):///", "$1:/").alias("file_path"),
         F.lit(b"").alias("content"),
     )
-    return _as_files(text).unionByName(empty_rows, allowMissingColumns=True)
+    return lines.unionByName(empty_rows, allowMissingColumns=True)
 
 
 @contextmanager
@@ -50,7 +58,7 @@ def even_file_tasks(spark: SparkSession) -> Iterator[None]:
     fewest = str(2 * spark.sparkContext.defaultParallelism)
     with (
         session_setting(spark, "spark.sql.files.openCostInBytes", "8k"),
-        session_setting(spark, "spark.sql.files.maxPartitionBytes", "32m"),
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", str(_TASK_BYTES)),
         session_setting(spark, "spark.sql.files.minPartitionNum", fewest),
     ):
         yield

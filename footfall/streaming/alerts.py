@@ -187,6 +187,7 @@ class AlertFilter:
         position: str = "latest",
     ) -> StreamingQuery:
         """Follow a stream of ``event_records``. Only the first run's ``position`` counts."""
-        candidates = from_position(records, position, restart).where(may_mention(ALERT_MARKERS))
+        wanted = from_position(records, position, restart, self._name)
+        candidates = wanted.where(may_mention(ALERT_MARKERS))
         alerts = abnormal_events(bind_events(candidates)).select("seq_no", *EVENT_COLUMNS)
         return start_appending(alerts, self.matches, self._name, restart, interval)

@@ -67,7 +67,7 @@ class TickAverager:
         position: str = "earliest",
     ) -> list[StreamingQuery]:
         """Start writing. Success files are left to :meth:`run` or to the caller."""
-        wanted = from_position(records, position, restart)
+        wanted = from_position(records, position, restart, "bind_ticks")
         binding = start_batches(wanted, self.process, "bind_ticks", restart, interval)
         if interval == BACKLOG:
             # The whole backlog then reaches the windows at once, so none of it is late.

@@ -1,5 +1,6 @@
 """The plans keep the properties that matter on a cluster."""
 
+import gzip
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from footfall.operators.keys import lookup, narrowed_to
 from footfall.operators.salting import salted_left_join
 from footfall.plans import alerts, bursts, claims, claims_sql, events, reports, saved_model
 from footfall.session import session_setting
+from footfall.sources import raw_files
 from footfall.sources.feeds import read_table
 from tests.support.tables import assert_same_rows, run_sql, tuples_of
 
@@ -110,3 +112,16 @@ def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark, capsys)
         assert "hashpartitioning" not in plan_of(narrowed, capsys)
         assert narrowed_to(table, table.select("key")) is table
     assert tuples_of(narrowed.groupBy("key").count()) == [(None, 3000), (1, 1), (2, 1)]
+
+
+def test_only_a_large_gzip_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    for name, count in ("large", 4000), ("small", 20):
+        content = "\n".join(f"{name} {number}" for number in range(count))
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
+    monkeypatch.setattr(raw_files, "_TASK_BYTES", 1000)
+    lines = raw_files.read_file_lines(spark, str(tmp_path), "*.gz").select(
+        F.col("content").cast("string").substr(1, 5).alias("file"),
+        F.spark_partition_id().alias("task"),
+    )
+    spread = lines.where("file <> ''").groupBy("file").agg(F.count("*"), F.count_distinct("task"))
+    assert tuples_of(spread) == [("large", 4000, 8), ("small", 20, 1)]

@@ -99,6 +99,8 @@ def test_no_file_loads_twice(spark, tmp_path, name, output, restart, monkeypatch
     run_into_crash(start(restart))
     put_file(source / "b" / "2.gz", content)
     put_file(source / "b" / "empty.gz", b"")
+    # As if it were restored from a backup, with its old date.
+    os.utime(source / "b" / "2.gz", (1e9, 1e9))
     wait(start(restart))
     wait(start(f"{restart}-after-losing-the-first"))
     assert tuples_of(loader.ledger.read(), "rows_loaded") == [(0,), (2,), (2,)]
