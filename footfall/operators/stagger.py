@@ -7,11 +7,15 @@ single task. So time is cut into blocks, and the work into three steps:
 2. Those few results are followed from block to block, which tells each where it is really entered.
 3. Every block lays out its windows from there.
 
-A block holds one row per distinct instant, so its size is bounded whatever the traffic.
+Spark sorts the rows, and a task reads them one slot at a time. A slot is as long as a window, so at
+most one window opens in it. It has one row per distinct instant, whatever the traffic.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import step_number
+from footfall.functions.times import step
 from footfall.operators.bursts import COUNT, WINDOW
+from footfall.operators.keys import lookup
 from footfall.session import shuffle_partitions
 
 # Tasks get this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Each block's action, start and slots. A slot is a matrix of the columns from ``time`` on.
+Blocks = Iterator[tuple[str | None, int, Iterator[np.ndarray]]]
+# Each block's action, and a matrix of the columns that a step gives for it.
+Results = Iterator[tuple[str | None, np.ndarray]]
+
 _ALWAYS_FREE = np.iinfo(np.int64).min // 2
+_BLOCKS_PER_BATCH = 64
 
 
 def stagger_windows(
@@ -36,83 +47,105 @@ def stagger_windows(
 
     Returns ``action``, ``window_start``, ``action_warn_count`` and ``last_warning``.
     """
-    block_size = window * windows_per_block
     timed = moments.select(
         "action",
-        step_number("row_ts", block_size).alias("block"),
+        F.unix_micros(step("row_ts", window * windows_per_block)).alias("block"),
         F.unix_micros("row_ts").alias("time"),
         "warnings",
-    ).repartition(shuffle_partitions(moments.sparkSession), "action", "block")
-    crossings = timed.groupBy("action", "block").applyInArrow(
-        lambda block: _crossings(block, window, block_size),
-        "action string, block bigint, time bigint, exit bigint",
     )
-    entries = (
-        crossings.repartition("action")
-        .sortWithinPartitions("action", "time")
-        .mapInArrow(_follow_crossings, "action string, block bigint, free_from bigint")
+    by_block = shuffle_partitions(moments.sparkSession), "action", "block"
+    crossings = _map_blocks(
+        timed.drop("warnings").repartition(*by_block),
+        window,
+        partial(_cross, window=window),
+        ["block", "time", "exit"],
     )
-    pieces = (
-        timed.groupBy("action", "block")
-        .cogroup(entries.groupBy("action", "block"))
-        .applyInArrow(
-            lambda block, entry: _lay_out(block, entry["free_from"][0].as_py(), window),
-            "action string, start bigint, warnings bigint, last bigint",
-        )
+    entries = _map_blocks(crossings.repartition("action"), window, _follow, ["block", "free_from"])
+    pieces = _map_blocks(
+        lookup(timed, entries, ["action", "block"]).repartition(*by_block),
+        window,
+        partial(_lay_out, window=window),
+        ["start", "warnings", "last"],
     )
     return pieces.groupBy("action", F.timestamp_micros("start").alias("window_start")).agg(
         F.sum("warnings").alias(COUNT), F.timestamp_micros(F.max("last")).alias("last_warning")
     )
 
 
-def _crossings(block: pa.Table, window: int, block_size: int) -> pa.Table:
+def _cross(blocks: Blocks, window: int) -> Results:
     """Step 1. A row means: entered at or before ``time``, the last window ends at ``exit``."""
-    times = np.sort(block["time"].to_numpy())
-    block_start = block["block"][0].as_py() * block_size
-    # A window from the block before reaches less than one window length into this one.
-    entries = times[: np.searchsorted(times, block_start + window) + 1]
-    exits = entries + window
-    while (going_on := exits <= times[-1]).any():
-        exits[going_on] = times[np.searchsorted(times, exits[going_on])] + window
-    last_of_its_exit = np.append(exits[1:] != exits[:-1], True)
-    keys = block.select(["action", "block"]).slice(0, last_of_its_exit.sum())
-    return keys.append_column("time", [entries[last_of_its_exit]]).append_column(
-        "exit", [exits[last_of_its_exit]]
-    )
-
-
-def _follow_crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for action, start, slots in blocks:
+        entries, exits = np.empty((2, 0), np.int64)
+        for (times,) in slots:
+            going_on = exits <= times[-1]
+            exits[going_on] = times[np.searchsorted(times, exits[going_on])] + window
+            # A window from the block before ends within the first slot. So the block is entered
+            # in that slot, or by the first warning after it.
+            if not entries.size or entries[-1] < start + window:
+                more = times if times[0] < start + window else times[:1]
+                entries, exits = np.append(entries, more), np.append(exits, more + window)
+        last_of_its_exit = np.append(exits[1:] != exits[:-1], True)
+        yield action, np.array([np.full_like(entries, start), entries, exits])[:, last_of_its_exit]
+
+
+def _follow(blocks: Blocks) -> Results:
     """Step 2. For each block, the time from which no earlier window is open."""
-    place, entered, free_from = None, False, _ALWAYS_FREE
-    for batch in batches:
-        first_rows, times = [], []
-        for row, (action, block, time, exit_time) in enumerate(zip(*batch.to_pydict().values())):
-            if (action, block) != place:
-                if place is not None and action != place[0]:
-                    free_from = _ALWAYS_FREE
-                place, entered = (action, block), False
-                first_rows.append(row)
-                times.append(free_from)
-            if not entered and time >= free_from:
-                entered, free_from = True, exit_time
-        keys = batch.select(["action", "block"]).take(pa.array(first_rows, pa.int64()))
-        yield keys.append_column("free_from", pa.array(times, pa.int64()))
-
-
-def _lay_out(block: pa.Table, free_from: int, window: int) -> pa.Table:
-    """Step 3. The block's share of each window, the one still open from before included."""
-    block = block.sort_by("time")
-    times = block["time"].to_numpy()
-    firsts, starts, row = [], [], 0
-    while row < len(times):
-        firsts.append(row)
-        starts.append(times[row] if times[row] >= free_from else free_from - window)
-        row = np.searchsorted(times, starts[-1] + window)
-    return pa.table(
-        {
-            "action": block["action"].slice(0, len(starts)),
-            "start": np.array(starts),
-            "warnings": np.add.reduceat(block["warnings"].to_numpy(), firsts),
-            "last": np.maximum.reduceat(times, firsts),
-        }
+    for action, its_blocks in groupby(blocks, itemgetter(0)):
+        free_from = _ALWAYS_FREE
+        for _, start, slots in its_blocks:
+            yield action, np.array([[start], [free_from]])
+            for times, exits in slots:
+                if times[-1] >= free_from:
+                    free_from = exits[np.searchsorted(times, free_from)]
+                    break
+
+
+def _lay_out(blocks: Blocks, window: int) -> Results:
+    """Step 3. Each slot's share of the window that is still open, and of the one that it opens."""
+    for action, _, slots in blocks:
+        pieces, free_from = [], _ALWAYS_FREE
+        for times, warnings, block_free_from in slots:
+            free_from = max(free_from, block_free_from[0])
+            cut = np.searchsorted(times, free_from)
+            if cut > 0:
+                pieces.append((free_from - window, warnings[:cut].sum(), times[cut - 1]))
+            if cut < len(times):
+                pieces.append((times[cut], warnings[cut:].sum(), times[-1]))
+                free_from = times[cut] + window
+        yield action, np.array(pieces).T
+
+
+def _map_blocks(
+    rows: DataFrame, window: int, work: Callable[[Blocks], Results], columns: Sequence[str]
+) -> DataFrame:
+    """Run one step over each partition of ``action``, ``block``, ``time`` and further integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in batched(work(_read_blocks(batches, window)), _BLOCKS_PER_BATCH):
+            actions, matrices = zip(*results)
+            owners = np.repeat(range(len(actions)), [matrix.shape[1] for matrix in matrices])
+            values = [pa.array(actions, pa.string()).take(owners), *np.hstack(matrices)]
+            yield pa.record_batch(values, ["action", *columns])
+
+    schema = ", ".join(["action string", *(f"{name} bigint" for name in columns)])
+    return rows.sortWithinPartitions("action", "time").mapInArrow(run, schema)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Blocks:
+    """Regroup sorted rows into blocks and slots, whose borders are not those of the batches."""
+
+    def stretches() -> Iterator[tuple[tuple, np.ndarray]]:
+        for batch in batches:
+            actions, blocks, *rest = (each.to_numpy(zero_copy_only=False) for each in batch.columns)
+            matrix = np.array(rest)
+            slots = matrix[0] // window
+            borders = np.flatnonzero((actions[1:] != actions[:-1]) | (slots[1:] != slots[:-1])) + 1
+            for first, end in pairwise([0, *borders, len(batch)]):
+                yield (actions[first], blocks[first], slots[first]), matrix[:, first:end]
+
+    whole_slots = (
+        (key[:2], np.hstack([matrix for _, matrix in parts]))
+        for key, parts in groupby(stretches(), itemgetter(0))
     )
+    for (action, start), slots in groupby(whole_slots, itemgetter(0)):
+        yield action, start, map(itemgetter(1), slots)
