@@ -14,6 +14,7 @@ class ContinuousQuery:
 
     The statement reads the view ``events``, which has the records' columns, ``readable`` and the
     event fields. A ``window`` over ``row_ts`` closes once that clock is ``allowance`` past its end.
+    Count with ``count_if`` there: rows that a WHERE removes may not move the clock on.
     """
 
     def __init__(
