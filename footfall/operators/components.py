@@ -2,13 +2,14 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). The edge count never grows, and a chain of n nodes needs about
-log n passes. Each step is a minimum per node and a join, so no task gathers a node's neighbours.
+log n passes. Each step is a minimum per node and a salted join, so no task gathers a node's
+neighbours.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.keys import lookup
+from footfall.operators.keys import spread_lookup, with_group_totals
 from footfall.session import checkpointed
 
 
@@ -28,16 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    return lookup(links, least, ["root"], "left").select(
+    return spread_lookup(links, least, ["root"], ["node"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    ranked = with_group_totals(links, ["node"], [F.min("root").alias("least")], ["root"])
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(links, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
+    return ranked.select(moved, "least").toDF("node", "root").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

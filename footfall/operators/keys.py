@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import fits_broadcast
+from footfall.session import fits_broadcast, shuffle_partitions
+
+# A million rows of a few numbers make a hash table of some tens of megabytes.
+MOST_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +23,60 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread_lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """The same rows as an inner, left, semi or anti :func:`lookup`, with hot keys salted.
+
+    The rows of each key are dealt into shares by their ``spread_by`` columns, and ``other``, which
+    should have few rows per key, is copied to just those shares that are in use. A rare key costs
+    one copy, and a hot key is joined in every task.
+    """
+    if fits_broadcast(other):
+        return lookup(rows, other, keys, how)
+    dealt = _dealt(rows, spread_by)
+    copies = lookup(dealt.select(*keys, "_share").distinct(), other, keys)
+    return lookup(dealt, copies, [*keys, "_share"], how).drop("_share")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    spread_by: Sequence[str],
+    having: Column | None = None,
+) -> DataFrame:
+    """``rows`` with the aggregates ``totals`` of their key, where those satisfy ``having``.
+
+    Unlike a window, this never brings a key's rows together; see :func:`spread_lookup`.
+    """
+    dealt = _dealt(rows, spread_by)
+    groups = dealt.groupBy(*keys).agg(*totals, F.collect_set("_share").alias("_share"))
+    if having is not None:
+        groups = groups.where(having)
+    copies = groups.withColumn("_share", F.explode("_share"))
+    return lookup(dealt, copies, [*keys, "_share"]).drop("_share")
+
+
+def _dealt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    # Several shares per task even out the chance of two landing in the same one.
+    shares = 4 * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_share", F.pmod(F.xxhash64(*spread_by), F.lit(shares)).cast("int"))
+
+
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """``rows``, which hold a few numbers each, marked for broadcast if ``count`` allows it.
+
+    This spares a table of long texts its shuffle. The rows are counted unless ``count`` is given.
+    """
+    few = (rows.count() if count is None else count) <= MOST_BROADCAST_ROWS
+    return F.broadcast(rows) if few else rows
+
+
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """``table``, less the rows that match none of ``keys`` if they can be dropped while scanning.
 

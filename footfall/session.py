@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,20 @@ def build_session(app_name: str = "footfall") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per session, so that it need not be installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}.zip"
+    if any(path.endswith(f"/{name}") for path in context.listFiles):
+        return
+    bundle = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, name)
+    bundle.parent.mkdir()
+    with zipfile.ZipFile(bundle, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    context.addPyFile(str(bundle))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, from ``spark.checkpoint.dir``.
 
