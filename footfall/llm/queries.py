@@ -1,15 +1,58 @@
-"""Each operator applied to a folder of tables, as a function of ``(spark, data_dir)``."""
+"""Each operator applied to a folder of tables, as a function of ``(spark, data_dir)``.
+
+The queries that learn hold out a fixed part of the documents, chosen by a checksum of the id, and
+mark it, so that their results also show how well the model does on text it has not seen.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import read_corpus
+from footfall.llm.decontamination import flag_leaks, split_items
+from footfall.llm.frames import in_fold, read_corpus
 from footfall.llm.jaccard import jaccard_join
+from footfall.llm.language import identify_languages
+from footfall.llm.licenses import scan_licenses
+from footfall.llm.likelihood import score_documents
+from footfall.llm.packing import packing_plan
 from footfall.llm.repeats import remove_repeats
+from footfall.llm.toxicity import DEFAULT_THRESHOLD, screen_toxicity
+
+# DuckDB SQL for all columns of lattice_likelihoods but the last.
+WORD_BASELINE_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(lowered, '[^ \t-\r]+'), ' ')) AS token
+    FROM (
+        SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+        FROM documents
+    )
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
+
+
+def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability over all segmentations, learned from nine in ten."""
+    held_out = in_fold(10, 0)
+    scores = score_documents(read_corpus(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three in four."""
+    held_out = in_fold(4, 2)
+    docs = read_corpus(spark, data_dir, "documents")
+    predicted = identify_languages(docs.withColumn("lang", F.when(~held_out, F.col("lang"))))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what cutting every repeated 400-byte string removes, and a digest of the rest."""
+    """Per document, what cutting all repeated 400-byte strings removes, and a digest of the rest."""
     return remove_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",
@@ -19,7 +62,40 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three in four.
+
+    ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
+    """
+    held_out = in_fold(4, 2)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    return screen_toxicity(read_corpus(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it contains benchmark items, and which."""
+    items = split_items(read_corpus(spark, data_dir, "benchmark"))
+    return flag_leaks(read_corpus(spark, data_dir, "documents"), items)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class and its number of links at a five-word Jaccard similarity of 0.8."""
     classes = jaccard_join(read_corpus(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_plan(read_corpus(spark, data_dir, "documents"), capacity=2048)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences that it states."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents"))
