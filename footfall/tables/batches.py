@@ -1,20 +1,22 @@
 """Parquet folders that take each named batch exactly once.
 
-A batch is written to a hidden folder and then renamed to ``batch=<name>``. Readers therefore never
-see half a batch, and a writer that finds the name taken knows that the work is done. Like Spark's
-own checkpoints, this needs a file system that renames atomically, and one writer at a time.
+A batch is written to a hidden folder, moved to ``batch=<name>`` and then marked as committed. These
+classes therefore never read half a batch, also on a store that moves files one at a time, and a
+writer that finds the mark knows that the work is done. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from footfall.tables.files import Files
+from footfall.tables.files import Files, for_each
 
 # The batch with which a compacted generation starts.
 _MERGED = "_merged"
+# A routine compaction leaves a part alone if it is this many times as large as all smaller ones.
+_LARGE_BESIDE_THE_REST = 2
 
 
 class BatchTable:
@@ -34,11 +36,11 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
     def has(self, batch: str) -> bool:
-        return self._files.exists(self.folder(batch))
+        return self._files.is_built(self.folder(batch))
 
     def batches(self) -> list[str]:
         """The names of the complete batches."""
-        names = (entry.name for entry in self._files.entries(self.path))
+        names = self._files.built_folders(self.path)
         return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
     def append(self, rows: DataFrame, batch: str) -> bool:
@@ -47,11 +49,10 @@ class BatchTable:
 
     def read(self, *batches: str) -> DataFrame:
         """The rows of the named batches, or of all that are there now."""
-        folders = [self.folder(batch) for batch in batches] or [self.path]
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return _read(self.spark, self.schema, map(self.folder, batches or self.batches()))
 
     def read_stream(self) -> DataFrame:
-        """All rows, present and future, as a stream."""
+        """All rows, present and future, as a stream. A batch may come in parts."""
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
@@ -68,8 +69,10 @@ class KeyedTable:
 
     Writing costs as much as the changes, however large the table is. ``merge`` reduces changes to
     one row per key, with the same columns. It must not depend on their order and must accept its
-    own output, because every ``compact_after`` batches its result starts a new generation folder.
-    Earlier generations stay for readers that still use them; remove them with a retention rule.
+    own output, because every ``compact_after`` batches the small parts are merged into one, which
+    starts a new generation folder. A large part stays where it is until the changes have grown to
+    about its size, so a row is rewritten only a logarithmic number of times. :meth:`folders` names
+    what is still in use; the rest is kept for earlier readers and can go by a retention rule.
     """
 
     def __init__(
@@ -86,13 +89,9 @@ class KeyedTable:
         self._merge = merge
         self._compact_after = compact_after
         self._files = Files(spark)
+        generations = self._files.built_folders(path)
         self._number = max(
-            (
-                int(entry.name.removeprefix("generation="))
-                for entry in self._files.entries(path)
-                if entry.name.startswith("generation=")
-            ),
-            default=0,
+            (int(name.removeprefix("generation=")) for name in generations), default=0
         )
 
     def has(self, batch: str) -> bool:
@@ -101,40 +100,62 @@ class KeyedTable:
 
     def apply(self, changes: DataFrame, batch: str) -> bool:
         """Add ``changes`` unless ``batch`` was applied before."""
+        # An interrupted compaction is finished first, or it would miss this batch.
+        self._files.finish_building(self._folder(self._number + 1))
         if self.has(batch):
             return False
         generation = self._generation()
         generation.append(changes, batch)
         if len(generation.batches()) > self._compact_after:
-            self.compact()
+            self._merge_parts(self._small_folders())
         return True
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, relative to its path."""
+        generation = self._generation()
+        inherited = self._files.read_json(f"{generation.path}/_kept.json") if self._number else []
+        own = map(generation.folder, generation.batches())
+        return inherited + [folder.removeprefix(f"{self.path}/") for folder in own]
+
     def changes(self) -> DataFrame:
         """The stored rows before merging."""
-        return self._generation().read()
+        return self._rows_in(self.folders())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame."""
-        generation = self._generation()
-        if generation.batches() == [_MERGED]:
-            return generation.read(_MERGED)
-        return self._merge(generation.read())
+        folders = self.folders()
+        rows = self._rows_in(folders)
+        return rows if _is_compact(folders) else self._merge(rows)
 
     def compact(self) -> None:
-        """Write the merged table as the next generation, unless there is nothing to merge."""
-        batches = self._generation().batches()
-        if batches == [_MERGED]:
-            return
-        merged = self.read()
-        for batch in batches:
-            self._files.write_text(self._receipt(batch), "")
-        self._files.build_once(
-            self._folder(self._number + 1),
-            lambda staged: BatchTable(self.spark, staged, self._schema).append(merged, _MERGED),
-        )
+        """Merge the whole table into the next generation, unless there is nothing to merge."""
+        if not _is_compact(folders := self.folders()):
+            self._merge_parts(folders)
+
+    def _small_folders(self) -> list[str]:
+        sizes = {folder: self._files.size(f"{self.path}/{folder}") for folder in self.folders()}
+        small = sorted(sizes, key=sizes.get)
+        while sizes[small[-1]] > _LARGE_BESIDE_THE_REST * sum(map(sizes.get, small[:-1])) > 0:
+            small.pop()
+        return small
+
+    def _merge_parts(self, folders: list[str]) -> None:
+        kept = [folder for folder in self.folders() if folder not in folders]
+
+        def write(staged: str) -> None:
+            merged = self._merge(self._rows_in(folders))
+            BatchTable(self.spark, staged, self._schema).append(merged, _MERGED)
+            self._files.write_json(f"{staged}/_kept.json", kept)
+
+        receipts = map(self._receipt, self._generation().batches())
+        for_each(lambda receipt: self._files.write_text(receipt, ""), receipts)
+        self._files.build_once(self._folder(self._number + 1), write)
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        return _read(self.spark, self._schema, (f"{self.path}/{folder}" for folder in folders))
 
     def _generation(self) -> BatchTable:
-        while self._files.exists(self._folder(self._number + 1)):
+        while self._files.is_built(self._folder(self._number + 1)):
             self._number += 1
         return BatchTable(self.spark, self._folder(self._number), self._schema)
 
@@ -144,3 +165,11 @@ class KeyedTable:
     def _receipt(self, batch: str) -> str:
         """An empty file that remembers a batch after it has been merged away."""
         return f"{self.path}/_applied/{batch}"
+
+
+def _read(spark: SparkSession, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def _is_compact(folders: list[str]) -> bool:
+    return len(folders) == 1 and folders[0].endswith(f"={_MERGED}")

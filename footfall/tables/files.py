@@ -3,12 +3,25 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The file that is put into a folder last, when all others have arrived.
+COMMIT_MARKER = "_COMMITTED"
+
+_UNDER_WAY = "_under_way"
+_CALLS_AT_ONCE = 8
+
+
+def for_each[T](call: Callable[[T], object], items: Iterable[T]) -> None:
+    """Make independent calls to a file system side by side, since each waits for its answer."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(call, items))
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -54,6 +67,13 @@ class Files:
             found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), modified))
         return sorted(found, key=lambda entry: entry.name)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The qualified paths that match a glob ``pattern``."""
+        return sorted(status.getPath().toString() for status in self._glob(pattern))
+
+    def any_matches(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -68,27 +88,54 @@ class Files:
             raise OSError(f"Could not move {source} to {target}.")
 
     def move_into(self, source: str, target: str) -> None:
-        """Move what is visible in the folder ``source`` into ``target``, joining subfolders.
+        """Move what lies in the folder ``source`` into ``target``, joining subfolders.
 
-        After an interruption, a second call moves the rest.
+        After an interruption, a second call moves the rest. An object store moves a file by copying
+        it, so one that has arrived already is left where it is.
         """
         for entry in self.entries(source):
-            if entry.name.startswith(("_", ".")):
+            if entry.name.startswith("."):
                 continue
-            if entry.is_folder and self.exists(f"{target}/{entry.name}"):
-                self.move_into(entry.path, f"{target}/{entry.name}")
-            else:
+            if not self.exists(f"{target}/{entry.name}"):
                 self.move(entry.path, f"{target}/{entry.name}")
+            elif entry.is_folder:
+                self.move_into(entry.path, f"{target}/{entry.name}")
 
     def build_once(self, folder: str, write: Callable[[str], object]) -> bool:
-        """Let ``write`` fill a hidden folder that then becomes ``folder``, unless that exists."""
-        if self.exists(folder):
+        """Let ``write`` fill a hidden folder that then becomes ``folder``, unless that is built.
+
+        The rename need not be atomic. A note says that it is under way, and becomes the folder's
+        commit marker at the end. A later call that finds the note finishes the move. Returns
+        whether ``write`` was called.
+        """
+        self.finish_building(folder)
+        if self.is_built(folder):
             return False
-        staged = posixpath.join(posixpath.dirname(folder), f"_staging-{uuid.uuid4().hex}")
-        write(staged)
-        self.move(staged, folder)
+        if self.exists(folder):
+            raise FileExistsError(f"{folder} was not written by this job.")
+        staged = f"_staging-{uuid.uuid4().hex}"
+        write(posixpath.join(posixpath.dirname(folder), staged))
+        self.write_json(_note_of(folder), staged)
+        self.finish_building(folder)
         return True
 
+    def finish_building(self, folder: str) -> None:
+        """If ``folder`` is written but not yet committed, move the rest of it and commit it."""
+        note = _note_of(folder)
+        if self.exists(note) and not self.is_built(folder):
+            staged = posixpath.join(posixpath.dirname(folder), self.read_json(note))
+            (self.move_into if self.exists(folder) else self.move)(staged, folder)
+            self.move(note, f"{folder}/{COMMIT_MARKER}")
+
+    def is_built(self, folder: str) -> bool:
+        return self.exists(f"{folder}/{COMMIT_MARKER}")
+
+    def built_folders(self, parent: str) -> list[str]:
+        """The names of the folders in ``parent`` that :meth:`build_once` has finished."""
+        names = [entry.name for entry in self.entries(parent) if not entry.name.startswith("_")]
+        moving = {entry.name for entry in self.entries(f"{parent}/{_UNDER_WAY}")}
+        return [name for name in names if name not in moving or self.is_built(f"{parent}/{name}")]
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file, over any earlier one."""
         system, location = self._locate(path)
@@ -118,6 +165,15 @@ class Files:
             self.write_json(path, first_value)
         return self.read_json(path)
 
+    def _glob(self, pattern: str):
+        system, location = self._locate(pattern)
+        return system.globStatus(location) or []
+
     def _locate(self, path: str):
         location = self._new_path(path)
         return location.getFileSystem(self._settings), location
+
+
+def _note_of(folder: str) -> str:
+    parent, name = posixpath.split(folder)
+    return posixpath.join(parent, _UNDER_WAY, name)

@@ -20,15 +20,14 @@ from footfall.tables.files import Files
 class Span:
     """A batch's first and last time, and the latest time of all batches up to it.
 
-    Times are microseconds since the epoch, or None where there are no rows.
+    Times are microseconds since the epoch, or None where there are no rows. ``reaches_further`` is
+    the nearest earlier batch with a later last time, or -1, which lets a search skip those between.
     """
 
     earliest: int | None = None
     latest: int | None = None
     high_mark: int | None = None
-
-    def overlaps(self, start: int, end: int) -> bool:
-        return self.earliest is not None and self.earliest <= end and self.latest >= start
+    reaches_further: int = -1
 
 
 class History:
@@ -52,7 +51,8 @@ class History:
             micros = F.unix_micros(self._clock)
             earliest, latest = self.batch(number).agg(F.min(micros), F.max(micros)).first()
             marks = [mark for mark in (latest, self.span(number - 1).high_mark) if mark is not None]
-            span = Span(earliest, latest, max(marks, default=None))
+            further = number - 1 if latest is None else self._reaching(latest + 1, number - 1)
+            span = Span(earliest, latest, max(marks, default=None), further)
             self._files.write_json(self._span_file(number), asdict(span))
         return self.span(number)
 
@@ -71,17 +71,21 @@ class History:
 
     def between(self, start: int, end: int, through: int) -> DataFrame:
         """The rows from ``start`` to ``end``, both included, of the batches up to ``through``."""
-        overlapping = []
-        for number in range(through, -1, -1):
-            span = self.span(number)
-            if span.high_mark is None or span.high_mark < start:
-                break
-            if span.overlaps(start, end):
+        overlapping, number = [], through
+        while (number := self._reaching(start, number)) >= 0:
+            if self.span(number).earliest <= end:
                 overlapping.append(str(number))
+            number -= 1
         if not overlapping:
             return self._no_rows
         in_range = F.col(self._clock).between(instant_at(start), instant_at(end))
         return self._rows.read(*overlapping).where(in_range)
 
+    def _reaching(self, time: int, number: int) -> int:
+        """The newest batch up to ``number`` with a row at ``time`` or later, or -1."""
+        while number >= 0 and ((span := self.span(number)).latest is None or span.latest < time):
+            number = span.reaches_further
+        return number
+
     def _span_file(self, number: int) -> str:
         return f"{self._spans}/{number}.json"

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder, which outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -25,9 +25,9 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._folder, self._numbers = spark, new_work_folder(spark, label), count()
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once; see :func:`stored`."""
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+        return _written(rows, f"{self._folder}/{next(self._numbers)}", partition_by)
 
     def discard(self) -> None:
         """Remove the folder that this object made."""
@@ -46,9 +46,9 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Scratch]:
         scratch.discard()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     # The table takes the place of the shuffles behind it, so their disk space is freed at once.
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

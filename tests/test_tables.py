@@ -1,3 +1,5 @@
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +33,46 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, output):
     assert tuples_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_half_moved_batch_is_not_read_and_is_finished(spark, output, monkeypatch):
+    def copy_one_file_and_die(source, target):
+        if target != table.folder("first"):
+            return move(source, target)
+        Path(target).mkdir()
+        shutil.copy(next(Path(source).glob("part-*")), target)
+        raise OSError("made-up crash")
+
+    table = BatchTable(spark, output, "id bigint")
+    move = table._files.move
+    monkeypatch.setattr(table._files, "move", copy_one_file_and_die)
+    with pytest.raises(OSError, match="made-up crash"):
+        table.append(spark.range(0, 4, 1, 4), "first")
+    table = BatchTable(spark, output, "id bigint")
+    assert not table.has("first") and tuples_of(table.read()) == []
+    table.append(spark.range(0, 4, 1, 4), "first")
+    assert tuples_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_small_batches_never_rewrite_a_large_base(spark, output):
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), compact_after=3)
+    table.apply(spark.range(200_000), "base")
+    for number in range(12):
+        table.apply(spark.range(-number - 1, 0, 1, 1), str(number))
+        assert "generation=0/batch=base" in table.folders() and len(table.folders()) <= 4
+    assert table.read().count() == 200_012
+
+
+def test_one_far_future_time_does_not_make_history_walk_every_batch(spark, output, monkeypatch):
+    history, opened = History(spark, output, "time timestamp", "time"), set()
+    for number, time in enumerate([10**9, *range(1, 7)]):
+        history.append(
+            spark.range(1).select(F.timestamp_micros(F.lit(time)).alias("time")), number, "s"
+        )
+    span = history.span
+    monkeypatch.setattr(history, "span", lambda number: opened.add(number) or span(number))
+    assert history.between(6, 10**9, through=6).count() == 2
+    assert opened == {0, 5, 6}
+
+
 def test_batch_names_cannot_leave_the_folder(spark, output):
     with pytest.raises(ValueError):
         BatchTable(spark, output, "id bigint").append(spark.range(1), "../elsewhere")
