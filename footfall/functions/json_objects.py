@@ -2,7 +2,8 @@
 
 Every function here gives null for anything else: cut-off text, arrays, bare values, single quotes
 and text after the object. Values come back as text: strings decoded, JSON null as null, and
-numbers, booleans, arrays and objects as compact JSON. When a name repeats, the last one counts.
+numbers, booleans, arrays and objects as compact JSON, with every number as it was written. When a
+name repeats, the last one counts.
 """
 
 import re
@@ -25,10 +26,40 @@ _STRICT = {
 _MEMBERS = "map<string, string>"
 # The end of a name, followed by a value that opens with neither a quote nor the n of null.
 _NON_STRING_VALUE = r'"\s*+:\s*+[^"n]'
+# A number that Spark's parser would respell: one with a fraction or an exponent, or minus zero.
+_INEXACT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,\]}])"
+_UP_TO_INEXACT = rf'\G((?:[^"\d-]++|{JSON_STRING}|(?!{_INEXACT})[-+.\deE]++)*+)({_INEXACT})'
+# Such a number passes through the parser as a string that starts with this.
+_NUMBER_TAG = "\ufdd0number\ufdd0"
 
 
-def field_texts(text: Column, fields: Sequence[Field], ignore_case: bool = False) -> Column:
-    """A struct with the text of each of ``fields``, under its column name."""
+def field_texts(
+    text: Column, fields: Sequence[Field], ignore_case: bool = False, exact_numbers: bool = True
+) -> Column:
+    """A struct with the text of each of ``fields``, under its column name.
+
+    Without ``exact_numbers``, fractions pass through a double, which is faster if most have one.
+    """
+    if not exact_numbers:
+        return _field_texts(text, fields, ignore_case)
+
+    def untagged(found: Column) -> Column:
+        tagged = f'"{_NUMBER_TAG}([^"]*+)"|^{_NUMBER_TAG}'
+        values = [F.regexp_replace(found[f.column], tagged, "$1").alias(f.column) for f in fields]
+        return F.struct(*values)
+
+    def read(inexact: Column) -> Column:
+        tagged = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{_NUMBER_TAG}$2"')
+        prepared = F.when(inexact, tagged).otherwise(text)
+        return let(
+            let(prepared, lambda bound: _field_texts(bound, fields, ignore_case)),
+            lambda found: F.when(inexact & found.isNotNull(), untagged(found)).otherwise(found),
+        )
+
+    return let(text.rlike(rf"[:,\[]\s*+{_INEXACT}"), read)
+
+
+def _field_texts(text: Column, fields: Sequence[Field], ignore_case: bool) -> Column:
     if ignore_case:
         return let(
             _parse(text, _MEMBERS),

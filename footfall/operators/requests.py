@@ -15,8 +15,8 @@ EVENT_PATH = "/event"
 
 # The gateway stamps the creation time itself.
 _CLIENT_FIELDS = [field for field in EVENT_FIELDS if field.column != "created_at"]
-# How false and every spelling of the number zero come back as JSON text.
-_FALSY = ("false", "0", "0.0", "-0.0")
+# False and every spelling of the number zero, as JSON text.
+_FALSY = r"\A(?:false|-?0(?:\.0++)?(?:[eE][-+]?\d++)?)\z"
 
 
 def count_hits(requests: DataFrame) -> DataFrame:
@@ -37,13 +37,13 @@ def normalize_requests(
     routed = (F.col("http_method") == method) & (F.col("path") == path)
     body, texts, types = F.col("body"), F.col("_texts"), F.col("_types")
     # Types only matter for telling 0 from "0", so they are read just for bodies with such a value.
-    looks_falsy = F.greatest(*[texts[field.column].isin(*_FALSY) for field in _CLIENT_FIELDS])
+    looks_falsy = F.greatest(*[texts[field.column].rlike(_FALSY) for field in _CLIENT_FIELDS])
     parsed = requests.withColumn(
         "_texts", once(F.when(routed, field_texts(body, _CLIENT_FIELDS)))
     ).withColumn("_types", once(F.when(looks_falsy, non_string_types(body, _CLIENT_FIELDS))))
 
     def value(column: str) -> Column:
-        falsy = types[column].isNotNull() & texts[column].isin(*_FALSY)
+        falsy = types[column].isNotNull() & texts[column].rlike(_FALSY)
         return F.when(falsy, "").otherwise(or_empty(texts[column]))
 
     outcome = (

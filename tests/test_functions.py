@@ -58,6 +58,16 @@ def test_json_reading_agrees_with_a_strict_parser(spark, ignore_case):
             assert fields["a"] == brute_force.as_text(wanted), text
 
 
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_numbers_keep_their_own_text(spark, ignore_case):
+    numbers = ["1709078400.123", "1e400", "12345678901234567890.12", "-0", "1.50", "-2E-7", "10"]
+    texts = [f'{{"a": {n} , "b": [{n}, {{"c": {n}}}, "x: {n}, \\""]}}' for n in numbers]
+    broken = ['{"a":1.5,"b":01.5}', '{"a":1.5,2.5:1}', '{"a":1.5,"b":1.}', '{"a":1.5,"b":--1.5}']
+    found = evaluate(spark, field_texts(F.col("value"), A_AND_B, ignore_case), texts + broken)
+    expected = [{"a": n, "b": f'[{n},{{"c":{n}}},"x: {n}, \\""]'} for n in numbers]
+    assert found == expected + [None] * len(broken)
+
+
 def test_json_types_tell_values_from_their_lookalikes(spark):
     texts = ['{"a":5,"b":"5"}', '{"a":"[]","b":[]}', '{"a":1,"a":"x","b":false}']
     assert evaluate(spark, non_string_types(F.col("value"), A_AND_B), texts) == [
