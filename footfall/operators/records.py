@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import let
+from footfall.functions.columns import let, once
 from footfall.functions.json_objects import JSON_STRING, field_texts
 from footfall.functions.text import bytes_as_chars, chars_as_bytes, repair_utf8
 from footfall.schemas import EVENT_FIELDS, Field
@@ -17,6 +17,13 @@ _OUTER_OBJECT = rf'\{{(?:[^"}}]++|{JSON_STRING}|\}}(?!{_AT_BORDER}))*+\}}'
 # Whatever else is left of a line becomes one last piece, which then fails to parse.
 _PIECE = rf"(?s)(?![ \t\r])(?:{_OUTER_OBJECT}|.++)"
 
+# A short, flat object of strict JSON. Most records are one, and need no parser to be found valid.
+_SPACE = r"[ \t\r]*+"
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_MEMBER = rf"{_SPACE}{_STRICT_STRING}{_SPACE}:{_SPACE}(?:{_STRICT_STRING}|null){_SPACE}"
+_FLAT_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
+_LONGEST_FLAT_OBJECT = 10_000
+
 
 def split_records(
     files: DataFrame,
@@ -35,37 +42,44 @@ def split_records(
     - ``raw``: the bytes of the record or line, unchanged;
     - the uncut text of each of ``fields``, with '?' for each invalid UTF-8 byte.
 
-    With ``keep_empty``, blank content leaves one row whose ``raw`` is null. Nothing is shuffled,
-    and every record is parsed once.
+    With ``keep_empty``, blank content leaves one row whose ``raw`` is null. Nothing is shuffled.
+    Lines are judged first, and a record's fields are read only once it is a row of its own, so a
+    task holds little more than the bytes of one ``content``.
     """
 
-    def parse(raw: Column) -> Column:
-        values = let(repair_utf8(raw), lambda text: field_texts(text, fields, ignore_case))
-        return F.struct(raw.alias("raw"), values.alias("values"))
+    def parsed(raw: Column, wanted: Sequence[Field], **options: bool) -> Column:
+        return let(repair_utf8(raw), lambda text: field_texts(text, wanted, **options))
+
+    def is_object(piece: Column) -> Column:
+        is_flat = (F.octet_length(piece) <= _LONGEST_FLAT_OBJECT) & piece.rlike(_FLAT_OBJECT)
+        members = parsed(chars_as_bytes(piece), fields[:1], ignore_case=True, exact_numbers=False)
+        return is_flat | members.isNotNull()
 
-    def is_record(item: Column) -> Column:
-        return item["values"].isNotNull()
+    def item(chars: Column, good: bool) -> Column:
+        return F.struct(chars.alias("chars"), F.lit(good).alias("good"))
 
     def read_line(line: Column) -> Column:
-        pieces = F.transform(F.regexp_extract_all(line, F.lit(_PIECE), 0), chars_as_bytes)
-        as_bad = F.array(F.struct(chars_as_bytes(line).alias("raw"), F.lit(None).alias("values")))
         return let(
-            F.transform(pieces, parse),
-            lambda items: F.when(F.forall(items, is_record), items).otherwise(as_bad),
+            F.regexp_extract_all(line, F.lit(_PIECE), 0),
+            lambda pieces: F.when(
+                F.forall(pieces, is_object), F.transform(pieces, lambda piece: item(piece, True))
+            ).otherwise(F.array(item(line, False))),
         )
 
     def records_first(items: Column) -> Column:
-        return F.concat(F.filter(items, is_record), F.filter(items, lambda item: ~is_record(item)))
+        return F.concat(F.filter(items, lambda i: i["good"]), F.filter(items, lambda i: ~i["good"]))
 
     lines = F.split(bytes_as_chars(F.col("content")), "\n")
     items = let(F.flatten(F.transform(lines, read_line)), records_first)
     kept = [name for name in files.columns if name != "content"]
-    good = is_record(F.col("_item"))
+    good = F.col("_item.good")
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return files.select(*kept, explode(items).alias("_place", "_item")).select(
+    rows = files.select(*kept, explode(items).alias("_place", "_item")).select(
         *kept,
         F.when(good, F.col("_place").cast("bigint") + 1).alias("record_no"),
-        (F.col("_item").isNotNull() & ~good).alias("bad_line"),
-        "_item.raw",
-        "_item.values.*",
+        good.eqNullSafe(False).alias("bad_line"),
+        chars_as_bytes(F.col("_item.chars")).alias("raw"),
     )
+    values = parsed(F.col("raw"), fields, ignore_case=ignore_case)
+    read = rows.select("*", once(F.when(F.col("record_no").isNotNull(), values)).alias("_values"))
+    return read.select(*rows.columns, "_values.*")

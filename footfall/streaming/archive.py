@@ -1,24 +1,26 @@
 """Copying the event log into the raw archive, and reading archived records back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.text import repair_utf8
-from footfall.functions.times import HOUR, MINUTE, step, whole_units
+from footfall.functions.times import HOUR, MINUTE, step_number, whole_units
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
 from footfall.session import cached, shuffle_partitions
-from footfall.streaming.runner import MicroBatch, start_batches, stream_writer
+from footfall.streaming.runner import MicroBatch, start_batches
 from footfall.tables.archive import FOLDERS, Archive, hour_folders
 from footfall.tables.batches import BatchTable, Quarantine
+from footfall.tables.files import Files
 
 # An archive file is closed after this time or at this size before compression.
 FLUSH_INTERVAL = "60 seconds"
 FLUSH_BYTES = 64 * 1024 * 1024
 
-# About as many ordinary events as fill that size.
-_RECORDS_PER_FILE = 200_000
 # How many files' worth of one window's records a single task cuts up.
 _FILES_PER_SHARE = 8
 
@@ -26,25 +28,46 @@ _FILES_PER_SHARE = 8
 class Archiver(Archive):
     """Writes every payload and a line feed under ``<output>/raw``, by the hour of its arrival.
 
-    Nothing is parsed or shuffled: each task writes what it has read, once per interval. Spark's
-    file sink records the files of every micro-batch, so a restart neither loses nor repeats any.
+    Nothing is parsed or shuffled: each task writes what it has read, once per interval, and closes
+    a file with the record that fills ``max_bytes``. A restart neither loses nor repeats any.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        codec: str = "gzip",
+        max_bytes: int = FLUSH_BYTES,
+        files: Files | None = None,
+    ):
+        super().__init__(spark, output, codec, files)
+        self._max_bytes = max_bytes
+
     def start(
         self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
     ) -> StreamingQuery:
         """Follow a stream of ``event_records``, closing the open files every ``interval``."""
-        lines = records.select(F.col("payload").alias("value"), *hour_folders("arrival_ts"))
-        writer = stream_writer(lines, "archive", restart, interval).partitionBy(*FOLDERS)
-        options = {"compression": self.codec, "maxRecordsPerFile": _RECORDS_PER_FILE}
-        return writer.format("text").options(**options).start(self.path)
+        needed = records.select("seq_no", "payload", "arrival_ts")
+        return start_batches(needed, self.process, "archive", restart, interval)
+
+    def process(self, records: DataFrame, batch: MicroBatch) -> None:
+        """Archive one micro-batch."""
+        filed = self._with_files(records.withColumn("bytes", F.octet_length("payload") + 1))
+        lines = filed.select("seq_no", "payload", *hour_folders("arrival_ts"), "file")
+        in_order = lines.sortWithinPartitions(*FOLDERS, "file", "seq_no")
+        self._append(in_order.drop("seq_no").withColumnRenamed("payload", "value"), batch.name)
+
+    def _with_files(self, records: DataFrame) -> DataFrame:
+        return records.withColumn(
+            "file", whole_units(_sum_before_in_task("bytes"), self._max_bytes)
+        )
 
 
-class BufferingArchiver(Archive):
+class BufferingArchiver(Archiver):
     """Spends one shuffle to write as few files as a limit on age and a limit on size allow.
 
     A file holds records from one window of ``max_age`` on the log's own clock, so a replay cuts
-    files as the live run would have. It is closed early by the record that fills ``max_bytes``.
+    files as the live run would have. No file spans two micro-batches.
     """
 
     def __init__(
@@ -57,29 +80,13 @@ class BufferingArchiver(Archive):
     ):
         if HOUR % max_age:
             raise ValueError("max_age must divide an hour, or files would straddle two folders.")
-        super().__init__(spark, output, codec)
+        super().__init__(spark, output, codec, max_bytes)
         self._max_age = max_age
-        self._max_bytes = max_bytes
-
-    def start(
-        self, records: DataFrame, restart: str, interval: str = FLUSH_INTERVAL
-    ) -> StreamingQuery:
-        """Follow a stream of ``event_records``. No file spans two micro-batches."""
-        needed = records.select("seq_no", "payload", "arrival_ts")
-        return start_batches(needed, self.process, "buffered_archive", restart, interval)
 
-    def process(self, records: DataFrame, batch: MicroBatch) -> None:
-        contents = self._pack(records).select("value", *hour_folders("window"))
-        self._append(contents, batch.name, maxRecordsPerFile=1)
-
-    def _pack(self, records: DataFrame) -> DataFrame:
-        """One row per file: its ``window`` and its text. Busy windows are cut up in shares."""
-        sized = records.select(
-            "seq_no",
-            "payload",
-            step("arrival_ts", self._max_age).alias("window"),
-            (F.octet_length("payload") + 1).alias("bytes"),
-        )
+    def _with_files(self, records: DataFrame) -> DataFrame:
+        """Number each window's files in log order. Busy windows are cut up in shares."""
+        sized = records.withColumn("window", step_number("arrival_ts", self._max_age))
+        # At most one row per share's worth of the batch, so this is small enough to broadcast.
         busy = (
             sized.groupBy("window")
             .agg(F.ceil(F.sum("bytes") / (self._max_bytes * _FILES_PER_SHARE)).alias("shares"))
@@ -87,14 +94,12 @@ class BufferingArchiver(Archive):
         )
         in_order = Window.partitionBy("window", "share").orderBy("seq_no")
         bytes_before = F.sum("bytes").over(in_order) - F.col("bytes")
-        payloads = F.sort_array(F.collect_list(F.struct("seq_no", "payload")))["payload"]
+        file = F.concat_ws("-", "window", "share", whole_units(bytes_before, self._max_bytes))
         return (
-            lookup(sized, busy, ["window"], "left")
+            lookup(sized, F.broadcast(busy), ["window"], "left")
             .withColumn("share", F.pmod(F.xxhash64("seq_no"), "shares"))
             .repartition(shuffle_partitions(self.spark), "window", "share")
-            .withColumn("file", whole_units(bytes_before, self._max_bytes))
-            .groupBy("window", "share", "file")
-            .agg(F.array_join(payloads, "\n").alias("value"))
+            .withColumn("file", file)
         )
 
 
@@ -114,3 +119,17 @@ class ArchiveReplay:
             records = pieces.where(~F.col("bad_line"))
             self.records.append(records.withColumn("payload", repair_utf8(F.col("raw"))), batch)
             self.quarantine.append(pieces.where("bad_line"), batch)
+
+
+def _sum_before_in_task(column: str) -> Column:
+    """The sum of ``column`` over the task's earlier rows. A window would need a shuffle."""
+
+    @F.arrow_udf("long")
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            values = batch.fill_null(0).to_numpy().astype("int64")
+            yield pa.array(total + values.cumsum() - values)
+            total += values.sum()
+
+    return add_up.asNondeterministic()(column)

@@ -1,11 +1,21 @@
-"""The raw archive: lines of text in compressed files, with one folder per UTC hour."""
+"""The raw archive: lines of text in compressed files, with one folder per UTC hour.
+
+No folder is ever renamed in place, so the archive may lie on an object store. A batch is written
+aside, its files are moved in one at a time under names that start with the batch's, and a marker in
+``_committed`` comes last. Files without their marker are not read. A restart moves in the rest of
+the same files, so even a reader that knows nothing of markers never meets a line twice.
+"""
+
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_clock
+from footfall.operators.keys import broadcast_if_few
 from footfall.session import session_setting
-from footfall.tables.files import Files
+from footfall.sources.feeds import literal_path
+from footfall.tables.files import Files, for_each
 
 FOLDERS = ("year", "month", "day", "hour")
 # The end of a path like 2024/02/28/07/name.gz, with or without 'year=' and so on.
@@ -24,14 +34,17 @@ def hour_folders(instant: Column | str) -> list[Column]:
 
 
 class Archive:
-    """The folder ``<output>/raw``."""
+    """The folder ``<output>/raw``, reached through ``files`` if that is given."""
 
-    def __init__(self, spark: SparkSession, output: str, codec: str = "gzip"):
+    def __init__(
+        self, spark: SparkSession, output: str, codec: str = "gzip", files: Files | None = None
+    ):
         self.spark = spark
         self.path = f"{output}/raw"
         self.codec = codec
-        self._files = Files(spark)
-        self._files.make_folder(self.path)
+        self._files = files or Files(spark)
+        self._markers = f"{self.path}/_committed/batches"
+        self._files.make_folder(self._markers)
 
     def lines(self) -> DataFrame:
         """``archive_hour`` and ``line`` for every stored line that is not empty."""
@@ -46,24 +59,42 @@ class Archive:
             .select("archive_hour", "file_name", "lines", "raw_bytes", "stored_bytes")
         )
 
-    def _append(self, texts: DataFrame, batch: str, **options: object) -> None:
-        """Add rows of ``value`` and :func:`hour_folders`, once per ``batch``."""
-        writer = texts.write.partitionBy(*FOLDERS).options(compression=self.codec, **options)
-        written = f"{self.path}/_written/{batch}"
+    def _append(self, texts: DataFrame, batch: str) -> None:
+        """Add rows of ``value`` and :func:`hour_folders`, once per ``batch``.
+
+        Each task starts a new file for each value of the column ``file``.
+        """
+        marker, written = f"{self._markers}/{batch}", f"{self.path}/_written/{batch}"
+        if self._files.exists(marker):
+            return
+
+        def move_in(staged: str) -> None:
+            *folders, file, name = staged.split("/")[-len(FOLDERS) - 2 :]
+            target = "/".join([self.path, *folders, f"{batch}~{file.removeprefix('file=')}-{name}"])
+            with suppress(FileExistsError):
+                self._files.move(staged, target)
+
+        writer = texts.write.partitionBy(*FOLDERS, "file").option("compression", self.codec)
         self._files.build_once(written, writer.text)
-        self._files.move_into(written, self.path)
+        for_each(move_in, self._files.matching(f"{literal_path(written)}/*/*/*/*/*/part-*"))
+        self._files.write_json(marker, batch)
 
     def _read(self, **options: str) -> DataFrame:
+        # The markers are listed first, so every batch among them is there in full.
+        committed = self.spark.read.text(self._markers)
+        batches = committed.select(F.btrim("value", F.lit('"')).alias("batch"))
         text = self.spark.read.text(self.path, **options)
         if not set(FOLDERS) <= set(text.columns):
             # Nothing is archived yet, so there are no folders to take these columns from.
             text = text.withColumns(dict.fromkeys(FOLDERS, F.lit(None)))
-        return text.select(
+        lines = text.select(
             F.make_timestamp(*FOLDERS, F.lit(0), F.lit(0), F.lit("UTC")).alias("archive_hour"),
             F.col("value").alias("line"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_size").alias("stored_bytes"),
+            F.substring_index("_metadata.file_name", "~", 1).alias("batch"),
         )
+        return lines.join(broadcast_if_few(batches, len(committed.inputFiles())), "batch", "semi")
 
 
 class CompactedArchive(Archive):
@@ -85,4 +116,4 @@ class CompactedArchive(Archive):
             *hour_folders(F.coalesce(named_hour, "modified_ts")),
         )
         with session_setting(self.spark, *_FILE_SIZE):
-            self._append(texts.hint("rebalance", *FOLDERS), batch)
+            self._append(texts.hint("rebalance", *FOLDERS).withColumn("file", F.lit(0)), batch)

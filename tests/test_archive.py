@@ -36,6 +36,35 @@ def test_archive_takes_another_codec(spark, feed, output, restart):
     assert [bz2.decompress(path.read_bytes()) for path in Path(output).rglob("*.bz2")] == [b"a\n"]
 
 
+def test_the_plain_archiver_closes_files_by_their_bytes(spark, feed, output, restart):
+    rows = [record(number, payload="x" * size) for number, size in enumerate([1, 1, 5, 3, 7, 1])]
+    job = Archiver(spark, output, max_bytes=10)
+    wait(job.start(feed("event_records").deliver(rows), restart, BACKLOG))
+    contents = sorted(gzip.decompress(path.read_bytes()) for path in Path(output).rglob("*.gz"))
+    assert contents == [b"x\n", b"x\nx\nxxxxx\n", b"xxx\nxxxxxxx\n"]
+
+
+def test_a_half_written_batch_is_not_read_and_is_redone(spark, feed, output, restart, monkeypatch):
+    def move_all_but_one_hour(source, target):
+        if "hour=02" in target:
+            raise OSError("made-up crash")
+        move(source, target)
+
+    source, job = feed("event_records"), Archiver(spark, output)
+    rows = [record(hour, seconds=3600 * hour, payload=str(hour)) for hour in range(3)]
+    wait(job.start(source.deliver(rows[:1]), restart, BACKLOG))
+    [committed] = Path(output).rglob("*.gz")
+    stamp, move = committed.stat().st_mtime_ns, job._files.move
+    monkeypatch.setattr(job._files, "move", move_all_but_one_hour)
+    run_into_crash(job.start(source.deliver(rows[1:]), restart, BACKLOG))
+    assert len(list(Path(job.path).glob("year=*/*/*/*/*.gz"))) == 2
+    assert tuples_of(job.lines(), "line") == [("0",)]
+
+    wait(Archiver(spark, output).start(source.stream(), restart, BACKLOG))
+    assert tuples_of(job.lines(), "line") == [("0",), ("1",), ("2",)]
+    assert spark.read.text(job.path).count() == 3 and committed.stat().st_mtime_ns == stamp
+
+
 def test_files_close_by_size_or_age_whichever_comes_first(spark, feed, output, restart):
     times = [0, 1, 2, 3, 59.999, 60]
     rows = [record(no, seconds=time, payload=f"{no:03}") for no, time in enumerate(times)]
@@ -48,7 +77,7 @@ def test_files_close_by_size_or_age_whichever_comes_first(spark, feed, output, r
 def test_a_busy_minute_is_archived_once_despite_a_crash(spark, feed, output, restart, monkeypatch):
     source, job = feed("event_records"), BufferingArchiver(spark, output, max_bytes=40)
     rows = [record(number, payload=f"{number:03}") for number in range(400)]
-    crash_once(monkeypatch, job._files, "move_into")
+    crash_once(monkeypatch, job._files, "matching")
     run_into_crash(job.start(source.deliver(rows[:300]), restart, BACKLOG))
     wait(job.start(source.deliver(rows[300:]), restart, BACKLOG))
     assert tuples_of(job.lines(), "line") == [(row["payload"],) for row in rows]
