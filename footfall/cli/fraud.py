@@ -9,7 +9,7 @@ from footfall.cli.options import BATCH, OUTPUT, RESTART, Commands, interval, opt
 from footfall.fraud import release as releasing
 from footfall.fraud import reports
 from footfall.fraud.datasets import Datasets
-from footfall.fraud.explain import MAX_EXACT_FEATURES, SAMPLES, feature_means
+from footfall.fraud.explain import SAMPLES, feature_means
 from footfall.fraud.features import LABEL, ROW_KEY, attach_holders, is_labelled
 from footfall.fraud.model import TreeModel
 from footfall.fraud.monitoring import TOLERANCE, Check, Registry
@@ -27,6 +27,7 @@ _INPUTS = (
     option("--claims", "file or folder of claims"),
     option("--holders", "file or folder of policyholders"),
     option("--format", "format of the inputs", "csv", choices=("csv", "parquet")),
+    option("--single-line", "no CSV value has a line break, so tasks can share a file", False),
     OUTPUT,
 )
 _MODEL = option("--model", "folder of a trained model, or a Parquet table of leaves")
@@ -36,6 +37,10 @@ _SETTINGS = tuple(
 )
 _MIN_AUC = option("--min-auc", "least test AUC that passes the gate", reports.MIN_AUC)
 _REGISTER_IN = option("--register-in", "registry in which the report becomes the baseline", None)
+_METHOD = (
+    option("--method", "how attributions are found", "sampled", choices=("sampled", "exact")),
+    option("--samples", "feature sets per row of the sampled method", SAMPLES),
+)
 _CHECKS = (
     option("--registry", "folder of registered models and baselines"),
     option("--tolerance", "largest change in a metric that is not drift", TOLERANCE),
@@ -49,7 +54,7 @@ _CHECKS = (
 def _read(spark: SparkSession, options: Namespace, path: str, table: str) -> DataFrame:
     if options.format == "parquet":
         return read_feed(spark, path, table)
-    return read_export(spark, path, TABLE_SCHEMAS[table])
+    return read_export(spark, path, TABLE_SCHEMAS[table], multi_line=not options.single_line)
 
 
 def _holders(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -65,9 +70,8 @@ def _encoded(spark: SparkSession, options: Namespace) -> tuple[DataFrame, TreeMo
     return reports.encode_for_reports(_joined(spark, options), model, [*ROW_KEY, LABEL]), model
 
 
-def _samples(model: TreeModel) -> int | None:
-    """Explain exactly where the model is small enough."""
-    return SAMPLES if len(model.features) > MAX_EXACT_FEATURES else None
+def _samples(options: Namespace) -> int | None:
+    return options.samples if options.method == "sampled" else None
 
 
 def _checks(options: Namespace) -> tuple[Check, Check]:
@@ -116,19 +120,19 @@ def bias(spark: SparkSession, options: Namespace) -> None:
         Registry(spark, options.register_in).register("bias", report)
 
 
-@commands(_MODEL, *_INPUTS, _REGISTER_IN)
+@commands(_MODEL, *_INPUTS, _REGISTER_IN, *_METHOD)
 def explain(spark: SparkSession, options: Namespace) -> None:
     """Store every claim's attributions and report each feature's importance."""
     encoded, model = _encoded(spark, options)
     baseline = feature_means(encoded, model.features)
     report = reports.report_importance(
-        encoded, model, options.output, baseline, ROW_KEY, _samples(model)
+        encoded, model, options.output, baseline, ROW_KEY, _samples(options)
     )
     if options.register_in:
         Registry(spark, options.register_in).register("importance", report)
 
 
-@commands(_MODEL, *_INPUTS, *_CHECKS)
+@commands(_MODEL, *_INPUTS, *_CHECKS, *_METHOD)
 def check_drift(spark: SparkSession, options: Namespace) -> bool:
     """Compare bias and importance with the registered baselines, and fail on drift."""
     encoded, model = _encoded(spark, options)
@@ -139,7 +143,7 @@ def check_drift(spark: SparkSession, options: Namespace) -> bool:
         Registry(spark, options.registry),
         options.output,
         *_checks(options),
-        samples=_samples(model),
+        samples=_samples(options),
     )
     return not any(change.drifted for change in changes)
 

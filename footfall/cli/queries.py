@@ -35,10 +35,12 @@ _QUERIES = {
     option("--data", "folder that holds the input tables as <table>.parquet"),
     option("--output", "new folder for the result; without it the first rows are shown", None),
     option("--format", "format of the result", "parquet", choices=("parquet", "json")),
+    option("--samples", "for explanations: feature sets per row, in place of all", None, type=int),
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query or report over a folder of tables."""
-    result = _QUERIES[options.name](spark, options.data)
+    method = {"samples": options.samples} if options.samples else {}
+    result = _QUERIES[options.name](spark, options.data, **method)
     if options.output:
         result.write.save(options.output, options.format)
     else:

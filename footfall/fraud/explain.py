@@ -1,9 +1,9 @@
 """Shapley values: each row's score explained as one contribution per feature.
 
 A coalition of features is worth the score that the model gives with those features from the row
-and the rest from a baseline. Exact Shapley values and their Kernel SHAP estimate (Lundberg and Lee,
-2017) are both fixed linear combinations of such scores. So the coalitions and their weights are
-worked out once, and explaining is a map over the rows without any shuffle.
+and the rest from a baseline. Exact values weigh the worth of every coalition. Sampled ones let the
+features join in random orders (Štrumbelj and Kononenko, 2014). The caller chooses between the two,
+and either is a map over the rows without any shuffle.
 """
 
 import math
@@ -23,6 +23,8 @@ from footfall.functions.columns import quoted
 SAMPLES = 100
 MAX_EXACT_FEATURES = 12
 
+_ORDERS = 1021
+
 Baseline = Mapping[str, float | None]
 
 
@@ -43,24 +45,26 @@ def explain(
     """The columns ``keep``, then ``attributions``, ``score`` and the baseline's ``base_score``.
 
     ``attributions`` is an array in the order of ``baseline`` and adds up to the difference of the
-    two scores. It is exact, or estimated from ``samples`` coalitions if that is given. Features
-    that the model never tests get 0.
+    two scores. It is exact, which takes a model of at most :data:`MAX_EXACT_FEATURES` features, or
+    estimated from ``samples`` coalitions per row if that is given. Features that the model never
+    tests get 0.
     """
-    players = model.features
-    if samples is None or 2 ** len(players) <= samples + 2:
+    players, names = model.features, list(baseline)
+    trees = TreeMatrices(model, players)
+    absent = np.array([baseline[player] for player in players], dtype=float)
+    if samples is None:
         coalitions, weights = _all_coalitions(len(players))
+        attribute = partial(trees.weighted_scores, coalitions=coalitions, weights=weights)
     else:
-        coalitions, weights = _sampled_coalitions(len(players), samples, seed)
-    names = list(baseline)
-    outputs = np.zeros((len(coalitions), len(names) + 2))
-    outputs[:, [names.index(player) for player in players]] = weights
-    outputs[-1, -2] = outputs[0, -1] = 1
-    combine = partial(
-        TreeMatrices(model, players).weighted_scores,
-        baseline=np.array([baseline[player] for player in players], dtype=float),
-        coalitions=coalitions,
-        weights=outputs,
-    )
+        orders = _paired_orders(len(players), seed)
+        attribute = partial(trees.sampled_attributions, orders=orders, samples=samples)
+    places = [*map(names.index, players), -2, -1]
+
+    def combine(rows: np.ndarray) -> np.ndarray:
+        in_place = np.zeros((len(rows), len(names) + 2))
+        in_place[:, places] = attribute(rows, absent)
+        return in_place
+
     result = map_matrix(combine, feature_array(players), len(players))
     return encoded.select(*keep, result.alias("_result")).select(
         *keep,
@@ -91,32 +95,20 @@ def importance(explained: DataFrame, features: Sequence[str]) -> dict[str, float
 
 
 def _all_coalitions(players: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every coalition, from the empty to the full one, and its weight in each Shapley value."""
+    """Every coalition, from the empty to the full one, and its weight in each result.
+
+    The results are the Shapley values, then the full coalition's worth and the empty one's.
+    """
     if players > MAX_EXACT_FEATURES:
         raise ValueError(f"{players} features are too many for exact values; pass samples.")
     members = (np.arange(2**players)[:, None] >> np.arange(players) & 1).astype(bool)
     others = members.sum(axis=1, keepdims=True) - members
     by_size = np.array([1 / (players * math.comb(players - 1, size)) for size in range(players)])
-    return members, np.where(members, 1, -1) * by_size[others]
+    ends = [members.all(axis=1), ~members.any(axis=1)]
+    return members, np.column_stack([np.where(members, 1, -1) * by_size[others], *ends])
 
 
-def _sampled_coalitions(players: int, samples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The empty coalition, ``samples`` drawn ones and the full one, with least-squares weights.
-
-    Sizes follow the Shapley kernel, and every draw is paired with its complement.
-    """
-    random = np.random.default_rng(seed)
-    sizes = np.arange(1, players)
-    kernel = 1 / (sizes * (players - sizes))
-    drawn = []
-    while len(drawn) < samples:
-        coalition = random.permutation(players) < random.choice(sizes, p=kernel / kernel.sum())
-        drawn += [coalition, ~coalition]
-    members = np.array([np.zeros(players, bool), *drawn[:samples], np.ones(players, bool)])
-
-    # Every player starts from an equal part of the total, and the fit only shifts worth between
-    # players. That makes the values add up exactly, however few the samples are.
-    gains = np.eye(len(members)) - np.eye(len(members))[0]
-    share = members.mean(axis=1, keepdims=True)
-    shifts = np.linalg.pinv(members - share, rcond=1e-10) @ (gains - share * gains[-1])
-    return members, (gains[-1] / players + shifts).T
+def _paired_orders(players: int, seed: int) -> np.ndarray:
+    """Random orders as each player's turn, each followed by its reverse to cancel its errors."""
+    turns = np.random.default_rng(seed).random((_ORDERS, players)).argsort()
+    return np.stack([turns, players - 1 - turns], axis=1).reshape(2 * _ORDERS, players)

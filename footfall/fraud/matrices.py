@@ -51,16 +51,10 @@ class TreeMatrices:
 
         A coalition takes the row's values for its own features and the baseline's for the rest.
         """
-        fails = self._fails(rows)
-        # Rows that fail the same tests score alike, so each such pattern is worked out once.
-        packed = np.packbits(np.vstack([fails, np.ones(len(rows), dtype=bool)]), axis=0)
-        keys = np.ascontiguousarray(packed.T).view(f"V{len(packed)}").ravel()
-        _, examples, pattern_of_row = np.unique(keys, return_index=True, return_inverse=True)
-        fails = fails[:, examples]
-
+        fails, pattern_of_row = self._patterns(rows)
         baseline_fails = self._fails(baseline[None, :])[:, 0]
         from_row = coalitions[:, self.feature]
-        margins = np.zeros((len(coalitions), len(examples)))
+        margins = np.zeros((len(coalitions), fails.shape[1]))
         for _, value, tests in self.leaves:
             possible = ~(baseline_fails[tests] & ~from_row[:, tests]).any(axis=1)
             ruled_out = (from_row[possible][:, tests, None] & fails[tests]).any(axis=1)
@@ -68,6 +62,60 @@ class TreeMatrices:
         scores = np.exp(-np.logaddexp(0, -margins))
         return (scores.T @ weights)[pattern_of_row]
 
+    def sampled_attributions(
+        self, rows: np.ndarray, baseline: np.ndarray, orders: np.ndarray, samples: int
+    ) -> np.ndarray:
+        """Each row's estimated Shapley values, then its score and the baseline's.
+
+        Features join in random ``orders``, and each gets the mean of the gains that it brings. One
+        that passes the same tests as the baseline cannot matter and costs no sample, so a row uses
+        as many orders as ``samples`` scores pay for among its other features, and at least one.
+        """
+        fails, pattern_of_row = self._patterns(rows)
+        baseline_fails = self._fails(baseline[None, :])[:, 0]
+        matters = np.zeros((len(baseline), fails.shape[1]), bool)
+        np.logical_or.at(matters, self.feature, fails != baseline_fails[:, None])
+        counts = (samples // (matters.sum(axis=0) - 1).clip(1)).clip(1)
+        # Orders come in pairs, one the reverse of the other, and each pattern starts at its own.
+        counts -= (counts % 2) * (counts > 1)
+        firsts = 2 * (np.arange(1, len(fails) + 1) ** 2 @ fails)
+        totals = np.zeros((fails.shape[1], len(baseline) + 2))
+        for number in range(counts.max(initial=0)):
+            some = np.flatnonzero(counts > number)
+            turns = orders[(firsts[some] + number) % len(orders)]
+            scores = self._scores_as_features_join(fails[:, some], baseline_fails, turns)
+            totals[some, :-2] += np.take_along_axis(np.diff(scores), turns, axis=1)
+            totals[some, -2:] += scores[:, [-1, 0]]
+        return (totals / counts[:, None])[pattern_of_row]
+
+    def _scores_as_features_join(
+        self, fails: np.ndarray, baseline_fails: np.ndarray, turns: np.ndarray
+    ) -> np.ndarray:
+        """Per pattern, the scores with its first 0, 1, 2... features, given each feature's turn.
+
+        A leaf holds from when the last test that the baseline fails has taken the row's value,
+        until the first test that the row fails does.
+        """
+        patterns, steps = np.arange(len(turns)), turns.shape[1] + 1
+        joined = turns.T[self.feature] + 1
+        broken = np.where(fails, joined, steps)
+        changes = np.zeros((len(turns), steps + 1))
+        for _, value, tests in self.leaves:
+            begin = joined[tests][baseline_fails[tests]].max(axis=0, initial=0)
+            end = broken[tests].min(axis=0, initial=steps)
+            holds = patterns[begin < end]
+            changes[holds, begin[holds]] += value
+            changes[holds, end[holds]] -= value
+        return np.exp(-np.logaddexp(0, -changes[:, :-1].cumsum(axis=1)))
+
+    def _patterns(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that fail the same tests score alike: the distinct such columns, and each row's."""
+        fails = self._fails(rows)
+        packed = np.packbits(np.vstack([fails, np.ones(len(rows), dtype=bool)]), axis=0)
+        keys = np.ascontiguousarray(packed.T).view(f"V{len(packed)}").ravel()
+        _, examples, pattern_of_row = np.unique(keys, return_index=True, return_inverse=True)
+        return fails[:, examples], pattern_of_row
+
     def _fails(self, rows: np.ndarray) -> np.ndarray:
         """Tests by rows. An open bound is NaN here, and no comparison with NaN is true."""
         values = rows.T[self.feature]

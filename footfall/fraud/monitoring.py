@@ -73,10 +73,19 @@ class Registry:
         return self._files.read_json(path)
 
     def changes(self, kind: str, report: dict, check: Check) -> list[Change]:
-        """How the report's ``metrics`` differ from the baseline's; nothing if that is skipped."""
+        """How the report's ``metrics`` differ from the baseline's; nothing if that is skipped.
+
+        Raises ValueError if the two were not made with the same settings.
+        """
         if check.skip:
             return []
-        return compare(self.latest(kind)["metrics"], report["metrics"], check.tolerance)
+        baseline = self.latest(kind)
+        if baseline["settings"] != report["settings"]:
+            raise ValueError(
+                f"The {kind} baseline was made with {baseline['settings']}, "
+                f"but this report with {report['settings']}."
+            )
+        return compare(baseline["metrics"], report["metrics"], check.tolerance)
 
     def _versions(self, kind: str) -> list[str]:
         entries = self._files.entries(f"{self.path}/{kind}")

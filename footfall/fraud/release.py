@@ -1,7 +1,7 @@
 """From prepared datasets to a saved, evaluated and registered model."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,9 +135,11 @@ def release(
 ) -> Release:
     """Prepare, train and evaluate; only above the gate, check bias, explain and register.
 
-    A drift check that finds a violation also keeps the model out of the registry.
+    A drift check that finds a violation also keeps the model out of the registry. Baselines are
+    registered only together with their model, so a refused release changes nothing there.
     """
-    for kind, check in (("bias", bias_check), ("importance", importance_check)):
+    checks = {"bias": bias_check, "importance": importance_check}
+    for kind, check in checks.items():
         if not check.skip and registry.latest_path(kind) is None:
             raise LookupError(f"There is no {kind} baseline yet. Skip that check and register one.")
     datasets = Datasets.prepare(joined, f"{output}/datasets")
@@ -154,14 +156,16 @@ def release(
         datasets.encoding.names,
         registry,
         f"{output}/reports",
-        bias_check,
-        importance_check,
+        *[replace(check, register_baseline=False) for check in checks.values()],
         keep=[LABEL, "values"],
         samples=SAMPLES,
     )
     released = not any(change.drifted for change in changes)
     dppl, importance = reports["bias"]["metrics"]["dppl"], reports["importance"]["metrics"]
     if released:
+        for kind, check in checks.items():
+            if check.register_baseline:
+                registry.register(kind, reports[kind])
         aucs = {f"{split}_auc": score.auc for split, score in scores.items()}
         entry = {
             "model": f"{output}/model",

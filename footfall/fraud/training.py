@@ -4,7 +4,7 @@ import math
 import re
 import statistics
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,14 +23,11 @@ from footfall.session import checkpointed, side_by_side
 # MLlib refuses missing and infinite values. A missing one trains as this number, which is below
 # any real one, and infinite ones are cut to the same size.
 _MISSING = -1e30
-# A search first fits this many trees, and goes on only while the AUC is still rising.
-_FIRST_BUDGET = 16
-# Every level of every tree is a Spark job, so tasks below the first size cost more than they save.
-_ROWS_PER_TASK = (20_000, 1_000_000)
-# Equal rows beyond this many share their examples, which weigh more to make up for it.
-_MOST_EQUAL_EXAMPLES = 10_000
-# MLlib does not shrink leaf values, so leaves of very few rows would overfit.
-_MIN_LEAF_ROWS = 10
+# MLlib samples within partitions, so their number follows from the rows and never from the cluster.
+# Every level of every tree is a Spark job, and small tasks pay off only up to a few.
+_ROWS_PER_TASK, _ROWS_PER_SMALL_TASK, _MOST_SMALL_TASKS = 1_000_000, 20_000, 8
+# Equal rows travel in bundles of this many, so that no task unpacks them all.
+_BUNDLE_ROWS = 1000
 # One line of a tree's description: a side of a split, or a leaf. Its depth is its indentation.
 _NODE = re.compile(r"^  ( *)(?:\w+ \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
@@ -44,6 +41,8 @@ class Settings:
     learning_rate: float = 0.5
     row_sample: float = 0.75
     feature_sample: float = 0.75
+    # MLlib does not shrink leaf values, so leaves of very few rows would overfit.
+    min_leaf_rows: int = 10
     folds: int = 3
     patience: int = 3
     seed: int = SEED
@@ -93,7 +92,7 @@ def fit_cross_validated(
 def fit_validated(
     train: DataFrame, validation: DataFrame, features: Sequence[str], candidates: Sequence[Settings]
 ) -> list[TreeModel]:
-    """A model per candidate, with as many trees as are best on ``validation``.
+    """A model per candidate, which adds trees until its loss on ``validation`` stops falling.
 
     That takes one fit where cross-validation takes one per fold and another for the result.
     """
@@ -101,12 +100,13 @@ def fit_validated(
     examples, held_out = side_by_side(
         spark, *[partial(_examples, rows, features, candidates[0]) for rows in (train, validation)]
     )
-
-    def fit_one(settings: Settings) -> TreeModel:
-        scores, [model] = _search([examples], [held_out], features, settings)
-        return model.first_trees(best_round(scores))
-
-    return side_by_side(spark, *[partial(fit_one, settings) for settings in candidates])
+    marked = examples.withColumn("held_out", F.lit(False))
+    marked = marked.union(held_out.withColumn("held_out", F.lit(True)))
+    stopping = {"validationIndicatorCol": "held_out", "validationTol": 0.0}
+    fits = [partial(_fit, marked, features, settings, **stopping) for settings in candidates]
+    if examples.isEmpty() or held_out.isEmpty():
+        fits = [partial(_fit, examples, features, settings) for settings in candidates]
+    return side_by_side(spark, *fits)
 
 
 def best_round(scores: Sequence[RoundScore]) -> int:
@@ -132,26 +132,27 @@ def from_mllib(fitted: GBTClassificationModel, features: Sequence[str]) -> TreeM
 
 
 def _examples(train: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
-    """The rows of ``train`` as vectors of ``features``, with a ``weight`` and a ``lot``.
+    """The rows of ``train`` as vectors of ``features``, each with a random ``lot``.
 
     Lots, partitions and order depend only on the values, so training is repeatable however the
     rows were stored. Equal rows are counted and then numbered, which gives each a lot of its own:
     they are sampled and held out singly, and spread over all tasks.
     """
-    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(rows / size) for size in reversed(_ROWS_PER_TASK))
+    rows = train.count()
+    small_tasks = min(math.ceil(rows / _ROWS_PER_SMALL_TASK), _MOST_SMALL_TASKS)
     lowest, highest = F.lit(_MISSING), F.lit(-_MISSING)
     finite = F.transform("values", lambda value: F.greatest(lowest, F.least(value, highest)))
-    examples = F.least("copies", F.lit(_MOST_EQUAL_EXAMPLES))
+    bundles = F.sequence(F.lit(1), "copies", F.lit(_BUNDLE_ROWS))
+    in_bundle = F.sequence("first", F.least(F.col("first") + (_BUNDLE_ROWS - 1), "copies"))
     return checkpointed(
         train.groupBy(LABEL, feature_array(features, _MISSING).alias("values"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("weight", F.col("copies") / examples)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), examples)))
+        .withColumn("first", F.explode(bundles))
+        .repartition(max(1, small_tasks, math.ceil(rows / _ROWS_PER_TASK)), "values", "first")
+        .withColumn("number", F.explode(in_bundle))
         .withColumn("lot", F.xxhash64(F.lit(settings.seed), "values", LABEL, "number"))
-        .repartition(max(1, fewest, min(cores, most)), "lot")
         .sortWithinPartitions("lot")
-        .select(LABEL, "weight", "lot", array_to_vector(finite).alias("features"))
+        .select(LABEL, "lot", array_to_vector(finite).alias("features"))
     )
 
 
@@ -161,19 +162,21 @@ def _folds(examples: DataFrame, settings: Settings) -> tuple[list[DataFrame], li
     return [examples.where(~fold) for fold in inside], [examples.where(fold) for fold in inside]
 
 
-def _fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel:
+def _fit(
+    examples: DataFrame, features: Sequence[str], settings: Settings, **stopping: object
+) -> TreeModel:
     if examples.isEmpty():
         return TreeModel(tuple(Leaf(no + 1, 0.0, ()) for no in range(settings.max_rounds)))
     booster = GBTClassifier(
         labelCol=LABEL,
-        weightCol="weight",
         maxIter=settings.max_rounds,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.feature_sample)),
-        minInstancesPerNode=_MIN_LEAF_ROWS,
+        minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
+        **stopping,
     )
     return from_mllib(booster.fit(examples), features)
 
@@ -187,16 +190,14 @@ def _search(
     """A model per subset, and up to the early stop the scores of those that have ``held_out`` rows.
 
     MLlib cannot continue a fit. But a longer fit begins with the trees of a shorter one, so the
-    models are fitted side by side to a budget, which is raised if the stop has not come by then.
+    models are fitted once, side by side, and scored after each of their trees.
     """
-    for budget in sorted({min(_FIRST_BUDGET, settings.max_rounds), settings.max_rounds}):
-        limited = replace(settings, max_rounds=budget)
-        fits = [partial(_fit, rows, features, limited) for rows in subsets]
-        models = side_by_side(subsets[0].sparkSession, *fits)
-        scores = _score_rounds(held_out, models, features, budget)
-        for last in range(1, budget + 1):
-            if last - best_round(scores[:last]) >= settings.patience:
-                return scores[:last], models
+    fits = [partial(_fit, rows, features, settings) for rows in subsets]
+    models = side_by_side(subsets[0].sparkSession, *fits)
+    scores = _score_rounds(held_out, models, features, settings.max_rounds)
+    for last in range(1, settings.max_rounds):
+        if last - best_round(scores[:last]) >= settings.patience:
+            return scores[:last], models
     return scores, models
 
 
@@ -207,11 +208,11 @@ def _score_rounds(
         staged = partial(TreeMatrices(models[fold], features).staged_margins, trees=rounds)
         margins = map_matrix(staged, vector_to_array(F.col("features")), len(features))
         by_stage = F.posexplode(margins).alias("stage", "margin")
-        return held_out[fold].select(F.lit(fold).alias("fold"), LABEL, "weight", by_stage)
+        return held_out[fold].select(F.lit(fold).alias("fold"), LABEL, by_stage)
 
     margins = reduce(DataFrame.union, map(margins_of, range(len(held_out))))
     scored = margins.withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
-    aucs = roc_auc(scored, ["fold", "stage"], weight="weight").dropna(subset="auc").collect()
+    aucs = roc_auc(scored, ["fold", "stage"]).dropna(subset="auc").collect()
     scores = []
     for stage in range(rounds):
         found = [row.auc for row in aucs if row.stage == stage]

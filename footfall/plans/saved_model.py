@@ -1,4 +1,8 @@
-"""Queries that apply and assess the saved fraud model in the table ``model_leaves``."""
+"""Queries that apply and assess the saved fraud model in the table ``model_leaves``.
+
+Those that explain it compute exact attributions. For a model with many features, give them a number
+of ``samples`` per row instead.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,38 +102,43 @@ def fraud_bias_job(spark: SparkSession, data_dir: str, registry: str | None = No
     )
 
 
-def fraud_explain_job(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
-    """Each feature's mean and global importance, from exact attributions that are stored too.
+def fraud_explain_job(
+    spark: SparkSession, data_dir: str, registry: str | None = None, samples: int | None = None
+) -> DataFrame:
+    """Each feature's mean and global importance, from attributions that are stored too.
 
     Given a ``registry`` folder, the report also becomes the importance baseline there.
     """
     work, model = new_work_folder(spark, "explain"), _model(spark, data_dir)
     with cached(encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)) as encoded:
         baseline = feature_means(encoded, model.features)
-        report = report_importance(encoded, model, work, baseline, ROW_KEY)
+        report = report_importance(encoded, model, work, baseline, ROW_KEY, samples)
     if registry is not None:
         Registry(spark, registry).register("importance", report)
     rows = [(name, mean, report["metrics"][name]) for name, mean in baseline.items()]
     return small_frame(spark, rows, "feature string, baseline double, importance double")
 
 
-def fraud_row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim's score as one exact contribution per feature of the model."""
+def fraud_row_attributions(
+    spark: SparkSession, data_dir: str, samples: int | None = None
+) -> DataFrame:
+    """Every claim's score as one contribution per feature of the model."""
     model = _model(spark, data_dir)
     encoded = encode_for_reports(joined_claims(spark, data_dir), model, ROW_KEY)
-    explained = explain(encoded, model, feature_means(encoded, model.features), ROW_KEY)
+    explained = explain(encoded, model, feature_means(encoded, model.features), ROW_KEY, samples)
     return by_feature(explained.select(*ROW_KEY, "attributions"), model.features)
 
 
-def fraud_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_drift_check(spark: SparkSession, data_dir: str, samples: int | None = None) -> DataFrame:
     """Bias and importance in the second half of the year against a baseline from the first."""
     work, model = new_work_folder(spark, "drift"), _model(spark, data_dir)
     registry = Registry(spark, f"{work}/registry")
     joined = joined_claims(spark, data_dir).withColumn("is_new", _in_second_half())
     with cached(encode_for_reports(joined, model, ["is_new"])) as encoded:
         old, new = encoded.where("NOT is_new"), encoded.where("is_new")
-        run_checks(old, model, model.features, registry, f"{work}/old", FIRST_RUN, FIRST_RUN)
-        _, changes = run_checks(new, model, model.features, registry, f"{work}/new")
+        shared = model, model.features, registry
+        run_checks(old, *shared, f"{work}/old", FIRST_RUN, FIRST_RUN, samples=samples)
+        _, changes = run_checks(new, *shared, f"{work}/new", samples=samples)
     schema = "metric string, old_value double, new_value double, drifted boolean"
     return small_frame(spark, changes, schema)
 
@@ -151,9 +160,9 @@ def fraud_fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness(scored, columns)
 
 
-def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_review_queue(spark: SparkSession, data_dir: str, samples: int | None = None) -> DataFrame:
     """The undecided claims that the model flags, each with the features that speak against it."""
     model = _model(spark, data_dir)
     encoded = encode_for_reports(joined_claims(spark, data_dir), model, [*ROW_KEY, LABEL])
     baseline = feature_means(encoded, model.features)
-    return review_queue(encoded.where(~is_labelled()), model, baseline)
+    return review_queue(encoded.where(~is_labelled()), model, baseline, samples=samples)

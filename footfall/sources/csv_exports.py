@@ -4,13 +4,10 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CHECKED = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
-# A file above this size should be read by several tasks.
-_LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -24,14 +21,19 @@ def read_numbers(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.csv(path, schema, multiLine=header_spans_lines, **_DIALECT, **_CHECKED)
 
 
-def read_export(spark: SparkSession, path: str, declared: str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, declared: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read an export with untidy headers, under clean column names. '' is read as null.
 
     Columns named in the schema ``declared`` get their type from it. If others remain, one more
     pass over the files finds out which of them are numbers; the rest are text. All files must have
     the same header, and a value of the wrong type is an error.
+
+    With ``multi_line``, values may hold line breaks, and each file is read by one task. Turn it off
+    for large files that have none, so that tasks can share them.
     """
-    dialect = {**_DIALECT, "multiLine": not _should_split(spark, path)}
+    dialect = {**_DIALECT, "multiLine": multi_line}
     first_row = spark.read.csv(path, **dialect).first()
     if first_row is None:
         raise ValueError(f"{path} has no header.")
@@ -54,14 +56,3 @@ def clean_names(header: Sequence[str]) -> list[str]:
     if clashes:
         raise ValueError(f"These column names collide after cleaning: {clashes}")
     return names
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and every line is a whole row so that tasks can share it.
-
-    A value that goes on in the next line leaves an odd number of quotes in its first.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

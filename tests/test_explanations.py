@@ -114,9 +114,11 @@ def test_checks_can_be_skipped_and_baselines_replaced(spark, output):
     model = TreeModel((Leaf(1, 2.0, (Condition(FACET, 0.5, None, False),)),))
     registry = Registry(spark, f"{output}/registry")
 
-    def violations(run, women, check):
+    def violations(run, women, check, samples=None):
         rows = small_frame(spark, [(int(number < women),) for number in range(10)], f"{FACET} int")
-        run_checks(rows, model, model.features, registry, f"{output}/{run}", check, check)
+        run_checks(
+            rows, model, model.features, registry, f"{output}/{run}", check, check, None, samples
+        )
         written = json.loads(Path(output, run, "violations.json").read_text())
         return [violation["metric"] for violation in written]
 
@@ -126,6 +128,8 @@ def test_checks_can_be_skipped_and_baselines_replaced(spark, output):
     assert violations("skipped", 4, Check(skip=True)) == []
     assert violations("drifted", 4, Check(register_baseline=True)) == [FACET]
     assert violations("accepted", 4, Check()) == []
+    with pytest.raises(ValueError, match="exact"):
+        violations("other_method", 4, Check(), samples=100)
 
 
 def test_sampled_attributions_add_up_and_come_close(spark):

@@ -11,7 +11,6 @@ from footfall.fraud.datasets import Datasets
 from footfall.fraud.features import Encoding
 from footfall.plans import claims
 from footfall.session import session_setting, small_frame
-from footfall.sources import csv_exports
 from footfall.sources.csv_exports import read_export, write_csv
 from tests.support import brute_force
 from tests.support.tables import rows_of, tuples_of
@@ -30,11 +29,10 @@ def test_csv_round_trip_keeps_every_character(spark, output):
 
 
 @pytest.mark.parametrize("text, is_split", [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_export_is_split_where_that_is_safe(spark, output, monkeypatch, text, is_split):
+def test_an_export_without_line_breaks_can_be_split(spark, output, text, is_split):
     write_csv(spark.range(0, 3000, 1, 1).withColumn("text", F.lit(text)), output)
-    monkeypatch.setattr(csv_exports, "_LARGE_FILE_BYTES", 10_000)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
-        read_back = read_export(spark, output)
+        read_back = read_export(spark, output, multi_line=not is_split)
         assert (read_back.rdd.getNumPartitions() > 1) is is_split
         assert tuples_of(read_back) == [(number, text) for number in range(3000)]
 

@@ -3,18 +3,22 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from footfall.fraud import training as fitting
+from footfall.fraud.explain import explain, feature_means
 from footfall.fraud.features import Encoding, feature_array
-from footfall.fraud.monitoring import FIRST_RUN, Registry
+from footfall.fraud.matrices import TreeMatrices
+from footfall.fraud.monitoring import FIRST_RUN, Check, Registry
 from footfall.fraud.release import compare_candidates, load_model, release
 from footfall.fraud.splits import exact_split
 from footfall.fraud.training import Settings
 from footfall.plans import claims, training
+from footfall.session import session_setting
 from tests.support import brute_force
 from tests.support.tables import rows_of, tuples_of
 
@@ -52,12 +56,20 @@ def test_training_ignores_layout_and_extends_a_shorter_fit(toy):
     assert longer.first_trees(2) == fitting.fit(toy, list("abc"), QUICK)
 
 
-def test_the_search_stops_at_the_same_round_whatever_its_first_budget(toy, monkeypatch):
+def test_the_trees_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    rows = spark.range(0, 70_000, 1, 2).selectExpr("rand(1) AS a", "int(a > rand(2)) AS fraud")
+    models = []
+    for cores in 2, 5:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(cores)):
+            models.append(fitting.fit(rows.repartition(cores), ["a"], replace(QUICK, max_rounds=1)))
+    assert models[0] == models[1]
+
+
+def test_the_search_stops_when_its_patience_is_over(toy):
     settings = Settings(max_rounds=12, max_depth=4, learning_rate=1.0, patience=2)
     scores = fitting.cross_validate(toy, list("abc"), settings)
     assert len(scores) == fitting.best_round(scores) + 2 < 12
-    monkeypatch.setattr(fitting, "_FIRST_BUDGET", 2)
-    assert fitting.cross_validate(toy, list("abc"), settings) == scores
 
 
 def test_one_class_or_no_rows_give_a_constant_model(toy):
@@ -66,10 +78,9 @@ def test_one_class_or_no_rows_give_a_constant_model(toy):
         assert (model.trees, model.features) == (1, [])
 
 
-@pytest.mark.parametrize("most_examples", [200, 10_000])
-def test_equal_rows_count_singly(spark, monkeypatch, most_examples):
-    monkeypatch.setattr(fitting, "_MOST_EQUAL_EXAMPLES", most_examples)
-    rows = spark.range(4000).selectExpr("id % 2 AS a", "int(id % 20 = 0 OR id % 4 = 1) AS fraud")
+def test_equal_rows_count_singly(spark):
+    rows = spark.range(40_000).selectExpr("id % 2 AS a", "int(id % 20 = 0 OR id % 4 = 1) AS fraud")
+    assert fitting._examples(rows, ["a"], QUICK).select("lot").distinct().count() == 40_000
     model = fitting.fit_cross_validated(rows, ["a"], QUICK)
     [(_, seldom), (_, often)] = tuples_of(model.score(rows, ["a"]).distinct())
     assert seldom < 0.2 and often == pytest.approx(0.5, abs=0.05)
@@ -156,6 +167,31 @@ def test_only_a_model_that_passes_gate_and_checks_is_registered(spark, sample_di
     metrics = json.loads(Path(entry["model"], "metrics.json").read_text())
     assert metrics["hyperparameters"]["rounds"] == load_model(spark, entry["model"]).trees
 
-    drifted = release(joined, f"{output}/3", registry, replace(QUICK, max_depth=5))
-    assert drifted.test_auc >= 0.7 and not drifted.released
-    assert registry.latest("model") == entry
+    registered, renewing = sorted(Path(registry.path).rglob("*")), Check(register_baseline=True)
+    for run in "34":
+        deeper = replace(QUICK, max_depth=5)
+        drifted = release(joined, f"{output}/{run}", registry, deeper, renewing, renewing)
+        assert drifted.test_auc >= 0.7 and not drifted.released
+        assert sorted(Path(registry.path).rglob("*")) == registered
+
+
+def test_sampled_attributions_of_a_trained_model_come_close(spark, sample_dir):
+    labelled = claims.joined_claims(spark, sample_dir).where("fraud IN (0, 1)")
+    encoding = Encoding.learn(labelled)
+    encoded = encoding.encode(labelled, ["claim_id", "fraud"])
+    model = fitting.fit(encoded, encoding.names)
+    baseline = feature_means(encoded, model.features)
+    rows = encoded.orderBy("claim_id").limit(40).withColumn("values", feature_array(model.features))
+    found = rows_of(explain(rows, model, baseline, ["values"], samples=100))
+
+    # An independent estimate: every coalition along 400 random orders is scored as a row.
+    players, trees = len(baseline), TreeMatrices(model, model.features)
+    turns = np.random.default_rng(0).random((400, players)).argsort()
+    present = turns[:, None, :] < np.arange(players + 1)[:, None]
+    expected = []
+    for row in found:
+        mixed = np.where(present, row["values"], list(baseline.values())).reshape(-1, players)
+        scores = 1 / (1 + np.exp(-trees.staged_margins(mixed, model.trees)[:, -1]))
+        expected.append(np.take_along_axis(np.diff(scores.reshape(400, -1)), turns, 1).mean(axis=0))
+    error = np.abs(np.array([row["attributions"] for row in found]) - expected).mean()
+    assert players > 12 and error < 0.35 * np.abs(expected).mean()
