@@ -13,12 +13,14 @@ from footfall.streaming.runner import wait
 from footfall.tables.batches import BatchTable
 from footfall.warehouse import jobs, loads
 from footfall.warehouse.keyed import KeyedEventTable
+from footfall.warehouse.repair import QuarantineRepair
 from footfall.warehouse.table import EventTable
 
 commands = Commands()
 
 _SOURCE = option("--source", "folder of files to load")
-_LOAD = (_SOURCE, option("--table", "name of the table in the catalog", "raw_events"), OUTPUT)
+_TABLE = option("--table", "name of the table in the catalog", "raw_events")
+_LOAD = (_SOURCE, _TABLE, OUTPUT)
 
 
 @commands(*_LOAD, BATCH)
@@ -35,6 +37,12 @@ def load_gzip(spark: SparkSession, options: Namespace) -> None:
     jobs.load_archive(loader, options.source, options.batch)
 
 
+@commands(_TABLE, OUTPUT)
+def repair_rejects(spark: SparkSession, options: Namespace) -> None:
+    """Load the records in the output folder's quarantine that only lack createdAt."""
+    QuarantineRepair(jobs.open_warehouse(spark, options.table, options.output)).repair()
+
+
 @commands(*_LOAD, BATCH)
 def load_parquet(spark: SparkSession, options: Namespace) -> None:
     """Load Parquet files by column position."""

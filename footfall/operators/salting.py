@@ -11,8 +11,10 @@ from footfall.functions.columns import quoted
 from footfall.operators.keys import lookup
 from footfall.session import fits_broadcast, shuffle_partitions, side_by_side
 
-# At most this many keys per side are treated as hot. Any others are joined in the ordinary way.
-_MOST_HOT_KEYS = 100
+# A share is meant to be this part of a task, so only keys with twice as many rows are hot.
+_SHARES_PER_TASK = 4
+# The most keys that Spark's sketch of frequent items can track.
+_SKETCH_LIMIT = 1_000_000
 
 
 def salted_left_join(
@@ -45,21 +47,32 @@ def salted_left_join(
     return joined.where(wanted).drop("_left_share", "_right_share", "_matched")
 
 
+def spread_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``rows`` so that each ``key`` lies in one task, unless it is hot.
+
+    Copies of a row cannot be told apart, so a hot key's rows are dealt by the task they come from.
+    """
+    share = F.pmod(F.spark_partition_id(), _shares(rows, key))
+    return rows.withColumn("_share", share).hint("rebalance", key, "_share").drop("_share")
+
+
 def _shares(rows: DataFrame, key: str) -> Column:
     """Into how many shares a row's ``key`` must be dealt for each to be a small part of a task."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    all_shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    tracked = min(max(10_000, 8 * all_shares), _SKETCH_LIMIT)
     value = F.col(quoted(key))
     total, nulls, frequent = rows.agg(
         F.count("*"),
         F.count_if(value.isNull()),
-        F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS)),
+        F.call_function("approx_top_k", value, F.lit(min(all_shares, tracked)), F.lit(tracked)),
     ).first()
-    shares = F.when(F.lit(False), 1)
-    for item, count in [(None, nulls), *frequent]:
-        needed = 4 * partitions * count // max(total, 1)
-        if needed > 1:
-            shares = shares.when(value.eqNullSafe(item), needed)
-    return shares.otherwise(1)
+    needed = {
+        item: all_shares * count // max(total, 1) for item, count in [(None, nulls), *frequent]
+    }
+    shares = F.when(value.isNull(), max(1, needed.pop(None)))
+    if hot := [F.lit(part) for pair in needed.items() if pair[1] > 1 for part in pair]:
+        shares = shares.otherwise(F.create_map(*hot)[value])
+    return F.coalesce(shares, F.lit(1))
 
 
 def _one_share(row_id: str, shares: Column) -> Column:

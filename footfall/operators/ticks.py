@@ -14,7 +14,7 @@ from footfall.functions.times import (
     step,
     whole_units,
 )
-from footfall.operators.keys import lookup
+from footfall.operators.keys import spread_lookup
 from footfall.operators.ordering import greatest_before
 from footfall.schemas import Field
 
@@ -33,7 +33,7 @@ def bind_ticks(records: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     reading = F.struct(
-        field_texts(payload, [_TICKER, _PRICE, _TIME]).alias("texts"),
+        field_texts(payload, [_TICKER, _PRICE, _TIME], exact_numbers=False).alias("texts"),
         lacks_quotes(payload, _PRICE).alias("bare_price"),
     )
     texts = F.col("_tick.texts")
@@ -87,17 +87,17 @@ def audit_lateness(ticks: DataFrame, window: int = WINDOW, allowance: int = ALLO
     A tick is measured against the greatest event time that arrived before it, of any ticker. It
     is dropped if that time had already closed its window.
     """
-    timed = ticks.where(F.col("event_time").isNotNull())
+    timed = ticks.dropna(subset="event_time").groupBy("ticker", "arrival_ts", "event_time").count()
     marks = greatest_before(timed, "arrival_ts", "event_time")
     delay = F.greatest(elapsed("event_time", "greatest_before"), F.lit(0))
     closed = elapsed(step("event_time", window), "greatest_before") >= window + allowance
     return (
-        lookup(timed, marks, ["arrival_ts"])
+        spread_lookup(timed, marks, ["arrival_ts"], ["ticker", "event_time"])
         .groupBy("ticker")
         .agg(
-            F.count("*").alias("tick_count"),
-            F.count_if(delay > allowance).alias("behind"),
-            F.count_if(closed).alias("dropped"),
+            F.sum("count").alias("tick_count"),
+            F.sum(F.when(delay > allowance, F.col("count")).otherwise(0)).alias("behind"),
+            F.sum(F.when(closed, F.col("count")).otherwise(0)).alias("dropped"),
             whole_units(F.max(delay), MILLISECOND).alias("max_delay_ms"),
         )
     )

@@ -8,7 +8,7 @@ from footfall.functions.text import is_filled
 from footfall.functions.times import MINUTE, elapsed, step_number
 from footfall.operators.components import connected_components
 from footfall.operators.events import has_key
-from footfall.operators.keys import last_per_key, lookup
+from footfall.operators.keys import last_per_key, lookup, spread_lookup, with_group_totals
 from footfall.operators.ordering import number_rows
 from footfall.schemas import ALERT_KEY
 from footfall.session import checkpointed
@@ -82,12 +82,12 @@ def group_alerts(events: DataFrame, gap: int = MINUTE) -> DataFrame:
         .agg(F.min("run").alias("node"), F.max("run").alias("other_node"))
     )
     roots = connected_components(ends.select("node", "other_node"))
-    grouped = lookup(ends, roots, ["node"], "left").select(
+    grouped = spread_lookup(ends, roots, ["node"], ["seq_no"], "left").select(
         "seq_no", F.coalesce("root", "node").alias("group_id")
     )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = with_group_totals(grouped, ["group_id"], [F.count("*").alias("group_size")], ["seq_no"])
     loners = alerts.where(~is_filled(F.col("user_id")) & ~is_filled(F.col("object_id")))
-    return lookup(grouped, sizes, ["group_id"]).union(loners.select("seq_no", "seq_no", F.lit(1)))
+    return sized.union(loners.select("seq_no", "seq_no", F.lit(1)))
 
 
 def _runs(alerts: DataFrame, gap: int) -> DataFrame:
@@ -116,4 +116,4 @@ def _runs(alerts: DataFrame, gap: int) -> DataFrame:
         .withColumn("pauses", F.count_if("after_pause").over(in_order))
         .select(*slot, F.min("least").over(Window.partitionBy(*owner, "pauses")).alias("run"))
     )
-    return lookup(mentions, runs, slot).select("seq_no", "run")
+    return spread_lookup(mentions, runs, slot, ["seq_no"]).select("seq_no", "run")

@@ -14,6 +14,7 @@ from footfall.streaming.runner import BACKLOG, wait
 from footfall.warehouse.jobs import open_warehouse
 from footfall.warehouse.keyed import KeyedEventTable
 from footfall.warehouse.loads import load_log_records
+from footfall.warehouse.repair import QuarantineRepair
 from footfall.warehouse.table import EventTable
 
 
@@ -40,6 +41,14 @@ def archive_to_warehouse_incremental(spark: SparkSession, data_dir: str) -> Data
     return loader.ledger.read().drop("status")
 
 
+def warehouse_reject_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the archive load rejected, and whether a second reading recovered them."""
+    loader = open_warehouse(spark, new_table_name(), new_work_folder(spark, "reject-repair"))
+    files = with_suffix(read_table(spark, data_dir, "raw_files", spread=True), ".gz")
+    loader.load_cleaning(files, "archive")
+    return QuarantineRepair(loader).repair()
+
+
 def warehouse_add_column(
     spark: SparkSession, data_dir: str, widened_at: datetime = datetime(2024, 2, 29, tzinfo=UTC)
 ) -> DataFrame:

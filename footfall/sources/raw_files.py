@@ -1,17 +1,31 @@
 """Folders of raw JSON files, plain or compressed, as rows of path, time and bytes."""
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import session_setting, shuffle_partitions, small_frame
-from footfall.sources.feeds import FILES_OF_ANY_AGE
+from footfall.functions.text import chars_as_bytes
+from footfall.session import session_setting, shuffle_partitions
+from footfall.sources.feeds import FILES_OF_ANY_AGE, literal_path
+from footfall.tables.files import Files
 
 _TEXT = "value string"
 # As much compressed JSON as one task should parse.
 _TASK_BYTES = 32 * 1024 * 1024
+# The text reader drops a byte-order mark. The CSV reader keeps every byte of a line if it decodes
+# one character per byte, and if its special characters are beyond those that bytes can give.
+_VERBATIM_LINES = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "encoding": "ISO-8859-1",
+    "sep": "\u0100",
+    "quote": "\u0101",
+    "escape": "\u0101",
+    "comment": "\u0102",
+}
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -29,25 +43,35 @@ def follow_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFr
 
 
 def read_file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The same columns with one row per line, so that files of any size are read in parallel.
+    """The same columns with one row per line, so that files of any size are parsed in parallel.
 
     Every file also gets one empty row, which keeps files without lines visible in load reports.
+    A byte-order mark is not dropped, so a file fares the same as when it is read whole.
     """
-    text = spark.read.schema(_TEXT).text(folder, lineSep="\n", **_search(pattern))
-    # One task has to decompress a whole file, but it can hand on the lines of a large one.
-    file = F.col("_metadata")
-    oversized = file["file_name"].endswith(".gz") & (file["file_size"] > _TASK_BYTES)
-    handed_on = _as_files(text.where(oversized)).repartition(shuffle_partitions(spark))
-    lines = _as_files(text.where(~oversized)).union(handed_on)
-    names = small_frame(spark, [(path,) for path in text.inputFiles()], "file_path string")
+    reader = spark.read.schema(_TEXT).options(**_search(pattern))
+    if pattern.endswith(".gz"):
+        text = reader.options(**_VERBATIM_LINES).csv(folder)
+        lines = _compressed_lines(text)
+    else:
+        text = reader.text(folder, lineSep="\n")
+        lines = _plain_lines(text)
     # The listing spells a path without a host as file:///a, and the reader as file:/a.
-    empty_rows = names.select(
-        F.regexp_replace("file_path", r"\A(\w+):///", "$1:/").alias("file_path"),
+    empty_rows = _listing(text).select(
+        F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("file_path"),
         F.lit(b"").alias("content"),
     )
     return lines.unionByName(empty_rows, allowMissingColumns=True)
 
 
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files matching ``pattern`` that Spark will not open, as they start with '_' or '.'."""
+    files, level, found = Files(spark), literal_path(folder), []
+    while files.any_matches(f"{level}/*"):
+        found += files.matching(f"{level}/[_.]{pattern}")
+        level += "/[^_.]*"
+    return found
+
+
 @contextmanager
 def even_file_tasks(spark: SparkSession) -> Iterator[None]:
     """Within the block, files are dealt to tasks by what they cost to parse.
@@ -69,14 +93,46 @@ def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(F.col("file_path").endswith(suffix))
 
 
+def _compressed_lines(chars: DataFrame) -> DataFrame:
+    """One task has to decompress a whole file, but it can hand on the lines of a large one."""
+    text = chars.select(chars_as_bytes(F.col("value")).alias("value"), "_metadata")
+    oversized = F.col("_metadata.file_size") > _TASK_BYTES
+    handed_on = _as_files(text.where(oversized)).repartition(shuffle_partitions(text.sparkSession))
+    return _as_files(text.where(~oversized)).union(handed_on)
+
+
+def _plain_lines(text: DataFrame) -> DataFrame:
+    """Tasks share a plain file. If its lines fall short of its size, the reader took a mark."""
+    lines = _as_files(text, "_metadata.file_size")
+    read = lines.groupBy("file_path", "modified_ts", "file_size").agg(
+        F.sum(F.length("content") + 1).alias("bytes")
+    )
+    marked = read.where(F.col("bytes") < F.col("file_size"))
+    marks = marked.select("file_path", "modified_ts", F.lit(BOM_UTF8))
+    return lines.drop("file_size").union(marks)
+
+
+def _listing(rows: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for ``rows``, without a copy in Python.
+
+    A scan would leave out the files of zero bytes.
+    """
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
 def _search(pattern: str) -> dict:
     return {"pathGlobFilter": pattern, "recursiveFileLookup": True}
 
 
-def _as_files(text: DataFrame) -> DataFrame:
+def _as_files(text: DataFrame, *more: str) -> DataFrame:
     # The text reader does not decode, so invalid UTF-8 arrives here byte for byte.
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_ts"),
         F.col("value").cast("binary").alias("content"),
+        *more,
     )

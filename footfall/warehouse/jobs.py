@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.health import errors_by_action
 from footfall.schemas import EXT_FIELD
-from footfall.sources.raw_files import read_file_lines
+from footfall.sources.raw_files import hidden_files, read_file_lines
 from footfall.warehouse.loads import JsonLoader
 from footfall.warehouse.table import EventTable
 
@@ -19,11 +19,13 @@ def open_warehouse(spark: SparkSession, table: str, output: str) -> JsonLoader:
 def load_exports(loader: JsonLoader, source: str, batch: str) -> None:
     """Load the plain .json files below ``source`` strictly."""
     loader.load_strictly(read_file_lines(loader.table.spark, source, "*.json"), f"{batch}-json")
+    loader.note_skipped(hidden_files(loader.table.spark, source, "*.json"), f"{batch}-json")
 
 
 def load_archive(loader: JsonLoader, source: str, batch: str) -> None:
     """Load the .gz files below ``source`` with cleaning."""
     loader.load_cleaning(read_file_lines(loader.table.spark, source, "*.gz"), f"{batch}-gzip")
+    loader.note_skipped(hidden_files(loader.table.spark, source, "*.gz"), f"{batch}-gzip")
 
 
 def load_and_report(

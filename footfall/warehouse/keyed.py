@@ -1,15 +1,14 @@
 """An event table in which the primary key and the column rules really hold."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, SECOND, instant_at, step_number
+from footfall.functions.times import utc_clock
 from footfall.operators.keys import last_per_key
 from footfall.schemas import EVENT_COLUMNS, EVENT_DDL, EVENT_FIELDS
 from footfall.session import side_by_side
 from footfall.tables.batches import KeyedTable, Quarantine
+from footfall.tables.scratch import scratch_tables
 from footfall.warehouse.table import violation
 
 
@@ -40,14 +39,18 @@ class KeyedEventTable:
         )
 
     def merge_days(self, events: DataFrame) -> None:
-        """Merge complete UTC days of ``arrival_ts``, each as one load named by its date.
+        """Merge one load per UTC day of ``arrival_ts``, and compact the table.
 
-        The table is then compacted, so that its files too hold every id only once.
+        A load is named by its date and a checksum of its rows, so the same rows are skipped when
+        they come again, and a day that has grown is merged anew. ``events`` are read once.
         """
-        days = events.select(step_number("arrival_ts", DAY)).distinct().collect()
-        for (day,) in sorted(days):
-            start, end = instant_at(day * DAY), instant_at((day + 1) * DAY)
-            that_day = (F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end)
-            date = datetime.fromtimestamp(day * DAY // SECOND, UTC).date()
-            self.merge(events.where(that_day), date.isoformat())
+        spark = events.sparkSession
+        day = utc_clock("arrival_ts").cast("date").alias("day")
+        with scratch_tables(spark, "days") as scratch:
+            by_day = scratch.table(
+                events.select(*EVENT_COLUMNS, "seq_no", day), partition_by=["day"]
+            )
+            checksum = F.hex(F.bit_xor(F.xxhash64("seq_no", *EVENT_COLUMNS)))
+            for date, rows in sorted(by_day.groupBy("day").agg(checksum).collect()):
+                self.merge(by_day.where(F.col("day") == date), f"{date}-{rows}")
         self.events.compact()

@@ -1,5 +1,7 @@
 """Bulk loads of JSON and Parquet files into the raw-event table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from footfall.functions.text import clean_text
 from footfall.operators.events import bind_events
 from footfall.operators.keys import lookup
 from footfall.operators.records import split_records
-from footfall.session import cached
+from footfall.session import cached, small_frame
 from footfall.sources.parquet_exports import read_by_position
 from footfall.sources.raw_files import even_file_tasks
 from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_batches
@@ -25,7 +27,9 @@ def load_log_records(table: EventTable, records: DataFrame, batch: str) -> None:
     """Append the complete events among event-log ``records``, bound as the stream binds them."""
     fields = table.fields()
     required = [field.column for field in fields if field.required]
-    table.append(bind_events(records, fields).where("readable").dropna(subset=required), batch)
+    complete = bind_events(records, fields).where("readable").dropna(subset=required)
+    with cached(complete.drop(*records.columns)) as events:
+        table.append(events, batch)
 
 
 class JsonLoader:
@@ -64,6 +68,13 @@ class JsonLoader:
         )
         self._load(records.withColumn("reason", violation(fields)), batch, whole_files=False)
 
+    def note_skipped(self, paths: Sequence[str], batch: str) -> None:
+        """Put files that could not be opened into the ledger, with the status 'skipped'."""
+        if paths:
+            rows = [(path, "skipped", 0, 0, 0) for path in paths]
+            skipped = small_frame(self.table.spark, rows, self.ledger.schema.toDDL())
+            self.ledger.append(skipped, f"{batch}-skipped")
+
     def load_new(self, files: DataFrame, batch: str) -> None:
         """:meth:`load_cleaning` for the files whose path is not in the ledger yet."""
         repeats = self.ledger.read().join(files.select("file_path"), "file_path", "left_semi")
@@ -84,6 +95,8 @@ class JsonLoader:
         self.load_new(files, batch.name)
 
     def _load(self, records: DataFrame, batch: str, whole_files: bool) -> None:
+        if self.ledger.has(batch):
+            return
         is_record = F.col("record_no").isNotNull()
         faulty = F.col("reason").isNotNull()
         reason = F.when(F.col("bad_line"), "bad_line").when(is_record, F.col("reason"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import quoted
+from footfall.operators.salting import spread_by_key
 from footfall.schemas import EVENT_FIELDS, Field
 from footfall.tables.batches import BatchTable
 from footfall.tables.files import Files
@@ -82,11 +83,11 @@ class EventTable:
         """
         fields = self.fields()
         broken = violation(fields, F.char_length)
-        checked = events.select(*[quoted(field.column) for field in fields]).withColumn(
-            "event_id", F.when(broken.isNull(), F.col("event_id")).otherwise(F.raise_error(broken))
+        checked = F.when(broken.isNull(), F.col("event_id")).otherwise(F.raise_error(broken))
+        spread = spread_by_key(
+            events.select(*[quoted(field.column) for field in fields]), "event_id"
         )
-        # Unlike repartition(), rebalancing splits the files of an id that is repeated very often.
-        laid_out = checked.hint("rebalance", "event_id").sortWithinPartitions("created_at")
+        laid_out = spread.withColumn("event_id", checked).sortWithinPartitions("created_at")
         self._folder().append(laid_out, batch)
         self._register(batch)
 

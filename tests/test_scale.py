@@ -2,14 +2,15 @@
 
 import gzip
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.events import abnormal_events, bind_events
-from footfall.operators.keys import lookup, narrowed_to
-from footfall.operators.salting import salted_left_join
-from footfall.plans import alerts, bursts, claims, claims_sql, events, reports, saved_model
+from footfall.operators.keys import lookup, narrowed_to, spread_lookup, with_group_totals
+from footfall.operators.salting import salted_left_join, spread_by_key
+from footfall.plans import alerts, bursts, claims, claims_sql, events, reports, saved_model, ticks
 from footfall.session import session_setting
 from footfall.sources import raw_files
 from footfall.sources.feeds import read_table
@@ -99,6 +100,33 @@ def test_salting_keeps_the_rows_and_spreads_them(spark, without_broadcasts, hot_
     assert tuples_of(salted) == tuples_of(lookup(left, right, ["key"], "left"))
 
 
+@pytest.mark.parametrize("hot", [-1, None])
+def test_no_task_gets_a_tenth_of_the_rows_of_a_hot_key(spark, without_broadcasts, hot):
+    rows = with_hot_key(spark, 9000, "number", hot).repartition(40, "number")
+    sizes = rows.groupBy("key").count()
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = spread_lookup(rows, sizes, ["key"], ["number"], "left")
+        totalled = with_group_totals(rows, ["key"], [F.count("*").alias("count")], ["number"])
+        for spread in joined, totalled, spread_by_key(rows.drop("number"), "key"):
+            tasks = Counter(
+                tuples_of(spread.select("*", F.spark_partition_id().alias("task")), "task")
+            )
+            assert max(tasks.values()) < 900 and tasks.total() == 9000
+    assert tuples_of(joined) == tuples_of(totalled) == tuples_of(lookup(rows, sizes, ["key"]))
+
+
+@pytest.mark.parametrize(
+    "query", [alerts.alert_groups, alerts.delivery_batch_abort, ticks.late_tick_audit]
+)
+def test_salted_joins_give_the_rows_of_broadcast_ones(spark, awkward_dir, query):
+    expected = tuples_of(query(spark, awkward_dir))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert tuples_of(query(spark, awkward_dir)) == expected
+
+
 def test_the_claims_join_is_the_same_without_a_broadcast(spark, awkward_dir, without_broadcasts):
     with session_setting(spark, "spark.sql.shuffle.partitions", "64"):
         joined = claims.claims_customer_join(spark, awkward_dir)

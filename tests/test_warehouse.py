@@ -1,5 +1,6 @@
 import gzip
 import os
+from codecs import BOM_UTF8
 from collections import Counter
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from footfall.streaming.runner import BACKLOG, wait
 from footfall.warehouse.jobs import load_and_report, open_warehouse
 from footfall.warehouse.keyed import KeyedEventTable
 from footfall.warehouse.loads import load_parquet
+from footfall.warehouse.repair import QuarantineRepair
 from footfall.warehouse.table import EventTable
 from tests.support import brute_force
 from tests.support.awkward import COLUMNS
@@ -88,6 +90,80 @@ def test_a_failed_file_says_why(spark, name, output):
     assert loader.table.read().isEmpty()
 
 
+def test_real_files_fare_like_their_contents_and_hidden_ones_are_noted(
+    spark, tmp_path, name, output
+):
+    good = payload(event(1)).encode()
+    for file, content in ("mark", BOM_UTF8 + good + b"\n" + good), ("ok", good), ("_hidden", good):
+        for suffix in "json", "gz":
+            put_file(tmp_path / "source" / "day" / f"{file}.{suffix}", content)
+    load_and_report(spark, str(tmp_path / "source"), name, output, "all")
+    ledger = tuples_of(open_warehouse(spark, name, output).ledger.read())
+    assert [(Path(path).name, *rest) for path, *rest in ledger] == [
+        ("_hidden.gz", "skipped", 0, 0, 0),
+        ("_hidden.json", "skipped", 0, 0, 0),
+        ("mark.gz", "loaded", 1, 0, 1),
+        ("mark.json", "failed", 0, 0, 1),
+        ("ok.gz", "loaded", 1, 0, 0),
+        ("ok.json", "loaded", 1, 0, 0),
+    ]
+
+
+def test_the_repair_matches_brute_force(spark, data_dir):
+    expected = []
+    for file in brute_force.raw_files(data_dir, ".gz"):
+        for raw in brute_force.split_file(file["content"])[0]:
+            members = brute_force.parse_object(brute_force.repaired(raw)).any_case
+            values = {column: members.get(key.lower()) for column, key in brute_force.NAMES.items()}
+            if all(values[column] is not None for column in COLUMNS):
+                continue
+            if values["created_at"] is None:
+                values["created_at"] = members.get("createdtime")
+            for column, width in brute_force.WIDTHS.items():
+                if (text := brute_force.as_text(values[column])) is not None:
+                    values[column] = text.encode()[:width].decode(errors="ignore").rstrip(" ")
+            outcome = "incomplete" if None in map(values.get, COLUMNS) else "recovered"
+            expected.append({"file_path": file["file_path"], "outcome": outcome, **values})
+    assert_same_rows(warehouse.warehouse_reject_repair_job(spark, data_dir), expected)
+
+
+def test_an_interrupted_or_repeated_repair_loads_no_record_twice(spark, name, output, monkeypatch):
+    def load(batch):
+        stamped = payload(event(batch)).replace("createdAt", "CREATEDtime")
+        content = f"{stamped}{stamped}{payload(event(0, user_id=None))}\n{{cut".encode()
+        loader.load_cleaning(
+            frame(spark, "raw_files", [{"file_path": "f", "content": content}]), str(batch)
+        )
+
+    loader = open_warehouse(spark, name, output)
+    load(1)
+    crash_once(monkeypatch, loader.quarantine)
+    with pytest.raises(OSError, match="made-up crash"):
+        QuarantineRepair(loader).repair()
+    load(2)
+    assert QuarantineRepair(loader).repair().count() == 6
+    load(1)
+    assert QuarantineRepair(loader).repair().count() == 0
+    assert tuples_of(
+        loader.table.read(), "event_id", "created_at"
+    ) == [("e1", "noon")] * 2 + [("e2", "noon")] * 2
+    assert tuples_of(
+        loader.quarantine.read(), "reason"
+    ) == [("bad_line",)] * 2 + [("missing: user_id",)] * 2
+
+
+def test_a_day_that_has_grown_is_merged_again(spark, output):
+    table, rows = KeyedEventTable(spark, output), [
+        event(1),
+        event(2),
+        event(3, "new", event_id="e1"),
+    ]
+    for part in rows[:1], [*rows, event(4, None)], [*rows, event(4, None)]:
+        table.merge_days(events_of(spark, *part))
+    assert tuples_of(table.events.read(), "event_id", "error_msg") == [("e1", "new"), ("e2", "")]
+    assert tuples_of(table.quarantine.read(), "seq_no") == [(4,)]
+
+
 def test_no_file_loads_twice(spark, tmp_path, name, output, restart, monkeypatch):
     def start(restart):
         return loader.start(follow_whole_files(spark, str(source), "*.gz"), restart, BACKLOG)
