@@ -12,6 +12,9 @@ def option(flag: str, meaning: str, default: object = ..., **settings: object) -
         settings["required"] = True
     elif default is False:
         settings["action"] = "store_true"
+    elif isinstance(default, tuple):
+        settings |= {"default": default, "nargs": "+"}
+        meaning += " (default: %(default)s)"
     elif default is not None:
         settings |= {"default": default, "type": type(default)}
         meaning += " (default: %(default)s)"

@@ -8,20 +8,15 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.cli.options import BATCH, OUTPUT, RESTART, Commands, interval, option
+from footfall.functions.markers import ALERT_MARKERS, WARNING_MARKERS
 from footfall.operators.bursts import MIN_WARNINGS, THREE_CLOCKS, TWO_CLOCKS
-from footfall.operators.events import bind_events, with_client_time
+from footfall.operators.events import bind_events
 from footfall.operators.ticks import merge_blank_tickers, window_averages
 from footfall.schemas import ALERT_KEY
 from footfall.sources.feeds import follow_feed, from_position, read_feed
 from footfall.sources.kafka import follow_topic, is_topic
 from footfall.sources.raw_files import read_whole_files
-from footfall.streaming.alerts import (
-    AlertBackfill,
-    AlertFilter,
-    AlertHandler,
-    OutboxSender,
-    SingleAnnouncer,
-)
+from footfall.streaming.alerts import AlertBackfill, AlertFilter, AlertHandler, SingleAnnouncer
 from footfall.streaming.archive import FLUSH_INTERVAL, Archiver, ArchiveReplay, BufferingArchiver
 from footfall.streaming.bursts import (
     EscalationDetector,
@@ -32,13 +27,16 @@ from footfall.streaming.bursts import (
     bind_possible_warnings,
 )
 from footfall.streaming.ingest import EventDeduplicator, EventPublisher, HitCounting, RequestIngest
-from footfall.streaming.runner import BACKLOG, DEFAULT_INTERVAL, wait
+from footfall.streaming.inspections import InspectingHandler
+from footfall.streaming.runner import DEFAULT_INTERVAL, wait
+from footfall.streaming.sending import MAX_ATTEMPTS, OutboxSender, calling
 from footfall.streaming.sql import ContinuousQuery
 from footfall.streaming.ticks import TickAverager
 from footfall.streaming.topology import LogConsumers, RequestsToAlerts
 from footfall.tables.alert_store import AlertStore
 from footfall.tables.archive import CompactedArchive
 from footfall.tables.hit_counter import HitCounter
+from footfall.tables.outbox import TOPIC, Outbox
 from footfall.tables.ticker_folders import COMMIT_DELAY_SECONDS, TickerFolders
 
 commands = Commands()
@@ -56,6 +54,11 @@ _STREAM = (*_FOLLOWING, interval(DEFAULT_INTERVAL))
 _INITIAL_HITS = option("--initial-hits", "Parquet counts that the counter starts from", None)
 _INITIAL_ALERTS = option("--initial-alerts", "Parquet alerts that are stored already", None)
 _START_MEANING = "where the first run starts: earliest, latest or an ISO-8601 time"
+_START = option("--start", _START_MEANING, "earliest")
+_TOPIC = option("--topic", "topic of the outbox's messages", TOPIC)
+_ALERT_MARKERS = option("--alert-markers", "texts that make a message an alert", ALERT_MARKERS)
+_WARNING_MARKERS = option("--warning-markers", "texts that make it a warning", WARNING_MARKERS)
+_FINAL = option("--final", "no input follows this backlog, so settle what is still open", False)
 _CLOCKS = {"tumbling": TWO_CLOCKS, "three-clocks": THREE_CLOCKS}
 _DETECTORS = {
     "watermarked": WatermarkedBurstDetector,
@@ -145,10 +148,11 @@ def replay_archive(spark: SparkSession, options: Namespace) -> None:
     *_STREAM,
     option("--start", _START_MEANING, "latest"),
     option("--name", "name of the destination below the output folder", "abnormal_events"),
+    _ALERT_MARKERS,
 )
 def filter_alerts(spark: SparkSession, options: Namespace) -> None:
     """Copy the event log's errors and panics to a named table."""
-    job = AlertFilter(spark, options.output, options.name)
+    job = AlertFilter(spark, options.output, options.name, options.alert_markers)
     wait(job.start(*_stream(spark, options, "event_records"), options.start))
 
 
@@ -166,45 +170,67 @@ def follow_sql(spark: SparkSession, options: Namespace) -> None:
     wait(job.start(options.restart, options.interval))
 
 
-@commands(*_STREAM, _INITIAL_ALERTS)
+@commands(*_STREAM, _INITIAL_ALERTS, _START, _ALERT_MARKERS, _TOPIC)
 def detect_alerts(spark: SparkSession, options: Namespace) -> None:
     """Store and announce the event log's errors and panics."""
-    job = AlertHandler(spark, options.output)
+    job = AlertHandler(spark, options.output, options.alert_markers, options.topic)
     _seed_alerts(spark, options, job.store)
-    wait(job.start_detection(*_stream(spark, options, "event_records")))
+    wait(job.start_detection(*_stream(spark, options, "event_records"), options.start))
 
 
-@commands(*_STREAM, _INITIAL_ALERTS)
+@commands(*_STREAM, _INITIAL_ALERTS, _TOPIC)
 def deliver_alerts(spark: SparkSession, options: Namespace) -> None:
     """Store, announce and answer alerts that another system delivers."""
-    job = AlertHandler(spark, options.output)
+    job = AlertHandler(spark, options.output, topic=options.topic)
     _seed_alerts(spark, options, job.store)
     wait(job.start_delivery(*_stream(spark, options, "alert_deliveries")))
 
 
-@commands(*_STREAM, _INITIAL_ALERTS)
+@commands(
+    *_STREAM,
+    option("--inspections", "Parquet file or folder with the feed of inspections"),
+    option("--at-once", "answer deliveries without waiting for the inspection feed", False),
+    _INITIAL_ALERTS,
+    _TOPIC,
+    _FINAL,
+)
+def inspect_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Store and announce delivered alerts while a feed of inspections freezes them."""
+    job = InspectingHandler(spark, options.output, options.topic, in_step=not options.at_once)
+    _seed_alerts(spark, options, job.store)
+    deliveries = _follow(spark, options, "alert_deliveries")
+    inspections = follow_feed(spark, options.inspections, "alert_inspections")
+    wait(job.start(deliveries, inspections, options.restart, options.interval))
+    if options.final:
+        job.close()
+
+
+@commands(*_STREAM, _INITIAL_ALERTS, _TOPIC)
 def announce_once(spark: SparkSession, options: Namespace) -> None:
     """Announce each delivered alert once, however often it comes."""
     known = options.initial_alerts and read_feed(spark, options.initial_alerts, "stored_alerts")
-    job = SingleAnnouncer(spark, options.output, known)
+    job = SingleAnnouncer(spark, options.output, known, options.topic)
     wait(job.start(*_stream(spark, options, "alert_deliveries")))
 
 
 @commands(
-    option("--sender", "function that sends one message, as package.module:name"),
+    option("--sender", "function of a topic and a message, as package.module:name"),
+    option("--max-attempts", "how often a message is tried", MAX_ATTEMPTS),
+    option("--backoff", "seconds before the first retry; later ones wait twice as long", 1.0),
     OUTPUT,
     RESTART,
     interval(DEFAULT_INTERVAL),
 )
 def send_alerts(spark: SparkSession, options: Namespace) -> None:
-    """Send the messages of the outbox in the output folder, and keep a receipt for each."""
-    job = OutboxSender(spark, options.output, resolve_name(options.sender))
-    wait(job.start(AlertHandler(spark, options.output).outbox, options.restart, options.interval))
+    """Send the messages of the outbox in the output folder, and keep a ledger of all attempts."""
+    send = calling(resolve_name(options.sender))
+    job = OutboxSender(spark, options.output, send, options.max_attempts, options.backoff)
+    wait(job.start(Outbox(spark, f"{options.output}/outbox"), options.restart, options.interval))
 
 
 @commands(option("--source", "Parquet with the alerts' event_id and created_at"), OUTPUT, BATCH)
 def mark_inspected(spark: SparkSession, options: Namespace) -> None:
-    """Freeze inspected alerts in the output folder's store, while no other job writes to it."""
+    """Freeze alerts in a store that no job is writing to; for a live one see inspect-alerts."""
     keys = read_feed(spark, options.source, "stored_alerts").select(*ALERT_KEY)
     now = datetime.now(UTC).isoformat(timespec="seconds")
     AlertHandler(spark, options.output).store.mark_inspected(keys, now, options.batch)
@@ -217,18 +243,18 @@ def backfill_alerts(spark: SparkSession, options: Namespace) -> None:
     AlertBackfill(spark, options.output).recover(files, options.batch)
 
 
-@commands(*_STREAM, _INITIAL_ALERTS)
+@commands(*_STREAM, _INITIAL_ALERTS, _START, _ALERT_MARKERS, _TOPIC)
 def fan_out(spark: SparkSession, options: Namespace) -> None:
     """Run the archive and the alert detector on one event log."""
-    job = LogConsumers(spark, options.output)
+    job = LogConsumers(spark, options.output, options.alert_markers, options.topic)
     _seed_alerts(spark, options, job.alerts.store)
-    wait(*job.start(*_stream(spark, options, "event_records")))
+    wait(*job.start(*_stream(spark, options, "event_records"), options.start))
 
 
-@commands(*_STREAM, _INITIAL_HITS, _INITIAL_ALERTS)
+@commands(*_STREAM, _INITIAL_HITS, _INITIAL_ALERTS, _ALERT_MARKERS, _TOPIC)
 def requests_to_alerts(spark: SparkSession, options: Namespace) -> None:
     """Run every stage from gateway requests to the archive and the alerts."""
-    job = RequestsToAlerts(spark, options.output)
+    job = RequestsToAlerts(spark, options.output, options.alert_markers, options.topic)
     _seed_hits(spark, options, job.ingest.hits)
     _seed_alerts(spark, options, job.consumers.alerts.store)
     wait(*job.start(*_stream(spark, options, "http_requests")))
@@ -238,32 +264,43 @@ def requests_to_alerts(spark: SparkSession, options: Namespace) -> None:
     *_STREAM,
     option("--window", "kind of window", "tumbling", choices=(*_CLOCKS, *_DETECTORS)),
     option("--min-warnings", "warnings that make a burst", MIN_WARNINGS),
+    _START,
+    _WARNING_MARKERS,
+    _FINAL,
 )
 def detect_bursts(spark: SparkSession, options: Namespace) -> None:
     """Report the event log's actions that get many warnings within a minute."""
-    events = bind_possible_warnings(_follow(spark, options, "event_records"))
-    start = options.restart, options.interval
+    records, markers = _follow(spark, options, "event_records"), options.warning_markers
+    settings, start = (spark, options.output, options.min_warnings), (
+        options.restart,
+        options.interval,
+    )
     if detector := _DETECTORS.get(options.window):
-        wait(detector(spark, options.output, options.min_warnings).start(events, *start))
+        log = from_position(records, options.start, options.restart, options.window)
+        wait(
+            detector(*settings, markers=markers).start(bind_possible_warnings(log, markers), *start)
+        )
         return
-    clocks = _CLOCKS[options.window]
-    job = TumblingBurstDetector(spark, options.output, options.min_warnings, clocks=clocks)
-    wait(job.start(with_client_time(events), *start))
-    if options.interval == BACKLOG:
+    job = TumblingBurstDetector(*settings, clocks=_CLOCKS[options.window], markers=markers)
+    wait(job.start_on_log(records, *start, options.start))
+    if options.final:
         job.close()
 
 
-@commands(*_STREAM)
+@commands(*_STREAM, _START, _WARNING_MARKERS, _ALERT_MARKERS)
 def detect_escalations(spark: SparkSession, options: Namespace) -> None:
     """Pair the event log's alerts with the warnings that came just before them."""
-    events = bind_events(_follow(spark, options, "event_records"))
-    wait(EscalationDetector(spark, options.output).start(events, options.restart, options.interval))
+    records = _follow(spark, options, "event_records")
+    events = bind_events(from_position(records, options.start, options.restart, "escalation"))
+    markers = {"warning_markers": options.warning_markers, "alert_markers": options.alert_markers}
+    job = EscalationDetector(spark, options.output, **markers)
+    wait(job.start(events, options.restart, options.interval))
 
 
 @commands(
     *_STREAM,
-    option("--start", _START_MEANING, "earliest"),
-    option("--commit-delay", "seconds from a write to its success file", COMMIT_DELAY_SECONDS),
+    _START,
+    option("--commit-delay", "seconds from a write to its commit", COMMIT_DELAY_SECONDS),
 )
 def average_ticks(spark: SparkSession, options: Namespace) -> None:
     """Turn the JSON price log into one-minute averages, as CSV in a folder per ticker."""

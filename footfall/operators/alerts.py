@@ -1,6 +1,7 @@
 """Deciding what happens to an alert: decoding it, accepting or refusing it, and merging it."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import once
 from footfall.functions.json_objects import field_texts, non_string_types, to_json_object
-from footfall.functions.markers import is_alert
+from footfall.functions.markers import ALERT_MARKERS, is_alert
 from footfall.functions.text import or_empty
 from footfall.operators.events import bind_events, has_key
-from footfall.operators.keys import last_per_key, lookup, narrowed_to
+from footfall.operators.keys import last_per_key, narrowed_to, spread_lookup
 from footfall.operators.records import split_records
 from footfall.schemas import ALERT_KEY, CREATED_TIME_FIELD, EVENT_COLUMNS, EVENT_FIELDS
 
@@ -63,7 +64,9 @@ def judge_deliveries(deliveries: DataFrame, inspected: DataFrame) -> DataFrame:
     return _judge(decode_deliveries(deliveries), inspected)
 
 
-def judge_log_records(records: DataFrame, inspected: DataFrame) -> DataFrame:
+def judge_log_records(
+    records: DataFrame, inspected: DataFrame, markers: Sequence[str] = ALERT_MARKERS
+) -> DataFrame:
     """The log's errors, panics and unreadable records, judged like deliveries.
 
     ``message`` is the alert as JSON, and ``record_id`` is the record's key.
@@ -71,7 +74,7 @@ def judge_log_records(records: DataFrame, inspected: DataFrame) -> DataFrame:
     readable = F.col("readable")
     alerts = (
         bind_events(records)
-        .where(~readable | is_alert())
+        .where(~readable | is_alert(markers))
         .withColumns({name: F.when(readable, or_empty(F.col(name))) for name in EVENT_COLUMNS})
         .withColumns(
             {
@@ -100,7 +103,7 @@ def _judge(alerts: DataFrame, inspected: DataFrame) -> DataFrame:
     )
     refused = F.col("reason").isin(*_REFUSALS)
     return (
-        lookup(alerts, frozen, ALERT_KEY, "left")
+        spread_lookup(alerts, frozen, ALERT_KEY, ["seq_no"], "left")
         .withColumn("reason", reason)
         .withColumn("result", F.when(refused, DELIVERY_FAILED).otherwise(OK))
         .drop("_inspected")
@@ -120,7 +123,7 @@ def abort_after_first_refusal(deliveries: DataFrame, inspected: DataFrame) -> Da
         .when(position == refused, DELIVERY_FAILED)
         .otherwise(OK)
     )
-    return lookup(deliveries, first_refusals, ["batch_id"], "left").select(
+    return spread_lookup(deliveries, first_refusals, ["batch_id"], ["seq_no"], "left").select(
         "seq_no",
         "batch_id",
         "record_id",

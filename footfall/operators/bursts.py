@@ -4,12 +4,12 @@ One action may cause most warnings, so every operator counts first and partition
 time, never by action alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.markers import is_alert, is_warning
+from footfall.functions.markers import ALERT_MARKERS, WARNING_MARKERS, is_alert, is_warning
 from footfall.functions.text import is_filled
 from footfall.functions.times import MILLISECOND, MINUTE, elapsed, step, step_number, whole_units
 from footfall.operators.keys import lookup
@@ -26,14 +26,17 @@ COUNT = "action_warn_count"
 
 
 def count_warnings(
-    events: DataFrame, clocks: Mapping[str, str] = TWO_CLOCKS, window: int = WINDOW
+    events: DataFrame,
+    clocks: Mapping[str, str] = TWO_CLOCKS,
+    window: int = WINDOW,
+    markers: Sequence[str] = WARNING_MARKERS,
 ) -> DataFrame:
     """The number of warnings per action and tumbling window of every clock.
 
     Other traffic leaves one row with count 0 per window of the first clock. That is how a stream
     learns that time has moved on. Warnings that lack one of the times count as other traffic.
     """
-    counts = is_warning()
+    counts = is_warning(markers)
     for source in clocks.values():
         counts &= F.col(source).isNotNull()
     (first_name, first_source), *others = clocks.items()
@@ -60,14 +63,18 @@ def tumbling_bursts(
 
 
 def watermarked_bursts(
-    events: DataFrame, allowance: int, window: int = WINDOW, min_warnings: int = MIN_WARNINGS
+    events: DataFrame,
+    allowance: int,
+    window: int = WINDOW,
+    min_warnings: int = MIN_WARNINGS,
+    markers: Sequence[str] = WARNING_MARKERS,
 ) -> DataFrame:
     """The two-clock bursts of a stream, each once ``row_ts`` is ``allowance`` past its window.
 
     Healthy traffic is not filtered out but gathered in one group per window. Spark would apply a
     filter before the watermark, and then nothing but further warnings could close a burst.
     """
-    warning = is_warning()
+    warning = is_warning(markers)
     return (
         events.withWatermark("row_ts", f"{allowance} microseconds")
         .groupBy(
@@ -161,16 +168,16 @@ def sliding_bursts(
     return lookup(warnings.select("seq_no", "action", "row_ts"), crowded, ["action", "row_ts"])
 
 
-def escalation_candidates(events: DataFrame) -> DataFrame:
+def escalation_candidates(
+    events: DataFrame,
+    warning_markers: Sequence[str] = WARNING_MARKERS,
+    alert_markers: Sequence[str] = ALERT_MARKERS,
+) -> DataFrame:
     """The warnings and alerts that name both a user and an action, flagged as which they are."""
     named = is_filled(F.col("user_id")) & is_filled(F.col("action"))
-    return events.where(named & (is_warning() | is_alert())).select(
-        "seq_no",
-        "user_id",
-        "action",
-        "arrival_ts",
-        is_warning().alias("warning"),
-        is_alert().alias("alert"),
+    warning, alert = is_warning(warning_markers), is_alert(alert_markers)
+    return events.where(named & (warning | alert)).select(
+        "seq_no", "user_id", "action", "arrival_ts", warning.alias("warning"), alert.alias("alert")
     )
 
 

@@ -59,12 +59,16 @@ def to_log_records(events: DataFrame) -> DataFrame:
     )
 
 
-def with_copy_counts(events: DataFrame) -> DataFrame:
+def with_copy_counts(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """``events``, and for each repeated key an extra row with only its number of ``copies``.
 
     On a stream in update mode, every micro-batch so brings the running counts of its own keys.
+    Each key in ``earlier`` counts as one more copy.
     """
-    counts = events.where(has_key()).groupBy(*ALERT_KEY).agg(F.count("*").alias("copies"))
+    keys = events.select(*ALERT_KEY)
+    if earlier is not None:
+        keys = keys.unionByName(earlier)
+    counts = keys.where(has_key()).groupBy(*ALERT_KEY).agg(F.count("*").alias("copies"))
     return events.unionByName(counts.where(F.col("copies") > 1), allowMissingColumns=True)
 
 

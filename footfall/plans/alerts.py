@@ -10,9 +10,12 @@ from footfall.session import new_work_folder
 from footfall.sources.feeds import read_table, stream_table
 from footfall.sources.raw_files import with_suffix
 from footfall.streaming.alerts import AlertBackfill, AlertFilter, AlertHandler, SingleAnnouncer
+from footfall.streaming.inspections import InspectingHandler
 from footfall.streaming.runner import BACKLOG, wait
+from footfall.streaming.sending import MAX_ATTEMPTS, OutboxSender, replying_from
 from footfall.streaming.topology import LogConsumers, RequestsToAlerts
 from footfall.tables.alert_store import AlertStore
+from footfall.tables.outbox import TOPIC
 
 
 def abnormal_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,35 @@ def alert_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.statuses.read().select("seq_no", "record_id", "result", "reason")
 
 
+def alert_inspection_job(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
+    """The alert store after deliveries and inspections in turn, with each alert's deliveries."""
+    work = new_work_folder(spark, "alert-inspection")
+    job = InspectingHandler(spark, work, topic)
+    job.store.seed(read_table(spark, data_dir, "stored_alerts"))
+    deliveries = stream_table(spark, data_dir, "alert_deliveries", spread=True)
+    inspections = stream_table(spark, data_dir, "alert_inspections")
+    wait(job.start(deliveries, inspections, f"{work}/restart", BACKLOG))
+    job.close()
+    return job.account()
+
+
+def alert_send_retry(
+    spark: SparkSession, data_dir: str, topic: str = TOPIC, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Every attempt to send the stored deliveries with the replies in ``send_outcomes``."""
+    work = new_work_folder(spark, "alert-sending")
+    job = AlertHandler(spark, work, topic=topic)
+    job.store.seed(read_table(spark, data_dir, "stored_alerts"))
+    deliveries = stream_table(spark, data_dir, "alert_deliveries", spread=True)
+    wait(job.start_delivery(deliveries, f"{work}/restart", BACKLOG))
+    service = replying_from(read_table(spark, data_dir, "send_outcomes"))
+    sender = OutboxSender(spark, work, service, max_attempts)
+    wait(sender.start(job.outbox, f"{work}/restart", BACKLOG))
+    return sender.ledger.read().select(
+        "seq_no", "attempt_no", "topic", "message", "outcome", "status"
+    )
+
+
 def event_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """By hour, what the archive and the alert detector wrote as two consumers of one log."""
     work = new_work_folder(spark, "event-fanout")

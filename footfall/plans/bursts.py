@@ -12,7 +12,6 @@ from footfall.streaming.bursts import (
     StaggerBurstDetector,
     TumblingBurstDetector,
     WatermarkedBurstDetector,
-    bind_possible_warnings,
 )
 from footfall.streaming.runner import BACKLOG, wait
 
@@ -28,9 +27,9 @@ def warning_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "warning-bursts")
     job = TumblingBurstDetector(spark, work)
     records = stream_table(spark, data_dir, "event_records")
-    wait(job.start(bind_possible_warnings(records), f"{work}/restart", BACKLOG))
+    wait(job.start_on_log(records, f"{work}/restart", BACKLOG))
     job.close()
-    return job.bursts.read()
+    return job.read()
 
 
 def warning_bursts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def warning_bursts_three_clocks(spark: SparkSession, data_dir: str) -> DataFrame
     timed = events.with_client_time(stream_table(spark, data_dir, "behavior_events"))
     wait(job.start(timed, f"{work}/restart", BACKLOG))
     job.close()
-    return job.bursts.read()
+    return job.read()
 
 
 def warning_bursts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:

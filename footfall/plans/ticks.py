@@ -1,7 +1,5 @@
 """Queries on the price feed."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from footfall.operators.ticks import (
     merge_blank_tickers,
     window_averages,
 )
-from footfall.session import new_work_folder
+from footfall.session import checkpointed, new_work_folder
 from footfall.sources.feeds import read_table, stream_table
 from footfall.streaming.runner import BACKLOG, start_appending, wait
 from footfall.streaming.ticks import TickAverager
@@ -38,23 +36,29 @@ def tick_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.averages.read().select("ticker", "price", "event_time")
 
 
-def tick_partition_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, the averages written and those committed at once and after the delay.
+def tick_partition_commit(
+    spark: SparkSession, data_dir: str, delay: float = COMMIT_DELAY_SECONDS
+) -> DataFrame:
+    """Per ticker, the averages written, and those that readers see at once and after ``delay``.
 
-    A live job commits as the minute passes. This query does not sleep: it makes the commit pass
-    once with the present time and once with the time at which the delay is over.
+    The query really waits for that many seconds.
     """
     work = new_work_folder(spark, "tick-commit")
     job = TickAverager(spark, work)
     records = stream_table(spark, data_dir, "tick_records", spread=True)
     wait(*job.start(records, f"{work}/restart", BACKLOG))
-    seen = job.averages.read().select("ticker", F.lit("rows_written").alias("view"))
-    passes = {"committed_at_once": 0, "committed_after_delay": COMMIT_DELAY_SECONDS}
-    for view, seconds_later in passes.items():
-        job.averages.commit(now=time.time() + seconds_later)
-        seen = seen.union(job.averages.read_committed().select("ticker", F.lit(view)))
-    return seen.groupBy("ticker").agg(
-        *[F.count_if(F.col("view") == view).alias(view) for view in ("rows_written", *passes)]
+
+    def viewed(rows: DataFrame, view: str) -> DataFrame:
+        return rows.select("ticker", F.lit(view).alias("view"))
+
+    job.averages.commit(delay)
+    visible, hidden = job.averages.read(), job.averages.read_pending()
+    at_once = checkpointed(viewed(visible, "visible").union(viewed(hidden, "hidden")))
+    job.averages.commit_all(delay)
+    return at_once.union(viewed(job.averages.read(), "later")).groupBy("ticker").agg(
+        F.count_if(F.col("view") != "later").alias("rows_written"),
+        F.count_if(F.col("view") == "visible").alias("committed_at_once"),
+        F.count_if(F.col("view") == "later").alias("committed_after_delay"),
     )
 
 
@@ -62,7 +66,7 @@ def tick_average_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages recomputed from all stored ticks, late ones included, as written to CSV."""
     folders = TickerFolders(spark, new_work_folder(spark, "tick-backfill"))
     folders.replace(window_averages(merge_blank_tickers(read_table(spark, data_dir, "ticks"))))
-    return folders.read().drop("written_at")
+    return folders.read()
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:

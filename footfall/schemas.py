@@ -48,6 +48,11 @@ TABLE_SCHEMAS = {
         "seq_no bigint, batch_id bigint, record_id string, payload binary, delivered_ts timestamp"
     ),
     "stored_alerts": f"{EVENT_DDL}, inspected_at string",
+    "alert_inspections": (
+        "inspection_id bigint, after_seq_no bigint, event_id string, created_at string, "
+        "inspected_at string"
+    ),
+    "send_outcomes": "seq_no bigint, attempt_no int, outcome string",
     "tick_records": "seq_no bigint, payload string, arrival_ts timestamp",
     "ticks": "ticker string, price double, event_time timestamp, arrival_ts timestamp",
     "claims": (

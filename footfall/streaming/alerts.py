@@ -1,9 +1,7 @@
 """The alert jobs: finding errors and panics, storing them and announcing them."""
 
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,17 +13,29 @@ from footfall.operators.alerts import (
     judge_deliveries,
     judge_log_records,
 )
-from footfall.operators.events import abnormal_events, bind_events, may_mention
-from footfall.operators.keys import first_per_key, narrowed_to
-from footfall.schemas import ALERT_KEY, EVENT_COLUMNS, EVENT_DDL
+from footfall.operators.events import (
+    abnormal_events,
+    bind_events,
+    first_sightings,
+    may_mention,
+    with_copy_counts,
+)
+from footfall.schemas import ALERT_KEY, EVENT_DDL
 from footfall.session import side_by_side
 from footfall.sources.feeds import from_position
-from footfall.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_appending, start_batches
+from footfall.streaming.runner import (
+    DEFAULT_INTERVAL,
+    MicroBatch,
+    large_state,
+    start_appending,
+    start_batches,
+    start_writing,
+)
 from footfall.tables.alert_store import AlertStore
 from footfall.tables.batches import BatchTable, Quarantine
+from footfall.tables.outbox import TOPIC, Outbox
 
 _ORIGIN = "seq_no bigint, record_id string, arrival_ts timestamp"
-OUTBOX_SCHEMA = f"event_id string, created_at string, {_ORIGIN}, message string"
 
 
 class AlertHandler:
@@ -35,30 +45,42 @@ class AlertHandler:
 
     - ``statuses``: what was decided about each record, and why;
     - ``store``: the alerts, one per key;
-    - ``outbox``: one message per accepted alert, written after the alert is stored;
+    - ``outbox``: one message to ``topic`` per accepted alert, written after the alert is stored;
     - ``quarantine``: the original bytes of undecodable and refused records, with the reason.
 
     The decisions are written first and the rest is derived from them. A replay after a crash
     therefore finishes the same work, even if someone has inspected an alert in between.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        markers: Sequence[str] = ALERT_MARKERS,
+        topic: str = TOPIC,
+    ):
+        self._markers = markers
+        self.outbox = Outbox(spark, f"{output}/outbox", topic)
         self.statuses = BatchTable(
             spark,
             f"{output}/statuses",
             f"{_ORIGIN}, result string, reason string, {EVENT_DDL}, message string, payload binary",
         )
         self.store = AlertStore(spark, f"{output}/store")
-        self.outbox = BatchTable(spark, f"{output}/outbox", OUTBOX_SCHEMA)
         self.quarantine = Quarantine(
             spark, f"{output}/quarantine", f"{_ORIGIN}, reason string, payload binary"
         )
 
     def start_detection(
-        self, records: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+        self,
+        records: DataFrame,
+        restart: str,
+        interval: str = DEFAULT_INTERVAL,
+        position: str = "earliest",
     ) -> StreamingQuery:
-        """Handle the errors and panics in a stream of event-log records."""
-        return start_batches(records, self.process_log, "detect", restart, interval)
+        """Handle the log records that have a marker. Only the first run's ``position`` counts."""
+        wanted = from_position(records, position, restart, "detect")
+        return start_batches(wanted, self.process_log, "detect", restart, interval)
 
     def start_delivery(
         self, deliveries: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
@@ -68,7 +90,8 @@ class AlertHandler:
 
     def process_log(self, records: DataFrame, batch: MicroBatch) -> None:
         """Handle one micro-batch of ``event_records``."""
-        self._carry_out(judge_log_records(records, self.store.inspected_keys()), batch.name)
+        judged = judge_log_records(records, self.store.inspected_keys(), self._markers)
+        self._carry_out(judged, batch.name)
 
     def process_deliveries(self, deliveries: DataFrame, batch: MicroBatch) -> None:
         """Handle one micro-batch of ``alert_deliveries``."""
@@ -112,70 +135,48 @@ class AlertBackfill:
 class SingleAnnouncer:
     """Puts one message per alert in ``outbox``, from its first delivery, however often it comes.
 
-    Alerts with a key in ``announced`` count as told already.
+    Alerts with a key in ``announced``, as it is on the first run, count as told already. All keys
+    are kept in Spark's state store, so a micro-batch costs as much as its own rows.
     """
 
-    def __init__(self, spark: SparkSession, output: str, announced: DataFrame | None = None):
-        self.outbox = BatchTable(spark, f"{output}/outbox", OUTBOX_SCHEMA)
-        self._announced = announced
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        announced: DataFrame | None = None,
+        topic: str = TOPIC,
+    ):
+        self.outbox = Outbox(spark, f"{output}/outbox", topic)
+        self._told = BatchTable(spark, f"{output}/told", "event_id string, created_at string")
+        if announced is not None:
+            self._told.append(announced, "seed")
 
     def start(
         self, deliveries: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        """Follow a stream of ``alert_deliveries``."""
-        return start_batches(deliveries, self.process, "announce", restart, interval)
-
-    def process(self, deliveries: DataFrame, batch: MicroBatch) -> None:
-        """Announce the batch's new keys. The outbox itself is the memory of the earlier ones."""
-        alerts = delivered_alerts(deliveries).withColumnRenamed("delivered_ts", "arrival_ts")
-        firsts = first_per_key(alerts.select(self.outbox.schema.names), ALERT_KEY, ["seq_no"])
-        told = self.outbox.read().select(*ALERT_KEY)
-        if self._announced is not None:
-            told = told.union(self._announced.select(*ALERT_KEY))
-        told = narrowed_to(told, alerts.select(*ALERT_KEY))
-        self.outbox.append(firsts.join(told, list(ALERT_KEY), "left_anti"), batch.name)
-
-
-class OutboxSender:
-    """Hands each outbox message to ``send``, on the executors, at least once.
-
-    This is a consumer of its own, so a failed send cannot change what was stored or answered.
-    ``receipts`` gets a row per message, with the ``error`` if ``send`` raised one.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, send: Callable[[str], object]):
-        self.receipts = BatchTable(spark, f"{output}/receipts", f"{OUTBOX_SCHEMA}, error string")
-        self._send = send
-
-    def start(
-        self, outbox: BatchTable, restart: str, interval: str = DEFAULT_INTERVAL
-    ) -> StreamingQuery:
-        """Send what ``outbox`` holds and what is added to it."""
-        return start_batches(outbox.read_stream(), self.process, "send", restart, interval)
-
-    def process(self, messages: DataFrame, batch: MicroBatch) -> None:
-        """Send one micro-batch, unless its receipts are there already."""
-        send = self._send
-
-        def attempt(message: str) -> str | None:
-            try:
-                send(message)
-            except Exception as error:
-                logging.getLogger(__name__).warning("Could not send a message: %r", error)
-                return repr(error)
-            return None
-
-        def send_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                yield frame.assign(error=frame["message"].map(attempt))
+        """Follow a stream of ``alert_deliveries``. The keys are kept under ``restart``."""
+        alerts = delivered_alerts(deliveries).select(
+            *ALERT_KEY, "seq_no", "record_id", F.col("delivered_ts").alias("arrival_ts"), "message"
+        )
+        counted = with_copy_counts(alerts, earlier=self._told.read_stream())
+        with large_state(deliveries.sparkSession):
+            return start_writing(counted, self._announce, "announce", restart, interval, "update")
 
-        self.receipts.append(messages.mapInPandas(send_all, self.receipts.schema), batch.name)
+    def _announce(self, counted: DataFrame, batch: str) -> bool:
+        return self.outbox.append(first_sightings(counted), batch)
 
 
 class AlertFilter:
     """Copies the log's errors and panics, from a chosen position on, to the table ``matches``."""
 
-    def __init__(self, spark: SparkSession, output: str, name: str = "abnormal_events"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        name: str = "abnormal_events",
+        markers: Sequence[str] = ALERT_MARKERS,
+    ):
+        self._markers = markers
         self.matches = BatchTable(spark, f"{output}/{name}", f"seq_no bigint, {EVENT_DDL}")
         self._name = name
 
@@ -188,6 +189,6 @@ class AlertFilter:
     ) -> StreamingQuery:
         """Follow a stream of ``event_records``. Only the first run's ``position`` counts."""
         wanted = from_position(records, position, restart, self._name)
-        candidates = wanted.where(may_mention(ALERT_MARKERS))
-        alerts = abnormal_events(bind_events(candidates)).select("seq_no", *EVENT_COLUMNS)
+        candidates = wanted.where(may_mention(self._markers))
+        alerts = abnormal_events(bind_events(candidates), self._markers)
         return start_appending(alerts, self.matches, self._name, restart, interval)

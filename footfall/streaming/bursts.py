@@ -6,14 +6,13 @@ Each of them keeps a :class:`~footfall.tables.history.History` beside its output
 operator over the stretch of time that a micro-batch touches, so a late row corrects the results.
 """
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.markers import WARNING_MARKERS
+from footfall.functions.markers import ALERT_MARKERS, WARNING_MARKERS
 from footfall.functions.times import SECOND, instant_at
 from footfall.operators.bursts import (
     COUNT,
@@ -27,9 +26,10 @@ from footfall.operators.bursts import (
     warning_moments,
     watermarked_bursts,
 )
-from footfall.operators.events import bind_events, may_mention, warning_events
+from footfall.operators.events import bind_events, may_mention, warning_events, with_client_time
 from footfall.operators.keys import lookup
 from footfall.operators.stagger import stagger_windows
+from footfall.sources.feeds import from_position
 from footfall.streaming.runner import (
     DEFAULT_INTERVAL,
     MicroBatch,
@@ -41,9 +41,11 @@ from footfall.tables.batches import BatchTable, KeyedTable
 from footfall.tables.history import History
 
 
-def bind_possible_warnings(records: DataFrame) -> DataFrame:
+def bind_possible_warnings(
+    records: DataFrame, markers: Sequence[str] = WARNING_MARKERS
+) -> DataFrame:
     """Log records as events. Those that cannot be warnings keep only their clocks, unparsed."""
-    suspects = F.when(may_mention(WARNING_MARKERS), F.col("payload"))
+    suspects = F.when(may_mention(markers), F.col("payload"))
     return bind_events(records.withColumn("payload", suspects))
 
 
@@ -57,7 +59,9 @@ class WatermarkedBurstDetector:
         min_warnings: int = MIN_WARNINGS,
         window: int = WINDOW,
         allowance: int = 5 * SECOND,
+        markers: Sequence[str] = WARNING_MARKERS,
     ):
+        self._markers = markers
         self._min_warnings = min_warnings
         self._window = window
         self._allowance = allowance
@@ -68,16 +72,19 @@ class WatermarkedBurstDetector:
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow a stream of all events, the healthy ones too."""
-        bursts = watermarked_bursts(events, self._allowance, self._window, self._min_warnings)
+        bursts = watermarked_bursts(
+            events, self._allowance, self._window, self._min_warnings, self._markers
+        )
         with window_state(events.sparkSession):
             return start_appending(bursts, self.bursts, "watermarked", restart, interval)
 
 
 class TumblingBurstDetector:
-    """Writes each burst to ``bursts`` once any traffic shows that its window is over.
+    """Writes each burst to ``bursts`` exactly once, when any traffic shows that its window is over.
 
     Windows close by the first of ``clocks``, the reader's own, so a wrong client clock closes
-    nothing. Should warnings still turn up for a closed window, its count is corrected.
+    nothing. Should warnings still turn up for a burst that is written, its new count goes to
+    ``corrections``. Open counts outlive a restart, also one with other ``markers``.
     """
 
     def __init__(
@@ -87,16 +94,18 @@ class TumblingBurstDetector:
         min_warnings: int = MIN_WARNINGS,
         window: int = WINDOW,
         clocks: Mapping[str, str] = TWO_CLOCKS,
+        markers: Sequence[str] = WARNING_MARKERS,
     ):
         self._min_warnings = min_warnings
         self._window = window
         self._clocks = clocks
+        self._markers = markers
         self._keys = ["action", *clocks]
-        self._closing_clock = self._keys[1]
         schema = ", ".join(["action string", *(f"{name} timestamp" for name in clocks)])
         schema += f", {COUNT} bigint"
-        self._counts = History(spark, f"{output}/warning_counts", schema, self._closing_clock)
-        self.bursts = KeyedTable(spark, f"{output}/bursts", schema, self._latest_counts)
+        self._counts = History(spark, f"{output}/warning_counts", schema, self._keys[1])
+        self.bursts = BatchTable(spark, f"{output}/bursts", schema)
+        self.corrections = BatchTable(spark, f"{output}/corrections", schema)
 
     def start(
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
@@ -105,35 +114,62 @@ class TumblingBurstDetector:
         needed = events.select("action", "error_msg", *self._clocks.values())
         return start_batches(needed, self.process, "tumbling", restart, interval)
 
+    def start_on_log(
+        self,
+        records: DataFrame,
+        restart: str,
+        interval: str = DEFAULT_INTERVAL,
+        position: str = "earliest",
+    ) -> StreamingQuery:
+        """Follow a stream of ``event_records``. Only the first run's ``position`` counts."""
+        wanted = from_position(records, position, restart, "tumbling")
+        events = bind_possible_warnings(wanted, self._markers)
+        if "created_ts" in self._clocks.values():
+            events = with_client_time(events)
+        return self.start(events, restart, interval)
+
+    def read(self) -> DataFrame:
+        """The written bursts, each with its latest count."""
+        versions = self.bursts.read().union(self.corrections.read())
+        return versions.groupBy(*self._keys).agg(F.max(COUNT).alias(COUNT))
+
     def process(self, events: DataFrame, batch: MicroBatch) -> None:
         """Store the batch's counts, then write the bursts that it closes or corrects."""
-        was_open = self._counts.span(batch.number - 1).high_mark
-        counts = count_warnings(events, self._clocks, self._window)
+        open_from = self._first_open(batch.number - 1)
+        counts = count_warnings(events, self._clocks, self._window, self._markers)
         span = self._counts.append(counts, batch.number, batch.stream)
-        if span.earliest is not None:
-            first = span.earliest if was_open is None else min(span.earliest, was_open)
-            self._emit(first, span.high_mark - self._window, batch.number, batch.name)
+        if span.earliest is None:
+            return
+        open_from = span.earliest if open_from is None else open_from
+        last_closed = max(span.high_mark, open_from) - self._window
+        found = self._bursts_between(min(span.earliest, open_from), last_closed, batch.number)
+        if span.earliest < open_from:
+            written = self._bursts_between(
+                span.earliest, open_from - self._window, batch.number - 1
+            )
+            changed = lookup(found, written, found.columns, "left_anti")
+            self.corrections.append(lookup(changed, written, self._keys, "left_semi"), batch.name)
+            found = lookup(changed, written, self._keys, "left_anti")
+        if min(span.earliest, open_from) <= last_closed:
+            self.bursts.append(found, batch.name)
 
     def close(self) -> None:
-        """At the end of the input, write the bursts of the open window too.
-
-        The job can still be resumed afterwards.
-        """
+        """Declare the end of the input, which closes the open window too."""
         last = self._counts.last_number()
         still_open = self._counts.span(last).high_mark
         if still_open is not None:
-            self._emit(still_open, still_open, last, f"close-{uuid.uuid4().hex}")
+            self.bursts.append(
+                self._bursts_between(still_open, still_open, last), f"end{still_open}"
+            )
 
-    def _emit(self, first: int, last: int, through: int, batch: str) -> None:
-        if first > last:
-            return
-        totals = self._counts.between(first, last, through).groupBy(*self._keys)
-        found = totals.agg(F.sum(COUNT).alias(COUNT)).where(F.col(COUNT) >= self._min_warnings)
-        written = self.bursts.changes().where(F.col(self._closing_clock) >= instant_at(first))
-        self.bursts.apply(lookup(found, written, found.columns, "left_anti"), batch)
+    def _first_open(self, number: int) -> int | None:
+        """The first window that was still open after batch ``number``."""
+        newest = self._counts.span(number).high_mark
+        return newest + self._window if self.bursts.has(f"end{newest}") else newest
 
-    def _latest_counts(self, bursts: DataFrame) -> DataFrame:
-        return bursts.groupBy(*self._keys).agg(F.max(COUNT).alias(COUNT))
+    def _bursts_between(self, first: int, last: int, through: int) -> DataFrame:
+        totals = self._counts.between(first, last, through).groupBy(*self._keys)
+        return totals.agg(F.sum(COUNT).alias(COUNT)).where(F.col(COUNT) >= self._min_warnings)
 
 
 class SlidingBurstDetector:
@@ -145,7 +181,9 @@ class SlidingBurstDetector:
         output: str,
         min_warnings: int = MIN_WARNINGS,
         window: int = WINDOW,
+        markers: Sequence[str] = WARNING_MARKERS,
     ):
+        self._markers = markers
         self._min_warnings = min_warnings
         self._window = window
         schema = "seq_no bigint, action string, row_ts timestamp"
@@ -158,7 +196,7 @@ class SlidingBurstDetector:
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow the warnings in a stream of events."""
-        warnings = warning_events(events).select("seq_no", "action", "row_ts")
+        warnings = warning_events(events, self._markers).select("seq_no", "action", "row_ts")
         return start_batches(warnings, self.process, "sliding", restart, interval)
 
     def process(self, warnings: DataFrame, batch: MicroBatch) -> None:
@@ -186,7 +224,9 @@ class StaggerBurstDetector:
         output: str,
         min_warnings: int = MIN_WARNINGS,
         window: int = WINDOW,
+        markers: Sequence[str] = WARNING_MARKERS,
     ):
+        self._markers = markers
         self._min_warnings = min_warnings
         self._window = window
         moments = "action string, row_ts timestamp, warnings bigint"
@@ -198,7 +238,7 @@ class StaggerBurstDetector:
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow the warnings in a stream of events."""
-        warnings = warning_events(events).select("action", "row_ts")
+        warnings = warning_events(events, self._markers).select("action", "row_ts")
         return start_batches(warnings, self.process, "stagger", restart, interval)
 
     def bursts(self) -> DataFrame:
@@ -234,7 +274,15 @@ class StaggerBurstDetector:
 class EscalationDetector:
     """Appends to ``pairs`` each warning and alert of one user and action that follow closely."""
 
-    def __init__(self, spark: SparkSession, output: str, window: int = WINDOW):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window: int = WINDOW,
+        warning_markers: Sequence[str] = WARNING_MARKERS,
+        alert_markers: Sequence[str] = ALERT_MARKERS,
+    ):
+        self._markers = warning_markers, alert_markers
         self._window = window
         self._candidates = History(
             spark,
@@ -253,7 +301,7 @@ class EscalationDetector:
         self, events: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow the warnings and alerts in a stream of events."""
-        candidates = escalation_candidates(events)
+        candidates = escalation_candidates(events, *self._markers)
         return start_batches(candidates, self.process, "escalation", restart, interval)
 
     def process(self, candidates: DataFrame, batch: MicroBatch) -> None:

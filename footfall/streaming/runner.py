@@ -45,17 +45,13 @@ def large_state(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def window_state(spark: SparkSession, partitions: int = 4) -> Iterator[None]:
-    """For starting a query whose only state is one sum per key and open window.
+def window_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block judge lateness by the current watermark.
 
-    Rows are summed where they are read, so that state needs far fewer ``partitions`` than the
-    session's shuffles, each of which costs files per batch. Spark is also told to judge lateness by
-    the current watermark. Its default, that of one batch earlier, lets rows into closed windows.
+    Spark's default, that of one batch earlier, lets rows into closed windows. The state gets as
+    many partitions as the session's shuffles have on the first run.
     """
-    with (
-        session_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"),
-        session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
-    ):
+    with session_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
         yield
 
 

@@ -1,7 +1,5 @@
 """One-minute price averages on a stream, with a watermark that drops ticks for closed windows."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +64,7 @@ class TickAverager:
         interval: str = DEFAULT_INTERVAL,
         position: str = "earliest",
     ) -> list[StreamingQuery]:
-        """Start writing. Success files are left to :meth:`run` or to the caller."""
+        """Start writing. Commits are left to :meth:`run` or to the caller."""
         wanted = from_position(records, position, restart, "bind_ticks")
         binding = start_batches(wanted, self.process, "bind_ticks", restart, interval)
         if interval == BACKLOG:
@@ -94,5 +92,4 @@ class TickAverager:
         """Write until the stream ends, and commit each write ``commit_delay`` seconds later."""
         queries = self.start(records, restart, interval, position)
         wait(*queries, meanwhile=lambda: self.averages.commit(commit_delay))
-        while self.averages.commit(commit_delay):
-            time.sleep(1)
+        self.averages.commit_all(commit_delay)

@@ -1,31 +1,45 @@
 """Jobs that run together around one event log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.markers import ALERT_MARKERS
 from footfall.functions.times import HOUR, step
 from footfall.streaming.alerts import AlertHandler
 from footfall.streaming.archive import FLUSH_INTERVAL, Archiver
 from footfall.streaming.ingest import RequestIngest
 from footfall.streaming.runner import BACKLOG, DEFAULT_INTERVAL, wait
+from footfall.tables.outbox import TOPIC
 
 
 class LogConsumers:
     """The ``archive`` and the ``alerts``. Each keeps its own position and can be stopped alone."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        markers: Sequence[str] = ALERT_MARKERS,
+        topic: str = TOPIC,
+    ):
         self.archive = Archiver(spark, output)
-        self.alerts = AlertHandler(spark, f"{output}/alerts")
+        self.alerts = AlertHandler(spark, f"{output}/alerts", markers, topic)
 
     def start(
-        self, records: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL
+        self,
+        records: DataFrame,
+        restart: str,
+        interval: str = DEFAULT_INTERVAL,
+        position: str = "earliest",
     ) -> list[StreamingQuery]:
-        """Start both. The archive keeps to its own, longer interval."""
+        """Start the alerts at ``position``. The archive takes all, at its own longer interval."""
         flush = BACKLOG if interval == BACKLOG else FLUSH_INTERVAL
         return [
             self.archive.start(records, restart, flush),
-            self.alerts.start_detection(records, restart, interval),
+            self.alerts.start_detection(records, restart, interval, position),
         ]
 
     def hourly_account(self) -> DataFrame:
@@ -48,9 +62,15 @@ class LogConsumers:
 class RequestsToAlerts:
     """The whole path: ``ingest`` fills the event log, and the ``consumers`` follow it."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        markers: Sequence[str] = ALERT_MARKERS,
+        topic: str = TOPIC,
+    ):
         self.ingest = RequestIngest(spark, f"{output}/ingest")
-        self.consumers = LogConsumers(spark, output)
+        self.consumers = LogConsumers(spark, output, markers, topic)
 
     def start(
         self, requests: DataFrame, restart: str, interval: str = DEFAULT_INTERVAL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.keys import last_per_key
+from footfall.operators.keys import last_per_key, lookup
 from footfall.schemas import ALERT_KEY, EVENT_COLUMNS, EVENT_DDL
 from footfall.tables.batches import KeyedTable
 
@@ -28,6 +28,11 @@ class AlertStore:
         """The event fields, ``inspected_at`` and ``seq_no`` of every alert."""
         return self._table.read()
 
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows of :meth:`read` that have one of ``keys``. Only those are merged."""
+        wanted = keys.select(*ALERT_KEY).distinct()
+        return _surviving_versions(lookup(self._table.changes(), wanted, ALERT_KEY, "left_semi"))
+
     def keys(self) -> DataFrame:
         """The stored keys, possibly repeated. Needs no merge."""
         return self._table.changes().select(*ALERT_KEY)
@@ -42,7 +47,9 @@ class AlertStore:
 
     def seed(self, alerts: DataFrame) -> None:
         """Start from the rows of an earlier store. Only the first call has an effect."""
-        self._table.apply(alerts.select(*EVENT_COLUMNS, "inspected_at"), "seed")
+        # With the inspected rows together, a search for their keys skips the other row groups.
+        rows = alerts.select(*EVENT_COLUMNS, "inspected_at")
+        self._table.apply(rows.sortWithinPartitions(F.col("inspected_at").isNull()), "seed")
 
     def upsert(self, events: DataFrame, batch: str) -> None:
         """Write ``events``, which have a ``seq_no`` and filled keys."""
@@ -55,9 +62,14 @@ class AlertStore:
 
     def mark_inspected(self, keys: DataFrame, inspected_at: str, batch: str) -> None:
         """Freeze the open alerts that have one of ``keys``."""
-        versions = self._table.changes().join(keys, list(ALERT_KEY), "left_semi")
-        still_open = _surviving_versions(versions).where(F.col("inspected_at").isNull())
-        self._table.apply(still_open.withColumn("inspected_at", F.lit(inspected_at)), batch)
+        inspections = keys.select(*ALERT_KEY).distinct()
+        self.inspect(inspections.withColumn("inspected_at", F.lit(inspected_at)), batch)
+
+    def inspect(self, inspections: DataFrame, batch: str) -> None:
+        """The same with an ``inspected_at`` of its own for each key."""
+        still_open = self.rows_with(inspections).where(F.col("inspected_at").isNull())
+        stamps = inspections.select(*ALERT_KEY, "inspected_at")
+        self._table.apply(still_open.drop("inspected_at").join(stamps, list(ALERT_KEY)), batch)
 
     def compact(self) -> None:
         """Write the merged table out, so that readers have nothing left to merge."""

@@ -1,30 +1,29 @@
 """Price averages as CSV, in one folder per ticker, with a success file in committed folders."""
 
-import json
 import time
 import uuid
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.keys import lookup
-from footfall.session import small_frame
-from footfall.tables.files import Files
+from footfall.operators.keys import last_per_key, lookup
+from footfall.tables.files import Entry, Files, for_each
 
 SUCCESS_FILE = "_SUCCESS"
 COMMIT_DELAY_SECONDS = 60
 
+_COLUMNS = ("ticker", "event_time", "price", "tick_count")
 _SCHEMA = "price double, event_time timestamp, tick_count bigint, ticker string"
 _FORMAT = {"header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timeZone": "UTC"}
-# What Spark calls the folder of a null value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TickerFolders:
-    """Files are written aside and moved in whole, so a ticker's folder never shows a partial one.
+    """Files stay hidden until :meth:`commit` moves them in, so any CSV reader sees only those.
 
-    Each written batch leaves a note in ``_pending`` until :meth:`commit` has marked its folders.
+    Each written batch leaves a note in ``_pending`` until then. There is one row per ticker and
+    window: if both a backfill and the stream bring a window, the one that saw more ticks stays.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,91 +33,101 @@ class TickerFolders:
         self._files.make_folder(path)
 
     def append(self, averages: DataFrame, batch: str) -> bool:
-        """Add ``averages`` to their tickers' folders, unless ``batch`` was written before."""
-        written = f"{self.path}/_written/{batch}"
-
-        def write(staged: str) -> None:
-            self._write(averages, staged)
-            self._files.write_json(f"{staged}/_folders.json", self._ticker_folders(staged))
-
-        is_new = self._files.build_once(written, write)
-        self._files.move_into(written, self.path)
-        if self._files.exists(f"{written}/_folders.json"):
-            self._files.move(f"{written}/_folders.json", f"{self.path}/_pending/{batch}.json")
+        """Write ``averages`` aside for a later commit, unless ``batch`` was written before."""
+        is_new = self._stage(averages, batch)
+        if not self._files.exists(f"{self.path}/_committed/{batch}"):
+            self._files.remember(f"{self.path}/_pending/{batch}", time.time())
         return is_new
 
-    def commit(self, delay: float = COMMIT_DELAY_SECONDS, now: float | None = None) -> int:
-        """Put success files where data was written at least ``delay`` seconds before ``now``.
+    def commit(self, delay: float = COMMIT_DELAY_SECONDS) -> int:
+        """Publish the batches that were written at least ``delay`` seconds ago.
 
-        A success file names the time up to which its folder is committed. Returns the number of
-        batches that are still waiting.
+        Returns the number of batches that are still waiting.
         """
-        now = time.time() if now is None else now
-        notes = sorted(self._files.entries(f"{self.path}/_pending"), key=lambda note: note.modified)
-        due = [note for note in notes if delay == 0 or note.modified + delay <= now]
-        for note in due:
-            for folder in self._files.read_json(note.path):
-                self._mark(f"{self.path}/{folder}", note.modified)
-            self._files.move(note.path, f"{self.path}/_committed/{note.name}")
-        return len(notes) - len(due)
+        waiting = self._pending()
+        while waiting and self._files.read_json(waiting[0].path) + delay <= time.time():
+            note = waiting.pop(0)
+            if self._meets_a_backfill(note.name):
+                self._merge_in(note.name)
+            else:
+                self._publish(note.name, self._add_folder)
+            self._files.move(note.path, f"{self.path}/_committed/{note.name}/{uuid.uuid4().hex}")
+        return len(waiting)
+
+    def commit_all(self, delay: float = COMMIT_DELAY_SECONDS) -> None:
+        """Commit each written batch as its ``delay`` runs out, and return when none is left."""
+        while self.commit(delay):
+            time.sleep(min(delay, 1))
 
     def replace(self, averages: DataFrame) -> None:
         """Swap in new, committed folders for the tickers of ``averages``. Other tickers stay.
 
-        The earlier folders are kept under ``_replaced``.
+        The earlier folders are kept under ``_replaced``. The stream must not run meanwhile.
         """
-        run = uuid.uuid4().hex
-        staged = f"{self.path}/_written/replace-{run}"
-        self._write(averages, staged)
-        for folder in self._ticker_folders(staged):
-            newest = max(entry.modified for entry in self._files.entries(f"{staged}/{folder}"))
-            self._mark(f"{staged}/{folder}", newest)
-            if self._files.exists(f"{self.path}/{folder}"):
-                self._files.move(f"{self.path}/{folder}", f"{self.path}/_replaced/{run}/{folder}")
-            self._files.move(f"{staged}/{folder}", f"{self.path}/{folder}")
+        batch = f"backfill-{uuid.uuid4().hex}"
+        self._stage(averages, batch)
+        if (newest := self._window_end(batch, F.max)) is not None:
+            self._files.write_text(f"{self.path}/_backfilled/{newest}", "")
+        self._publish(batch, self._swap_folder)
 
     def read(self) -> DataFrame:
-        """``ticker``, ``event_time``, ``price``, ``tick_count`` and the file's ``written_at``."""
-        rows = self.spark.read.schema(_SCHEMA).options(**_FORMAT).csv(self.path)
-        written_at = F.col("_metadata.file_modification_time").alias("written_at")
-        return rows.select("ticker", "event_time", "price", "tick_count", written_at)
-
-    def committed_through(self) -> dict[str, float]:
-        """For each folder with a success file, the time that the file names."""
-        markers = {
-            folder: f"{self.path}/{folder}/{SUCCESS_FILE}"
-            for folder in self._ticker_folders(self.path)
-        }
-        return {
-            folder: self._files.read_json(marker)["committed_through"]
-            for folder, marker in markers.items()
-            if self._files.exists(marker)
-        }
-
-    def read_committed(self) -> DataFrame:
-        """The rows of :meth:`read` that their folder's success file covers."""
-        marks = [(_ticker_of(folder), mark) for folder, mark in self.committed_through().items()]
-        marks = small_frame(self.spark, marks, "ticker string, mark double")
-        covered = F.unix_millis("written_at") <= F.round(F.col("mark") * 1000)
-        return lookup(self.read(), marks, ["ticker"]).where(covered).drop("mark")
-
-    def _write(self, averages: DataFrame, folder: str) -> None:
+        """``ticker``, ``event_time``, ``price`` and ``tick_count`` of the committed windows."""
+        return self._read(self.path)
+
+    def read_pending(self) -> DataFrame:
+        """The same for the windows that are written but not committed."""
+        batches = (self._read(self._staged(note.name)) for note in self._pending())
+        return reduce(DataFrame.union, batches, self.read().limit(0))
+
+    def _pending(self) -> list[Entry]:
+        notes = self._files.entries(f"{self.path}/_pending")
+        return sorted((n for n in notes if not n.name.startswith("_")), key=lambda n: n.modified)
+
+    def _meets_a_backfill(self, batch: str) -> bool:
+        ends = [int(entry.name) for entry in self._files.entries(f"{self.path}/_backfilled")]
+        oldest = self._window_end(batch, F.min) if ends else None
+        return oldest is not None and oldest <= max(ends)
+
+    def _merge_in(self, batch: str) -> None:
+        """Rewrite the folders of the batch's tickers with its windows merged in."""
+        new = self._read(self._staged(batch))
+        old = lookup(self.read(), new.select("ticker").distinct(), ["ticker"], "left_semi")
+        merged = last_per_key(old.union(new), ["ticker", "event_time"], ["tick_count", "price"])
+        self._stage(merged, f"{batch}-merged")
+        self._publish(f"{batch}-merged", self._swap_folder)
+
+    def _stage(self, averages: DataFrame, batch: str) -> bool:
         rows = averages.select("price", "event_time", "tick_count", "ticker")
         # However busy a ticker is, it has only one row per window.
         in_order = rows.repartition("ticker").sortWithinPartitions("ticker", "event_time")
-        in_order.write.partitionBy("ticker").options(**_FORMAT).csv(folder)
+        writer = in_order.write.partitionBy("ticker").options(**_FORMAT)
+        return self._files.build_once(self._staged(batch), writer.csv)
+
+    def _publish(self, batch: str, move: Callable[[Entry], None]) -> None:
+        def publish(folder: Entry) -> None:
+            move(folder)
+            self._files.write_text(f"{self.path}/{folder.name}/{SUCCESS_FILE}", "")
+
+        staged = self._files.entries(self._staged(batch))
+        for_each(publish, [entry for entry in staged if entry.name.startswith("ticker=")])
+
+    def _add_folder(self, staged: Entry) -> None:
+        self._files.move_into(staged.path, f"{self.path}/{staged.name}")
 
-    def _mark(self, folder: str, through: float) -> None:
-        marker = f"{folder}/{SUCCESS_FILE}"
-        if self._files.exists(marker):
-            through = max(through, self._files.read_json(marker)["committed_through"])
-        self._files.write_text(marker, json.dumps({"committed_through": through}))
+    def _swap_folder(self, staged: Entry) -> None:
+        live, batch = f"{self.path}/{staged.name}", staged.path.split("/")[-2]
+        aside, swapping = f"{self.path}/_replaced/{batch}/{staged.name}", f"{staged.path}/.swapping"
+        # Once the old files are out, a resumed swap must not take the new ones for old.
+        if not self._files.exists(swapping):
+            self._files.move_into(live, aside)
+            self._files.write_text(swapping, "")
+        self._add_folder(staged)
 
-    def _ticker_folders(self, parent: str) -> list[str]:
-        names = (entry.name for entry in self._files.entries(parent))
-        return [name for name in names if name.startswith("ticker=")]
+    def _window_end(self, batch: str, extreme: Callable[[Column], Column]) -> int | None:
+        return self._read(self._staged(batch)).agg(extreme(F.unix_micros("event_time"))).first()[0]
 
+    def _staged(self, batch: str) -> str:
+        return f"{self.path}/_written/{batch}"
 
-def _ticker_of(folder: str) -> str | None:
-    name = folder.removeprefix("ticker=")
-    return None if name == _NULL_FOLDER else unquote(name)
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).options(**_FORMAT).csv(folder).select(*_COLUMNS)

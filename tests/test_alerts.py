@@ -2,16 +2,13 @@ import json
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from footfall.plans import alerts
 from footfall.session import small_frame
-from footfall.streaming.alerts import (
-    AlertBackfill,
-    AlertFilter,
-    AlertHandler,
-    OutboxSender,
-    SingleAnnouncer,
-)
+from footfall.streaming.alerts import AlertBackfill, AlertFilter, AlertHandler, SingleAnnouncer
 from footfall.streaming.runner import BACKLOG, wait
+from footfall.streaming.sending import OutboxSender, calling, replying_from
 from footfall.streaming.topology import LogConsumers, RequestsToAlerts
 from tests.support import brute_force
 from tests.support.awkward import COLUMNS
@@ -163,14 +160,14 @@ def test_a_replay_finishes_what_was_decided(spark, feed, output, restart, monkey
 
 
 def test_deliveries_are_stored_and_sent_whatever_a_send_does(spark, feed, output, restart):
-    def send(message):
+    def send(topic, message):
         if "second" in message:
             raise ConnectionError("made-up outage")
 
     rows = [delivery(1, "first"), delivery(2, "second", event_id="e1")]
     # Made-up invalid UTF-8.
     rows.append(delivery(3, payload=b"\xff"))
-    job, sender = AlertHandler(spark, output), OutboxSender(spark, output, send)
+    job, sender = AlertHandler(spark, output), OutboxSender(spark, output, calling(send), 2)
     wait(job.start_delivery(feed("alert_deliveries").deliver(rows), restart, BACKLOG))
     for _ in range(2):
         wait(sender.start(job.outbox, restart, BACKLOG))
@@ -178,10 +175,65 @@ def test_deliveries_are_stored_and_sent_whatever_a_send_does(spark, feed, output
     assert tuples_of(job.statuses.read(), "result") == [("Ok",)] * 3
     assert tuples_of(job.store.read(), "error_msg") == [("second",)]
     assert tuples_of(job.quarantine.read(), "payload") == [(b"\xff",)]
-    assert tuples_of(sender.receipts.read(), "message", "error") == [
-        (rows[0]["payload"].decode(), None),
-        (rows[1]["payload"].decode(), "ConnectionError('made-up outage')"),
+    assert tuples_of(sender.ledger.read(), "message", "attempt_no", "outcome", "status") == [
+        (rows[0]["payload"].decode(), 1, "ok", "sent"),
+        (rows[1]["payload"].decode(), 1, "ConnectionError('made-up outage')", "retried"),
+        (rows[1]["payload"].decode(), 2, "ConnectionError('made-up outage')", "given_up"),
+    ]
+    assert tuples_of(sender.given_up.read(), "seq_no", "topic") == [(2, "abnormal-events")]
+
+
+def test_the_send_ledger_matches_brute_force(spark, sample_dir):
+    rows = load(sample_dir, "send_outcomes")
+    replies, expected = {(row["seq_no"], row["attempt_no"]): row["outcome"] for row in rows}, []
+    for row, _, reason in judged_deliveries(sample_dir):
+        for attempt in (1, 2, 3) if reason == "stored" else ():
+            outcome = replies.get((row["seq_no"], attempt))
+            status = "sent" if outcome == "ok" else "given_up" if attempt == 3 else "retried"
+            outcome = "no_reply" if outcome is None else outcome
+            expected.append((row["seq_no"], attempt, "urgent", row["message"], outcome, status))
+            if status == "sent":
+                break
+    assert tuples_of(alerts.alert_send_retry(spark, sample_dir, "urgent")) == expected
+
+
+def test_a_recorded_attempt_is_not_made_again(spark, feed, output, restart):
+    def send(attempts):
+        passes.append(attempts.first().attempt_no)
+        if len(passes) == 2:
+            raise OSError("made-up crash")
+        return replying_from(frame(spark, "send_outcomes", []))(attempts)
+
+    passes, job, sender = [], AlertHandler(spark, output), OutboxSender(spark, output, send)
+    wait(job.start_delivery(feed("alert_deliveries").deliver([delivery(1)]), restart, BACKLOG))
+    run_into_crash(sender.start(job.outbox, restart, BACKLOG))
+    wait(sender.start(job.outbox, restart, BACKLOG))
+    assert passes == [1, 2, 2, 3]
+    assert tuples_of(sender.ledger.read(), "attempt_no", "outcome") == [
+        (n, "no_reply") for n in (1, 2, 3)
     ]
+    with pytest.raises(ValueError, match="topic"):
+        AlertHandler(spark, output, topic="")
+
+
+def test_ten_errors_among_twenty_events_give_ten_alerts(spark, feed, output, restart):
+    rows = [record(number, ERROR if number < 10 else "") for number in range(20)]
+    job = AlertHandler(spark, output)
+    wait(job.start_detection(feed("event_records").deliver(rows), restart, BACKLOG))
+    expected = [(f"e{number}",) for number in range(10)]
+    assert tuples_of(job.store.read(), "event_id") == tuples_of(
+        job.outbox.read(), "event_id"
+    ) == expected
+
+
+def test_a_detector_keeps_its_position_when_its_markers_change(spark, feed, output, restart):
+    source = feed("event_records")
+    first = [record(1, ERROR, -1), record(2, ERROR), record(3, "[Fault]")]
+    second = [record(4, "[Fault]", -1), record(5, ERROR), record(6, "[Fault]")]
+    for rows, markers, start in (first, [ERROR], "2024-02-29"), (second, ["[Fault]"], "earliest"):
+        job = AlertHandler(spark, output, markers)
+        wait(job.start_detection(source.deliver(rows), restart, BACKLOG, start))
+    assert tuples_of(job.outbox.read(), "seq_no") == [(2,), (6,)]
 
 
 def test_announced_keys_outlive_a_restart(spark, feed, output, restart):

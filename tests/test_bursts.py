@@ -30,7 +30,7 @@ def three_clock_detector(spark, output):
 
 def closed_bursts(job):
     job.close()
-    return job.bursts.read()
+    return job.read()
 
 
 DETECTORS = {
@@ -64,12 +64,34 @@ def test_healthy_traffic_closes_a_burst_once(spark, feed, output, restart, monke
         wait(start(*[record(number, WARNING, number) for number in numbers]))
     assert tuples_of(job.bursts.read()) == []
 
-    crash_once(monkeypatch, job.bursts, "apply")
+    crash_once(monkeypatch, job.bursts)
     run_into_crash(start(record(10, "fine", 60)))
     wait(start(record(11, "fine", 30), record(12, "fine", 200)))
     assert job.bursts.read().count() == 1
     job.close()
-    assert tuples_of(job.bursts.changes()) == [("pay", at(0), at(0), 10)]
+    assert tuples_of(job.bursts.read()) == [("pay", at(0), at(0), 10)]
+
+
+def test_a_burst_is_written_once_even_if_warnings_follow_the_end(spark, feed, output, restart):
+    source, job = feed("event_records"), TumblingBurstDetector(spark, output)
+    for numbers in range(10), [10], [70]:
+        rows = [record(number, WARNING, number) for number in numbers]
+        wait(job.start_on_log(source.deliver(rows), restart, BACKLOG))
+        job.close()
+    assert tuples_of(spark.read.parquet(job.bursts.path).drop("batch")) == [
+        ("pay", at(0), at(0), 10)
+    ]
+    assert tuples_of(job.corrections.read()) == tuples_of(job.read()) == [("pay", at(0), at(0), 11)]
+
+
+def test_open_counts_and_the_position_outlive_a_change_of_markers(spark, feed, output, restart):
+    source = feed("event_records")
+    first = [record(number, WARNING, number) for number in range(8)]
+    second = [record(number, "[WARNING]", number) for number in [0, *range(10, 15), 60]]
+    for rows, marker in (first, " WARNNING "), (second + first, "[WARNING]"):
+        job = TumblingBurstDetector(spark, output, markers=[marker])
+        wait(job.start_on_log(source.deliver(rows), restart, BACKLOG, "2024-02-29T00:00:02"))
+    assert tuples_of(job.bursts.read()) == [("pay", at(0), at(0), 11)]
 
 
 def test_healthy_traffic_moves_the_watermark_across_restarts(spark, feed, output, restart):

@@ -32,8 +32,13 @@ def run(spark, tmp_path):
         ("deduplicate", "behavior_events", "events"),
         ("archive --buffered", "event_records", "raw"),
         ("filter-alerts --start earliest --name found", "event_records", "found"),
-        ("detect-alerts", "event_records", "outbox"),
+        (
+            "detect-alerts --start 2024-01-01 --alert-markers [error] --topic t",
+            "event_records",
+            "outbox",
+        ),
         ("deliver-alerts", "alert_deliveries", "statuses"),
+        ("inspect-alerts --inspections @none --final", "alert_deliveries", "outbox"),
         ("announce-once", "alert_deliveries", "outbox"),
         ("fan-out", "event_records", "raw"),
         ("detect-bursts --window sliding", "event_records", "flagged"),
@@ -44,15 +49,16 @@ def run(spark, tmp_path):
 )
 def test_a_stream_works_through_its_backlog(run, awkward_dir, tmp_path, command, table, written):
     source = f"--source {awkward_dir}/{table}.parquet"
+    (tmp_path / "none").mkdir()
     assert run(f"{command} {source} --output @out --restart @restart --interval backlog") == 0
     assert list((tmp_path / "out" / written).rglob("part-*"))
 
 
 def test_bursts_are_the_same_in_small_micro_batches(spark, run, awkward_dir, tmp_path):
     source = f"--source {awkward_dir}/event_records.parquet --max-batch-bytes 1"
-    run(f"detect-bursts {source} --output @out --restart @restart --interval backlog")
+    run(f"detect-bursts {source} --output @out --restart @restart --interval backlog --final")
     assert len(list((tmp_path / "restart" / "tumbling" / "commits").glob("[0-9]"))) == 3
-    found = TumblingBurstDetector(spark, f"{tmp_path}/out").bursts.read()
+    found = TumblingBurstDetector(spark, f"{tmp_path}/out").read()
     assert_same_rows(found, run_sql(awkward_dir, bursts_sql.TWO_CLOCK_BURSTS))
 
 
@@ -62,6 +68,7 @@ def test_from_requests_through_the_archive_to_the_warehouse(spark, run, awkward_
     run(f"requests-to-alerts --source {awkward_dir}/http_requests.parquet --output @live {backlog}")
     run(f"error-report --source @live/raw --table {loaded} --output @loaded --batch first")
     run(f"follow-archive --source @live/raw --table {followed} --output @followed {backlog}")
+    run(f"repair-rejects --table {loaded} --output @loaded")
     run("backfill-alerts --source @live/raw --output @recovered --batch first")
 
     published = spark.read.parquet(f"{tmp_path}/live/ingest/log").count()
@@ -76,20 +83,20 @@ def test_a_backfill_adds_the_windows_that_the_stream_left_open(spark, run, awkwa
     source = f"--source {awkward_dir}/tick_records.parquet --commit-delay 0"
     averages = TickerFolders(spark, f"{tmp_path}/out/averages")
     run(f"average-ticks {source} --output @out --restart @restart --interval backlog")
-    closed = set(tuples_of(averages.read_committed(), "ticker", "event_time", "tick_count"))
+    closed = set(tuples_of(averages.read(), "ticker", "event_time", "tick_count"))
     run("backfill-ticks --source @out/ticks --output @out")
-    assert closed < set(tuples_of(averages.read_committed(), "ticker", "event_time", "tick_count"))
+    assert closed < set(tuples_of(averages.read(), "ticker", "event_time", "tick_count"))
 
 
 def test_alerts_are_sent_and_inspected(spark, run, awkward_dir, tmp_path):
     following = "--output @alerts --restart @restart --interval backlog"
     run(f"detect-alerts --source {awkward_dir}/event_records.parquet {following}")
-    run(f"send-alerts --sender json:loads {following}")
-    run("mark-inspected --source @alerts/receipts --output @alerts --batch monday")
+    run(f"send-alerts --sender operator:concat {following}")
+    run("mark-inspected --source @alerts/ledger --output @alerts --batch monday")
 
     messages = spark.read.parquet(f"{tmp_path}/alerts/outbox").count()
-    receipts = spark.read.parquet(f"{tmp_path}/alerts/receipts")
-    assert tuples_of(receipts.groupBy("error").count()) == [(None, messages)]
+    ledger = spark.read.parquet(f"{tmp_path}/alerts/ledger")
+    assert tuples_of(ledger.groupBy("status").count()) == [("sent", messages)]
     store = AlertStore(spark, f"{tmp_path}/alerts/store").read()
     assert store.count() == store.dropna(subset="inspected_at").count() > 0
 

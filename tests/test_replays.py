@@ -29,7 +29,7 @@ ROWS = {
 JOBS = {
     EventDeduplicator: ("behavior_events", lambda job: job.passed.read(), 13),
     WatermarkedBurstDetector: ("behavior_events", lambda job: job.bursts.read(), 1),
-    TumblingBurstDetector: ("behavior_events", lambda job: job.bursts.changes(), 1),
+    TumblingBurstDetector: ("behavior_events", lambda job: job.bursts.read(), 1),
     SlidingBurstDetector: ("behavior_events", lambda job: job.flagged.read(), 3),
     StaggerBurstDetector: ("behavior_events", lambda job: job.bursts(), 1),
     EscalationDetector: ("behavior_events", lambda job: job.pairs.read(), 66),
@@ -87,4 +87,5 @@ def test_replayed_ticks_are_averaged_once(spark, feed, output, restart, dying_af
     source, folders = feed("ticks"), TickerFolders(spark, output)
     run_into_crash(start(10, 20))
     wait(start(30, 500))
+    folders.commit(delay=0)
     assert tuples_of(folders.read(), "price", "tick_count") == [(20.0, 3)]

@@ -56,38 +56,54 @@ def test_the_job_resumes_from_its_position_and_commits(spark, feed, output, rest
         job.run(source.deliver(rows), restart, BACKLOG, "2024-02-29T00:00:00", commit_delay=0.2)
     averages = tuples_of(job.averages.read(), "ticker", "event_time", "price")
     assert averages == [(None, at(60), 5.0), ("B/W", at(60), 2.0)]
-    assert job.averages.read_committed().count() == len(marked_folders(job.averages.path)) == 2
+    assert len(marked_folders(job.averages.path)) == 2
     assert tuples_of(job.quarantine.read(), "seq_no", "reason") == [(11, "bad_price")]
 
 
-def test_a_success_file_waits_a_minute_and_covers_only_its_data(spark, output):
+def test_no_reader_sees_a_batch_until_its_delay_is_over(spark, output):
+    def prices_in_plain_files():
+        files = Path(output).glob("ticker=*/*.csv")
+        return sorted(line[:3] for file in files for line in file.read_text().splitlines()[1:])
+
     folders = TickerFolders(spark, output)
     folders.append(averages_of(spark, tick(0, 1)), "first")
-    between = time.time()
-    for _ in range(2):
-        folders.append(averages_of(spark, tick(60, 2), tick(60, 3, "B")), "second")
+    assert (folders.commit(), marked_folders(output), prices_in_plain_files()) == (1, [], [])
+    assert (folders.commit(delay=0), marked_folders(output)) == (0, ["ticker=A"])
 
-    assert folders.commit(now=between + 50) == 2
-    assert marked_folders(output) == []
-    assert folders.commit(now=between + 60) == 1
-    assert marked_folders(output) == ["ticker=A"]
-    assert tuples_of(folders.read_committed(), "price") == [(1.0,)]
-    assert folders.commit(now=time.time() + 60) == 0
-    assert tuples_of(folders.read_committed(), "price") == [(1.0,), (2.0,), (3.0,)]
+    before = time.time()
+    for batch in "second", "second", "first":
+        folders.append(averages_of(spark, tick(60, 2), tick(60, 3, "B")), batch)
+    assert (folders.commit(), prices_in_plain_files()) == (1, ["1.0"])
+    assert tuples_of(folders.read_pending(), "price") == [(2.0,), (3.0,)]
+    folders.commit_all(delay=3)
+    assert time.time() >= before + 3 and prices_in_plain_files() == ["1.0", "2.0", "3.0"]
 
 
 def test_the_commit_report_shows_the_delay(spark, awkward_dir):
     windows = Counter(row["ticker"] for row in run_sql(awkward_dir, ticks_sql.CLOSED_AVERAGES))
-    report = tuples_of(ticks.tick_partition_commit(spark, awkward_dir))
+    report = tuples_of(ticks.tick_partition_commit(spark, awkward_dir, delay=8))
     assert set(report) == {(ticker, count, 0, count) for ticker, count in windows.items()}
 
 
 def test_a_backfill_replaces_only_its_tickers(spark, output):
     folders = TickerFolders(spark, output)
     folders.append(averages_of(spark, tick(0, 1, "007"), tick(60, 1, "007"), tick(0, 2)), "live")
+    folders.commit(delay=0)
     for _ in range(2):
         folders.replace(averages_of(spark, tick(0, 1, "007"), tick(1, 5, "007")))
     assert tuples_of(folders.read(), "ticker", "price") == [("007", 3.0), ("A", 2.0)]
-    assert marked_folders(output) == ["ticker=007"]
-    folders.commit(delay=0)
-    assert folders.read_committed().count() == 2
+    assert marked_folders(output) == ["ticker=007", "ticker=A"]
+
+
+def test_a_resumed_stream_replaces_the_window_that_a_backfill_left_open(
+    spark, feed, output, restart
+):
+    source, job = feed("tick_records"), TickAverager(spark, output)
+    job.run(
+        source.deliver([tick_record(10, 1), tick_record(70, 2)]), restart, BACKLOG, commit_delay=0
+    )
+    job.averages.replace(window_averages(job.ticks.read()))
+    job.run(
+        source.deliver([tick_record(80, 4), tick_record(200, 9)]), restart, BACKLOG, commit_delay=0
+    )
+    assert tuples_of(job.averages.read()) == [("A", at(60), 1.0, 1), ("A", at(120), 3.0, 2)]
