@@ -17,24 +17,6 @@ from footfall.llm.packing import packing_plan
 from footfall.llm.repeats import remove_repeats
 from footfall.llm.toxicity import DEFAULT_THRESHOLD, screen_toxicity
 
-# DuckDB SQL for all columns of lattice_likelihoods but the last.
-WORD_BASELINE_SQL = r"""
-WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(lowered, '[^ \t-\r]+'), ' ')) AS token
-    FROM (
-        SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
-        FROM documents
-    )
-),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, n
-"""
-
 
 def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability over all segmentations, learned from nine in ten."""
