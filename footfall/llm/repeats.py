@@ -46,6 +46,7 @@ from footfall.tables.scratch import Scratch, scratch_tables, stored
 
 BUCKET_BYTES = 24 * MEGABYTE
 
+_SHORT_WORD_BYTES = 4
 _NARROWING = 16
 _ROWS_AT_ONCE = 20_000
 _SAMPLED = "doc_id long, start int, length int, back int, chain_end int, lead long"
@@ -96,17 +97,36 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """``docs`` with all their columns, and with the repeated spans cut out of ``text``.
 
+    With ``min_words``, a shorter span is cut too if it holds that many words. Such spans are looked
+    for from four bytes per word on, blanks included.
+
     A character that a span covers in part goes too, so the text stays valid. A document of which
     the cuts leave nothing but white space is dropped. Texts without a span stay as they are, even
     null ones. See :func:`repeated_spans` for the rules.
     """
+    shortest = min_bytes if min_words is None else min(min_bytes, _SHORT_WORD_BYTES * min_words)
+    data = _bytes(F.col("row.text"))
+
+    def long_spans(bound: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            passage = F.substring(bound, span.start + 1, span.end - span.start).cast("string")
+            wordy = F.regexp_count(passage, F.lit(r"\S+")) >= F.lit(min_words)
+            return (span.end - span.start >= min_bytes) | wordy
+
+        return F.filter("spans", is_long)
+
     untouched = F.size("spans") == 0
-    rest = let(_bytes(F.col("row.text")), lambda data: _outside(data, _whole_characters(data)))
-    text = once(F.when(untouched, F.col("row.text")).otherwise(rest))
-    spanned = _with_spans(one_per_id(docs), min_bytes).withColumn("text", text)
+    rest = let(data, lambda bound: _outside(bound, _whole_characters(bound)))
+    spanned = (
+        _with_spans(one_per_id(docs), shortest)
+        .withColumn("spans", once(let(data, long_spans)))
+        .withColumn("text", once(F.when(untouched, F.col("row.text")).otherwise(rest)))
+    )
     cut = spanned.where(untouched | F.col("text").rlike(r"\S"))
     columns = ["text" if name == "text" else f"row.{quoted(name)}" for name in docs.columns]
     return cut.select(*columns)

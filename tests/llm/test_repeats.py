@@ -96,6 +96,15 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     assert tuples_of(cut, "doc_id", "text") == [(0, "12"), (1, "34"), (3, None), (4, ""), (5, "alone")]
 
 
+def test_a_short_passage_of_many_words_can_be_cut_too(spark):
+    shapes = [("ab", 10), ("longer", 9), ("very_much_longer", 6)]
+    many, few, long_one = (" ".join(f"{tag}{n:02}" for n in range(count)) for tag, count in shapes)
+    texts = [f"{side}{passage}{side}" for passage in (many, few, long_one) for side in "<>"]
+    cut = without_repeats(documents(spark, texts), min_bytes=100, min_words=10)
+    expected = ["<<", ">>", f"<{few}<", f">{few}>", "<<", ">>"]
+    assert tuples_of(cut, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
