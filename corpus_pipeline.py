@@ -36,11 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and renew ``n_chars``.
+    """Cut out every repeated passage of over 50 words or of 400 bytes, and renew ``n_chars``.
 
     A document of which nothing is left goes. Null and empty texts stay as they are.
     """
-    return without_repeats(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
+    cut = without_repeats(docs, min_bytes=400, min_words=51)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
