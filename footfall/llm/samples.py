@@ -64,11 +64,13 @@ def _shortlist(labels: DataFrame, most: int, seed: int) -> dict[int, object]:
         return {}
     size = F.create_map(*[F.lit(value) for row in sizes for value in row])[F.col("label")]
     reserved = F.pmod(F.hash("doc_id", F.lit(seed)), F.lit(_CALIBRATION_FOLDS)) == 0
-    draw = F.abs(F.xxhash64("doc_id", F.lit(seed)).cast("double")) * size
+    # A row's draw is about its place within its class, so most rows are out before any sorting.
+    draw = F.abs(F.xxhash64("doc_id", F.lit(seed)) / 2.0**63) * size
     return dict(
         labels.groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .where(~reserved | (size < _CALIBRATION_FOLDS))
+        .where(draw <= 2 * most + 100)
         .orderBy(draw, "doc_id")
         .limit(most)
         .collect()
