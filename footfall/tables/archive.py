@@ -1,7 +1,7 @@
 """The raw archive: lines of text in compressed files, with one folder per UTC hour.
 
 No folder is ever renamed in place, so the archive may lie on an object store. A batch is written
-aside, its files are moved in one at a time under names that start with the batch's, and a marker in
+aside, its files are moved in one at a time under names that contain the batch's, and a marker in
 ``_committed`` comes last. Files without their marker are not read. A restart moves in the rest of
 the same files, so even a reader that knows nothing of markers never meets a line twice.
 """
@@ -70,9 +70,9 @@ class Archive:
 
         def move_in(staged: str) -> None:
             *folders, file, name = staged.split("/")[-len(FOLDERS) - 2 :]
-            target = "/".join([self.path, *folders, f"{batch}~{file.removeprefix('file=')}-{name}"])
+            name = f"part-{file.removeprefix('file=')}~{batch}~{name.removeprefix('part-')}"
             with suppress(FileExistsError):
-                self._files.move(staged, target)
+                self._files.move(staged, "/".join([self.path, *folders, name]))
 
         writer = texts.write.partitionBy(*FOLDERS, "file").option("compression", self.codec)
         self._files.build_once(written, writer.text)
@@ -92,7 +92,7 @@ class Archive:
             F.col("value").alias("line"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_size").alias("stored_bytes"),
-            F.substring_index("_metadata.file_name", "~", 1).alias("batch"),
+            F.split_part("_metadata.file_name", F.lit("~"), F.lit(2)).alias("batch"),
         )
         return lines.join(broadcast_if_few(batches, len(committed.inputFiles())), "batch", "semi")
 
