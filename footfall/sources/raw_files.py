@@ -3,11 +3,11 @@
 from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.text import chars_as_bytes
 from footfall.session import session_setting, shuffle_partitions
 from footfall.sources.feeds import FILES_OF_ANY_AGE, literal_path
 from footfall.tables.files import Files
@@ -15,17 +15,9 @@ from footfall.tables.files import Files
 _TEXT = "value string"
 # As much compressed JSON as one task should parse.
 _TASK_BYTES = 32 * 1024 * 1024
-# The text reader drops a byte-order mark. The CSV reader keeps every byte of a line if it decodes
-# one character per byte, and if its special characters are beyond those that bytes can give.
-_VERBATIM_LINES = {
-    "multiLine": True,
-    "lineSep": "\n",
-    "encoding": "ISO-8859-1",
-    "sep": "\u0100",
-    "quote": "\u0101",
-    "escape": "\u0101",
-    "comment": "\u0102",
-}
+# With the byte-order mark as separator, a file that starts with one has an empty first line. All
+# longer lines are skipped without being held.
+_UP_TO_A_MARK = {"lineSep": "\ufeff", "mapreduce.input.linerecordreader.line.maxlength": 4}
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -46,14 +38,17 @@ def read_file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     """The same columns with one row per line, so that files of any size are parsed in parallel.
 
     Every file also gets one empty row, which keeps files without lines visible in load reports.
-    A byte-order mark is not dropped, so a file fares the same as when it is read whole.
+    Spark's line reader drops a byte-order mark. It is restored here, so that a file fares the same
+    as when it is read whole.
     """
-    reader = spark.read.schema(_TEXT).options(**_search(pattern))
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.schema(_TEXT).options(**_search(pattern), **options).text(folder)
+
+    text = read(lineSep="\n")
     if pattern.endswith(".gz"):
-        text = reader.options(**_VERBATIM_LINES).csv(folder)
-        lines = _compressed_lines(text)
+        lines = _compressed_lines(text, read(**_UP_TO_A_MARK))
     else:
-        text = reader.text(folder, lineSep="\n")
         lines = _plain_lines(text)
     # The listing spells a path without a host as file:///a, and the reader as file:/a.
     empty_rows = _listing(text).select(
@@ -93,12 +88,22 @@ def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(F.col("file_path").endswith(suffix))
 
 
-def _compressed_lines(chars: DataFrame) -> DataFrame:
-    """One task has to decompress a whole file, but it can hand on the lines of a large one."""
-    text = chars.select(chars_as_bytes(F.col("value")).alias("value"), "_metadata")
-    oversized = F.col("_metadata.file_size") > _TASK_BYTES
-    handed_on = _as_files(text.where(oversized)).repartition(shuffle_partitions(text.sparkSession))
-    return _as_files(text.where(~oversized)).union(handed_on)
+def _compressed_lines(text: DataFrame, up_to_marks: DataFrame) -> DataFrame:
+    """One task has to decompress a whole file, but it can hand on the lines of a large one.
+
+    The rare files that start with a byte-order mark are read whole instead.
+    """
+    spark, file = text.sparkSession, F.col("_metadata")
+    starts = up_to_marks.where(F.col("value") == "").select(file["file_path"])
+    with even_file_tasks(spark):
+        marked = sorted({path for (path,) in starts.collect()})
+    whole = spark.read.schema(_TEXT).text(
+        [literal_path(unquote(p)) for p in marked], wholetext=True
+    )
+    unmarked = text.where(~file["file_path"].isin(marked))
+    oversized = file["file_size"] > _TASK_BYTES
+    handed_on = _as_files(unmarked.where(oversized)).repartition(shuffle_partitions(spark))
+    return _as_files(unmarked.where(~oversized)).union(handed_on).union(_as_files(whole))
 
 
 def _plain_lines(text: DataFrame) -> DataFrame:

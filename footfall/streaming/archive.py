@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,9 +59,7 @@ class Archiver(Archive):
         self._append(in_order.drop("seq_no").withColumnRenamed("payload", "value"), batch.name)
 
     def _with_files(self, records: DataFrame) -> DataFrame:
-        return records.withColumn(
-            "file", whole_units(_sum_before_in_task("bytes"), self._max_bytes)
-        )
+        return records.withColumn("file", whole_units(_bytes_before(F.lit(0)), self._max_bytes))
 
 
 class BufferingArchiver(Archiver):
@@ -92,14 +91,13 @@ class BufferingArchiver(Archiver):
             .agg(F.ceil(F.sum("bytes") / (self._max_bytes * _FILES_PER_SHARE)).alias("shares"))
             .where(F.col("shares") > 1)
         )
-        in_order = Window.partitionBy("window", "share").orderBy("seq_no")
-        bytes_before = F.sum("bytes").over(in_order) - F.col("bytes")
-        file = F.concat_ws("-", "window", "share", whole_units(bytes_before, self._max_bytes))
+        number = whole_units(_bytes_before(F.xxhash64("window", "share")), self._max_bytes)
         return (
             lookup(sized, F.broadcast(busy), ["window"], "left")
             .withColumn("share", F.pmod(F.xxhash64("seq_no"), "shares"))
             .repartition(shuffle_partitions(self.spark), "window", "share")
-            .withColumn("file", file)
+            .sortWithinPartitions("window", "share", "seq_no")
+            .withColumn("file", F.concat_ws("-", "window", "share", number))
         )
 
 
@@ -121,15 +119,20 @@ class ArchiveReplay:
             self.quarantine.append(pieces.where("bad_line"), batch)
 
 
-def _sum_before_in_task(column: str) -> Column:
-    """The sum of ``column`` over the task's earlier rows. A window would need a shuffle."""
+def _bytes_before(group: Column) -> Column:
+    """The ``bytes`` of the task's earlier rows since the number ``group`` last changed.
+
+    A window would need a shuffle of its own, and would hold all payloads of a group in memory.
+    """
 
     @F.arrow_udf("long")
-    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
-        for batch in batches:
-            values = batch.fill_null(0).to_numpy().astype("int64")
-            yield pa.array(total + values.cumsum() - values)
-            total += values.sum()
-
-    return add_up.asNondeterministic()(column)
+    def add_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, total = 0, 0
+        for groups, sizes in batches:
+            groups, sizes = groups.to_numpy(), sizes.fill_null(0).to_numpy().astype(np.int64)
+            before = total + sizes.cumsum() - sizes
+            before -= np.maximum.accumulate(before * (np.diff(groups, prepend=current) != 0))
+            current, total = groups[-1], before[-1] + sizes[-1]
+            yield pa.array(before)
+
+    return add_up.asNondeterministic()(group, "bytes")
