@@ -84,7 +84,8 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([pa.array(columns[f.name], f.type) for f in fields], fields)
         # Workers are reused, and an idle one should not hold on to its last batches.
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, struct)
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import let, once, quoted
-from footfall.llm.arrays import GOLDEN, bytes_of, mix, ranges, run_heads, runs
+from footfall.llm.arrays import GOLDEN, binary_array, bytes_of, mix, ranges, run_heads, runs
 from footfall.llm.frames import (
     MEGABYTE,
     Batches,
@@ -48,7 +48,7 @@ BUCKET_BYTES = 24 * MEGABYTE
 
 _SHORT_WORD_BYTES = 4
 _NARROWING = 16
-_ROWS_AT_ONCE = 20_000
+_ROWS_AT_ONCE = 2000
 _SAMPLED = "doc_id long, start int, length int, back int, chain_end int, lead long"
 # A row without a context is a repeated span. The others are suffixes from the ends of a bucket.
 _SORTED = "doc_id long, start int, length int, back int, context binary"
@@ -355,7 +355,7 @@ class _Bucket:
 
     def ends(self) -> Iterator[Columns]:
         """The distinct windows of the first and the last lead, as suffixes of a shorter reach."""
-        reach, data = self._shape.narrowed().reach, memoryview(self._data)
+        reach = self._shape.narrowed().reach
         for shift in range(0, self._shape.reach, reach):
             nearest, farthest = np.full(len(self._ids), reach), np.full(len(self._ids), -1)
             for distance, suffixes in enumerate(self._to_pass_on[shift : shift + reach]):
@@ -372,5 +372,5 @@ class _Bucket:
                     "start": self._places[some] - shift - back,
                     "length": lengths,
                     "back": back,
-                    "context": [data[start : start + n] for start, n in zip(starts, lengths)],
+                    "context": binary_array(self._data[ranges(starts, lengths)], lengths),
                 }
