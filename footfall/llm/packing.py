@@ -116,20 +116,19 @@ def _cut_documents(
     definition: Broadcast, capacity: int, end_id: int, batches: Batches
 ) -> Iterator[Columns]:
     encoder = None
-    for rows in portions(batches, "text", 2 * MEGABYTE):
+    for rows in portions(batches, "text", 32 * MEGABYTE):
         encoder = encoder or Encoder(definition.value)
-        ids, counts = encoder.encode(rows["text"])
-        ids = np.insert(ids, offsets_of(counts)[1:], end_id)
-        piece_counts = counts // capacity + 1
-        doc, piece = owners_of(piece_counts), ranges(0, piece_counts)
-        lengths = np.minimum(counts[doc] + 1 - piece * capacity, capacity)
-        yield {
-            "doc_id": rows["doc_id"].take(doc),
-            "piece": piece,
-            "start": piece * capacity,
-            "length": lengths,
-            "ids": binary_array(ids, lengths),
-        }
+        for part, (ids, counts) in encoder.encode(rows["text"]):
+            piece_counts = counts // capacity + 1
+            doc, piece = owners_of(piece_counts), ranges(0, piece_counts)
+            lengths = np.minimum(counts[doc] + 1 - piece * capacity, capacity)
+            yield {
+                "doc_id": rows["doc_id"][part].take(doc),
+                "piece": piece,
+                "start": piece * capacity,
+                "length": lengths,
+                "ids": binary_array(np.insert(ids, offsets_of(counts)[1:], end_id), lengths),
+            }
 
 
 def _pairs(gapped: DataFrame, seed: int) -> DataFrame:

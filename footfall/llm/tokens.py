@@ -4,20 +4,28 @@ The file is read where the job is started and sent to the executors, which need
 """
 
 import os
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from footfall.llm.arrays import offsets_of, ranges, sums_of
+from footfall.llm.arrays import offsets_of, ranges, slices, sums_of
 
 TOKEN_ID = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 400_000
-_WORDS_AT_ONCE = 4096
-_PROBE = "It's one  Word,\tthen\n\n2024 é. end "
+_BYTES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 50_000
+_MARKS = ".,;:!?"
+# The letters of the Latin, Greek and Cyrillic scripts lie below this. None combines with another.
+_SIMPLE_SCRIPTS = 0x530
+# The shortcut is taken only if it encodes this text as the tokenizer itself does.
+_PROBE = "It's one  Word,\tthen\n\n2024 Éclairs. Größe ΟΔΟΣ слово?! end "
 
 
 def read_tokenizer(path: str | None, default_name: str) -> bytes:
@@ -25,46 +33,100 @@ def read_tokenizer(path: str | None, default_name: str) -> bytes:
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+class Encoded(NamedTuple):
+    """The ids of several strings, end to end, and their number per string."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, sequences: Iterable[list[int]]) -> "Encoded":
+        ids, counts = array("I"), array("q")
+        for sequence in sequences:
+            ids.fromlist(sequence)
+            counts.append(len(sequence))
+        return cls(np.asarray(ids, TOKEN_ID), np.asarray(counts))
+
+    def take(self, strings: np.ndarray) -> "Encoded":
+        counts = self.counts[strings]
+        return Encoded(self.ids[ranges(offsets_of(self.counts)[strings], counts)], counts)
+
+    def joined(self, sizes: np.ndarray) -> "Encoded":
+        """The same ids, with ``sizes[i]`` consecutive strings as one."""
+        return Encoded(self.ids, sums_of(self.counts, sizes))
+
+
 class Encoder:
     """A ``tokenizers`` JSON definition, applied without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space and splits off punctuation, a text's ids are those of its
+    words in turn. Each distinct word is then encoded once, and a word of plain letters goes
+    straight to the tokenizer's model. That shortcut is several times faster.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_words = b"".join(self._encode_texts(_PROBE.split()))
-        self._drops_white_space = by_words == self._encode_texts([_PROBE])[0]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, end to end, and their number per text."""
-        if not self._drops_white_space:
-            return _unpacked(self._encode_texts(texts.to_pylist()))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, counts = _unpacked(self._encode_words(words.dictionary.to_pylist()))
-        word = words.indices.to_numpy()
-        in_order = ids[ranges(offsets_of(counts)[word], counts[word])]
-        return in_order, sums_of(counts[word], split.value_lengths().to_numpy())
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _MOST_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[first : first + _WORDS_AT_ONCE]
-            self._known.update(zip(some, self._encode_texts(some)))
-        return [self._known[word] for word in words]
-
-    def _encode_texts(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-
-def _unpacked(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), TOKEN_ID), sizes // TOKEN_ID.itemsize
+        self._spellings = _spellings_of_letters(self._tokenizer)
+        [(_, probed)] = self._by_words(pa.array([_PROBE]))
+        self._has_shortcut = probed.ids.tolist() == self._ids(_PROBE)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
+        """Consecutive slices of ``texts``, each with its ids. More texts share more words."""
+        if self._has_shortcut:
+            return self._by_words(texts)
+        parts = _parts_of(texts)
+        return ((part, Encoded.of(map(self._ids, _strings(texts[part])))) for part in parts)
+
+    def _by_words(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
+        parts, numbered, sizes = list(_parts_of(texts)), [], []
+        for part in parts:
+            split = pc.ascii_split_whitespace(texts[part])
+            numbered.append(split.flatten().dictionary_encode())
+            sizes.append(split.value_lengths().to_numpy())
+        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+        lexicon = self._lexicon(numbered[0].dictionary)
+        for part, words, size in zip(parts, numbered, sizes):
+            yield part, lexicon.take(words.indices.to_numpy()).joined(size)
+
+    def _lexicon(self, words: pa.Array) -> Encoded:
+        """Each word is its plain letters and then its marks, or else no letters and all of it."""
+        letters = "".join(map(chr, self._spellings))
+        plain = pc.extract_regex(words, f"^(?P<letters>[a{letters}]+)(?P<marks>[{_MARKS}]*)$")
+        stems = pc.struct_field(plain, "letters").fill_null("").dictionary_encode()
+        rests = pc.coalesce(pc.struct_field(plain, "marks"), words).dictionary_encode()
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (stem.translate(self._spellings) for stem in _strings(stems.dictionary))
+        of_stems = ([token.id for token in tokenize(stem)] for stem in spelled)
+        parts = Encoded.of(chain(of_stems, map(self._ids, _strings(rests.dictionary))))
+        pairs = np.stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)], axis=1)
+        batches = np.array_split(pairs, len(pairs) // _WORDS_AT_ONCE + 1)
+        ids = np.concatenate([parts.take(batch.ravel()).ids for batch in batches])
+        return Encoded(ids, parts.counts[pairs].sum(axis=1))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _spellings_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model, for the letters that do not split a word."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(token.content.isalpha() for token in added):
+        return {}
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS))):
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalise(f"a{letter}a"))
+        if len(parts) == 1:
+            spellings[ord(letter)] = parts[0][0][1:-1]
+    return spellings
+
+
+def _parts_of(texts: pa.Array) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_AT_ONCE)
+
+
+def _strings(values: pa.Array) -> Iterator[str]:
+    for first in range(0, len(values), _WORDS_AT_ONCE):
+        yield from values[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
