@@ -2,15 +2,18 @@
 
 The method is from Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
 The threshold is fixed instead of rising with a top k, so nothing that reaches it is ever lost.
-Thousands of queries advance their cursors in lockstep, as operations on whole arrays.
+Many queries advance their cursors in lockstep, as operations on whole arrays.
+
+A list's blocks cover equal ranges of entries, so finding a block is a shift and not a search
+(Dimopoulos, Nepomnyachiy and Suel, 2013). The longer the list, the narrower its blocks.
 """
 
 import numpy as np
 import pandas as pd
 
-from footfall.llm.arrays import owners_of, ranges, runs
+from footfall.llm.arrays import offsets_of, owners_of, ranges, run_heads, runs
 
-BLOCK_POSTINGS = 8
+BLOCKS_PER_POSTING = 2
 
 # A cursor packs its query, the entry it stands at and its posting, and sorts in that order.
 _BITS = 22
@@ -30,17 +33,24 @@ class BlockMaxIndex:
         distinct, lists = np.unique(terms, return_inverse=True)
         self._terms = pd.Index(distinct)
         # Every list ends with a posting for an entry beyond all others.
-        self._beyond = _MASK - 1
+        self._beyond = int(entries.max(initial=0)) + 1
         closing = np.arange(len(distinct)) << _BITS | self._beyond
         keys = np.concatenate([lists << _BITS | entries, closing])
         order = np.argsort(keys)
-        self._keys = keys[order]
-        self._impacts = np.concatenate([impacts, np.zeros(len(closing))])[order]
-        self._firsts, sizes = runs(self._keys >> _BITS)
-        self._list_max = np.repeat(np.maximum.reduceat(self._impacts, self._firsts), sizes)
-        blocks = np.flatnonzero(ranges(0, sizes) % BLOCK_POSTINGS == 0)
-        self._block_max = np.maximum.reduceat(self._impacts, blocks)
-        self._block_last = np.maximum.reduceat(self._keys, blocks)
+        keys, self._impacts = keys[order], np.append(impacts, np.zeros(len(closing)))[order]
+        self._entries = keys & _MASK
+        self._firsts, sizes = runs(keys >> _BITS)
+        backwards = pd.Series(self._impacts[::-1]).groupby(keys[::-1] >> _BITS)
+        self._most_ahead = backwards.cummax().to_numpy()[::-1].copy()
+
+        shifts = np.log2(self._beyond / (BLOCKS_PER_POSTING * sizes)).clip(0).astype(np.int64)
+        counts = (self._beyond >> shifts) + 1
+        self._shifts = np.repeat(shifts, sizes)
+        self._first_blocks = np.repeat(offsets_of(counts)[:-1], sizes)
+        self._block_max = np.zeros(counts.sum())
+        np.maximum.at(self._block_max, self._first_blocks + (self._entries >> self._shifts), self._impacts)
+        block_starts = ranges(0, counts) << np.repeat(shifts, counts)
+        self._block_postings = np.searchsorted(keys, owners_of(counts) << _BITS | block_starts)
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1 if it has none."""
@@ -54,7 +64,7 @@ class BlockMaxIndex:
         Query ``queries[i]`` has the term ``numbers[i]``. A term counts once per query.
         """
         cursors = np.sort(self._cursors(queries, self._firsts[numbers]))
-        cursors = cursors[runs(cursors)[0]]
+        cursors = cursors[run_heads(cursors)]
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         while len(cursors):
             cursors, hits = self._step(cursors, threshold)
@@ -62,38 +72,52 @@ class BlockMaxIndex:
         return tuple(map(np.concatenate, zip(*found)))
 
     def _cursors(self, queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
-        return (queries << _BITS | self._keys[postings] & _MASK) << _BITS | postings
+        return (queries << _BITS | self._entries[postings]) << _BITS | postings
 
     def _step(self, cursors: np.ndarray, threshold: float):
         """Find each query's pivot, score it if its blocks allow, and move the cursors past it."""
         heads, sizes = runs(cursors >> 2 * _BITS)
-        query, postings = owners_of(sizes), cursors & _MASK
-        entries = cursors >> _BITS & _MASK
+        queries = cursors[heads] >> 2 * _BITS
 
         def entry_at(places: np.ndarray) -> np.ndarray:
-            return np.where(places < heads + sizes, entries.take(places, mode="clip"), self._beyond)
+            entries = cursors.take(places, mode="clip") >> _BITS & _MASK
+            return np.where(places < heads + sizes, entries, self._beyond)
 
         # The pivot is the first entry at which the lists so far could add up to the threshold.
-        bounds = np.cumsum(self._list_max[postings])
-        before = bounds[heads] - self._list_max[postings[heads]]
-        pivots = entry_at(np.searchsorted(bounds, before + threshold - _SLACK).clip(heads))
-        going_on = (pivots < self._beyond)[query]
-        behind = np.flatnonzero((entries <= pivots[query]) & going_on)
-        mover, lists = query[behind], self._keys[postings[behind]] & ~_MASK
-
-        blocks = np.searchsorted(self._block_last, lists | pivots[mover])
-        promising = np.bincount(mover, self._block_max[blocks], len(heads)) >= threshold - _SLACK
+        most = self._most_ahead[cursors & _MASK]
+        bounds = np.cumsum(most)
+        needed = bounds[heads] - most[heads] + threshold - _SLACK
+        pivots = entry_at(np.searchsorted(bounds, needed).clip(heads))
+        going_on = pivots < self._beyond
+        past_pivot = np.searchsorted(cursors, (queries << _BITS | pivots + 1) << _BITS)
+        counts = (past_pivot - heads) * going_on
+        behind, mover = ranges(heads, counts), owners_of(counts)
+
+        postings = cursors[behind] & _MASK
+        shifts, first_blocks = self._shifts[postings], self._first_blocks[postings]
+        blocks = pivots[mover] >> shifts
+        bound = np.bincount(mover, self._block_max[first_blocks + blocks], len(heads))
+        promising = bound >= threshold - _SLACK
         # If not, nothing can qualify until one of those blocks ends or another list joins in.
-        onward = entry_at(heads + np.bincount(mover, minlength=len(heads)))
-        np.minimum.at(onward, mover, (self._block_last[blocks] & _MASK) + 1)
+        onward = entry_at(past_pivot)
+        np.minimum.at(onward, mover, blocks + 1 << shifts)
 
-        wanted = lists | np.where(promising, pivots, onward)[mover]
-        reached = np.searchsorted(self._keys, wanted)
-        scored = promising[mover] & (self._keys[reached] == wanted)
-        scores = np.bincount(mover, self._impacts[reached] * scored, len(heads))
+        wanted = np.where(promising, pivots, onward)[mover]
+        postings = self._advanced(self._block_postings[first_blocks + (wanted >> shifts)], wanted)
+        scored = promising[mover] & (self._entries[postings] == wanted)
+        scores = np.bincount(mover[scored], self._impacts[postings[scored]], len(heads))
         hit = np.flatnonzero(scores >= threshold)
-        hits = cursors[heads[hit]] >> 2 * _BITS, pivots[hit], scores[hit]
 
-        cursors[behind] = self._cursors(cursors[behind] >> 2 * _BITS, reached + scored)
-        going_on &= (cursors >> _BITS & _MASK) < self._beyond
-        return np.sort(cursors[going_on]), hits
+        postings += scored
+        cursors[behind] = self._cursors(queries[mover], postings)
+        kept = np.repeat(going_on, sizes)
+        kept[behind] = self._entries[postings] < self._beyond
+        return np.sort(cursors.compress(kept), kind="stable"), (queries[hit], pivots[hit], scores[hit])
+
+    def _advanced(self, postings: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """From each of ``postings`` on, the first whose entry is at least the ``wanted`` one."""
+        short = np.flatnonzero(self._entries[postings] < wanted)
+        while len(short):
+            postings[short] += 1
+            short = short[self._entries[postings[short]] < wanted[short]]
+        return postings
