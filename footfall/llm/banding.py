@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bytes_of, ranges, runs, slices, sums_of
+from footfall.llm.arrays import bytes_of, list_array, ranges, run_heads, runs, slices, sums_of
 from footfall.llm.frames import MEGABYTE, Batches, Columns, among, map_batches, whole_groups
 from footfall.operators.components import connected_components
 from footfall.operators.keys import spread_lookup, with_group_totals
@@ -115,8 +115,9 @@ def _screened(blocked: DataFrame, screen: Screen) -> DataFrame:
     tile = F.pmod(F.hash("doc_id"), F.col("tiles"))
     columns = ("doc_id", "band", "block", "signature")
     cells = _cells(tiled, F.col("bucket"), tile, F.col("other"), *columns)
-    passed = map_batches(cells, partial(_screen_cells, screen), "doc_id long, partner long")
-    return passed.groupBy("doc_id").agg(F.collect_set("partner").alias("partners"))
+    passed = map_batches(cells, partial(_screen_cells, screen), "doc_id long, partners array<long>")
+    partners = F.array_distinct(F.flatten(F.collect_list("partners")))
+    return passed.groupBy("doc_id").agg(partners.alias("partners"))
 
 
 def _verified(visitors: DataFrame, screen: Screen, verify: Verify) -> DataFrame:
@@ -169,8 +170,10 @@ def _screen_cells(screen: Screen, batches: Batches) -> Iterator[Columns]:
         blocks, block_of = np.unique(rows["block"].to_numpy(), return_inverse=True)
         for left, right in _candidates(rows, screen):
             one, other = np.concatenate([left, right]), np.concatenate([right, left])
-            row, block = np.divmod(np.unique(one * len(blocks) + block_of[other]), len(blocks))
-            yield {"doc_id": ids[row], "partner": blocks[block]}
+            visits = np.sort(one * len(blocks) + block_of[other])
+            row, block = np.divmod(visits[run_heads(visits)], len(blocks))
+            firsts, counts = runs(row)
+            yield {"doc_id": ids[row[firsts]], "partners": list_array(blocks[block], counts)}
 
 
 def _verify_cells(screen: Screen, verify: Verify, batches: Batches) -> Iterator[Columns]:
@@ -191,7 +194,7 @@ def _verify_cells(screen: Screen, verify: Verify, batches: Batches) -> Iterator[
             left, right = left[linked], right[linked]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-            roots = _merged(roots, number[left], number[right])
+            roots = merged_trees(roots, number[left], number[right])
         kept = np.flatnonzero(links)
         yield {"doc_id": ids[kept], "links": links[kept], "root": ids[by_id[roots[number[kept]]]]}
 
@@ -233,7 +236,7 @@ def _first_shared_band(bands: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return first
 
 
-def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def merged_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the trees of each pair, and point every node straight at its least one."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

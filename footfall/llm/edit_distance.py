@@ -1,4 +1,7 @@
-"""Deciding whether two texts are within a given Levenshtein distance."""
+"""Deciding whether pairs of texts are within given Levenshtein distances."""
+
+from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 
@@ -6,38 +9,76 @@ from footfall.llm.words import code_points
 
 _ANCHOR = 16
 
+type Pair = tuple[str, str]
+
 
-def within_distance(one: str, other: str, limit: int) -> bool:
-    """Whether ``limit`` edits of single characters turn one text into the other.
+def within_distances(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
+    """For each pair, whether its limit of single-character edits turns one text into the other.
 
-    The answer is exact. A quick alignment settles most near copies, and the rest are measured.
+    The answers are exact. A quick alignment accepts most near copies. Cutting equally long ends
+    off both texts never raises their distance, so their beginnings refute most of the others.
     """
-    if abs(len(one) - len(other)) > limit:
-        return False
-    one, other = _differing_middles(one, other)
-    return _alignment_cost(one, other, limit) <= limit or edit_distance(one, other) <= limit
+    within, unsettled = np.zeros(len(pairs), bool), {}
+    for number, (pair, limit) in enumerate(zip(pairs, limits, strict=True)):
+        shorter, longer = _differing_middles(*sorted(pair, key=len))
+        if len(longer) - len(shorter) <= limit:
+            within[number] = True
+            if _alignment_cost(shorter, longer, limit) > limit:
+                unsettled[number] = shorter, longer
+
+    def beginnings(number: int) -> Pair:
+        shorter, longer = unsettled[number]
+        kept = min(len(shorter), limits[number] * 3 // 2 + _ANCHOR)
+        return shorter[:kept], longer[: kept + len(longer) - len(shorter)]
+
+    for measured in beginnings, unsettled.get:
+        numbers = [number for number in unsettled if within[number]]
+        within[numbers] = edit_distances(list(map(measured, numbers))) <= [limits[n] for n in numbers]
+    return within
+
+
+def edit_distances(pairs: Sequence[Pair]) -> np.ndarray:
+    """The Levenshtein distance of each pair. Pairs of a similar size are measured together."""
 
+    def size(number: int) -> int:
+        return max(map(len, pairs[number])).bit_length()
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, by the bit-parallel method of Myers (1999).
+    distances = np.zeros(len(pairs), np.int64)
+    for _, similar in groupby(sorted(range(len(pairs)), key=size), size):
+        numbers = list(similar)
+        distances[numbers] = _bit_parallel_distances([pairs[number] for number in numbers])
+    return distances
 
-    A column of the usual table is kept as two bit sets: where it rises and where it falls.
+
+def _bit_parallel_distances(pairs: Sequence[Pair]) -> np.ndarray:
+    """The method of Myers (1999), with all pairs side by side in one long integer.
+
+    A column of the usual table is kept as two bit sets: where it rises and where it falls. A spare
+    bit after each pair stops carries. A common ending gives all first texts the same length.
     """
-    longer, shorter = (one, other) if len(one) >= len(other) else (other, one)
-    points = code_points(longer)
-    places = {
-        character: int.from_bytes(np.packbits(points == ord(character), bitorder="little"), "little")
-        for character in set(shorter)
-    }
-    everywhere = (1 << len(longer)) - 1
+
+    def as_integer(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+    def bits_per_pair(bits: int) -> np.ndarray:
+        packed = np.frombuffer(bits.to_bytes(downs.size // 8, "little"), np.uint8)
+        return np.bitwise_count(packed).reshape(len(pairs), -1).sum(axis=1, dtype=np.int64)
+
+    steps = max(len(one) for one, _ in pairs)
+    heights = np.array([len(other) + steps - len(one) for one, other in pairs])
+    width = heights.max() // 8 * 8 + 8
+    across = code_points("".join(one.ljust(steps) for one, _ in pairs)).reshape(len(pairs), steps)
+    downs = code_points("".join(other.ljust(width) for _, other in pairs)).reshape(-1, width)
+    everywhere = as_integer(np.arange(width) < heights[:, None])
+    tops = as_integer(np.tile(np.arange(width) == 0, len(pairs)))
     rises, falls = everywhere, 0
-    for character in shorter:
-        matches = places[character]
-        free = ((matches & rises) + rises ^ rises) | matches | falls
-        grows = (falls | everywhere ^ (free | rises)) << 1 | 1
+    for characters in across.T:
+        matches = as_integer(downs == characters[:, None])
+        free = ((matches & rises) + rises ^ rises | matches | falls) & everywhere
+        grows = (falls | everywhere ^ (free | rises)) << 1 | tops
         shrinks = (rises & free) << 1
-        rises, falls = (shrinks | everywhere ^ (free | grows)) & everywhere, grows & free & everywhere
-    return len(shorter) + rises.bit_count() - falls.bit_count()
+        rises, falls = (shrinks | everywhere ^ (free | grows)) & everywhere, grows & free
+    return steps + bits_per_pair(rises) - bits_per_pair(falls)
 
 
 def _alignment_cost(one: str, other: str, limit: int) -> int:

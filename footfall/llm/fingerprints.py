@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import binary_array, mix, offsets_of, random_bits, slices
-from footfall.llm.banding import SIGNATURE_BYTES, SIGNED, linked_classes
-from footfall.llm.edit_distance import within_distance
+from footfall.llm.banding import SIGNATURE_BYTES, SIGNED, linked_classes, merged_trees
+from footfall.llm.edit_distance import within_distances
 from footfall.llm.frames import MEGABYTE, Batches, Columns, map_batches, one_per_id, texts_of
 from footfall.llm.words import code_points
 from footfall.session import ship_library
@@ -33,11 +33,12 @@ WALKS = 4
 SAMPLES_PER_WALK = SIGNATURE_BYTES // WALKS
 
 _CHARACTERS_AT_ONCE = 2 * MEGABYTE
+_CHARACTERS_PER_VERIFICATION = MEGABYTE // 2
 # With this few texts left, walking them one by one is cheaper than in lockstep.
 _FEW_TEXTS = 4
 # All coins come from one circular tape, which each character reads from a place of its own.
 _TAPE = 1 << 16
-_FIRST_STEPS = np.arange(WALKS, dtype=np.uint32) * (_TAPE // WALKS + 1)
+FIRST_STEPS = np.arange(WALKS, dtype=np.uint32) * (_TAPE // WALKS + 1)
 
 
 def edit_fingerprint(text: Column | str) -> Column:
@@ -111,24 +112,28 @@ def sampled_steps() -> np.ndarray:
     return np.stack(list(steps), axis=-1).astype(np.int64)
 
 
+def sample_bytes(characters: np.ndarray) -> np.ndarray:
+    """Eight bits of each sampled character, hashed differently for every walk and sample."""
+    return mix(characters + random_bits(4, WALKS, SAMPLES_PER_WALK)).astype(np.uint8)
+
+
 def _sampled(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of the character at each sampled step, for non-empty texts, the longest first."""
     departures, columns = _departures(points, lengths)
     text, walk = np.arange(len(lengths))[:, None, None], np.arange(WALKS)[:, None]
-    durations = departures[columns[lengths - 1] + text.ravel()].astype(np.int64) - _FIRST_STEPS
+    durations = departures[columns[lengths - 1] + text.ravel()].astype(np.int64) - FIRST_STEPS
     steps = np.empty((len(lengths), WALKS, SAMPLES_PER_WALK), np.int64)
     for number, sample in np.ndindex(WALKS, SAMPLES_PER_WALK):
         rising = sampled_steps()[number, sample]
         steps[:, number, sample] = rising[np.searchsorted(rising, durations[:, number]) - 1]
 
     # A binary search for the number of characters that the walk has left by then.
-    clock, last = steps + _FIRST_STEPS[:, None], lengths[text] - 1
+    clock, last = steps + FIRST_STEPS[:, None], lengths[text] - 1
     passed = np.zeros_like(steps)
     for bit in reversed(range(int(lengths[0]).bit_length())):
         probe = np.minimum(passed + ((1 << bit) - 1), last)
         passed += (departures.take((columns.take(probe) + text) * WALKS + walk) <= clock) << bit
-    characters = points[offsets_of(lengths)[text] + passed]
-    return mix(characters + random_bits(4, WALKS, SAMPLES_PER_WALK)).astype(np.uint8)
+    return sample_bytes(points[offsets_of(lengths)[text] + passed])
 
 
 def _departures(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +150,7 @@ def _departures(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
 
     tape, together = waits(), int(np.count_nonzero(heights > _FEW_TEXTS))
     # Each character's place on the tape is overwritten by its departure.
-    departures, clocks = np.repeat(places, WALKS), np.tile(_FIRST_STEPS, len(lengths))
+    departures, clocks = np.repeat(places, WALKS), np.tile(FIRST_STEPS, len(lengths))
     for start, stop in pairwise((columns[: together + 1] * WALKS).tolist()):
         before, clocks = clocks[: stop - start], departures[start:stop]
         clocks += before
@@ -185,15 +190,13 @@ def _one_walk_agrees(least: float, signatures: np.ndarray, left: np.ndarray, rig
 def _spanning_links(max_edits: float, texts: pa.Array, left: np.ndarray, right: np.ndarray):
     """Verify the pairs in turn, but not those that earlier links have connected already."""
     strings, linked = texts.to_pylist(), np.zeros(len(left), bool)
-    classes = [[number] for number in range(len(strings))]
-    for pair, (one, other) in enumerate(zip(left.tolist(), right.tolist())):
-        if classes[one] is classes[other]:
-            continue
-        limit = int(max_edits * max(len(strings[one]), len(strings[other])))
-        if within_distance(strings[one], strings[other], limit):
-            linked[pair] = True
-            smaller, larger = sorted((classes[one], classes[other]), key=len)
-            larger += smaller
-            for member in smaller:
-                classes[member] = larger
+    lengths = np.array([len(text) for text in strings])
+    longer = np.maximum(lengths[left], lengths[right])
+    roots = np.arange(len(strings))
+    for some in slices(longer, _CHARACTERS_PER_VERIFICATION):
+        apart = some.start + np.flatnonzero(roots[left[some]] != roots[right[some]])
+        pairs = [(strings[one], strings[other]) for one, other in zip(left[apart], right[apart])]
+        passed = apart[within_distances(pairs, (max_edits * longer[apart]).astype(int).tolist())]
+        linked[passed] = True
+        roots = merged_trees(roots, left[passed], right[passed])
     return linked
