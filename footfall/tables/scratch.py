@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import new_work_folder, session_setting
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A table takes the place of the shuffles behind it, so their disk space is freed at once.
+_RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+# Both the JVM and Python keep several copies of an Arrow batch, all outside the executor's heap.
+_SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -48,7 +51,6 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Scratch]:
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    # The table takes the place of the shuffles behind it, so their disk space is freed at once.
-    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+    with session_setting(spark, *_RELEASE_SHUFFLES), session_setting(spark, *_SMALL_ARROW_BATCHES):
         rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
