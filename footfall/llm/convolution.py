@@ -5,8 +5,8 @@ Classification" (2014): word embeddings, filters of several widths, a maximum ov
 and a logistic output. The maximum lets three words decide a text of twenty thousand.
 
 There is no vocabulary. A word is looked up under several hashes, of itself and of its beginnings,
-so that one collision does little harm and inflected forms share what was learned. One channel of
-each lookup is trained. The other is fixed: how much more often the hash occurs under label 1.
+so that one collision does little harm and inflected forms share what was learned. Each lookup has
+trained numbers and one fixed number: how much more often the hash occurs under label 1.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.arrays import GOLDEN, mix, offsets_of, random_bits, ranges
-from footfall.llm.frames import MEGABYTE, portions
+from footfall.llm.arrays import GOLDEN, offsets_of, random_bits, ranges, run_heads
+from footfall.llm.frames import PORTION_BYTES, portions
 from footfall.llm.words import LETTERS_AND_DIGITS, Words
 
 # How many leading characters each lookup of a word uses; None is the whole word.
@@ -83,23 +83,6 @@ class Network:
         return features, np.exp(-np.logaddexp(0, -logits))
 
 
-@dataclass(frozen=True)
-class _Examples:
-    """The lookups of all training texts; and per text its number of rows, label and fold."""
-
-    buckets: np.ndarray
-    counts: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-
-    @classmethod
-    def of(cls, sample: pa.Table, settings: NetworkSettings) -> "_Examples":
-        texts = (rows["text"] for rows in portions(sample.to_batches(), "text", MEGABYTE))
-        buckets, counts = map(np.concatenate, zip(*(_lookups(some, settings) for some in texts)))
-        folds = np.arange(len(counts)) % _FOLDS
-        return cls(buckets, counts, sample["label"].to_numpy().astype(np.int8), folds.astype(np.int8))
-
-
 def fit_network(sample: pa.Table, positive_share: float, settings: NetworkSettings) -> Network:
     """Train on ``text`` and a 0/1 ``label``, for a population with ``positive_share`` of ones.
 
@@ -109,7 +92,7 @@ def fit_network(sample: pa.Table, positive_share: float, settings: NetworkSettin
     network = _new_network(settings, random)
     labels = sample["label"].to_numpy()
     if 0 < labels.sum() < len(labels):
-        _train(network, _Examples.of(sample, settings), random)
+        _train(network, list(_lookups_per_text(sample, settings)), labels, random)
         network.intercept -= _logit(labels.mean())
     network.intercept += _logit(positive_share)
     return network
@@ -127,6 +110,12 @@ def _lookups(texts: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray, np
     return buckets, counts
 
 
+def _lookups_per_text(sample: pa.Table, settings: NetworkSettings) -> Iterator[np.ndarray]:
+    for rows in portions(sample.to_batches(), "text", PORTION_BYTES):
+        buckets, counts = _lookups(rows["text"], settings)
+        yield from np.split(buckets, offsets_of(counts)[1:-1])
+
+
 def _new_network(settings: NetworkSettings, random: np.random.Generator) -> Network:
     inputs, features = len(_LOOKUPS) * settings.dimensions, len(settings.widths) * settings.filters
     shapes = [(width, settings.filters, inputs) for width in settings.widths]
@@ -145,45 +134,53 @@ def _new_network(settings: NetworkSettings, random: np.random.Generator) -> Netw
     )
 
 
-def _associations(examples: _Examples, size: int) -> np.ndarray:
+def _associations(texts: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """Each bucket's log-count ratio: a row without each fold in turn, then one from all texts.
 
     A text is trained on the row that lacks its fold, or its rare words would give its label away.
     A word counts once per pair of neighbours, so that copies and boilerplate add nothing.
     """
-    buckets = examples.buckets
-    words = mix(buckets[:, 0]) + buckets[:, 1].astype(np.uint64)
-    contexts = (np.roll(words, 1) * GOLDEN + words) * GOLDEN + np.roll(words, -1)
-    del words
-    labels, folds = (np.repeat(of_text, examples.counts) for of_text in (examples.labels, examples.folds))
     tallies = np.zeros((2, _FOLDS + 1, size), np.float32)
     for label, tally in enumerate(tallies):
-        rows = np.flatnonzero(labels == label)
-        rows = rows[np.unique(contexts[rows], return_index=True)[1]]
-        for column in buckets.T:
-            np.add.at(tally.ravel(), folds[rows] * np.int64(size) + column[rows], np.float32(1))
+        numbers = np.flatnonzero(labels == label)
+        for number, is_new in zip(numbers, _in_new_contexts([texts[n] for n in numbers])):
+            np.add.at(tally[number % _FOLDS], texts[number][is_new].ravel(), np.float32(1))
         np.subtract(tally.sum(axis=0), tally, out=tally)
     tallies[..., _PADDING] = 0
     for zeros, ones in zip(*tallies):
         expected = zeros * (ones.sum() + 1) / (zeros.sum() + 1)
         ones[:] = np.log((ones + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)).clip(0)
-    return tallies[1].copy()
+    return tallies[1]
+
+
+def _in_new_contexts(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Per text and word, whether it stands between these two neighbours for the first time."""
+    offsets = offsets_of(np.array([len(buckets) for buckets in texts]))
+    contexts = np.empty(offsets[-1], np.uint64)
+    for own, buckets in zip(np.split(contexts, offsets[1:-1]), texts):
+        words = buckets[:, :2].copy().view(np.uint64).ravel()
+        own[:] = (np.roll(words, 1) * GOLDEN + words) * GOLDEN + np.roll(words, -1)
+    order, is_new = np.argsort(contexts, kind="stable"), np.empty(len(contexts), bool)
+    contexts.sort()
+    is_new[order] = run_heads(contexts)
+    return np.split(is_new, offsets[1:-1])
 
 
-def _train(network: Network, examples: _Examples, random: np.random.Generator) -> None:
+def _train(
+    network: Network, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> None:
     """Minimise the logistic loss: Adam for the dense layers, plain steps for the embeddings."""
-    settings, starts = network.settings, offsets_of(examples.counts)
-    associations = _associations(examples, len(network.embeddings))
+    settings = network.settings
+    associations = _associations(texts, labels, len(network.embeddings))
     network.embeddings[:, 0] = associations[-1]
     adam = _Adam([*network.kernels, network.biases, network.weights, network.intercept])
-    batches = _batches(len(examples.labels), settings.batch, random)
-    for step, texts in zip(range(settings.steps), batches):
-        counts, labels = examples.counts[texts], examples.labels[texts]
-        buckets = examples.buckets[ranges(starts[texts], counts)]
-        folds = np.repeat(examples.folds[texts], counts)
+    for step, batch in zip(range(settings.steps), _batches(len(texts), settings.batch, random)):
+        counts = np.array([len(texts[number]) for number in batch])
+        buckets = np.concatenate([texts[number] for number in batch])
+        folds = np.repeat(batch % _FOLDS, counts)
         inputs = network.inputs(buckets)
         inputs[:, :: settings.dimensions] = associations[folds[:, None], buckets]
-        slopes, places, input_slopes = gradients(network, inputs, counts, labels)
+        slopes, places, input_slopes = gradients(network, inputs, counts, labels[batch])
 
         remaining = 1 - step / settings.steps
         adam.step(slopes, settings.learning_rate * remaining)
@@ -222,8 +219,8 @@ def gradients(
     peak_slopes = np.outer(errors, network.weights) * (1 - features**2)
 
     kernel_slopes, places, input_slopes = [], [], []
-    widths = len(network.kernels)
-    for kernel, ends, slopes in zip(network.kernels, np.hsplit(winners, widths), np.hsplit(peak_slopes, widths)):
+    by_width = (np.hsplit(table, len(network.kernels)) for table in (winners, peak_slopes))
+    for kernel, ends, slopes in zip(network.kernels, *by_width):
         # A window that starts before the first text wraps round to the padding after the last.
         window = ends - np.arange(len(kernel))[:, None, None]
         kernel_slopes.append(np.einsum("tf,ltfi->lfi", slopes, inputs[window]))

@@ -13,7 +13,7 @@ Zhang, "EmbedJoin" (2017), and their true edit distance decides.
 
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import binary_array, mix, offsets_of, random_bits, slices
 from footfall.llm.banding import SIGNATURE_BYTES, SIGNED, linked_classes, merged_trees
 from footfall.llm.edit_distance import within_distances
-from footfall.llm.frames import MEGABYTE, Batches, Columns, map_batches, one_per_id, texts_of
+from footfall.llm.frames import (
+    MEGABYTE,
+    Batches,
+    Columns,
+    map_batches,
+    one_per_id,
+    portions,
+    texts_of,
+)
 from footfall.llm.words import code_points
 from footfall.session import ship_library
 
@@ -58,13 +66,15 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(equal) / SIGNATURE_BYTES
 
 
-def edit_duplicates(docs: DataFrame, max_edits: float = 0.1, min_likeness: float = 0.7) -> DataFrame:
+def edit_duplicates(
+    docs: DataFrame, max_edits: float = 0.1, min_likeness: float = 0.7
+) -> DataFrame:
     """Per document: ``class_id``, the least id among its near duplicates and theirs; ``copy_of``.
 
     Two texts are candidates if they share a band and one of their walks agrees in the share
     ``min_likeness`` of its samples. They are near duplicates if their edit distance is at most the
-    share ``max_edits`` of the longer one. No link is false. Texts a few edits apart are nearly always
-    found, but a long insertion can keep the walks apart; the Jaccard join is made for those.
+    share ``max_edits`` of the longer one. No link is false. Texts a few edits apart are nearly
+    always found, but a long insertion can keep the walks apart; the Jaccard join is made for those.
 
     Null and empty texts are copies of each other. Rows without an id are left out, and rows that
     share one are a single document, with the greatest of their texts.
@@ -107,9 +117,10 @@ def sampled_steps() -> np.ndarray:
     These are the steps at which a reservoir of one would be replaced, so the choice is uniform.
     """
     chances = (random_bits(3, 80, WALKS, SAMPLES_PER_WALK) + 1.0) / 2.0**64
-    first = np.zeros((WALKS, SAMPLES_PER_WALK))
-    steps = accumulate(chances, lambda step, chance: np.floor((step + 1) / chance).clip(0, 2**40), initial=first)
-    return np.stack(list(steps), axis=-1).astype(np.int64)
+    steps = [np.zeros((WALKS, SAMPLES_PER_WALK))]
+    for chance in chances:
+        steps.append(np.floor((steps[-1] + 1) / chance).clip(0, 2**40))
+    return np.stack(steps, axis=-1).astype(np.int64)
 
 
 def sample_bytes(characters: np.ndarray) -> np.ndarray:
@@ -169,7 +180,8 @@ def _departures(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _signed(batches: Batches) -> Iterator[Columns]:
-    for rows in batches:
+    # The more texts walk together, the less the few long ones hold the others up.
+    for rows in map(pa.concat_batches, batched(portions(batches, "text", MEGABYTE), 32)):
         yield {
             "doc_id": rows["doc_id"],
             "digest": [xxhash.xxh3_128_digest(text.as_buffer()) for text in rows["text"]],

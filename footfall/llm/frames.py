@@ -16,6 +16,8 @@ from footfall.operators.keys import broadcast_if_few
 from footfall.session import ship_library
 
 MEGABYTE = 1 << 20
+# The arrays made from a portion of text take some tens of times its size.
+PORTION_BYTES = MEGABYTE // 2
 
 # What a row counts for beside its text, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 16
@@ -95,7 +97,7 @@ def map_portions(
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
     column: str = "text",
-    budget: int = MEGABYTE,
+    budget: int = PORTION_BYTES,
 ) -> DataFrame:
     """Run ``work`` on whole rows that hold about ``budget`` bytes of ``column`` together."""
     return map_batches(rows, lambda batches: map(work, portions(batches, column, budget)), schema)

@@ -7,8 +7,9 @@ are packed again. Only lengths take part in this; no token is shuffled for it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from footfall.tables.scratch import scratch_tables, stored
 
 PARTITION_PIECES = 20_000
 
+_PORTIONS_PER_LEXICON = 8
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE = "partition long, bin long, offset long, gap long"
 
@@ -75,7 +77,8 @@ def pack_pieces(
         others = pieces.drop("sequence_id", "offset", "gap")
         rows = scratch.table(others.select(F.struct("*").alias("row")))
         partitions = max(1, math.ceil(rows.count() / partition_pieces))
-        dealt = rows.withColumn("partition", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(partitions)))
+        partition = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(partitions))
+        dealt = rows.withColumn("partition", partition)
         placed = scratch.table(_per_group(dealt, "partition", partial(_pack_partition, capacity)))
         for exchange in range(exchanges):
             gapped = placed.where(F.col("gap") > 0)
@@ -98,8 +101,8 @@ def packed_sequences(
     pieces = stored(token_pieces(docs, capacity, end_id, tokenizer_path), "pieces")
     places = pack_pieces(pieces.select("doc_id", "piece", "length"), capacity).drop("length")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    sequences = pieces.join(places, ["doc_id", "piece"]).groupBy("sequence_id").agg(in_order.alias("all"))
-    return sequences.select(
+    sequences = pieces.join(places, ["doc_id", "piece"]).groupBy("sequence_id")
+    return sequences.agg(in_order.alias("all")).select(
         "sequence_id",
         F.aggregate("all.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.transform("all", lambda piece: piece.dropFields("ids")).alias("pieces"),
@@ -116,14 +119,15 @@ def _cut_documents(
     definition: Broadcast, capacity: int, end_id: int, batches: Batches
 ) -> Iterator[Columns]:
     encoder = None
-    for rows in portions(batches, "text", 32 * MEGABYTE):
+    for together in batched(portions(batches, "text", MEGABYTE), _PORTIONS_PER_LEXICON):
         encoder = encoder or Encoder(definition.value)
-        for part, (ids, counts) in encoder.encode(rows["text"]):
+        encoded = encoder.encode([rows["text"] for rows in together])
+        for rows, (ids, counts) in zip(together, encoded, strict=True):
             piece_counts = counts // capacity + 1
             doc, piece = owners_of(piece_counts), ranges(0, piece_counts)
             lengths = np.minimum(counts[doc] + 1 - piece * capacity, capacity)
             yield {
-                "doc_id": rows["doc_id"][part].take(doc),
+                "doc_id": rows["doc_id"].take(doc),
                 "piece": piece,
                 "start": piece * capacity,
                 "length": lengths,
@@ -138,7 +142,7 @@ def _pairs(gapped: DataFrame, seed: int) -> DataFrame:
     return numbered.select("partition", F.ceil(F.col("number") / 2).alias("pair"))
 
 
-def _per_group(rows: DataFrame, key: str, work) -> DataFrame:
+def _per_group(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_PLACE)])
     groups = rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
     return groups.applyInArrow(lambda group: work(_in_id_order(group)), schema)
@@ -156,7 +160,8 @@ def _pack_partition(capacity: int, group: pa.Table) -> pa.Table:
     lengths = _field(group, "length")
     if not ((lengths >= 1) & (lengths <= capacity)).all():
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-    return _placed(group, group["partition"].to_numpy(), best_fit_decreasing(lengths, capacity), capacity)
+    bins = best_fit_decreasing(lengths, capacity)
+    return _placed(group, group["partition"].to_numpy(), bins, capacity)
 
 
 def _exchange(capacity: int, group: pa.Table) -> pa.Table:
@@ -170,6 +175,7 @@ def _exchange(capacity: int, group: pa.Table) -> pa.Table:
 
 
 def _placed(group: pa.Table, partitions: np.ndarray, bins: np.ndarray, capacity: int) -> pa.Table:
+    """The pieces with their place, and each partition's gap to its lower bound."""
     lengths = _field(group, "length")
     offsets, gaps = np.empty(len(bins), np.int64), np.empty(len(bins), np.int64)
     for partition in np.unique(partitions):

@@ -5,7 +5,7 @@ The file is read where the job is started and sent to the executors, which need
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -15,12 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from footfall.llm.arrays import offsets_of, ranges, slices, sums_of
+from footfall.llm.arrays import offsets_of, ranges, sums_of
 
 TOKEN_ID = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 1 << 20
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 20_000
 _MARKS = ".,;:!?"
 # The letters of the Latin, Greek and Cyrillic scripts lie below this. None combines with another.
 _SIMPLE_SCRIPTS = 0x530
@@ -69,26 +68,24 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spellings = _spellings_of_letters(self._tokenizer)
-        [(_, probed)] = self._by_words(pa.array([_PROBE]))
+        [probed] = self._by_words([pa.array([_PROBE])])
         self._has_shortcut = probed.ids.tolist() == self._ids(_PROBE)
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
-        """Consecutive slices of ``texts``, each with its ids. More texts share more words."""
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """The ids of each array of texts in turn. The more there are, the more words they share."""
         if self._has_shortcut:
-            return self._by_words(texts)
-        parts = _parts_of(texts)
-        return ((part, Encoded.of(map(self._ids, _strings(texts[part])))) for part in parts)
-
-    def _by_words(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
-        parts, numbered, sizes = list(_parts_of(texts)), [], []
-        for part in parts:
-            split = pc.ascii_split_whitespace(texts[part])
+            return self._by_words(parts)
+        return (Encoded.of(map(self._ids, _strings(texts))) for texts in parts)
+
+    def _by_words(self, parts: Sequence[pa.Array]) -> Iterator[Encoded]:
+        numbered, sizes = [], []
+        for split in map(pc.ascii_split_whitespace, parts):
             numbered.append(split.flatten().dictionary_encode())
             sizes.append(split.value_lengths().to_numpy())
         numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
         lexicon = self._lexicon(numbered[0].dictionary)
-        for part, words, size in zip(parts, numbered, sizes):
-            yield part, lexicon.take(words.indices.to_numpy()).joined(size)
+        for words, size in zip(numbered, sizes):
+            yield lexicon.take(words.indices.to_numpy()).joined(size)
 
     def _lexicon(self, words: pa.Array) -> Encoded:
         """Each word is its plain letters and then its marks, or else no letters and all of it."""
@@ -123,10 +120,6 @@ def _spellings_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return spellings
 
 
-def _parts_of(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_AT_ONCE)
-
-
 def _strings(values: pa.Array) -> Iterator[str]:
     for first in range(0, len(values), _WORDS_AT_ONCE):
         yield from values[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)

@@ -16,6 +16,8 @@ NON_BLANKS = r"\S"
 LETTERS = r"[\p{L}\p{M}]"
 LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]"
 
+# Enough powers for an ordinary portion of text, so that those are computed only once.
+_USUAL_BITS = 19
 _SURROGATES = slice(0xD800, 0xE000)
 
 
@@ -56,7 +58,7 @@ class Words:
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        powers, inverse_powers = _powers(max(len(self.codes), 1 << 20).bit_length())
+        powers, inverse_powers = _powers(max(len(self.codes).bit_length(), _USUAL_BITS))
         terms = powers[: len(self.codes)] * self.codes
         return np.cumsum(terms, out=terms), inverse_powers.take(self.starts)
 

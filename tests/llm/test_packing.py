@@ -43,12 +43,19 @@ def count_gapless_sequences(rows, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_words_gives_the_ids_of_the_tokenizer(name):
     rng, definition = random.Random(0), read_tokenizer(None, name)
-    parts = [*"aB.,?'1 \n\t\x0b\x1c\x00\xa0\u0301\u2003İΣßǅ漢\N{FIRE}", "'s", "word", "<|endoftext|>", " ", " "]
+    parts = [
+        *"aB.,?'1 \n\t\x0b\x1c\x00\xa0\u0301\u2003İΣßǅ漢\N{FIRE}",
+        "'s",
+        "word",
+        "<|endoftext|>",
+        " ",
+        " ",
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
     texts += [f"{chr(n)} x{chr(n)}. {chr(n)}{chr(n + 1)}" for n in range(0x1200)]
     tokenizer = Tokenizer.from_buffer(definition)
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    [(_, found)] = Encoder(definition).encode(pa.array(texts))
+    [found] = Encoder(definition).encode([pa.array(texts)])
     assert [ids.tolist() for ids in np.split(found.ids, np.cumsum(found.counts)[:-1])] == expected
 
 
@@ -78,7 +85,9 @@ def test_best_fit_takes_the_tightest_bin():
 def test_exchanges_close_gaps_in_any_layout(spark):
     rng = random.Random(2)
     rows = [(n, 0, rng.randint(20, 50), "kept", "replaced") for n in range(3000)]
-    pieces = small_frame(spark, rows, "doc_id long, piece int, length long, bin string, offset string")
+    pieces = small_frame(
+        spark, rows, "doc_id long, piece int, length long, bin string, offset string"
+    )
     alone = rows_of(pack_pieces(pieces, 100, exchanges=0, partition_pieces=600))
     exchanged = pack_pieces(pieces, 100, partition_pieces=600)
     assert count_gapless_sequences(rows_of(exchanged), 100) < count_gapless_sequences(alone, 100)
@@ -86,7 +95,9 @@ def test_exchanges_close_gaps_in_any_layout(spark):
         own = rows_of(exchanged.where(f"sequence_id % 5 = {partition}"))
         bound = lower_bound(np.array([row["length"] for row in own]), 100)
         assert {row["gap"] for row in own} == {count_gapless_sequences(own, 100) - bound}
-    assert tuples_of(exchanged) == tuples_of(pack_pieces(pieces.repartition(5), 100, partition_pieces=600))
+    assert tuples_of(exchanged) == tuples_of(
+        pack_pieces(pieces.repartition(5), 100, partition_pieces=600)
+    )
     assert {row["bin"] for row in alone} == {"kept"}
 
 
