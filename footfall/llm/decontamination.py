@@ -10,6 +10,7 @@ index is dealt into several, each of which takes its own pass over the documents
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -66,7 +67,9 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(valid_text(), F.lit(r"\S+"), 0)
     items = benchmark.select("item_id", words.alias("words"))
     count = F.size("words")
-    marks = F.transform("words", lambda word, at: F.when(word.endswith("?") & (at + 1 < count), at + 1))
+    marks = F.transform(
+        "words", lambda word, at: F.when(word.endswith("?") & (at + 1 < count), at + 1)
+    )
     asked = F.coalesce(F.array_max(marks), F.ceil(count / 2).cast("int"))
     return items.select(
         "item_id",
@@ -86,13 +89,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """
     texts = texts_of(docs)
     with scratch_tables(docs.sparkSession, "benchmark") as scratch:
-        parts = items.select(F.col("item_id").cast("long"), valid_text("question"), valid_text("answer"))
+        parts = items.select(
+            F.col("item_id").cast("long"), valid_text("question"), valid_text("answer")
+        )
         keyed = parts.distinct().withColumns(
             {"text": F.concat_ws(" ", "question", "answer"), "item": F.xxhash64(*parts.columns)}
         )
         schema = "item long, item_id long, asked long, words array<long>"
-        hashed = map_portions(keyed, _hashed_items, schema).where(F.size("words") >= rules.min_words)
-        hashed = scratch.table(hashed)
+        long_enough = F.size("words") >= rules.min_words
+        hashed = scratch.table(map_portions(keyed, _hashed_items, schema).where(long_enough))
         postings = scratch.table(bm25_postings(hashed, rules.segment_words))
         shards = math.ceil((hashed.agg(F.sum(F.size("words"))).first()[0] or 0) / rules.index_words)
         found = [docs.sparkSession.createDataFrame([], _LEAKS)] if shards == 0 else []
@@ -135,7 +140,9 @@ def bm25_postings(items: DataFrame, segment_words: int) -> DataFrame:
     Each item's ``words`` are cut into equally long segments of at most ``segment_words``.
     """
     count = F.size("words")
-    sized = items.select("item", "words", count.alias("size"), F.ceil(count / segment_words).alias("cuts"))
+    sized = items.select(
+        "item", "words", count.alias("size"), F.ceil(count / segment_words).alias("cuts")
+    )
     words, segments = sized.agg(F.sum("size"), F.sum("cuts")).fillna(1).first()
     placed = sized.select("item", "size", "cuts", F.posexplode("words").alias("place", "term"))
     segment = F.floor(F.col("place") * F.col("cuts") / F.col("size")).alias("segment")
@@ -164,7 +171,9 @@ def _hashed_items(rows: pa.RecordBatch) -> Columns:
 
 
 def _search(texts: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
-    shard = texts.sparkSession.sparkContext.broadcast(_Shard(items.toArrow(), postings.toArrow(), rules))
+    shard = texts.sparkSession.sparkContext.broadcast(
+        _Shard(items.toArrow(), postings.toArrow(), rules)
+    )
     leaks = stored(map_portions(texts, partial(_leaks_in, shard), _LEAKS), "leaks")
     shard.unpersist()
     return leaks
@@ -186,19 +195,28 @@ class _Shard:
         self._grams, counts = shingles(hashes, self._sizes, rules.gram_words)
         self._grams_at = offsets_of(counts)
         item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        segments, entries = np.unique(item << 32 | postings["segment"].to_numpy(), return_inverse=True)
+        segments, entries = np.unique(
+            item << 32 | postings["segment"].to_numpy(), return_inverse=True
+        )
         self._item_of = segments >> 32
-        self._index = BlockMaxIndex(postings["term"].to_numpy(), entries, postings["impact"].to_numpy())
+        self._index = BlockMaxIndex(
+            postings["term"].to_numpy(), entries, postings["impact"].to_numpy()
+        )
 
     def leaks_in(self, rows: pa.RecordBatch) -> Columns:
         """Retrieve and verify the items for all passages of ``rows``."""
         words = Words.of(rows["text"], LETTERS_AND_DIGITS)
         hashes, docs_at = words.hashes(), offsets_of(words.counts)
+        # An item is verified once per stretch of its own length, however many passages retrieve it.
+        best = defaultdict(float)
+        for doc, start, item, score in self._retrieved(hashes, words.counts):
+            place = doc, item, start // self._sizes[item]
+            best[place] = max(best[place], score)
         leaks = []
-        for start, item, score in self._retrieved(hashes, words.counts):
-            doc, margin = np.searchsorted(docs_at, start, "right") - 1, self._sizes[item]
-            stop = min(start + self._rules.passage_words + margin, docs_at[doc + 1])
-            if overlaps := self._verified(item, hashes[max(start - margin, docs_at[doc]) : stop]):
+        for (doc, item, stretch), score in best.items():
+            size, text = self._sizes[item], hashes[docs_at[doc] : docs_at[doc + 1]]
+            first, last = max(stretch - 1, 0) * size, (stretch + 2) * size
+            if overlaps := self._verified(item, text[first : last + self._rules.passage_words]):
                 leaks.append((doc, item, score, *overlaps))
         doc, item, score, question, answer = np.array(leaks).reshape(-1, 5).T
         return {
@@ -209,8 +227,10 @@ class _Shard:
             "answer_overlap": answer,
         }
 
-    def _retrieved(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """The first word of a passage, an item that it retrieves, and the score."""
+    def _retrieved(
+        self, hashes: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """A document, where a passage starts in it, an item that this retrieves, and the score."""
         length, shared = self._rules.passage_words, self._rules.segment_words
         passage_counts = np.ceil((counts - shared) / (length - shared)).astype(np.int64).clip(1)
         doc, skipped = owners_of(passage_counts), ranges(0, passage_counts) * (length - shared)
@@ -218,8 +238,9 @@ class _Shard:
         numbers = self._index.term_numbers(hashes.view(np.int64))
         for some in slices(sizes + 1, _QUERY_WORDS_AT_ONCE):
             queries, terms = owners_of(sizes[some]), numbers[ranges(starts[some], sizes[some])]
-            hits = self._index.search(queries[terms >= 0], terms[terms >= 0], self._rules.min_bm25)
-            yield from zip(starts[some][hits[0]], self._item_of[hits[1]], hits[2])
+            known, least = terms >= 0, self._rules.min_bm25
+            passage, entry, score = self._index.search(queries[known], terms[known], least)
+            yield from zip(doc[some][passage], skipped[some][passage], self._item_of[entry], score)
 
     def _verified(self, item: int, nearby: np.ndarray) -> tuple[float, float] | None:
         """The overlaps of the item's question and answer with ``nearby``, if they make a leak."""
@@ -228,6 +249,7 @@ class _Shard:
         present = np.sort(shingles(nearby, np.array([len(nearby)]), rules.gram_words)[0])
         shared = present.take(np.searchsorted(present, grams), mode="clip") == grams
         covered = np.convolve(shared, np.ones(rules.gram_words, bool))
-        question, answer = (part.sum() / max(len(part), 1) for part in np.split(covered, [self._asked[item]]))
+        parts = np.split(covered, [self._asked[item]])
+        question, answer = (part.sum() / max(len(part), 1) for part in parts)
         leaked = covered.sum() >= rules.min_words and max(question, answer) >= rules.min_overlap
         return (question, answer) if leaked else None

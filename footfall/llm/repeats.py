@@ -48,6 +48,8 @@ BUCKET_BYTES = 24 * MEGABYTE
 
 _SHORT_WORD_BYTES = 4
 _NARROWING = 16
+# A long text gets its contexts one stretch at a time.
+_STRETCH_BYTES = 1 << 16
 _ROWS_AT_ONCE = 2000
 _SAMPLED = "doc_id long, start int, length int, back int, chain_end int, lead long"
 # A row without a context is a repeated span. The others are suffixes from the ends of a bucket.
@@ -198,16 +200,22 @@ def _with_contexts(texts: DataFrame, sampled: DataFrame, scratch: Scratch) -> tu
         having=F.col("occurrences") > 1,
     )
     listed = scratch.table(
-        suspects.groupBy("doc_id").agg(
+        suspects.groupBy("doc_id", F.floor(F.col("start") / _STRETCH_BYTES).alias("stretch")).agg(
             F.collect_list(F.struct("start", "length", "back")).alias("suffixes"),
             F.sum("length").alias("length"),
         )
     )
+
+    def with_contexts(text: Column) -> Column:
+        return F.transform(
+            "suffixes", lambda s: s.withField(
+                "context", F.substring(text, s.start + 1, s["length"])
+            )
+        )
+
     # Cutting the contexts before the rows multiply keeps a long text from being copied for each.
-    cut = F.transform(
-        "suffixes", lambda s: s.withField("context", F.substring("text", s.start + 1, s["length"]))
-    )
-    suffixes = among(texts, listed).join(listed, "doc_id").select("doc_id", F.inline(cut))
+    cut = F.inline(let(F.col("text"), with_contexts))
+    suffixes = among(texts, listed).join(listed, "doc_id").select("doc_id", cut)
     return suffixes, _volume(listed)
 
 
@@ -342,7 +350,7 @@ class _Bucket:
             self._to_pass_on.append(firsts[at_an_end[firsts]])
 
     def spans(self) -> Columns:
-        """Per suffix, the bytes under its repeated windows. All hold the pivot, so none is apart."""
+        """Per suffix, the bytes under its repeated windows: one span, as all hold the pivot."""
         hit = self._farthest >= 0
         nothing = pa.nulls(np.count_nonzero(hit))
         return {

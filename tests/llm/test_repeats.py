@@ -61,7 +61,9 @@ def test_spans_match_brute_force_across_many_buckets(spark, width, bucket_bytes)
 
 
 def test_a_passage_counts_from_exactly_the_least_length(spark):
-    short, enough, twice = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3))
+    short, enough, twice = (
+        prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3)
+    )
     long_text = prose(9, 150_000)
     rows = [
         (1, f"A{short[:399]}B"),
@@ -77,11 +79,13 @@ def test_a_passage_counts_from_exactly_the_least_length(spark):
         (9, long_text),
         (None, long_text),
         (10, "=" * 300_000),
+        (11, prose(11, 300_000)),
+        (12, f"{prose(11, 300_000)}!"),
     ]
     found = by_id(remove_repeats(documents(spark, rows, partitions=1)))
     kept = {doc_id: row["kept"].decode() for doc_id, row in found.items()}
     untouched = {doc_id: text or "" for doc_id, text in rows if doc_id}
-    assert kept == untouched | {3: "AB", 4: "CC", 5: "|", 10: ""}
+    assert kept == untouched | {3: "AB", 4: "CC", 5: "|", 10: "", 11: "", 12: "!"}
     assert found[5]["spans"] == [{"start": 0, "end": 450}, {"start": 451, "end": 901}]
     assert (found[5]["n_bytes"], found[8]["n_bytes"]) == (901, 0)
 
@@ -93,7 +97,13 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     docs = documents(spark, texts)
     cut = without_repeats(docs, 50)
     assert cut.columns == docs.columns
-    assert tuples_of(cut, "doc_id", "text") == [(0, "12"), (1, "34"), (3, None), (4, ""), (5, "alone")]
+    assert tuples_of(cut, "doc_id", "text") == [
+        (0, "12"),
+        (1, "34"),
+        (3, None),
+        (4, ""),
+        (5, "alone"),
+    ]
 
 
 def test_a_short_passage_of_many_words_can_be_cut_too(spark):
