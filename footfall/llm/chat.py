@@ -64,7 +64,9 @@ def chat_windows(
     """
     spark = conversations.sparkSession
     model = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path, "piece_bpe_32k.model"))
-    turns = conversations.select(F.col("conv_id").cast("long"), "turn", valid_text("role"), valid_text())
+    turns = conversations.select(
+        F.col("conv_id").cast("long"), "turn", valid_text("role"), valid_text()
+    )
     order = [F.asc_nulls_last("turn"), "role", "text"]
     sections = (
         _in_sections(turns, order, rules)
@@ -75,21 +77,24 @@ def chat_windows(
 
 
 def _in_sections(turns: DataFrame, order: list, rules: WindowRules) -> DataFrame:
-    """``turns`` with their ``section``, and copies that are ``carried`` into later ones as context."""
-    sizes = turns.groupBy("conv_id").count()
-    long_ones = stored(sizes.where(F.col("count") > rules.section_turns).select("conv_id"), "long-chats")
+    """``turns`` with their ``section``, and copies ``carried`` into later ones as context."""
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > rules.section_turns)
+    long_ones = stored(sizes.select("conv_id"), "long-chats")
     count = long_ones.count()
     long_ones = broadcast_if_few(long_ones, count)
     in_one = {"section": F.lit(0).cast("long"), "carried": F.lit(False)}
     short = lookup(turns, long_ones, ["conv_id"], "left_anti").withColumns(in_one)
     if count == 0:
         return short
-    numbered = number_rows(lookup(turns, long_ones, ["conv_id"], "left_semi"), ["conv_id", *order], "number")
+    long = lookup(turns, long_ones, ["conv_id"], "left_semi")
+    numbered = number_rows(long, ["conv_id", *order], "number")
     return short.unionByName(_cut_into_sections(numbered, rules).select(*short.columns))
 
 
 def _cut_into_sections(numbered: DataFrame, rules: WindowRules) -> DataFrame:
-    extents = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.count("*").alias("turns"))
+    extents = numbered.groupBy("conv_id").agg(
+        F.min("number").alias("first"), F.count("*").alias("turns")
+    )
     placed = spread_lookup(numbered, extents, ["conv_id"], ["number"])
     position = F.col("number") - F.col("first")
     retained = (position == 0) & (F.col("role") == SYSTEM)
@@ -114,7 +119,9 @@ def choose_spans(
         # One token opens the window.
         room = rules.budget - 1 - before[kept]
         for_history = max(0, min(rules.history_tokens, room - sizes[start]))
-        oldest = max(kept, start - rules.history_turns, bisect_left(before, before[start] - for_history))
+        oldest = max(
+            kept, start - rules.history_turns, bisect_left(before, before[start] - for_history)
+        )
         stop = max(start + 1, bisect_right(before, before[oldest] + room) - 1)
         yield [*range(kept), *range(oldest, start)], range(start, stop)
         start = stop
@@ -125,7 +132,9 @@ class _Rendered:
 
     def __init__(self, turn: Turn, tokenizer: SentencePieceProcessor):
         self.role, self.parts = turn.role, render(turn)
-        self.ids = [[tokenizer.eos_id()] if part == END else tokenizer.encode(part) for part in self.parts]
+        self.ids = [
+            [tokenizer.eos_id()] if part == END else tokenizer.encode(part) for part in self.parts
+        ]
         self.size = sum(map(len, self.ids))
 
 
@@ -165,4 +174,10 @@ def _window(turns: list[_Rendered], n_context: int, begin_id: int) -> dict:
         for part, in_loss in zip(turn.ids, (False, learned, learned)):
             ids += part
             mask += [in_loss] * len(part)
-    return {"n_context": n_context, "text": text, "loss_spans": spans, "input_ids": ids, "loss_mask": mask}
+    return {
+        "n_context": n_context,
+        "text": text,
+        "loss_spans": spans,
+        "input_ids": ids,
+        "loss_mask": mask,
+    }

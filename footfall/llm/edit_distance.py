@@ -33,7 +33,9 @@ def within_distances(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray
 
     for measured in beginnings, unsettled.get:
         numbers = [number for number in unsettled if within[number]]
-        within[numbers] = edit_distances(list(map(measured, numbers))) <= [limits[n] for n in numbers]
+        within[numbers] = edit_distances(list(map(measured, numbers))) <= [
+            limits[n] for n in numbers
+        ]
     return within
 
 
@@ -99,7 +101,9 @@ def _shared_stretch(one: str, other: str, reach: int) -> tuple[int, int] | None:
     last = len(one) - _ANCHOR
     for eighth in (4, 3, 5, 2, 6, 1, 7) if last >= 0 else ():
         start = last * eighth // 8
-        found = other.find(one[start : start + _ANCHOR], max(start - reach, 0), start + reach + _ANCHOR)
+        found = other.find(
+            one[start : start + _ANCHOR], max(start - reach, 0), start + reach + _ANCHOR
+        )
         if found >= 0:
             return start, found
     return None

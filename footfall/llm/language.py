@@ -112,4 +112,6 @@ def rejection_thresholds(predicted: DataFrame, precision: float, coverage: float
     )
     for_precision = F.coalesce(F.min(F.when(F.col("precise"), F.col("cut"))), F.lit(float("inf")))
     for_coverage = F.max(F.when(F.col("covering"), F.col("cut")))
-    return rated.groupBy("lang_pred").agg(F.greatest(for_precision, for_coverage).alias("threshold"))
+    return rated.groupBy("lang_pred").agg(
+        F.greatest(for_precision, for_coverage).alias("threshold")
+    )

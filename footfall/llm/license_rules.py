@@ -7,7 +7,14 @@ punctuation but the point in a number, "license" for "licence", and "v2" for "ve
 from typing import NamedTuple
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+CATEGORIES = (
+    "public-domain",
+    "permissive",
+    "weak-copyleft",
+    "copyleft",
+    "restricted",
+    "proprietary",
+)
 PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
 
 # Every sentence below has one of these, so other sentences and texts need no closer look.
@@ -25,8 +32,9 @@ CUES = (
     "under",
 )
 
+_OFFERED = "licensed|released|distributed|available|published|provided|offered|shared"
 # A sentence that says this grants nothing, whichever licence it names.
-DENIAL = r"\b(?:not|never|no longer|\w+n t) (?:\w+ )?(?:licensed|released|available|distributed) under"
+DENIAL = rf"\b(?:not|never|no longer|\w+n t) (?:\w+ )?(?:{_OFFERED}) under"
 
 
 class Rule(NamedTuple):
@@ -39,14 +47,15 @@ class Rule(NamedTuple):
 
 def _granted(name: str) -> str:
     """A sentence that puts a work under the licence ``name``, and does not merely mention it."""
-    verbs = "licensed|released|distributed|available|published|provided|offered|shared|modify it"
-    lead = rf"(?:(?:{verbs})(?: \w+){{0,4}} under|subject to|governed by|license identifier|^license)"
-    return rf"{lead}(?: [\w.]+){{0,16}}? (?:{name})(?![\w.])"
+    under = rf"(?:{_OFFERED}|modify it)(?: \w+){{0,4}} under"
+    lead = f"{under}|subject to|governed by|license identifier|^license"
+    return rf"(?:{lead})(?: [\w.]+){{0,16}}? (?:{name})(?![\w.])"
 
 
 def _gnu(kind: str, short: str, version: str) -> str:
     publisher = "(?: as published by the free software foundation)?(?: either)?"
-    return _granted(rf"(?:gnu {kind}general public license|{short})(?: {short})?{publisher} ?{version}")
+    name = f"(?:gnu {kind}general public license|{short})(?: {short})?"
+    return _granted(f"{name}{publisher} ?{version}")
 
 
 def _creative_commons(*terms: str) -> str:
@@ -88,7 +97,7 @@ SENTENCES = {
     "or-later": r"\bv?[23](?:\.1)? (?:of the license )?or (?:at your option )?(?:any )?later\b",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "this permission notice (?:.* )?shall be included in all copies",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "isc-notice": "this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",
@@ -98,18 +107,20 @@ SENTENCES = {
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "the origin of this software must not be misrepresented",
     "unencumbered": "free and unencumbered software released into the public domain",
-    "dedication": "(?:dedicated to|placed in(?:to)?|(?<!software )released in(?:to)?) the public domain",
+    "dedication": "(?:dedicated|placed|(?<!software )released) (?:in|to|into) the public domain",
     "as-is": "software is provided (?:by .* )?as is",
     "no-warranty": "but without any warranty",
     "rights-reserved": "all rights reserved",
 }
 
+_BSD = "rights-reserved? bsd-grant bsd-source bsd-binary"
+
 # Earlier rules use up their sentences, so a longer text comes before one that it contains.
 # "All rights reserved" just before a grant is part of its copyright line, and restricts nothing.
 RULES = (
-    Rule("BSD-4-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary bsd-advertising"),
-    Rule("BSD-3-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary bsd-endorsement as-is?"),
-    Rule("BSD-2-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary as-is?"),
+    Rule("BSD-4-Clause", PERMISSIVE, f"{_BSD} bsd-advertising bsd-endorsement? as-is?"),
+    Rule("BSD-3-Clause", PERMISSIVE, f"{_BSD} bsd-endorsement as-is?"),
+    Rule("BSD-2-Clause", PERMISSIVE, f"{_BSD} as-is?"),
     Rule("MIT", PERMISSIVE, "rights-reserved? mit-grant mit-notice as-is?"),
     Rule("MIT-0", PERMISSIVE, "rights-reserved? mit-grant as-is"),
     Rule("ISC", PERMISSIVE, "rights-reserved? isc-grant isc-notice as-is?"),

@@ -23,7 +23,11 @@ _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#;%*>!]++|//++|/\*++|--++|<!--)"
 _LIST_NUMBERS = r"(?m)^[ \t]*+\(?(?:\d{1,2}|[a-z])[.)](?=\s)"
 # A sentence ends at an empty line, or at a mark that white space follows, but not in an
 # abbreviation or in a tag such as "License:".
-_SENTENCE_END = r"[.!?:](?<!\b(?:v|ver|inc|ltd|co)\.|identifier:|licen[sc]e:)\s|\n[ \t\r]*+\n|\n(?=\W{0,8}licen[sc]e:)"
+_SENTENCE_END = (
+    r"[.!?:](?<!\b(?:v|ver|inc|ltd|co)\.|identifier:|licen[sc]e:)\s"
+    r"|\n[ \t\r]*+\n"
+    r"|\n(?=\W{0,8}licen[sc]e:)"
+)
 # Applied in turn to a lower-cased sentence.
 _NORMALISATIONS = (
     (r"(?<!\d)\.|\.(?!\d)", " "),
@@ -50,9 +54,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     licenses = F.sort_array(F.array_distinct(F.regexp_extract_all("rewritten", F.lit(r"=(\S+)"))))
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
     rank_of = F.create_map(*[F.lit(value) for pair in ranks.items() for value in pair])
-    strictest = F.array_max(
-        F.transform(licenses, lambda name: F.struct(rank_of[name].alias("rank"), name.alias("license")))
-    )
+    ranked = F.transform(licenses, lambda name: F.struct(rank_of[name], name))
+    strictest = F.array_max(ranked).cast("struct<rank int, license string>")
     known = F.lit(r"<([^>]+)>")
     return rewritten.select(
         "doc_id",
@@ -86,7 +89,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _known_in(sentence: Column) -> Column:
-    """The identifiers of all known sentences that match, since one sentence may name two licences."""
+    """The identifiers of all known sentences that match, since one may name two licences."""
     matches = [F.when(sentence.rlike(pattern), f"<{name}>") for name, pattern in SENTENCES.items()]
     found = F.nullif(F.concat_ws("", *matches), F.lit(""))
     return F.coalesce(F.when(~sentence.rlike(DENIAL), found), F.lit(_OTHER))

@@ -108,7 +108,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """Each ``word``, how often it is ``used``, and how often in ``training`` rows (``trained``)."""
     schema = "word string, used long, trained long"
     partial_counts = map_portions(texts, _count_words, schema, budget=12 * MEGABYTE)
-    return partial_counts.groupBy("word").agg(F.sum("used").alias("used"), F.sum("trained").alias("trained"))
+    return partial_counts.groupBy("word").agg(
+        F.sum("used").alias("used"), F.sum("trained").alias("trained")
+    )
 
 
 def _fitted_weights(
@@ -143,7 +145,7 @@ def _spread(words: DataFrame) -> DataFrame:
 
 
 def _common_sums(texts: DataFrame, lexicon: DataFrame, common_words: int) -> DataFrame:
-    """Per document: ``n_words``, each measure summed over its common words, and the ``rare`` ones."""
+    """Per document: ``n_words``, the sums over its common words, and its ``rare`` words."""
     short = lexicon.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     # The least count that keeps within the limit, from the number of words at each count.
     histogram = short.groupBy("used").count().orderBy(F.desc("used")).limit(common_words).toArrow()
@@ -191,10 +193,14 @@ def _count_words(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _expect_pieces(vocabulary: Broadcast, weights: np.ndarray, batches: Batches) -> Iterator[Columns]:
+def _expect_pieces(
+    vocabulary: Broadcast, weights: np.ndarray, batches: Batches
+) -> Iterator[Columns]:
     uses = np.zeros(len(weights))
     for rows in portions(batches, "word", _LATTICE_BYTES):
-        uses += Lattice.of(rows["word"], vocabulary.value).expected_uses(weights, rows["trained"].to_numpy())
+        uses += Lattice.of(rows["word"], vocabulary.value).expected_uses(
+            weights, rows["trained"].to_numpy()
+        )
     yield {"piece": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
 
@@ -209,6 +215,8 @@ def _sum_common_words(common: Broadcast, rows: pa.RecordBatch) -> Columns:
     return {
         "doc_id": rows["doc_id"],
         "n_words": np.bincount(owners, minlength=len(rows)),
-        "rare": list_array(distinct.take(word[rare]), np.bincount(owners[rare], minlength=len(rows))),
+        "rare": list_array(
+            distinct.take(word[rare]), np.bincount(owners[rare], minlength=len(rows))
+        ),
         **sums,
     }

@@ -34,7 +34,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what cutting all repeated 400-byte strings removes, and a digest of the rest."""
+    """Per document, what cutting repeated 400-byte strings removes, and a digest of the rest."""
     return remove_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",

@@ -35,7 +35,8 @@ def training_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, see
     listed = small_frame(spark, [(doc_id,) for doc_id in label_of], "doc_id long")
     hashed = texts.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     measure = F.max(F.struct(F.octet_length("text"), "digest"))
-    measures = dict(hashed.join(F.broadcast(listed), "doc_id").groupBy("doc_id").agg(measure).collect())
+    shortlisted = hashed.join(F.broadcast(listed), "doc_id")
+    measures = dict(shortlisted.groupBy("doc_id").agg(measure).collect())
 
     chosen, room = {}, bound.text_bytes
     for doc_id, label in label_of.items():

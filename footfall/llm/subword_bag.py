@@ -72,7 +72,9 @@ def fit_subword_bag(sample: pa.Table, settings: BagSettings) -> SubwordBag:
     if len(classes) < 2:
         return model
 
-    parts = [_grams(rows["text"], settings) for rows in portions(sample.to_batches(), "text", MEGABYTE)]
+    parts = [
+        _grams(rows["text"], settings) for rows in portions(sample.to_batches(), "text", MEGABYTE)
+    ]
     beyond = np.full((settings.longest_gram, 1), _NOTHING, np.uint32)
     buckets = np.concatenate([*(part for part, _ in parts), beyond], axis=1)
     counts = np.concatenate([part for _, part in parts])

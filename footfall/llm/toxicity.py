@@ -93,11 +93,12 @@ def language_thresholds(
         .count()
     )
     tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
-    rejected, toxic, threshold = F.col("step") >= F.col("cut"), F.col("label") == 1, F.col("cut") / _STEPS
+    rejected, toxic = F.col("step") >= F.col("cut"), F.col("label") == 1
     mistakes = tried.groupBy("lang", "cut").agg(
         F.sum(F.when(rejected & ~toxic, F.col("count")).otherwise(0)).alias("false_alarms"),
         F.sum(F.when(toxic & ~rejected, F.col("count")).otherwise(0)).alias("misses"),
     )
+    threshold = F.col("cut") / _STEPS
     cost = F.col("false_alarms") * default + F.col("misses") * (1 - default)
     best = F.min_by(threshold, F.struct(cost + _PULL * F.abs(threshold - default), "cut"))
     return mistakes.groupBy("lang").agg(best.alias("threshold"))

@@ -19,7 +19,6 @@ BLOCKS_PER_POSTING = 2
 _BITS = 22
 _MASK = (1 << _BITS) - 1
 MOST_POSTINGS = 1 << (_BITS - 1)
-MOST_QUERIES = 1 << (63 - 2 * _BITS)
 # Upper bounds are differences of long running sums, so they get room for rounding.
 _SLACK = 1e-7
 
@@ -48,7 +47,9 @@ class BlockMaxIndex:
         self._shifts = np.repeat(shifts, sizes)
         self._first_blocks = np.repeat(offsets_of(counts)[:-1], sizes)
         self._block_max = np.zeros(counts.sum())
-        np.maximum.at(self._block_max, self._first_blocks + (self._entries >> self._shifts), self._impacts)
+        np.maximum.at(
+            self._block_max, self._first_blocks + (self._entries >> self._shifts), self._impacts
+        )
         block_starts = ranges(0, counts) << np.repeat(shifts, counts)
         self._block_postings = np.searchsorted(keys, owners_of(counts) << _BITS | block_starts)
 
@@ -61,7 +62,8 @@ class BlockMaxIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, entry, score) for all scores of ``threshold`` or more.
 
-        Query ``queries[i]`` has the term ``numbers[i]``. A term counts once per query.
+        Query ``queries[i]`` has the term ``numbers[i]``. A term counts once per query. Queries are
+        numbered below ``2 ** 19``.
         """
         cursors = np.sort(self._cursors(queries, self._firsts[numbers]))
         cursors = cursors[run_heads(cursors)]
@@ -112,7 +114,11 @@ class BlockMaxIndex:
         cursors[behind] = self._cursors(queries[mover], postings)
         kept = np.repeat(going_on, sizes)
         kept[behind] = self._entries[postings] < self._beyond
-        return np.sort(cursors.compress(kept), kind="stable"), (queries[hit], pivots[hit], scores[hit])
+        return np.sort(cursors.compress(kept), kind="stable"), (
+            queries[hit],
+            pivots[hit],
+            scores[hit],
+        )
 
     def _advanced(self, postings: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """From each of ``postings`` on, the first whose entry is at least the ``wanted`` one."""

@@ -7,7 +7,18 @@ import pyarrow as pa
 from tests.support.tables import rows_of
 
 # Names that the operators use themselves, for extra columns that must not disturb them.
-CLASHING = ("score", "count", "row", "spans", "start", "length", "class_id", "label", "_share", "a.b")
+CLASHING = (
+    "score",
+    "count",
+    "row",
+    "spans",
+    "start",
+    "length",
+    "class_id",
+    "label",
+    "_share",
+    "a.b",
+)
 
 _SYLLABLES = "ka lo mi ne pu ra so ti vu we xa yo zi bé dü".split()
 

@@ -15,7 +15,9 @@ from tests.support.tables import rows_of
 def conversations(spark, rows):
     """All chat turns in these tests are made up."""
     turns = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
-    return turns.withColumns(dict.fromkeys(["section", "count", "number"], F.lit("other"))).repartition(3)
+    return turns.withColumns(
+        dict.fromkeys(["section", "count", "number"], F.lit("other"))
+    ).repartition(3)
 
 
 def in_order(windows, conv_id):

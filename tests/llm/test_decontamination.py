@@ -68,7 +68,9 @@ def test_questions_and_answers_are_found_wherever_they_lie(spark, index_words):
         (8, ""),
         (9, answer),
     ]
-    leaks = find_leaks(documents(spark, rows), small_frame(spark, items, ITEMS), LeakRules(index_words=index_words))
+    leaks = find_leaks(
+        documents(spark, rows), small_frame(spark, items, ITEMS), LeakRules(index_words=index_words)
+    )
     expected = [(1, 1, 1.0, 1.0), (2, 1, 1.0, 0.0), (4, 2, 0.75, 0.0), (9, 1, 0.0, 1.0)]
     expected += [(100 + n, 1, 1.0, 1.0) for n in range(130)]
     assert tuples_of(leaks.drop("bm25")) == expected

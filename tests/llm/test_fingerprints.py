@@ -42,7 +42,9 @@ def written_out(text):
 
 
 def agreement(one, other):
-    first, second = (np.frombuffer(f.as_py(), np.uint8) for f in fingerprints_of(pa.array([one, other])))
+    first, second = (
+        np.frombuffer(f.as_py(), np.uint8) for f in fingerprints_of(pa.array([one, other]))
+    )
     return (first == second).mean()
 
 
@@ -53,7 +55,9 @@ def test_walking_in_lockstep_gives_the_embedding_of_each_text():
 
 def test_likeness_falls_as_edits_grow():
     rng, texts = random.Random(1), [prose(seed, 300) for seed in range(20)]
-    means = [np.mean([agreement(t, edited(t, edits, rng)) for t in texts]) for edits in (1, 10, 100)]
+    means = [
+        np.mean([agreement(t, edited(t, edits, rng)) for t in texts]) for edits in (1, 10, 100)
+    ]
     unrelated = np.mean([agreement(*pair) for pair in zip(texts, texts[1:])])
     assert 0.95 < means[0] and means[0] > means[1] > means[2] > unrelated and unrelated < 0.15
 
@@ -63,8 +67,12 @@ def test_the_end_of_a_very_long_text_counts_like_its_start(spark):
     texts = [text, None, "", "same"]
     partners = [text[: -len(other)] + other, "", "x", "same"]
     docs = documents(spark, texts, partner=partners)
-    marked = docs.select("doc_id", edit_fingerprint("text").alias("a"), edit_fingerprint("partner").alias("b"))
-    found = by_id(marked.select("doc_id", likeness("a", "b").alias("near"), F.length("a").alias("size")))
+    marked = docs.select(
+        "doc_id", edit_fingerprint("text").alias("a"), edit_fingerprint("partner").alias("b")
+    )
+    found = by_id(
+        marked.select("doc_id", likeness("a", "b").alias("near"), F.length("a").alias("size"))
+    )
     assert [found[n]["near"] for n in range(4)] == pytest.approx([0.76, 1, 0, 1], abs=0.08)
     assert {row["size"] for row in found.values()} == {256}
 
@@ -89,7 +97,9 @@ def test_near_copies_share_a_class_and_lookalikes_do_not(spark):
     rows += [(500, None), (501, ""), (502, originals[7]), (502, originals[7]), (None, originals[8])]
     expected = {doc_id: doc_id for doc_id in [*range(20), 400, 500]} | {501: 500, 502: 7}
     expected |= {100 + n: n % 2 for n in range(200)}
-    assert dict(tuples_of(edit_duplicates(documents(spark, rows)), "doc_id", "class_id")) == expected
+    assert dict(
+        tuples_of(edit_duplicates(documents(spark, rows)), "doc_id", "class_id")
+    ) == expected
 
 
 def test_an_empty_table_has_no_classes(spark):

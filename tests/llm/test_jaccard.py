@@ -42,7 +42,9 @@ def brute_force(texts):
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     density = grid**11 * (1 - grid) ** 5
-    assert chance_of_reaching(0.8, 11, 16) == pytest.approx(density[grid >= 0.8].sum() / density.sum())
+    assert chance_of_reaching(0.8, 11, 16) == pytest.approx(
+        density[grid >= 0.8].sum() / density.sum()
+    )
 
 
 @pytest.mark.parametrize(("similarity", "least", "most"), [(0.8, 1, 1), (0.4, 0, 0.001)])

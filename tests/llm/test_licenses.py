@@ -18,7 +18,7 @@ ENDORSEMENT = """ * 3. Neither the name of Example Inc. nor the names of its con
  *    used to endorse or promote products derived from this software.
 """
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of it. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies."
 GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation; either version {} of the License, or

@@ -73,7 +73,11 @@ def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark):
 
 def test_no_training_rows_and_no_rows(spark):
     [row] = rows_of(score_documents(documents(spark, ["word"]), F.lit(None).cast("boolean"), 1))
-    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0) and row["score"] < 0
+    assert (
+        row["n_known"],
+        row["train_tokens"],
+        row["base_score"],
+    ) == (0, 0, 0) and row["score"] < 0
     assert score_documents(documents(spark, []), adaptation_steps=1).collect() == []
 
 

@@ -25,7 +25,9 @@ def rude(seed):
 def test_slopes_match_finite_differences():
     rng = np.random.default_rng(0)
     kernels = [rng.normal(0, 0.3, (width, 2, 4)) for width in (1, 3)]
-    network = Network(NetworkSettings(), None, kernels, *map(rng.normal, [0] * 3, [1] * 3, (4, 4, 1)))
+    network = Network(
+        NetworkSettings(), None, kernels, *map(rng.normal, [0] * 3, [1] * 3, (4, 4, 1))
+    )
     inputs, counts, labels = rng.normal(0, 1, (19, 4)), np.array([10, 9]), np.array([1, 0])
     inputs[7:10] = inputs[16:] = 0
 
@@ -69,7 +71,9 @@ def test_odd_rows_and_a_few_words_at_the_end_of_a_very_long_text(spark):
     assert found[1]["threshold"] == 0.3
 
 
-@pytest.mark.parametrize(("texts", "labels"), [([], []), (["a"], []), (["a", None], [(0, 0), (1, 0)])])
+@pytest.mark.parametrize(
+    ("texts", "labels"), [([], []), (["a"], []), (["a", None], [(0, 0), (1, 0)])]
+)
 def test_nothing_is_rejected_without_toxic_examples(spark, texts, labels):
     docs = documents(spark, texts, lang=[None] * len(texts))
     found = screen_toxicity(docs, small_frame(spark, labels, LABELS))
@@ -77,8 +81,15 @@ def test_nothing_is_rejected_without_toxic_examples(spark, texts, labels):
 
 
 def test_each_language_gets_the_threshold_that_its_scores_need(spark):
-    levels = {"inflated": (0.555, 0.9), "timid": (0.01, 0.125), "fine": (0.1, 0.8), None: (0.1, 0.3)}
-    rows = [(lang, score, toxic) for lang in levels for toxic, score in enumerate(levels[lang])] * 20
+    levels = {
+        "inflated": (0.555, 0.9),
+        "timid": (0.01, 0.125),
+        "fine": (0.1, 0.8),
+        None: (0.1, 0.3),
+    }
+    rows = [
+        (lang, score, toxic) for lang in levels for toxic, score in enumerate(levels[lang])
+    ] * 20
     rows.append(("thin", 0.9, 0))
     scored = [(n, lang, score) for n, (lang, score, _) in enumerate(rows)]
     found = language_thresholds(
