@@ -38,7 +38,8 @@ def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per session, so that it need not be installed."""
     context, package = spark.sparkContext, Path(__file__).parent
     name = f"{package.name}.zip"
-    if any(path.endswith(f"/{name}") for path in context.listFiles):
+    # A package that was imported from an archive came with the job.
+    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
         return
     bundle = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, name)
     bundle.parent.mkdir()
