@@ -51,6 +51,7 @@ def token_pieces(
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds
     ``end_id``. Rows without an id are left out, and rows that share one are a single document, with
     the greatest of their texts. The tokenizer defaults to ``$TOKENIZER_DIR/word_bpe_49k.json``.
+    It adds no special tokens, but one that a text spells out gets its id.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(read_tokenizer(tokenizer_path, "word_bpe_49k.json"))
