@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.keys import spread_lookup, with_group_totals
-from footfall.session import checkpointed
+from footfall.tables.scratch import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = checkpointed(links.where(F.col("node") != F.col("root")).distinct())
+    # A table has a true size. A checkpoint keeps its plan's estimate, which each pass multiplies.
+    links = stored(links.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _is_forest_of_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)), "links")
     return links
 
 
