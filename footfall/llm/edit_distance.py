@@ -8,6 +8,9 @@ import numpy as np
 from footfall.llm.words import code_points
 
 _ANCHOR = 16
+# From this length on, a band of one table is cheaper than whole tables side by side.
+_LONG_TEXT = 800
+_COLUMNS_AT_ONCE = 192
 
 type Pair = tuple[str, str]
 
@@ -23,8 +26,12 @@ def within_distances(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray
         shorter, longer = _differing_middles(*sorted(pair, key=len))
         if len(longer) - len(shorter) <= limit:
             within[number] = True
-            if _alignment_cost(shorter, longer, limit) > limit:
+            if _alignment_cost(shorter, longer, limit) <= limit:
+                continue
+            if len(shorter) < _LONG_TEXT:
                 unsettled[number] = shorter, longer
+            else:
+                within[number] = _within_band(shorter, longer, limit)
 
     def beginnings(number: int) -> Pair:
         shorter, longer = unsettled[number]
@@ -83,6 +90,39 @@ def _bit_parallel_distances(pairs: Sequence[Pair]) -> np.ndarray:
     return steps + bits_per_pair(rises) - bits_per_pair(falls)
 
 
+def _within_band(shorter: str, longer: str, limit: int) -> bool:
+    """The method of Myers on just the diagonals that ``limit`` edits can reach and return from.
+
+    The distance never falls along the diagonal that ends in the last cell, which refutes early.
+    """
+
+    def change(rows: int) -> int:
+        above = (1 << rows) - 1
+        return (rises & above).bit_count() - (falls & above).bit_count()
+
+    gap, downs = len(longer) - len(shorter), code_points(longer)
+    slack = (limit - gap) // 2
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(shorter), _COLUMNS_AT_ONCE):
+        across = shorter[start : start + _COLUMNS_AT_ONCE]
+        diagonal, dropped = start + len(across) + gap, max(start - slack, 0) - top
+        added = min(diagonal + slack, len(longer)) - bottom
+        at_top += change(dropped) + len(across)
+        rises, falls = (rises | (1 << added) - 1 << bottom - top) >> dropped, falls >> dropped
+        top, bottom = top + dropped, bottom + added
+        everywhere, letters = (1 << bottom - top) - 1, "".join(set(across))
+        equal = np.packbits(downs[top:bottom] == code_points(letters)[:, None], 1, "little")
+        places = {letter: int.from_bytes(bits, "little") for letter, bits in zip(letters, equal)}
+        for matches in map(places.get, across):
+            free = (matches & rises) + rises ^ rises | matches | falls
+            grows = (falls | everywhere ^ (free | rises)) << 1 | 1
+            rises = ((rises & free) << 1 | everywhere ^ (free | grows)) & everywhere
+            falls = grows & free & everywhere
+        if at_top + change(diagonal - top) > limit:
+            return False
+    return True
+
+
 def _alignment_cost(one: str, other: str, limit: int) -> int:
     """An upper bound on the distance, from cutting both texts at stretches that they share."""
     cost, pending = 0, [(one, other)]

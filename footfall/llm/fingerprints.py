@@ -7,33 +7,25 @@ All texts share the coins, so two walks that an edit has put out of step soon fa
 
 The fingerprint samples steps from several such walks. Texts differ in length, so each sample is
 drawn consistently: it is uniform over a text's whole walk, and a longer walk picks either the same
-step or one beyond the end of the shorter. Bands of samples propose near duplicates, as in Zhang and
-Zhang, "EmbedJoin" (2017), and their true edit distance decides.
+step or one beyond the end of the shorter.
+
+The edits that a walk survives grow only with the square root of its length, so near duplicates are
+proposed by :mod:`footfall.llm.edit_sketches` instead, and their true edit distance decides.
 """
 
-from collections.abc import Iterator
-from functools import cache, partial
-from itertools import accumulate, batched, pairwise
+from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import binary_array, mix, offsets_of, random_bits, slices
-from footfall.llm.banding import SIGNATURE_BYTES, SIGNED, linked_classes, merged_trees
-from footfall.llm.edit_distance import within_distances
-from footfall.llm.frames import (
-    MEGABYTE,
-    Batches,
-    Columns,
-    map_batches,
-    one_per_id,
-    portions,
-    texts_of,
-)
+from footfall.llm.banding import SIGNATURE_BYTES
+from footfall.llm.edit_join import edit_classes
+from footfall.llm.frames import MEGABYTE, one_per_id, texts_of
 from footfall.llm.words import code_points
 from footfall.session import ship_library
 
@@ -41,7 +33,6 @@ WALKS = 4
 SAMPLES_PER_WALK = SIGNATURE_BYTES // WALKS
 
 _CHARACTERS_AT_ONCE = 2 * MEGABYTE
-_CHARACTERS_PER_VERIFICATION = MEGABYTE // 2
 # With this few texts left, walking them one by one is cheaper than in lockstep.
 _FEW_TEXTS = 4
 # All coins come from one circular tape, which each character reads from a place of its own.
@@ -66,23 +57,19 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(equal) / SIGNATURE_BYTES
 
 
-def edit_duplicates(
-    docs: DataFrame, max_edits: float = 0.1, min_likeness: float = 0.7
-) -> DataFrame:
+def edit_duplicates(docs: DataFrame, max_edits: float = 0.1) -> DataFrame:
     """Per document: ``class_id``, the least id among its near duplicates and theirs; ``copy_of``.
 
-    Two texts are candidates if they share a band and one of their walks agrees in the share
-    ``min_likeness`` of its samples. They are near duplicates if their edit distance is at most the
-    share ``max_edits`` of the longer one. No link is false. Texts a few edits apart are nearly
-    always found, but a long insertion can keep the walks apart; the Jaccard join is made for those.
+    Two texts are near duplicates if their edit distance is at most the share ``max_edits`` of the
+    longer one. All pairs that their lengths allow are screened on sketches, against a bar that
+    follows from ``max_edits`` and the length, and then verified. No link is false. The bar is set
+    to miss one pair in 10,000 at the limit if the edits fall at random. Edits near the limit that
+    are evenly spaced through a long text spoil more of its sketch, and can hide the pair.
 
     Null and empty texts are copies of each other. Rows without an id are left out, and rows that
     share one are a single document, with the greatest of their texts.
     """
-    texts = texts_of(one_per_id(docs))
-    signatures = map_batches(texts, _signed, SIGNED)
-    screen, verify = partial(_one_walk_agrees, min_likeness), partial(_spanning_links, max_edits)
-    return linked_classes(texts, signatures, screen, verify).drop("n_links")
+    return edit_classes(texts_of(one_per_id(docs)), max_edits)
 
 
 def fingerprints_of(texts: pa.Array) -> pa.Array:
@@ -177,38 +164,3 @@ def _departures(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
         )
         departures[rest, walk] = np.fromiter(onward, np.uint32)[1:]
     return departures, columns
-
-
-def _signed(batches: Batches) -> Iterator[Columns]:
-    # The more texts walk together, the less the few long ones hold the others up.
-    for rows in map(pa.concat_batches, batched(portions(batches, "text", MEGABYTE), 32)):
-        yield {
-            "doc_id": rows["doc_id"],
-            "digest": [xxhash.xxh3_128_digest(text.as_buffer()) for text in rows["text"]],
-            "size": pc.binary_length(rows["text"]),
-            "signature": fingerprints_of(rows["text"]),
-        }
-
-
-def _one_walk_agrees(least: float, signatures: np.ndarray, left: np.ndarray, right: np.ndarray):
-    agrees = np.zeros(len(left), bool)
-    for samples in np.hsplit(signatures, WALKS):
-        pending = np.flatnonzero(~agrees)
-        equal = np.count_nonzero(samples[left[pending]] == samples[right[pending]], axis=1)
-        agrees[pending] = equal >= least * SAMPLES_PER_WALK
-    return agrees
-
-
-def _spanning_links(max_edits: float, texts: pa.Array, left: np.ndarray, right: np.ndarray):
-    """Verify the pairs in turn, but not those that earlier links have connected already."""
-    strings, linked = texts.to_pylist(), np.zeros(len(left), bool)
-    lengths = np.array([len(text) for text in strings])
-    longer = np.maximum(lengths[left], lengths[right])
-    roots = np.arange(len(strings))
-    for some in slices(longer, _CHARACTERS_PER_VERIFICATION):
-        apart = some.start + np.flatnonzero(roots[left[some]] != roots[right[some]])
-        pairs = [(strings[one], strings[other]) for one, other in zip(left[apart], right[apart])]
-        passed = apart[within_distances(pairs, (max_edits * longer[apart]).astype(int).tolist())]
-        linked[passed] = True
-        roots = merged_trees(roots, left[passed], right[passed])
-    return linked

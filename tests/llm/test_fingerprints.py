@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import fingerprints
 from footfall.llm.edit_distance import edit_distances, within_distances
+from footfall.llm.edit_join import edit_classes
 from footfall.llm.fingerprints import edit_duplicates, edit_fingerprint, fingerprints_of, likeness
 from footfall.llm.words import code_points
 from tests.llm.support import by_id, documents, prose
@@ -88,11 +89,22 @@ def test_edit_distance_matches_the_table():
         assert (within_distances(pairs, limits) == np.equal(limits, distances)).all()
 
 
+def test_long_texts_are_judged_exactly_at_their_limit():
+    rng, texts = random.Random(5), [prose(seed, 200 + 3 * seed) for seed in range(60)]
+    pairs = [
+        (text, edited(text[rng.choice([0, 150]) :], rng.choice([2, 90, 600]), rng) + "q" * tail)
+        for text, tail in zip(texts, [0, 1, 150] * 20)
+    ]
+    distances = edit_distances(pairs)
+    assert within_distances(pairs, distances.tolist()).all()
+    assert not within_distances(pairs, (distances - 1).tolist()).any()
+
+
 def test_near_copies_share_a_class_and_lookalikes_do_not(spark):
     rng, originals = random.Random(3), [prose(seed, 200) for seed in range(20)]
     rows = list(enumerate(originals))
     rows += [(100 + n, edited(originals[n % 2], 3, rng)) for n in range(200)]
-    # The same start passes the bands, but a fifth of the text is too many edits.
+    # The same start passes the screen, but a fifth of the text is too many edits.
     rows.append((400, originals[5][:-300] + "q" * 300))
     rows += [(500, None), (501, ""), (502, originals[7]), (502, originals[7]), (None, originals[8])]
     expected = {doc_id: doc_id for doc_id in [*range(20), 400, 500]} | {501: 500, 502: 7}
@@ -102,5 +114,26 @@ def test_near_copies_share_a_class_and_lookalikes_do_not(spark):
     ) == expected
 
 
+def test_scattered_edits_are_found_up_to_the_limit_at_every_length(spark):
+    # Made-up texts and deliberately corrupted copies of them.
+    rng, pairs = random.Random(4), []
+    for words in 5, 40, 400, 4000:
+        for share in 0.03, 0.06, 0.1, 0.11, 0.16:
+            text = prose(len(pairs), words)
+            pairs.append((text, edited(text, int(share * len(text)), rng)))
+    pairs.append(("la " * 900, edited("la " * 900, 260, rng)))
+    near = edit_distances(pairs) <= [int(0.1 * max(map(len, pair))) for pair in pairs]
+    found = by_id(edit_duplicates(documents(spark, [text for pair in pairs for text in pair])))
+    assert near.any() and not near.all()
+    assert [found[2 * n + 1]["class_id"] == 2 * n for n in range(len(pairs))] == near.tolist()
+
+
+def test_shifted_texts_meet_across_tiles_and_lengths(spark):
+    texts = [prose(seed, 100 + 5 * seed) for seed in range(30)]
+    docs = documents(spark, texts + [text[len(text) // 10 :] for text in texts])
+    found = edit_classes(docs.select("doc_id", "text"), 0.1, tile_rows=4)
+    assert tuples_of(found, "doc_id", "class_id") == [(n, n % 30) for n in range(60)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_duplicates(documents(spark, [])).collect() == []
