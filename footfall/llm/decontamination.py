@@ -1,9 +1,11 @@
 """Finding the training documents that contain benchmark items.
 
-The items are cut into short segments, and Spark weighs their words by BM25. Every passage of every
-document is then a query against an index of those segments. Passages overlap by the length of a
-segment, so a copied segment always lies within one. Each item that is retrieved is verified by how
-much of its question and of its answer the surrounding text repeats, word for word.
+The terms of the search are *grams*: the short runs of words by which leaks are verified too. The
+items are cut into segments, and Spark weighs their grams by BM25. Every passage of every document
+is then a query against an index of those segments. A leak can be spread so thinly that a passage
+has just one gram of a segment, so the threshold is the least weight of a gram, and no leak is lost.
+Each item that is retrieved is verified by how much of its question and of its answer the
+surrounding text repeats, word for word.
 
 The documents are never shuffled. The index is broadcast, and a benchmark that is too large for one
 index is dealt into several, each of which takes its own pass over the documents.
@@ -39,24 +41,25 @@ _QUERY_WORDS_AT_ONCE = 100_000
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves a segment if its BM25 score is at least the share ``min_bm25`` of what the
-    segment's own words would get. A word of the item *overlaps* if it lies in a run of
-    ``gram_words`` words that the text has too. The item is leaked if the share ``min_overlap`` of
-    its question or of its answer overlaps, and at least ``min_words`` words in all. An index holds
-    about ``index_words`` words.
+    A word of the item *overlaps* if it lies in a run of ``gram_words`` words that the text has too.
+    The item is leaked if the share ``min_overlap`` of its question or of its answer overlaps, and
+    at least ``min_words`` words in all. It is also leaked if the text has ``excerpt_words`` of its
+    words in a row, whatever share that is. An index holds about ``index_words`` words.
     """
 
     segment_words: int = 32
     passage_words: int = 96
-    min_bm25: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
     index_words: int = 500_000
+    excerpt_words: int = 32
 
     def __post_init__(self):
         if self.passage_words <= self.segment_words or self.min_words < self.gram_words:
             raise ValueError("A passage must exceed a segment, and min_words cover one run.")
+        if self.excerpt_words < self.gram_words:
+            raise ValueError("excerpt_words must cover one run.")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -95,10 +98,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
         keyed = parts.distinct().withColumns(
             {"text": F.concat_ws(" ", "question", "answer"), "item": F.xxhash64(*parts.columns)}
         )
-        schema = "item long, item_id long, asked long, words array<long>"
+        schema = "item long, item_id long, asked long, words array<long>, grams array<long>"
         long_enough = F.size("words") >= rules.min_words
-        hashed = scratch.table(map_portions(keyed, _hashed_items, schema).where(long_enough))
-        postings = scratch.table(bm25_postings(hashed, rules.segment_words))
+        hashing = partial(_hashed_items, rules.gram_words)
+        hashed = scratch.table(map_portions(keyed, hashing, schema).where(long_enough))
+        terms = hashed.select("item", F.col("grams").alias("words"))
+        postings = scratch.table(bm25_postings(terms, rules.segment_words))
         shards = math.ceil((hashed.agg(F.sum(F.size("words"))).first()[0] or 0) / rules.index_words)
         found = [docs.sparkSession.createDataFrame([], _LEAKS)] if shards == 0 else []
         for shard in range(shards):
@@ -160,19 +165,22 @@ def bm25_postings(items: DataFrame, segment_words: int) -> DataFrame:
     return counted.withColumn("weight", weight).select("item", "segment", "term", impact)
 
 
-def _hashed_items(rows: pa.RecordBatch) -> Columns:
+def _hashed_items(gram_words: int, rows: pa.RecordBatch) -> Columns:
     words = Words.of(rows["text"], LETTERS_AND_DIGITS)
+    hashes = words.hashes()
+    grams, gram_counts = shingles(hashes, words.counts, gram_words)
     return {
         "item": rows["item"],
         "item_id": rows["item_id"],
         "asked": Words.of(rows["question"], LETTERS_AND_DIGITS).counts,
-        "words": list_array(words.hashes().view(np.int64), words.counts),
+        "words": list_array(hashes.view(np.int64), words.counts),
+        "grams": list_array(grams.view(np.int64), gram_counts),
     }
 
 
 def _search(texts: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
     shard = texts.sparkSession.sparkContext.broadcast(
-        _Shard(items.toArrow(), postings.toArrow(), rules)
+        _Shard(items.drop("grams").toArrow(), postings.toArrow(), rules)
     )
     leaks = stored(map_portions(texts, partial(_leaks_in, shard), _LEAKS), "leaks")
     shard.unpersist()
@@ -194,6 +202,9 @@ class _Shard:
         hashes = words.flatten().to_numpy().view(np.uint64)
         self._grams, counts = shingles(hashes, self._sizes, rules.gram_words)
         self._grams_at = offsets_of(counts)
+        self._excerpts, counts = shingles(hashes, self._sizes, rules.excerpt_words)
+        self._excerpts_at = offsets_of(counts)
+        self._least_score = postings["impact"].to_numpy().min(initial=1.0)
         item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         segments, entries = np.unique(
             item << 32 | postings["segment"].to_numpy(), return_inverse=True
@@ -209,7 +220,8 @@ class _Shard:
         hashes, docs_at = words.hashes(), offsets_of(words.counts)
         # An item is verified once per stretch of its own length, however many passages retrieve it.
         best = defaultdict(float)
-        for doc, start, item, score in self._retrieved(hashes, words.counts):
+        grams, gram_counts = shingles(hashes, words.counts, self._rules.gram_words)
+        for doc, start, item, score in self._retrieved(grams, gram_counts):
             place = doc, item, start // self._sizes[item]
             best[place] = max(best[place], score)
         leaks = []
@@ -238,7 +250,7 @@ class _Shard:
         numbers = self._index.term_numbers(hashes.view(np.int64))
         for some in slices(sizes + 1, _QUERY_WORDS_AT_ONCE):
             queries, terms = owners_of(sizes[some]), numbers[ranges(starts[some], sizes[some])]
-            known, least = terms >= 0, self._rules.min_bm25
+            known, least = terms >= 0, self._least_score
             passage, entry, score = self._index.search(queries[known], terms[known], least)
             yield from zip(doc[some][passage], skipped[some][passage], self._item_of[entry], score)
 
@@ -252,4 +264,8 @@ class _Shard:
         parts = np.split(covered, [self._asked[item]])
         question, answer = (part.sum() / max(len(part), 1) for part in parts)
         leaked = covered.sum() >= rules.min_words and max(question, answer) >= rules.min_overlap
+        if not leaked and covered.sum() >= rules.excerpt_words:
+            excerpts = self._excerpts[self._excerpts_at[item] : self._excerpts_at[item + 1]]
+            copied = shingles(nearby, np.array([len(nearby)]), rules.excerpt_words)[0]
+            leaked = np.isin(excerpts, copied).any()
         return (question, answer) if leaked else None

@@ -71,11 +71,28 @@ def test_questions_and_answers_are_found_wherever_they_lie(spark, index_words):
     leaks = find_leaks(
         documents(spark, rows), small_frame(spark, items, ITEMS), LeakRules(index_words=index_words)
     )
-    expected = [(1, 1, 1.0, 1.0), (2, 1, 1.0, 0.0), (4, 2, 0.75, 0.0), (9, 1, 0.0, 1.0)]
-    expected += [(100 + n, 1, 1.0, 1.0) for n in range(130)]
+    expected = [(1, 1, 1.0, 1.0), (2, 1, 1.0, 0.0), (4, 2, 0.75, 0.0), (5, 2, 0.25, 0.0)]
+    expected += [(9, 1, 0.0, 1.0), *((100 + n, 1, 1.0, 1.0) for n in range(130))]
     assert tuples_of(leaks.drop("bm25")) == expected
 
 
+def test_a_question_of_common_words_is_found_without_its_answer(spark):
+    common = prose(1, 12).split()
+    items = [(1, " ".join(common), prose(2, 18))]
+    items += [(10 + n, " ".join(reversed(common)), prose(10 + n, 18)) for n in range(20)]
+    docs = documents(spark, [" ".join(common[:count]) for count in (12, 9, 7)])
+    leaks = find_leaks(docs, small_frame(spark, items, ITEMS))
+    assert tuples_of(leaks.drop("bm25")) == [(0, 1, 1.0, 0.0), (1, 1, 0.75, 0.0)]
+
+
+def test_a_long_excerpt_is_a_leak_whatever_its_share(spark):
+    essay = prose(3, 400).split()
+    texts = [essay[50:82], essay[50:81], [*essay[50:70], "and", *essay[70:90]]]
+    items = small_frame(spark, [(1, " ".join(essay), "")], ITEMS)
+    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), items)
+    assert tuples_of(leaks.drop("bm25")) == [(0, 1, 0.08, 0.0)]
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     items = small_frame(spark, [(1, prose(1, 20), "")], ITEMS)
     docs = documents(spark, [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(1, 20)), (2, None)])
