@@ -46,7 +46,6 @@ from footfall.tables.scratch import Scratch, scratch_tables, stored
 
 BUCKET_BYTES = 24 * MEGABYTE
 
-_SHORT_WORD_BYTES = 4
 _NARROWING = 16
 # A long text gets its contexts one stretch at a time.
 _STRETCH_BYTES = 1 << 16
@@ -105,13 +104,13 @@ def without_repeats(
     """``docs`` with all their columns, and with the repeated spans cut out of ``text``.
 
     With ``min_words``, a shorter span is cut too if it holds that many words. Such spans are looked
-    for from four bytes per word on, blanks included.
+    for from the fewest bytes that can hold them: one per word, and a blank between each two.
 
     A character that a span covers in part goes too, so the text stays valid. A document of which
     the cuts leave nothing but white space is dropped. Texts without a span stay as they are, even
     null ones. See :func:`repeated_spans` for the rules.
     """
-    shortest = min_bytes if min_words is None else min(min_bytes, _SHORT_WORD_BYTES * min_words)
+    shortest = min_bytes if min_words is None else min(min_bytes, 2 * min_words - 1)
     data = _bytes(F.col("row.text"))
 
     def long_spans(bound: Column) -> Column:

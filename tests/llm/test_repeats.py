@@ -115,6 +115,15 @@ def test_a_short_passage_of_many_words_can_be_cut_too(spark):
     assert tuples_of(cut, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_passage_of_the_shortest_words_is_cut(spark):
+    rng = random.Random(1)
+    enough = " ".join(rng.choices("abcdefgh", k=51))
+    too_few = " ".join(f"{n:02}" for n in range(50))
+    texts = [f"{side}{passage}{side}" for passage in (enough, too_few) for side in "<>"]
+    cut = without_repeats(documents(spark, texts), min_bytes=400, min_words=51)
+    assert tuples_of(cut, "doc_id", "text") == list(enumerate(["<<", ">>", *texts[2:]]))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
