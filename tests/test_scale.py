@@ -100,6 +100,15 @@ def test_salting_keeps_the_rows_and_spreads_them(spark, without_broadcasts, hot_
     assert tuples_of(salted) == tuples_of(lookup(left, right, ["key"], "left"))
 
 
+def test_a_small_hot_key_is_salted_among_keys_beyond_32_bits(spark, without_broadcasts):
+    key = F.when(F.col("id") % 3 == 0, F.col("id") + 2**40).otherwise(101).alias("key")
+    left = spark.range(90).select(key, F.col("id").alias("a"))
+    right = spark.range(30).select(key, F.col("id").alias("b"))
+    salted = salted_left_join(left, right, "key", "a", "b")
+    assert tuples_of(salted) == tuples_of(lookup(left, right, ["key"], "left"))
+    assert tuples_of(spread_by_key(left, "key")) == tuples_of(left)
+
+
 @pytest.mark.parametrize("hot", [-1, None])
 def test_no_task_gets_a_tenth_of_the_rows_of_a_hot_key(spark, without_broadcasts, hot):
     rows = with_hot_key(spark, 9000, "number", hot).repartition(40, "number")
