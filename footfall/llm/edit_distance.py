@@ -141,11 +141,13 @@ def _shared_stretch(one: str, other: str, reach: int) -> tuple[int, int] | None:
     last = len(one) - _ANCHOR
     for eighth in (4, 3, 5, 2, 6, 1, 7) if last >= 0 else ():
         start = last * eighth // 8
-        found = other.find(
-            one[start : start + _ANCHOR], max(start - reach, 0), start + reach + _ANCHOR
-        )
-        if found >= 0:
-            return start, found
+        stretch = one[start : start + _ANCHOR]
+        # A text that repeats itself has the stretch at many places, and the nearest aligns best.
+        ahead = other.find(stretch, start, start + reach + _ANCHOR)
+        back = reach if ahead < 0 else ahead - start
+        behind = other.rfind(stretch, max(start - back, 0), start + _ANCHOR)
+        if max(ahead, behind) >= 0:
+            return start, ahead if behind < 0 else behind
     return None
 
 

@@ -2,13 +2,16 @@
 
 1. Copies are collapsed, and each text is sketched for every grade in which it can have a partner.
 2. Each grade is cut into tiles. Every two tiles meet in a *cell*, where all pairs that their
-   lengths allow are screened. This work grows with the square of the texts of a similar length.
+   lengths allow are screened. This work grows with the square of the texts of a similar length,
+   so it is done in passes, each of which shuffles a sketch only a few times.
 3. The texts that passed are dealt into blocks of bounded size, near copies to the same few. Two
-   blocks meet if a pair between them passed, and its true edit distance decides.
+   blocks meet if a pair between them passed, and its true edit distance decides. The most alike
+   pairs go first: they are the cheapest to accept, and mostly connect the others.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, partial
+import math
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 from itertools import compress, permutations
 
 import numpy as np
@@ -23,6 +26,7 @@ from footfall.llm.banding import BLOCK_BYTES, merged_trees
 from footfall.llm.edit_distance import within_distances
 from footfall.llm.edit_sketches import (
     SAMPLES,
+    AlikePairs,
     alike_pairs,
     fewest_edits,
     grades_of,
@@ -40,16 +44,17 @@ from footfall.llm.frames import (
     whole_groups,
 )
 from footfall.operators.components import connected_components
-from footfall.operators.keys import spread_lookup, with_group_totals
-from footfall.session import shuffle_partitions
-from footfall.tables.scratch import scratch_tables, stored
+from footfall.operators.keys import broadcast_if_few, spread_lookup, with_group_totals
+from footfall.session import shuffle_partitions, small_frame
+from footfall.tables.scratch import Scratch, scratch_tables, stored
 
-TILE_ROWS = 16_384
+TILE_ROWS = 65_536
 
+_COPIES_PER_PASS = 4
 _BLOCK_ROWS = 512
 _CHARACTERS_PER_VERIFICATION = MEGABYTE // 2
 _SKETCHED = "doc_id long, digest binary, length long, grade long, own boolean, sketch binary"
-_VISITS = "doc_id long, block long, partner long, others array<long>"
+_VISITS = "doc_id long, block long, partner long, others array<long>, equal array<short>"
 
 
 def edit_classes(texts: DataFrame, max_edits: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -61,9 +66,10 @@ def edit_classes(texts: DataFrame, max_edits: float, tile_rows: int = TILE_ROWS)
         sketched = scratch.table(map_portions(texts, partial(_sketched, max_edits), _SKETCHED))
         members = sketched.where("own").select("doc_id", "digest")
         originals = scratch.table(members.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        distinct = among(sketched, originals).drop("digest", "own")
-        blocks = scratch.table(_blocks(scratch.table(_anchors(distinct, max_edits, tile_rows))))
-        visits = scratch.table(_visits(distinct.join(blocks, "doc_id"), max_edits, tile_rows))
+        distinct = scratch.table(among(sketched, originals).drop("digest", "own"))
+        blocks = scratch.table(_blocks(_anchors(scratch, distinct, max_edits, tile_rows)))
+        blocked = distinct.join(broadcast_if_few(blocks), "doc_id")
+        visits = _visits(scratch, blocked, max_edits, tile_rows)
         visitors = visits.join(among(texts, blocks), "doc_id")
         cells = _cells(visitors, F.lit(0), "block", "partner")
         links = map_batches(cells, partial(_verify_cells, max_edits), "doc_id long, root long")
@@ -77,10 +83,10 @@ def edit_classes(texts: DataFrame, max_edits: float, tile_rows: int = TILE_ROWS)
         return stored(classes.drop("digest"), "classes")
 
 
-def _anchors(sketched: DataFrame, max_edits: float, tile_rows: int) -> DataFrame:
+def _anchors(scratch: Scratch, sketched: DataFrame, max_edits: float, tile_rows: int) -> DataFrame:
     """The texts that pass the screen, each with the least id among itself and its partners."""
     schema = "doc_id long, length long, anchor long"
-    found = map_batches(_tiled(sketched, tile_rows), partial(_anchor_cells, max_edits), schema)
+    found = _screened(scratch, sketched, tile_rows, partial(_anchor_cells, max_edits), schema)
     return found.groupBy("doc_id", "length").agg(F.min("anchor").alias("anchor"))
 
 
@@ -92,21 +98,41 @@ def _blocks(anchors: DataFrame) -> DataFrame:
     return with_group_totals(anchors, ["anchor"], [blocks], ["doc_id"]).select("doc_id", block)
 
 
-def _visits(blocked: DataFrame, max_edits: float, tile_rows: int) -> DataFrame:
+def _visits(scratch: Scratch, blocked: DataFrame, max_edits: float, tile_rows: int) -> DataFrame:
     """Per text and ``partner`` block that it must meet: the longer ``others`` to verify there."""
-    found = map_batches(_tiled(blocked, tile_rows), partial(_visit_cells, max_edits), _VISITS)
-    others = F.flatten(F.collect_list("others")).alias("others")
-    return found.groupBy("doc_id", "block", "partner").agg(others)
-
-
-def _tiled(sketched: DataFrame, tile_rows: int) -> DataFrame:
-    counts = sketched.groupBy("grade").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    found = _screened(scratch, blocked, tile_rows, partial(_visit_cells, max_edits), _VISITS)
+    parts = F.collect_list(F.struct("others", "equal"))
+    lists = [F.flatten(parts[name]).alias(name) for name in ("others", "equal")]
+    return scratch.table(found.groupBy("doc_id", "block", "partner").agg(*lists))
+
+
+def _screened(
+    scratch: Scratch,
+    sketched: DataFrame,
+    tile_rows: int,
+    screen: Callable[[Batches], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """What ``screen`` finds in all cells. A pass frees its shuffle before the next one starts."""
+    passes = _passes(sketched, tile_rows)
+    found = [scratch.table(map_batches(cells, screen, schema)) for cells in passes]
+    return reduce(DataFrame.union, found)
+
+
+def _passes(sketched: DataFrame, tile_rows: int) -> Iterator[DataFrame]:
+    """Every cell once, in passes that each hold at most :data:`_COPIES_PER_PASS` of a row."""
+    counts = sketched.groupBy("grade").agg(F.ceil(F.count("*") / tile_rows)).collect()
+    passes = math.ceil(max((tiles for _, tiles in counts), default=1) / _COPIES_PER_PASS)
+    per_grade = small_frame(sketched.sparkSession, counts, "grade long, tiles long")
     sent = (
-        sketched.join(F.broadcast(counts), "grade")
+        sketched.join(F.broadcast(per_grade), "grade")
         .withColumn("tile", F.pmod(F.hash("doc_id"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .drop("tiles")
     )
-    return _cells(sent.drop("tiles"), F.col("grade"), "tile", "other", "length", "doc_id")
+    for number in range(passes):
+        due = sent.where((F.col("tile") + F.col("other")) % passes == number)
+        yield _cells(due, F.col("grade"), "tile", "other", "length", "doc_id")
 
 
 def _cells(rows: DataFrame, scope: Column, own: str, other: str, *order: str) -> DataFrame:
@@ -141,10 +167,10 @@ def _sketched(max_edits: float, rows: pa.RecordBatch) -> Columns:
 
 def _candidates(
     max_edits: float, batches: Batches
-) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+) -> Iterator[tuple[pa.RecordBatch, Iterator[AlikePairs]]]:
     """Each cell, and the pairs of its rows that pass the screen, a bounded number at once."""
 
-    def pairs(cell: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(cell: pa.RecordBatch) -> Iterator[AlikePairs]:
         sketches = bytes_of(cell["sketch"])[0].reshape(-1, SAMPLES)
         lengths, tiles = cell["length"].to_numpy(), cell["tile"].to_numpy()
         grade, *met = (cell[name][0].as_py() for name in ("grade", "tile", "other"))
@@ -162,7 +188,7 @@ def _anchor_cells(max_edits: float, batches: Batches) -> Iterator[Columns]:
     for cell, pairs in _candidates(max_edits, batches):
         ids, lengths = cell["doc_id"].to_numpy(), cell["length"].to_numpy()
         anchors, passed = ids.copy(), np.zeros(len(ids), bool)
-        for left, right in pairs:
+        for left, right, _ in pairs:
             passed[left] = passed[right] = True
             np.minimum.at(anchors, left, ids[right])
             np.minimum.at(anchors, right, ids[left])
@@ -170,36 +196,41 @@ def _anchor_cells(max_edits: float, batches: Batches) -> Iterator[Columns]:
 
 
 def _visit_cells(max_edits: float, batches: Batches) -> Iterator[Columns]:
-    def visits(places: np.ndarray, others: np.ndarray, counts: np.ndarray) -> Columns:
+    def visits(
+        places: np.ndarray, others: np.ndarray, equal: np.ndarray, counts: np.ndarray
+    ) -> Columns:
         row, partner = np.divmod(places, len(blocks))
         return {
             "doc_id": ids[row],
             "block": blocks[block_of[row]],
             "partner": blocks[partner],
             "others": list_array(others, counts),
+            "equal": list_array(equal, counts),
         }
 
     for cell, pairs in _candidates(max_edits, batches):
         ids, called = cell["doc_id"].to_numpy(), np.empty(0, np.int64)
         blocks, block_of = np.unique(cell["block"].to_numpy(), return_inverse=True)
-        for left, right in pairs:
+        for left, right, equal in pairs:
             places = left * len(blocks) + block_of[right]
             order = np.argsort(places, kind="stable")
             firsts, counts = runs(places[order])
-            yield visits(places[order[firsts]], ids[right[order]], counts)
+            yield visits(places[order[firsts]], ids[right[order]], equal[order], counts)
             called = np.union1d(called, right * len(blocks) + block_of[left])
         # The longer text of a pair only has to be there.
-        yield visits(called, ids[:0], np.zeros_like(called))
+        yield visits(called, ids[:0], np.empty(0, np.int16), np.zeros_like(called))
 
 
 def _verify_cells(max_edits: float, batches: Batches) -> Iterator[Columns]:
-    """Verify the pairs in turn, but not those that earlier links have connected already."""
+    """Verify the most alike pairs first, and not those that earlier links have connected."""
     counted = lru_cache(4 * _BLOCK_ROWS)(gram_counts)
     for rows in whole_groups(batches, "cell"):
         ids, firsts, numbers, _ = np.unique_all(rows["doc_id"].to_numpy())
         strings = rows["text"].take(firsts).to_pylist()
         left = np.repeat(numbers, rows["others"].value_lengths().to_numpy())
         right = pc.index_in(rows["others"].flatten(), pa.array(ids)).to_numpy()
+        order = np.argsort(-rows["equal"].flatten().to_numpy(), kind="stable")
+        left, right = left[order], right[order]
         longer, roots = np.array([len(text) for text in strings])[right], np.arange(len(ids))
         for some in slices(longer, _CHARACTERS_PER_VERIFICATION):
             apart = some.start + np.flatnonzero(roots[left[some]] != roots[right[some]])

@@ -25,10 +25,15 @@ TOLERANCE = 1e-4
 
 _PERMUTATIONS = random_bits(11, SAMPLES // ZONES).astype(np.uint32) | np.uint32(1)
 _GRADE_STARTS = np.array([math.isqrt(1 << grade) for grade in range(1, 63)])
-_ROWS_AT_ONCE = 64
+_MOST_PACK_ROWS = 8
+_ROWS_AT_ONCE = 1024
+_PACKS_AT_ONCE = 256
 _COUNTED_WIDTHS = (2, 4)
 _COUNTER_BITS = 12
 
+# The shorter row of each pair, the longer one, and in how many samples they agree.
+type AlikePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def grades_of(lengths: np.ndarray) -> np.ndarray:
     """The grade of each length. There are two for each doubling."""
@@ -81,24 +86,31 @@ def alike_pairs(
     longer: np.ndarray,
     grade: int,
     max_edits: float,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[AlikePairs]:
     """The pairs of a row in ``shorter`` and a later one in ``longer`` that may be near duplicates.
 
     Rows are sorted by length. Pairs that belong to another grade are left out.
+
+    A row is first held against whole *packs* of longer rows. It shares no more samples with one
+    of them than with all together, so skipping a pack that is under the bar loses no pair.
     """
     longer = longer[grades_of(lengths[longer]) == grade]
-    across, sizes = np.ascontiguousarray(sketches[longer].T), lengths[longer]
-    reach = longest_partners(lengths, max_edits)
-    for first in range(0, len(shorter), _ROWS_AT_ONCE):
-        rows = shorter[first : first + _ROWS_AT_ONCE]
-        start = np.searchsorted(longer, rows[0], "right")
-        stop = np.searchsorted(sizes, reach[rows[-1]], "right")
-        if start < stop:
-            equal = _equal_samples(sketches[rows], across[:, start:stop])
-            one, other = np.nonzero(equal >= fewest_equal(grade, max_edits))
-            one, other = rows[one], longer[start + other]
-            possible = (one < other) & (lengths[other] <= reach[one])
-            yield one[possible], other[possible]
+    reach, bar = longest_partners(lengths, max_edits), fewest_equal(grade, max_edits)
+    size = _pack_rows(sketches[longer[:: len(longer) // _ROWS_AT_ONCE + 1]], bar)
+    for indexed in _pieces(longer, size * _PACKS_AT_ONCE):
+        near = shorter[(reach[shorter] >= lengths[indexed[0]]) & (shorter < indexed[-1])]
+        if not len(near):
+            continue
+        # Row 0 fills up the last pack. It is later than no row, so it gives no pair.
+        packs = np.pad(indexed, (0, -len(indexed) % size)).reshape(-1, size)
+        packed = sketches[packs]
+        index = _pack_index(packed)
+        for rows in _pieces(near, _ROWS_AT_ONCE):
+            row, pack, equal = _equal_samples(sketches[rows], packed, index, bar)
+            one, other = np.broadcast_arrays(rows[row, None], packs[pack])
+            alike = (equal >= bar) & (one < other) & (lengths[other] <= reach[one])
+            if alike.any():
+                yield one[alike], other[alike], equal[alike]
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -126,11 +138,35 @@ def _grams(points: np.ndarray, width: int) -> np.ndarray:
     return grams >> np.uint64(32)
 
 
-def _equal_samples(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """For each sketch in ``rows`` and each in ``columns``, in how many samples they agree."""
-    equal = np.empty((len(rows), columns.shape[1]), np.uint16)
-    for counts, sketch in zip(equal, rows):
-        # Bytes add up fastest, and half of the samples cannot overflow one.
-        halves = (columns == sketch[:, None]).view(np.uint8).reshape(2, SAMPLES // 2, -1)
-        halves.sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.uint16, out=counts)
-    return equal
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))
+
+
+def _pack_rows(sketches: np.ndarray, bar: int) -> int:
+    """How many of such ``sketches`` a pack can hold before chance alone lifts it to ``bar``."""
+    by_chance = (sketches == np.roll(sketches, len(sketches) // 2, axis=0)).sum(axis=1)
+    usual = np.quantile(by_chance, 0.9) if len(sketches) else 0
+    return int(np.clip(bar / max(usual, 1), 1, _MOST_PACK_ROWS))
+
+
+def _pack_index(packed: np.ndarray) -> np.ndarray:
+    """Per sample, value and pack: 1 if a sketch in the pack has that value there."""
+    index = np.zeros((SAMPLES, 256, len(packed)), np.uint8)
+    index[np.arange(SAMPLES)[:, None, None], packed.T.copy(), np.arange(len(packed))] = 1
+    return index
+
+
+def _equal_samples(
+    sketches: np.ndarray, packed: np.ndarray, index: np.ndarray, bar: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each sketch and pack that may reach ``bar``, and its equal samples with every member."""
+    held = np.zeros((len(sketches), len(packed)), np.uint8)
+    # Bytes add up fastest. The first sample is taken as held, so that the rest cannot overflow one.
+    for holders, values in zip(index[1:], sketches.T[1:].astype(np.intp, order="C")):
+        held += holders.take(values, axis=0)
+    row, pack = np.divmod(np.flatnonzero(held >= bar - 1), len(packed))
+    equal = np.empty((len(row), packed.shape[1]), np.int16)
+    for some in _pieces(np.arange(len(row)), _PACKS_AT_ONCE):
+        bits = np.packbits(packed[pack[some]] == sketches[row[some], None]).view(np.uint64)
+        equal[some] = np.bitwise_count(bits).reshape(len(some), -1, SAMPLES // 64).sum(axis=2)
+    return row, pack, equal

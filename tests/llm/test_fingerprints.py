@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints
+from footfall.llm import edit_distance, edit_join, edit_sketches, fingerprints
 from footfall.llm.edit_distance import edit_distances, within_distances
 from footfall.llm.edit_join import edit_classes
 from footfall.llm.fingerprints import edit_duplicates, edit_fingerprint, fingerprints_of, likeness
@@ -135,5 +136,64 @@ def test_shifted_texts_meet_across_tiles_and_lengths(spark):
     assert tuples_of(found, "doc_id", "class_id") == [(n, n % 30) for n in range(60)]
 
 
+def test_packs_spare_most_comparisons_and_lose_no_pair(monkeypatch):
+    # Made-up texts and deliberately corrupted copies of them, on both sides of the bar.
+    rng, texts = random.Random(6), [prose(seed, 400)[: 1100 + seed % 300] for seed in range(600)]
+    texts = sorted(texts + [edited(t, rng.randrange(400), rng) for t in texts[:101]], key=len)
+    lengths, rows = np.array(list(map(len, texts))), np.arange(len(texts))
+    grade = int(edit_sketches.grades_of(1200))
+    sketches, compared = edit_sketches.sketches_of(texts, grade), []
+
+    def counting(*arguments, compare=edit_sketches._equal_samples):
+        compared.append(compare(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(edit_sketches, "_equal_samples", counting)
+    monkeypatch.setattr(edit_sketches, "_PACKS_AT_ONCE", 16)
+    found = edit_sketches.alike_pairs(sketches, lengths, rows, rows, grade, 0.1)
+    equal = np.triu([(sketches == sketch).sum(axis=1) for sketch in sketches], 1)
+    alike = equal >= edit_sketches.fewest_equal(grade, 0.1)
+    alike &= lengths <= edit_sketches.longest_partners(lengths, 0.1)[:, None]
+    alike &= edit_sketches.grades_of(lengths) == grade
+    expected = [(one, other, equal[one, other]) for one, other in np.argwhere(alike)]
+    assert expected and sorted(pair for some in found for pair in zip(*some)) == expected
+    assert sum(counts.size for _, _, counts in compared) < len(texts) ** 2 / 20
+
+
+def test_a_chain_of_revisions_is_linked_without_verifying_distant_ones(monkeypatch):
+    # A made-up text, deliberately corrupted a little more in each revision.
+    rng, texts, verified = random.Random(7), [prose(1, 400)], []
+    for _ in range(19):
+        texts.append(edited(texts[-1], len(texts[0]) // 40, rng))
+    sketches = edit_sketches.sketches_of(texts, int(edit_sketches.grades_of(len(texts[0]))))
+    cell = [dict(cell=0, doc_id=n, text=text, others=[], equal=[]) for n, text in enumerate(texts)]
+    for one, other in combinations(range(20), 2):
+        cell[one]["others"].append(other)
+        cell[one]["equal"].append((sketches[one] == sketches[other]).sum())
+
+    def counting(pairs, limits):
+        verified.extend(pairs)
+        return within_distances(pairs, limits)
+
+    monkeypatch.setattr(edit_join, "within_distances", counting)
+    monkeypatch.setattr(edit_join, "_CHARACTERS_PER_VERIFICATION", 1)
+    (links,) = edit_join._verify_cells(0.1, iter([pa.RecordBatch.from_pylist(cell)]))
+    assert links["root"].tolist() == [0] * 20 and len(verified) == 19
+
+
+def test_a_text_that_repeats_itself_is_accepted_by_the_quick_alignment(monkeypatch):
+    # A made-up text and a deliberately corrupted copy of it.
+    text = prose(1, 20) * 80
+    monkeypatch.setattr(edit_distance, "_within_band", lambda *_: pytest.fail("The slow way."))
+    assert within_distances([(text, edited(text, 20, random.Random(8)))], [len(text) // 10]).all()
+
+
+def test_a_pass_shuffles_each_sketch_only_a_few_times(spark):
+    rows = spark.range(30).selectExpr("id AS doc_id", "9L AS grade", "25L AS length")
+    passes = [tuples_of(cells, "doc_id", "other") for cells in edit_join._passes(rows, 3)]
+    assert max(map(len, passes)) <= 4 * 30
+    assert sorted(sum(passes, [])) == [(n, tile) for n in range(30) for tile in range(10)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_duplicates(documents(spark, [])).collect() == []
