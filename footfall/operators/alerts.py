@@ -61,7 +61,7 @@ def inspected_keys(alerts: DataFrame) -> DataFrame:
 
 def judge_deliveries(deliveries: DataFrame, inspected: DataFrame) -> DataFrame:
     """Decode every delivery and add its ``reason`` and ``result``; see :func:`_judge`."""
-    return _judge(decode_deliveries(deliveries), inspected)
+    return _judge(decode_deliveries(deliveries), inspected, deliveries)
 
 
 def judge_log_records(
@@ -84,16 +84,16 @@ def judge_log_records(
             }
         )
     )
-    return _judge(alerts, inspected)
+    return _judge(alerts, inspected, records)
 
 
-def _judge(alerts: DataFrame, inspected: DataFrame) -> DataFrame:
+def _judge(alerts: DataFrame, inspected: DataFrame, batch: DataFrame) -> DataFrame:
     """Add ``reason``: 'undecodable', 'empty_key', 'inspected' or 'stored', whichever fits first.
 
     The two refusals have a failed ``result``. An undecodable record, whose fields are null, is
-    acknowledged, because sending it again would not help.
+    acknowledged, because sending it again would not help. ``batch`` is the alerts before parsing.
     """
-    relevant = narrowed_to(inspected, alerts.select(*ALERT_KEY))
+    relevant = narrowed_to(inspected, alerts.select(*ALERT_KEY), batch)
     frozen = relevant.distinct().withColumn("_inspected", F.lit(True))
     reason = (
         F.when(F.col("event_id").isNull(), "undecodable")

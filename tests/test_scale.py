@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.alerts import judge_deliveries
 from footfall.operators.events import abnormal_events, bind_events
 from footfall.operators.keys import lookup, narrowed_to, spread_lookup, with_group_totals
 from footfall.operators.salting import salted_left_join, spread_by_key
@@ -151,6 +152,20 @@ def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark, capsys)
     assert tuples_of(narrowed.groupBy("key").count()) == [(None, 3000), (1, 1), (2, 1)]
 
 
+def test_the_keys_of_a_large_batch_of_deliveries_are_not_broadcast(spark, tmp_path, capsys):
+    # Made-up deliveries, of which every second one meets an inspected alert.
+    keys = spark.range(0, 8000, 1, 1).selectExpr("id", "md5(hex(id)) event_id", "'t' created_at")
+    payload = "binary(to_json(named_struct('eventId', event_id, 'createdAt', created_at))) payload"
+    keys.where("id < 1000").selectExpr("id seq_no", payload).write.parquet(f"{tmp_path}/batch")
+    keys.where("id % 2 = 0").drop("id").write.parquet(f"{tmp_path}/inspected")
+    size = sum(file.stat().st_size for file in tmp_path.glob("batch/*.parquet"))
+    batch, inspected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "inspected"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(size // 2)):
+        judged = judge_deliveries(batch, inspected)
+        assert "BroadcastExchange" not in plan_of(judged, capsys)
+        assert tuples_of(judged.groupBy("reason").count()) == [("inspected", 500), ("stored", 500)]
+
+
 def test_only_a_large_gzip_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
     for name, count in ("large", 4000), ("small", 20):
         content = "\n".join(f"{name} {number}" for number in range(count))
