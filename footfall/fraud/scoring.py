@@ -28,7 +28,7 @@ class ClaimScorer:
 
     def score(self, claims: DataFrame, batch: str) -> None:
         """Score ``claims``, once per ``batch``."""
-        holders = narrowed_to(self._holders, claims.select(POLICY))
+        holders = narrowed_to(self._holders, claims.select(POLICY), claims)
         scored = self._model.predict(attach_holders(claims, holders), ROW_KEY)
         predicted = (F.col("score") > THRESHOLD).cast("int")
         self.predictions.append(scored.withColumn("predicted", predicted), batch)

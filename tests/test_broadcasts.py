@@ -3,6 +3,8 @@
 import pytest
 
 from footfall.fraud.features import ROW_KEY, attach_holders
+from footfall.fraud.model import Leaf, TreeModel
+from footfall.fraud.scoring import ClaimScorer
 from footfall.session import session_setting
 from footfall.sources.feeds import read_table
 from footfall.tables.files import Files
@@ -30,3 +32,29 @@ def test_two_columns_of_many_holders_are_not_broadcast(spark, large_dir, capsys)
     pairs.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert sorted(tuples_of(pairs)) == sorted((-policy, policy) for policy in POLICIES)
+
+
+@pytest.fixture
+def scorer(spark, large_dir, output, monkeypatch):
+    """Scores every claim 0.5, and prints the plan of each batch that it writes."""
+    holders = read_table(spark, large_dir, "policyholders")
+    job = ClaimScorer(TreeModel((Leaf(1, 0.0, ()),)), holders, output)
+    append = job.predictions.append
+
+    def explain_and_append(rows, batch):
+        rows.explain()
+        return append(rows, batch)
+
+    monkeypatch.setattr(job.predictions, "append", explain_and_append)
+    return job
+
+
+def assert_scored_without_a_broadcast(scorer, plan):
+    assert "Join" in plan and "BroadcastExchange" not in plan
+    expected = [(-policy, policy, 0.5, 0) for policy in POLICIES]
+    assert sorted(tuples_of(scorer.predictions.read())) == sorted(expected)
+
+
+def test_the_policies_of_many_claims_are_not_broadcast(spark, large_dir, scorer, capsys):
+    scorer.score(read_table(spark, large_dir, "claims"), "all")
+    assert_scored_without_a_broadcast(scorer, capsys.readouterr().out)
