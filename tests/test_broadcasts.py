@@ -6,7 +6,8 @@ from footfall.fraud.features import ROW_KEY, attach_holders
 from footfall.fraud.model import Leaf, TreeModel
 from footfall.fraud.scoring import ClaimScorer
 from footfall.session import session_setting
-from footfall.sources.feeds import read_table
+from footfall.sources.feeds import read_table, stream_table
+from footfall.streaming.runner import BACKLOG, wait
 from footfall.tables.files import Files
 from tests.support.tables import tuples_of, write_tables
 
@@ -58,3 +59,8 @@ def assert_scored_without_a_broadcast(scorer, plan):
 def test_the_policies_of_many_claims_are_not_broadcast(spark, large_dir, scorer, capsys):
     scorer.score(read_table(spark, large_dir, "claims"), "all")
     assert_scored_without_a_broadcast(scorer, capsys.readouterr().out)
+
+
+def test_the_policies_of_a_backlog_are_not_broadcast(spark, large_dir, scorer, restart, capsys):
+    wait(scorer.start(stream_table(spark, large_dir, "claims"), restart, BACKLOG))
+    assert_scored_without_a_broadcast(scorer, capsys.readouterr().out)
