@@ -41,7 +41,9 @@ def calling(send: Callable[[str, str], object]) -> Sender:
 
 def replying_from(outcomes: DataFrame) -> Sender:
     """A sender that looks replies up by ``seq_no`` and ``attempt_no``, to rehearse an outage."""
-    return lambda attempts: attempts.join(outcomes, ["seq_no", "attempt_no"], "left")
+    # Replies compress so well that Spark would broadcast millions of them, anew for every pass.
+    replies = outcomes.hint("merge")
+    return lambda attempts: attempts.join(replies, ["seq_no", "attempt_no"], "left")
 
 
 class OutboxSender:

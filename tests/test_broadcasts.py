@@ -1,6 +1,7 @@
 """A table beyond the broadcast limit stays off the driver, however little of it a job reads."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.fraud.features import ROW_KEY, attach_holders
 from footfall.fraud.model import Leaf, TreeModel
@@ -8,6 +9,7 @@ from footfall.fraud.scoring import ClaimScorer
 from footfall.session import session_setting
 from footfall.sources.feeds import read_table, stream_table
 from footfall.streaming.runner import BACKLOG, wait
+from footfall.streaming.sending import replying_from
 from footfall.tables.files import Files
 from tests.support.tables import tuples_of, write_tables
 
@@ -64,3 +66,18 @@ def test_the_policies_of_many_claims_are_not_broadcast(spark, large_dir, scorer,
 def test_the_policies_of_a_backlog_are_not_broadcast(spark, large_dir, scorer, restart, capsys):
     wait(scorer.start(stream_table(spark, large_dir, "claims"), restart, BACKLOG))
     assert_scored_without_a_broadcast(scorer, capsys.readouterr().out)
+
+
+def test_replies_are_looked_up_without_a_broadcast(spark, tmp_path, capsys):
+    # Made-up replies, which every second message lacks.
+    replies = [
+        {"seq_no": seq_no, "attempt_no": attempt_no, "outcome": outcome}
+        for seq_no in (0, 2)
+        for attempt_no, outcome in ((1, "timeout"), (2, "ok"))
+    ]
+    folder = write_tables(tmp_path, {"send_outcomes": replies})
+    attempts = spark.range(4).select(F.col("id").alias("seq_no"), F.lit(2).alias("attempt_no"))
+    answered = replying_from(read_table(spark, folder, "send_outcomes"))(attempts)
+    assert tuples_of(answered) == [(0, 2, "ok"), (1, 2, None), (2, 2, "ok"), (3, 2, None)]
+    answered.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
