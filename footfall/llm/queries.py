@@ -34,13 +34,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what cutting repeated 400-byte strings removes, and a digest of the rest."""
-    return remove_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400).select(
+    """Per document, what cutting repeated 400-byte strings removes, and a digest of the rest.
+
+    Repeated passages of over 50 words are counted too, even those that are too short to be cut.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
+    passage_bytes = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return remove_repeats(docs, min_bytes=400, min_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_repeated_passages"),
+        passage_bytes.alias("repeated_passage_bytes"),
     )
 
 

@@ -83,18 +83,31 @@ def repeated_spans(
     return _spans_of(one_per_id(docs), min_bytes, bucket_bytes)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """Per document: ``n_bytes``, the repeated ``spans``, and the bytes that are ``kept``.
 
     Spans are cut to the byte, so ``kept`` is binary. See :func:`repeated_spans` for the rules.
+
+    A passage of many words can repeat and yet be too short to be cut. With ``min_words``, the
+    column ``passages`` lists the repeated runs that hold that many words, whether cut or kept.
     """
-    spanned = _with_spans(one_per_id(docs.select("doc_id", "text")), min_bytes)
     data = _bytes(F.col("row.text"))
-    return spanned.select(
+
+    def wordy_spans(bound: Column) -> Column:
+        return F.filter("passages", lambda span: _words_in(bound, span) >= min_words)
+
+    widths, reported = {"spans": min_bytes}, []
+    if min_words is not None:
+        widths["passages"] = _fewest_bytes(min_words)
+        reported.append(once(let(data, wordy_spans)).alias("passages"))
+    return _with_spans(one_per_id(docs.select("doc_id", "text")), **widths).select(
         "doc_id",
         F.length(data).cast("long").alias("n_bytes"),
         "spans",
         let(data, lambda bound: _outside(bound, F.col("spans"))).cast("binary").alias("kept"),
+        *reported,
     )
 
 
@@ -110,13 +123,12 @@ def without_repeats(
     the cuts leave nothing but white space is dropped. Texts without a span stay as they are, even
     null ones. See :func:`repeated_spans` for the rules.
     """
-    shortest = min_bytes if min_words is None else min(min_bytes, 2 * min_words - 1)
+    shortest = min_bytes if min_words is None else min(min_bytes, _fewest_bytes(min_words))
     data = _bytes(F.col("row.text"))
 
     def long_spans(bound: Column) -> Column:
         def is_long(span: Column) -> Column:
-            passage = F.substring(bound, span.start + 1, span.end - span.start).cast("string")
-            wordy = F.regexp_count(passage, F.lit(r"\S+")) >= F.lit(min_words)
+            wordy = _words_in(bound, span) >= F.lit(min_words)
             return (span.end - span.start >= min_bytes) | wordy
 
         return F.filter("spans", is_long)
@@ -124,7 +136,7 @@ def without_repeats(
     untouched = F.size("spans") == 0
     rest = let(data, lambda bound: _outside(bound, _whole_characters(bound)))
     spanned = (
-        _with_spans(one_per_id(docs), shortest)
+        _with_spans(one_per_id(docs), spans=shortest)
         .withColumn("spans", once(let(data, long_spans)))
         .withColumn("text", once(F.when(untouched, F.col("row.text")).otherwise(rest)))
     )
@@ -133,13 +145,25 @@ def without_repeats(
     return cut.select(*columns)
 
 
-def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``doc_id``, the whole ``row`` and its ``spans`` in order."""
-    spans = _spans_of(docs, min_bytes, BUCKET_BYTES)
+def _with_spans(docs: DataFrame, **widths: int) -> DataFrame:
+    """``doc_id``, the whole ``row`` and, under the name of each width, its spans in order."""
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    listed = broadcast_if_few(spans.groupBy("doc_id").agg(in_order.alias("spans")), spans.count())
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
-    return rows.join(listed, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    for name, width in widths.items():
+        spans = _spans_of(docs, width, BUCKET_BYTES)
+        listed = broadcast_if_few(spans.groupBy("doc_id").agg(in_order.alias(name)), spans.count())
+        rows = rows.join(listed, "doc_id", "left").withColumn(name, F.coalesce(name, F.array()))
+    return rows
+
+
+def _fewest_bytes(words: int) -> int:
+    """One byte per word, and a blank between each two."""
+    return 2 * words - 1
+
+
+def _words_in(data: Column, span: Column) -> Column:
+    passage = F.substring(data, span.start + 1, span.end - span.start).cast("string")
+    return F.regexp_count(passage, F.lit(r"\S+"))
 
 
 def _bytes(text: Column) -> Column:

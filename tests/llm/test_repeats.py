@@ -124,13 +124,32 @@ def test_a_passage_of_the_shortest_words_is_cut(spark):
     assert tuples_of(cut, "doc_id", "text") == list(enumerate(["<<", ">>", *texts[2:]]))
 
 
+def test_the_query_reports_a_passage_that_is_too_short_to_be_cut(spark, tmp_path):
+    shortest = " ".join(random.Random(1).choices("abcdefgh", k=51))
+    too_few = " ".join(f"{n:02}" for n in range(50))
+    long_one = " ".join(f"longer{n:02}" for n in range(51))
+    texts = [f"{side}{words}{side}" for words in (shortest, too_few, long_one) for side in "<>"]
+    documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeat_removal(spark, str(tmp_path))
+    columns = "doc_id", "n_removed", "n_repeated_passages", "repeated_passage_bytes"
+    assert tuples_of(found, *columns) == [
+        (0, 0, 1, 101),
+        (1, 0, 1, 101),
+        (2, 0, 0, 0),
+        (3, 0, 0, 0),
+        (4, 458, 1, 458),
+        (5, 458, 1, 458),
+        (6, 0, 0, 0),
+    ]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in load(sample_dir, "documents")}
-    spans = brute_force(texts, 400)
+    spans, short_spans = brute_force(texts, 400), brute_force(texts, 101)
     expected = []
     for doc_id, text in texts.items():
         own = [span[1:] for span in spans if span[0] == doc_id]
@@ -138,5 +157,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
         for start, end in reversed(own):
             del kept[start:end]
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(own), digest))
+        runs = [text.encode()[start:end] for owner, start, end in short_spans if owner == doc_id]
+        wordy = [len(run) for run in runs if len(run.split()) > 50]
+        expected.append((doc_id, size, size - len(kept), len(own), digest, len(wordy), sum(wordy)))
     assert spans and tuples_of(repeat_removal(spark, sample_dir)) == sorted(expected)
